@@ -14,7 +14,7 @@ from centrate.functions.names import tag, wide_columns
 from centrate.functions.values import value_array
 from centrate.models.elastic_net import Setting, mean_squared_error, solve
 from centrate.models.tuning import all_but_each
-from centrate.operators.moments import MOMENT_FIELDS, Moments
+from centrate.operators.moments import Moments, keyed_fields, pool_by
 from centrate.operators.small_data import collect_at_most
 
 # Coefficients are per unscaled unit of the features.
@@ -38,23 +38,23 @@ def fit_each(moments: DataFrame, key: str, setting: Setting) -> DataFrame:
         for groups in batches:
             yield _fits(groups[key], _read_moments(groups), setting)
 
-    return moments.mapInPandas(fit, _keyed(moments, key, FIT_FIELDS))
+    return moments.mapInPandas(fit, keyed_fields(moments, key, FIT_FIELDS))
 
 
 def fit_leaving_each_out(moments: DataFrame, key: str, width: int, setting: Setting) -> DataFrame:
     """The key and the ``FIT_FIELDS`` of a model fitted to all other groups. Reads ``moments`` twice."""
-    totals = _block_totals(moments, key, width)
+    totals = _block_totals(moments, key)
     outside = dict(zip(totals, all_but_each(list(totals.values()), Moments.empty(width))))
 
     def fit(block: tuple, groups: pd.DataFrame) -> pd.DataFrame:
         return _fits(groups[key], all_but_each(_read_moments(groups), outside[block[0]]), setting)
 
-    return moments.groupBy(_block(key)).applyInPandas(fit, _keyed(moments, key, FIT_FIELDS))
+    return moments.groupBy(_block(key)).applyInPandas(fit, keyed_fields(moments, key, FIT_FIELDS))
 
 
 def pool_groups(moments: DataFrame, key: str, width: int) -> Moments:
     """The moments of all the groups together, however many they are."""
-    return Moments.pool(_block_totals(moments, key, width).values(), width)
+    return Moments.pool(_block_totals(moments, key).values(), width)
 
 
 def row_prediction(features: Sequence[str]) -> Column:
@@ -82,11 +82,8 @@ def _block(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BLOCKS)).alias("block")
 
 
-def _block_totals(moments: DataFrame, key: str, width: int) -> dict[int, Moments]:
-    def pool(block: tuple, groups: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*block, *Moments.pool(_read_moments(groups), width).to_row())])
-
-    totals = moments.groupBy(_block(key)).applyInPandas(pool, f"block bigint, {MOMENT_FIELDS}")
+def _block_totals(moments: DataFrame, key: str) -> dict[int, Moments]:
+    totals = pool_by(moments.withColumn("block", _block(key)), "block")
     return {row.block: Moments.from_row(row) for row in sorted(collect_at_most(totals, BLOCKS, "blocks"))}
 
 
@@ -96,7 +93,3 @@ def _read_moments(groups: pd.DataFrame) -> list[Moments]:
 
 def _fits(keys: pd.Series, training_sets: Sequence[Moments], setting: Setting) -> pd.DataFrame:
     return pd.DataFrame([(key, *fit_row(moments, setting)) for key, moments in zip(keys, training_sets)])
-
-
-def _keyed(rows: DataFrame, key: str, fields: str) -> str:
-    return f"{key} {rows.schema[key].dataType.simpleString()}, {fields}"

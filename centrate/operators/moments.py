@@ -7,10 +7,11 @@ further pass over the data.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,17 @@ class Moments:
         """The moments of no rows."""
         return cls(0, np.zeros(width), np.zeros((width, width)))
 
+    @classmethod
+    def of_columns(cls, columns: np.ndarray) -> Moments:
+        """The moments of rows that a task holds in memory, given as one array line for each column."""
+        width, count = columns.shape
+        if not count:
+            return cls.empty(width)
+        offsets = columns - columns[:, :1]
+        mean_offsets = offsets.mean(axis=1)
+        offsets -= mean_offsets[:, None]
+        return cls(count, columns[:, 0] + mean_offsets, offsets @ offsets.T / count)
+
     @classmethod
     def pool(cls, parts: Iterable[Moments], width: int) -> Moments:
         """The moments of the rows of all the parts together."""
@@ -97,6 +109,25 @@ def moments_by(rows: DataFrame, parameters: Sequence[str], key: str) -> DataFram
     )
 
 
+def pool_by(moments: DataFrame, key: str) -> DataFrame:
+    """Pool a table of moments into one row for each value of the key, which must have few different values."""
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[Hashable, Moments] = {}
+        for batch in batches:
+            for group, part in zip(batch[key], map(Moments.from_row, batch.itertuples())):
+                totals[group] = totals[group] + part if group in totals else part
+        if totals:
+            yield pd.DataFrame([(group, *total.to_row()) for group, total in totals.items()])
+
+    return moments.repartition(key).mapInPandas(pool, keyed_fields(moments, key, MOMENT_FIELDS))
+
+
+def keyed_fields(rows: DataFrame, key: str, fields: str) -> str:
+    """A schema of the rows' key column followed by the given fields."""
+    return f"{key} {rows.schema[key].dataType.simpleString()}, {fields}"
+
+
 def collect_moments_by(rows: DataFrame, parameters: Sequence[str], group: Column) -> dict[Hashable, Moments]:
     """The moments of a few groups, such as folds or months, in their order. An absent group is empty."""
     width = len(parameters)

@@ -1,13 +1,16 @@
 """Descriptive statistics of sensor values, each in a single pass over the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_column, wide_columns
-from centrate.functions.values import is_finite, sample_stddev, value_array, varies
+from centrate.functions.values import is_finite, sample_stddev
+from centrate.operators.moments import MOMENT_FIELDS, Moments, pool_by
 from centrate.operators.small_data import local_frame
 from centrate.operators.states import N_ROWS
 
@@ -40,41 +43,35 @@ def profile_states(states: DataFrame, parameters: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(snapshots: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every two parameters over the snapshots that have both.
+    """Pearson's correlation of every two parameters over the snapshots that have both; null if one is constant.
 
-    It is null where either one is constant. Each group of the aggregate is one line of the matrix, which
-    keeps the generated code linear in the number of parameters.
+    Each task reduces its snapshots to the moments of every cell of the matrix. It does so with NumPy, because
+    hundreds of ``corr`` aggregates are too many for Spark to compile and run some thirty times slower.
     """
-    spark, names, pair = snapshots.sparkSession, sorted(parameters), ["parameter_a", "parameter_b"]
-    pairs = local_frame(spark, combinations(names, 2), "parameter_a string, parameter_b string")
-    if len(names) < 2:
-        return pairs.withColumns({"n_snapshots": F.lit(0).cast("bigint"), "correlation": F.lit(0.0)})
+    names = sorted(parameters)
+    cells = list(combinations(range(len(names)), 2))
 
-    def cell(other: str) -> Column:
-        shared = F.when(F.isnotnull(wide_column(other)), F.col("value"))
-        return F.struct(
-            F.lit(other).alias("other"),
-            F.count(shared).alias("n"),
-            F.covar_pop("value", wide_column(other)).alias("covariance"),
-            F.when(varies(shared), F.stddev_pop(shared)).otherwise(0.0).alias("spread"),
-        )
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = [Moments.empty(2)] * len(cells)
+        for batch in batches:
+            columns = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
+            present = ~np.isnan(columns)
+            for cell, (a, b) in enumerate(cells):
+                totals[cell] += Moments.of_columns(columns[[a, b]].compress(present[a] & present[b], axis=1))
+        if found := [(cell, *total.to_row()) for cell, total in enumerate(totals) if total.count]:
+            yield pd.DataFrame(found)
 
-    cells = (
-        snapshots.select("*", F.posexplode(value_array(wide_columns(names))).alias("line", "value"))
-        .where(F.isnotnull("value"))
-        .groupBy("line")
-        .agg(F.array(*map(cell, names)).alias("cells"))
-        .select(F.get(F.lit(names), "line").alias("own"), F.inline("cells"))
-        .where(F.col("own") != F.col("other"))
-        .withColumns({"parameter_a": F.least("own", "other"), "parameter_b": F.greatest("own", "other")})
+    partial = snapshots.select(*wide_columns(names)).mapInPandas(measure, f"cell int, {MOMENT_FIELDS}")
+    labels = local_frame(
+        snapshots.sparkSession,
+        [(cell, names[a], names[b]) for cell, (a, b) in enumerate(cells)],
+        "cell int, parameter_a string, parameter_b string",
     )
-    # The two mirrored cells of a pair share count and covariance, and each brings its own parameter's spread.
-    correlation = F.try_divide(F.avg("covariance"), F.product("spread"))
-    return (
-        cells.unionByName(pairs, allowMissingColumns=True)
-        .groupBy(*pair)
-        .agg(
-            F.coalesce(F.max("n"), F.lit(0)).alias("n_snapshots"),
-            F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
-        )
+    variance_a, covariance, _, variance_b = (F.col("covariances")[index] for index in range(4))
+    ratio = F.try_divide(covariance, F.sqrt(variance_a) * F.sqrt(variance_b))
+    return labels.join(pool_by(partial, "cell"), "cell", "left").select(
+        "parameter_a",
+        "parameter_b",
+        F.coalesce("n", F.lit(0)).alias("n_snapshots"),
+        F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
     )
