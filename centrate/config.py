@@ -25,6 +25,8 @@ class TrainingConfig:
         train, test: The weights of the split; they need not add up to 1.
         feature_scaling: Standardise the features.
         logging: Profile the columns of the recurring rows.
+        min_occurrences: How many aligned rows a state has to fill to be kept; 1 keeps every distinct row.
+        per_machine: Align within each machine, so that no row mixes machines.
     """
 
     model_name: str | None
@@ -38,6 +40,8 @@ class TrainingConfig:
     seed: int = DEFAULT_SEED
     feature_scaling: bool = True
     logging: bool = True
+    min_occurrences: int = 2
+    per_machine: bool = False
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Self:
@@ -56,6 +60,8 @@ class TrainingConfig:
             seed=DEFAULT_SEED if seed is None else seed,
             feature_scaling=bool(values.get("feature_scaling")),
             logging=bool(values.get("logging")),
+            min_occurrences=values.get("min_occurrences") or cls.min_occurrences,
+            per_machine=bool(values.get("per_machine")),
         )
 
     @property

@@ -17,6 +17,7 @@ from centrate.operators.moments import Moments
 # Directions with less than this share of the variance count as collinear.
 COLLINEARITY = 1e-13
 CONVERGENCE = 1e-10
+DAMPING = 1e-11
 
 
 class Setting(NamedTuple):
@@ -44,7 +45,7 @@ def solve(moments: Moments, setting: Setting) -> tuple[np.ndarray, float]:
         l1, l2 = setting.penalties(stddevs[-1])
         curvature = _correlations(moments, used) + l2 * np.eye(used.size)
         target = moments.covariance[used, -1] / stddevs[used]
-        weights = _least_norm(curvature, target)
+        weights = np.linalg.lstsq(curvature, target, rcond=COLLINEARITY)[0]
         if l1 > 0:
             weights = _add_l1_penalty(curvature, target, l1, weights, setting.max_iter)
         coefficients[used] = weights / stddevs[used]
@@ -80,10 +81,6 @@ def _correlations(moments: Moments, columns: np.ndarray) -> np.ndarray:
     return moments.covariance[np.ix_(columns, columns)] / np.outer(stddevs, stddevs)
 
 
-def _least_norm(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.linalg.lstsq(matrix, target, rcond=COLLINEARITY)[0]
-
-
 def _add_l1_penalty(
     curvature: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray, max_iter: int
 ) -> np.ndarray:
@@ -109,11 +106,15 @@ def _add_l1_penalty(
 
 
 def _solve_keeping_signs(curvature: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray) -> np.ndarray:
-    """Head for the minimum among weights of the present signs, dropping each weight that reaches zero."""
+    """Head for the minimum among weights of the present signs, dropping each weight that reaches zero.
+
+    Collinear features have no such minimum. The damping then makes the step long instead of infinite.
+    """
     weights = start.copy()
     while (active := np.flatnonzero(weights)).size:
-        now = weights[active]
-        goal = _least_norm(curvature[np.ix_(active, active)], target[active] - l1 * np.sign(now))
+        now, local = weights[active], curvature[np.ix_(active, active)]
+        downhill = target[active] - l1 * np.sign(now) - local @ now
+        goal = now + np.linalg.solve(local + DAMPING * np.eye(active.size), downhill)
         crossing = np.flatnonzero(now * goal < 0)
         if not crossing.size:
             weights[active] = goal

@@ -23,7 +23,7 @@ from centrate.operators.cleaning import keep_parameters, sample_by_content
 from centrate.operators.moments import Moments, collect_moments_by
 from centrate.operators.profiling import profile_states
 from centrate.operators.small_data import local_frame
-from centrate.operators.states import FIRST_ROW, find_recurring_states
+from centrate.operators.states import N_ROWS, count_states
 from centrate.schema import PARAMETER, PREDICTION
 from centrate.storage.workspace import materialize
 
@@ -53,11 +53,16 @@ class TrainingRun:
     setting: Setting | None
 
 
-def draw_subset(test_share: float, seed: int, validation_share: float = 0.0) -> Column:
-    """The subset of a state. Validation states are drawn from those that are not test states."""
+def draw_subset(parameters: Sequence[str], test_share: float, seed: int, validation_share: float = 0.0) -> Column:
+    """The subset of a state. Validation states are drawn from those that are not test states.
+
+    The draw depends on the state's values and not on its row number, so a state that was held out stays held
+    out when late readings renumber the rows.
+    """
+    values = wide_columns(parameters)
     return (
-        F.when(uniform_draw(FIRST_ROW, seed=seed, purpose=TEST) < test_share, TEST)
-        .when(uniform_draw(FIRST_ROW, seed=seed, purpose=VALIDATION) < validation_share, VALIDATION)
+        F.when(uniform_draw(*values, seed=seed, purpose=TEST) < test_share, TEST)
+        .when(uniform_draw(*values, seed=seed, purpose=VALIDATION) < validation_share, VALIDATION)
         .otherwise(TRAIN)
     )
 
@@ -82,7 +87,7 @@ def train_model(
     name, features, label = config.model_name, config.features(available), config.prediction_feature
     states = _prepare_states(readings, config.kept_parameters(available), features, config, store)
 
-    fold = F.floor(uniform_draw(FIRST_ROW, seed=config.seed, purpose="fold") * FOLDS)
+    fold = F.floor(uniform_draw(*wide_columns([*features, label]), seed=config.seed, purpose="fold") * FOLDS)
     parts = collect_moments_by(states, [*features, label], F.struct(SUBSET, fold))
     folds = [moments for (subset, _), moments in parts.items() if subset == TRAIN]
     if sum(moments.count for moments in parts.values()) < MIN_TRAINING_ROWS or not folds:
@@ -115,10 +120,11 @@ def _prepare_states(
 ) -> DataFrame:
     """The recurring states whose features and label are finite, each with its subset."""
     sampled = sample_by_content(readings, config.sample, config.seed)
-    recurring = materialize(find_recurring_states(sampled, parameters), "states")
+    counted = count_states(sampled, parameters, config.per_machine)
+    recurring = materialize(counted.where(F.col(N_ROWS) >= config.min_occurrences), "states")
     if config.logging:
         store.save_report(config.model_name, "profile", profile_states(recurring, parameters))
     validation_share = VALIDATION_SHARE if config.training_type == "nn" else 0.0
-    return recurring.where(all_finite(wide_columns([*features, config.prediction_feature]))).withColumn(
-        SUBSET, draw_subset(config.test_share, config.seed, validation_share)
-    )
+    used = [*features, config.prediction_feature]
+    subset = draw_subset(used, config.test_share, config.seed, validation_share)
+    return recurring.where(all_finite(wide_columns(used))).withColumn(SUBSET, subset)

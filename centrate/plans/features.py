@@ -64,7 +64,7 @@ def split_train_test(
     """Split the training states at random, repeatably, and store each subset in a partition of its own."""
     folder = output_folder(spark, output_dir, "split_train_test")
     split = find_complete_states(read_archive(spark, data_dir), OPERATING_STATE).select(
-        FIRST_ROW, *tagged_columns(OPERATING_STATE), draw_subset(test_share, seed).alias(SUBSET)
+        FIRST_ROW, *tagged_columns(OPERATING_STATE), draw_subset(OPERATING_STATE, test_share, seed).alias(SUBSET)
     )
     return save_table(split, f"{folder}/states", [SUBSET])
 

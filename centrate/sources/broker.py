@@ -9,6 +9,8 @@ from centrate.operators.small_data import local_frame
 from centrate.schema import MESSAGE_ID, MESSAGE_SCHEMA, PAYLOAD, RECEIVED_AT, TOPIC
 from centrate.storage.table import StoredTable
 
+MAX_FILES_PER_BATCH = "spark.centrate.maxFilesPerBatch"
+
 # Kafka has no message id. Offset and partition make one that is unique in the topic and keeps their order.
 _MAX_KAFKA_PARTITIONS = 2**16
 
@@ -31,14 +33,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def logged_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a log of messages that is kept in Parquet: one file, a folder, or a pattern that matches folders."""
+def logged_messages(spark: SparkSession, path: str, *topics: str) -> DataFrame:
+    """Stream some topics of a log that is kept in Parquet: one file, a folder, or a pattern for folders.
+
+    A batch takes all new files, unless the session setting ``spark.centrate.maxFilesPerBatch`` limits them so
+    that a long catch-up saves its progress on the way.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if limit := spark.conf.get(MAX_FILES_PER_BATCH, None):
+        reader = reader.option("maxFilesPerTrigger", limit)
     # The file source refuses the plain path of a single file, but accepts a pattern that matches only it.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.parquet(f"{parent}{separator}{{{name}}}").where(F.col(TOPIC).isin(*topics))
 
 
 def skip_backlog(messages: DataFrame, folder: str, now: datetime) -> DataFrame:

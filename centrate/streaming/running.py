@@ -63,7 +63,7 @@ class StreamJob(NamedTuple):
 def recorded_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """Stream the recorded messages of some topics straight from the broker's log."""
     path = table_path(data_dir, "broker_messages")
-    return _spread(logged_messages(spark, path).where(F.col(TOPIC).isin(*topics)), path)
+    return _spread(logged_messages(spark, path, *topics), path)
 
 
 def replay_with_stops(
@@ -84,7 +84,7 @@ def replay_with_stops(
     for number, (start, end) in enumerate(pairwise([None, *sorted(stops), None])):
         stretch = recorded if start is None else recorded.where(F.col(RECEIVED_AT) >= start)
         inbox.upsert(stretch if end is None else stretch.where(F.col(RECEIVED_AT) < end), number)
-        results = build(_spread(logged_messages(spark, f"{inbox.folder}/v*"), inbox.folder)).catch_up()
+        results = build(_spread(logged_messages(spark, f"{inbox.folder}/v*", topic), inbox.folder)).catch_up()
     return results
 
 

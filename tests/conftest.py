@@ -5,7 +5,7 @@ import os
 import pytest
 
 from centrate.session import get_session
-from tests.support.fleet import Fleet, build_fleet
+from tests.support.fleet import Fleet, build_fleet, write_table
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,24 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            previous.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -48,3 +66,15 @@ def empty_dir(fleet, tmp_path_factory) -> str:
     """A fleet that has a catalog, configurations and models, but has not reported anything yet."""
     silent = fleet.having(readings=[], export_lines=[], broker_messages=[], machine_models=[])
     return silent.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def scattered_dir(fleet, tmp_path_factory) -> str:
+    """The odd fleet with its messages dealt into three files, without regard to their order of arrival."""
+    tables = dict(fleet.tables)
+    messages = tables.pop("broker_messages")
+    folder = tmp_path_factory.mktemp("scattered")
+    (folder / "broker_messages.parquet").mkdir()
+    for part in range(3):
+        write_table("broker_messages", messages[part::3], folder / "broker_messages.parquet" / f"{part}.parquet")
+    return Fleet(tables).write(folder)

@@ -185,9 +185,13 @@ def _runs(chance: random.Random, midnights: list[datetime]) -> list[Reading]:
     return readings
 
 
+def _uniform_state(value: float | None) -> dict[str, float | None]:
+    return {**dict.fromkeys(CATALOG, value), LATITUDE: 0.1}
+
+
 def _state(chance: random.Random) -> dict[str, float]:
     if chance.random() < 0.15:
-        return dict.fromkeys(CATALOG, 0.0)
+        return _uniform_state(0.0)
     values = {name: chance.uniform(*limits) for name, limits in _RANGES.items()}
     turbidity = abs(values[SETTINGS[3]] - 3) * values[SETTINGS[2]] + values[SETTINGS[0]] / 700 + chance.random() / 5
     return {**values, TURBIDITY: turbidity, PRESSURE: chance.uniform(0, 8), LATITUDE: 0.1, SIGNAL: chance.random()}
@@ -204,8 +208,8 @@ def _spoil(readings: list[Reading], chance: random.Random) -> list[Reading]:
     for reading in chance.sample(readings, 6):
         spoiled.append(reading._replace(valore=reading.valore + 1, updatedat=reading.updatedat + timedelta(days=1)))
     # A gateway without a clock that sends the same broken reports over and over.
-    for value in (None, math.nan, 2.0):
-        spoiled += [Reading("stuck", "m1", value, nome_parametro=name) for name in CATALOG] * 20
+    for state in map(_uniform_state, (None, math.nan, 2.0)):
+        spoiled += [Reading("stuck", "m1", value, nome_parametro=name) for name, value in state.items()] * 20
     return spoiled
 
 
