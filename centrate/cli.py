@@ -20,7 +20,7 @@ from centrate.models.training import stage_readings, train_model
 from centrate.operators.cleaning import count_by_parameter
 from centrate.session import get_session
 from centrate.sources.broker import kafka_messages, logged_messages, skip_backlog
-from centrate.sources.export import parse_readings, read_export_lines
+from centrate.sources.export import read_export
 from centrate.storage.table import save_table
 from centrate.storage.workspace import output_folder
 from centrate.streaming.predictions import predict_first_values
@@ -32,8 +32,8 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     config = TrainingConfig.from_mapping({**request, "model_name": options.out or request.get("model_name")})
     if not request.get("source"):
         raise ConfigError("the request names no source folder")
-    lines = read_export_lines(spark, request["source"], request.get("dataset_encoding", "UTF-8"))
-    readings = stage_readings(parse_readings(lines), config)
+    exported = read_export(spark, request["source"], request.get("dataset_encoding", "UTF-8"))
+    readings = stage_readings(exported, config.wanted_parameters)
     run = train_model(readings, count_by_parameter(readings), config, ModelStore(spark, options.models))
     if run is None:
         raise ConfigError("the readings hold too few recurring complete states to train on")

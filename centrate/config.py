@@ -69,6 +69,11 @@ class TrainingConfig:
         """The probability that a state is held out."""
         return self.test / (self.train + self.test)
 
+    @property
+    def wanted_parameters(self) -> tuple[str, ...] | None:
+        """The parameters whose readings are needed; None for all."""
+        return None if self.full_dataset else self.params
+
     def kept_parameters(self, available: Collection[str]) -> list[str]:
         """Those of the parameters in the data that are aligned, in code point order."""
         return sorted(name for name in available if self.full_dataset or name in self.params)

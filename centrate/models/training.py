@@ -67,10 +67,10 @@ def draw_subset(parameters: Sequence[str], test_share: float, seed: int, validat
     )
 
 
-def stage_readings(readings: DataFrame, config: TrainingConfig | None = None) -> DataFrame:
+def stage_readings(readings: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
     """Write the rows and columns that training needs to a scratch table, so that text is parsed only once."""
-    if config and not config.full_dataset:
-        readings = keep_parameters(readings, config.params)
+    if parameters is not None:
+        readings = keep_parameters(readings, parameters)
     return materialize(readings.select(PARAMETER, *SERIES_ORDER), "readings")
 
 

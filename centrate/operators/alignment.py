@@ -14,13 +14,12 @@ from centrate.schema import MACHINE, PARAMETER, READING_ID, RECORDED_AT, ROW_ID,
 # Time decides a reading's position. The other columns break ties, so that input order never matters.
 SERIES_ORDER = (RECORDED_AT, MACHINE, READING_ID, VALUE)
 
+_SLOT = "_slot"
+
 
 def number_readings(readings: DataFrame, keep: Sequence[str], per_machine: bool = False) -> DataFrame:
     """Give each reading its position, ``row_id``, in its parameter's series over the fleet or its machine."""
-    scope = [MACHINE] if per_machine else []
-    order = [name for name in SERIES_ORDER if name not in scope]
-    series = [*scope, PARAMETER]
-    return number_rows(readings.dropna(subset=series), series, order, keep, cluster_by=scope)
+    return _number(readings.dropna(subset=PARAMETER), PARAMETER, keep, per_machine)
 
 
 def spread_values(parameters: Sequence[str]) -> list[Column]:
@@ -28,8 +27,7 @@ def spread_values(parameters: Sequence[str]) -> list[Column]:
 
     They need one shuffle where ``pivot`` needs two.
     """
-    name, value = F.col(PARAMETER), F.col(VALUE)
-    return [F.max(F.when(name == wanted, value)).alias(wide_column(wanted)) for wanted in dict.fromkeys(parameters)]
+    return [_cell(F.col(PARAMETER) == name, name) for name in dict.fromkeys(parameters)]
 
 
 def align_by_position(readings: DataFrame, parameters: Sequence[str], per_machine: bool = False) -> DataFrame:
@@ -37,14 +35,16 @@ def align_by_position(readings: DataFrame, parameters: Sequence[str], per_machin
 
     A cell is null where the reading's value is null or the parameter's series is shorter.
     """
-    numbered = number_readings(keep_parameters(readings, parameters), [VALUE], per_machine)
+    names = list(dict.fromkeys(parameters))
+    cells = [_cell(F.col(_SLOT) == slot, name) for slot, name in enumerate(names, start=1)]
     keys = [MACHINE, ROW_ID] if per_machine else [ROW_ID]
-    return numbered.groupBy(*keys).agg(*spread_values(parameters), F.count("*").cast("int").alias("n_present"))
+    numbered = _number_slots(readings, names, [VALUE], per_machine)
+    return numbered.groupBy(*keys).agg(*cells, F.count("*").cast("int").alias("n_present"))
 
 
 def audit_alignment(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """The fleet-wide aligned rows that are not one complete report of one machine at one moment."""
-    numbered = number_readings(keep_parameters(readings, parameters), [MACHINE, RECORDED_AT])
+    numbered = _number_slots(readings, parameters, [MACHINE, RECORDED_AT], per_machine=False)
     rows = numbered.groupBy(ROW_ID).agg(
         F.count("*").cast("int").alias("n_readings"),
         F.size(F.collect_set(MACHINE)).alias("n_machines"),  # A row has one reading for each parameter.
@@ -83,6 +83,26 @@ def realign(stored: DataFrame, known: DataFrame, added: DataFrame, parameters: S
     )
 
 
+def _cell(is_wanted: Column, parameter: str) -> Column:
+    return F.max(F.when(is_wanted, F.col(VALUE))).alias(wide_column(parameter))
+
+
+def _number(
+    readings: DataFrame, name: str, keep: Sequence[str], per_machine: bool, n_names: int | None = None
+) -> DataFrame:
+    if not per_machine:
+        return number_rows(readings, [name], SERIES_ORDER, keep, max_series=n_names)
+    order = [column for column in SERIES_ORDER if column != MACHINE]
+    return number_rows(readings.dropna(subset=MACHINE), [MACHINE, name], order, keep, cluster_by=[MACHINE])
+
+
+def _number_slots(readings: DataFrame, parameters: Sequence[str], keep: Sequence[str], per_machine: bool) -> DataFrame:
+    """Number the readings of known parameters. Their places in the list sort and join faster than their names."""
+    slot = F.array_position(F.lit(list(parameters)).cast("array<string>"), F.col(PARAMETER)).cast("int")
+    slotted = keep_parameters(readings, parameters).withColumn(_SLOT, slot)
+    return _number(slotted, _SLOT, keep, per_machine, len(parameters))
+
+
 def _renumber_tails(known: DataFrame, added: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """The new position of every reading from its series' earliest added reading on.
 

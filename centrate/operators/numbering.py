@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrate.operators.small_data import join_lookup
 from centrate.schema import ROW_ID
 from centrate.storage.workspace import materialize
 
+# A stretch is three numbers, so this many are broadcast in a few tens of megabytes.
+MAX_UNMEASURED_STRETCHES = 1_000_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -16,6 +19,7 @@ def number_rows(
     order: Sequence[str],
     keep: Sequence[str],
     cluster_by: Sequence[str] = (),
+    max_series: int | None = None,
 ) -> DataFrame:
     """Number each series from 1 in ascending order; return the series columns, ``keep`` and ``row_id``.
 
@@ -27,6 +31,7 @@ def number_rows(
     - Series columns enter the range key only if they are listed in ``cluster_by``. A range thus holds the same
       stretch of all series, and a later grouping by ``row_id`` finishes most rows before its shuffle.
     - The sorted ranges are written out, because Spark samples new range bounds for every use of a plan.
+    - ``max_series``, if the caller knows it, bounds the table of counts, which then need not be measured.
     """
     placed = materialize(
         rows.select(*dict.fromkeys([*series, *order, *keep]), F.spark_partition_id().alias("_source"))
@@ -45,6 +50,14 @@ def number_rows(
     )
     last_position = F.sum("_length").over(Window.partitionBy(*series).orderBy("_range"))
     shifts = stretches.select(*series, "_range", (last_position - F.col("_last_place")).alias("_shift"))
-    return join_lookup(placed, shifts, [*series, "_range"]).select(
-        *series, *keep, (F.col("_place") + F.col("_shift")).alias(ROW_ID)
-    )
+    if max_series is not None and max_series * _max_ranges(rows.sparkSession) <= MAX_UNMEASURED_STRETCHES:
+        shifted = placed.join(F.broadcast(shifts), [*series, "_range"])
+    else:
+        shifted = join_lookup(placed, shifts, [*series, "_range"])
+    return shifted.select(*series, *keep, (F.col("_place") + F.col("_shift")).alias(ROW_ID))
+
+
+def _max_ranges(spark: SparkSession) -> int:
+    """The width of a shuffle, which adaptive execution can only reduce."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(int(spark.conf.get(name) or 0) for name in settings)

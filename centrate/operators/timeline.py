@@ -44,8 +44,8 @@ def join_as_of(snapshots: DataFrame, history: DataFrame, since: str, tie_break:
     each machine and slice finds the entry in force when each slice opens.
     """
     details = [column for column in history.columns if column not in (MACHINE, since, tie_break)]
-    entries = history.select(
-        MACHINE, F.col(since).alias(RECORDED_AT), F.struct(since, tie_break, *details).alias(name)
+    entries = history.groupBy(MACHINE, F.col(since).alias(RECORDED_AT)).agg(
+        F.max(F.struct(since, tie_break, *details)).alias(name)
     )
     entries, snapshots = (
         rows.withColumn("_slice", slice_number(RECORDED_AT, SLICE_LENGTH)) for rows in (entries, snapshots)

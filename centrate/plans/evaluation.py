@@ -56,7 +56,7 @@ def network_learning_curve(
     n_snapshots, history = snapshots.count(), []
     n_train = 4 * n_snapshots // 5
     if n_snapshots >= MIN_TRAINING_ROWS:
-        rows = number_rows(snapshots, [], [RECORDED_AT, MACHINE], wide_columns(OPERATING_STATE))
+        rows = number_rows(snapshots, [], [RECORDED_AT, MACHINE], wide_columns(OPERATING_STATE), max_series=1)
         validates = F.col(ROW_ID) > n_train
         training = collect_moments(rows.where(~validates), OPERATING_STATE)
         network, history = fit_network(rows, TURBIDITY, validates, Scaler.fit(SETTINGS, training), training, recipe)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from centrate.operators.routing import ACCEPTED, DESTINATION, destination
 from centrate.operators.versions import merge_readings
 from centrate.schema import MACHINE, PARAMETER, READING_COLUMNS, READING_ID, RECORDED_AT, UPDATED_AT, VALUE
-from centrate.sources.export import infer_column_types, parse_lines, parse_readings
-from centrate.sources.tables import read_archive, read_export, read_table
+from centrate.sources.export import infer_column_types, parse_lines
+from centrate.sources.tables import open_export, open_export_lines, read_archive, read_table
 from centrate.storage.table import StoredTable, save_table
 from centrate.storage.workspace import output_folder
 
@@ -19,10 +19,12 @@ def csv_load_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir, "csv_load_readings")
     is_ok = F.col("status") == "ok"
-    routed = parse_lines(read_export(spark, data_dir)).withColumns(
-        {"line_text": F.when(~is_ok, F.col("line_text")), DESTINATION: destination(is_ok)}
-    )
-    return save_table(routed, f"{folder}/readings", [DESTINATION]).select("file_name", "status", *READING_COLUMNS)
+    with open_export_lines(spark, data_dir) as lines:
+        routed = parse_lines(lines).withColumns(
+            {"line_text": F.when(~is_ok, F.col("line_text")), DESTINATION: destination(is_ok)}
+        )
+        loaded = save_table(routed, f"{folder}/readings", [DESTINATION])
+    return loaded.select("file_name", "status", *READING_COLUMNS)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,7 @@ def csv_merge_archive(spark: SparkSession, data_dir: str, output_dir: str | None
 
     table = StoredTable(spark, f"{folder}/merged")
     current = table.read() if table.next_version() else store_with_ids(read_archive(spark, data_dir), "archive")
-    incoming = store_with_ids(parse_readings(read_export(spark, data_dir)), "export")
+    with open_export(spark, data_dir) as exported:
+        incoming = store_with_ids(exported, "export")
     merged = table.replace(merge_readings(current, incoming))
     return merged.select(READING_ID, MACHINE, PARAMETER, RECORDED_AT, VALUE, UPDATED_AT, "outcome")

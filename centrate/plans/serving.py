@@ -15,17 +15,15 @@ from centrate.models.elastic_net import has_unique_solution
 from centrate.models.linear import LEAST_SQUARES, LinearModel
 from centrate.models.scaler import Scaler
 from centrate.models.store import Model, ModelStore
-from centrate.models.training import stage_readings
-from centrate.operators.cleaning import keep_parameters
 from centrate.operators.moments import collect_moments
 from centrate.operators.small_data import local_frame
 from centrate.operators.states import find_complete_states
 from centrate.plans.messages import DEFAULT_STOPS
+from centrate.plans.training import stage_export
 from centrate.plant import MACHINE_TOPIC, OPERATING_STATE, SETTINGS
 from centrate.schema import MACHINE, MESSAGE_ID, PREDICTION, RECEIVED_AT, TOPIC
 from centrate.sources.broker import skip_backlog
-from centrate.sources.export import parse_readings
-from centrate.sources.tables import fleet_models, load_linear_model, load_network_model, read_export, serving_configs
+from centrate.sources.tables import fleet_models, load_linear_model, load_network_model, serving_configs
 from centrate.storage.workspace import output_folder
 from centrate.streaming.held_values import (
     count_seen,
@@ -193,7 +191,7 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
     Nothing is saved or served if the export's states do not determine the model.
     """
     folder = output_folder(spark, output_dir, "train_then_serve")
-    readings = stage_readings(keep_parameters(parse_readings(read_export(spark, data_dir)), OPERATING_STATE))
+    readings = stage_export(spark, data_dir, OPERATING_STATE)
     moments = collect_moments(find_complete_states(readings, OPERATING_STATE), OPERATING_STATE)
     if not has_unique_solution(moments):
         values = ", ".join(f"{tag(name)} double" for name in SETTINGS)

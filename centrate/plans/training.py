@@ -19,8 +19,7 @@ from centrate.operators.small_data import local_frame
 from centrate.operators.states import FIRST_ROW
 from centrate.plant import OPERATING_STATE, TURBIDITY
 from centrate.schema import PREDICTION
-from centrate.sources.export import parse_readings
-from centrate.sources.tables import read_export, training_configs
+from centrate.sources.tables import open_export, training_configs
 from centrate.storage.workspace import output_folder
 
 # Training alternates between wide scans and small steps, so a few runs side by side keep a cluster busier.
@@ -78,7 +77,7 @@ def train_named_config(
     if config is None:
         raise ConfigError(f"there is no training configuration named {config_name!r}")
     config = replace(config, model_name=model_name or config.model_name)
-    readings = stage_readings(parse_readings(read_export(spark, data_dir)), config)
+    readings = stage_export(spark, data_dir, config.wanted_parameters)
     store = ModelStore(spark, output_folder(spark, output_dir, "train"))
     return train_model(readings, count_by_parameter(readings), config, store)
 
@@ -89,7 +88,7 @@ def train_from_configs(spark: SparkSession, data_dir: str, output_dir: str | Non
     The export is parsed once for all of them. A refused request writes nothing and does not stop the others.
     """
     configs = training_configs(spark, data_dir)
-    readings = stage_readings(parse_readings(read_export(spark, data_dir)))
+    readings = stage_export(spark, data_dir)
     counts = count_by_parameter(readings)
     store = ModelStore(spark, output_folder(spark, output_dir, "train_from_configs"))
 
@@ -115,9 +114,15 @@ def train_from_configs(spark: SparkSession, data_dir: str, output_dir: str | Non
     return local_frame(spark, reports, schema)
 
 
+def stage_export(spark: SparkSession, data_dir: str, parameters: Sequence[str] | None = None) -> DataFrame:
+    """Parse the export once into a scratch table of what training needs: some parameters, or else all."""
+    with open_export(spark, data_dir) as readings:
+        return stage_readings(readings, parameters)
+
+
 def _train(spark: SparkSession, data_dir: str, output_dir: str | None, config: TrainingConfig) -> TrainingRun | None:
     """Run a built-in request. A parameter that the export lacks is no error here; it just leaves no states."""
-    readings = stage_readings(parse_readings(read_export(spark, data_dir)), config)
+    readings = stage_export(spark, data_dir, config.wanted_parameters)
     found: Collection[str] = count_by_parameter(readings) if config.full_dataset else config.params
     store = ModelStore(spark, output_folder(spark, output_dir, f"train_{config.model_name}"))
     return train_model(readings, {*found, config.prediction_feature}, config, store)

@@ -1,56 +1,78 @@
 """The CSV export of readings: a folder of files, each with a header and one reading on every other line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, TimestampType
 
 from centrate.functions.parsing import evaluated_once, is_integer, parse_instant, parse_number
-from centrate.schema import READING_COLUMNS, WIRE_FIELDS
+from centrate.schema import READING_COLUMNS, READING_SCHEMA, WIRE_FIELDS
 
 HEADER = ",".join(WIRE_FIELDS)
 
-# A restored file is cut into parts of this many lines, so that no task has to write a huge file alone.
-LINES_PER_PART = 500_000
+# Spark's own conversions accept too much, so fields are read as text and converted by the strict parsers.
+_TEXT_FIELDS = ", ".join(f"{name} string" for name in READING_COLUMNS)
+_PARSER_OF_TYPE = {DoubleType(): parse_number, TimestampType(): parse_instant}
+_PARSERS = {field.name: parse for field in READING_SCHEMA if (parse := _PARSER_OF_TYPE.get(field.dataType))}
 
-_PARSERS = {DoubleType(): parse_number, TimestampType(): parse_instant}
-_TEXT_FIELDS = StructType([StructField(name, StringType()) for name in (*READING_COLUMNS, "misshapen")])
+# With Unicode noncharacters in every special role, the CSV source takes a whole line for a single field.
+_WHOLE_LINES = {
+    "header": True,
+    "sep": "\uffff",
+    "quote": "\ufffe",
+    "escape": "\ufffe",
+    "comment": "\ufdd0",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-# Lines are read whole and split afterwards, because a damaged line has to be quarantined as it was written.
-# Separator and quote are therefore set to two Unicode noncharacters.
-_WHOLE_LINES = {"header": True, "sep": "￿", "quote": "￾", "escape": "￾"}
+# The CSV source skips a line of only white space, so a restored one is ended with this noncharacter.
+_NOT_BLANK = "\ufdd1"
+
+
+def read_export(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """The readings on all lines that have eight fields; empty and unreadable fields are null."""
+    # A reader that prunes columns does not count a line's fields, and so would not drop a misshapen line.
+    reader = spark.read.options(header=True, escape='"', mode="DROPMALFORMED", columnPruning=False, encoding=encoding)
+    return reader.csv(folder, _TEXT_FIELDS).withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
 
 
 def read_export_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """``file_name`` and ``line_text`` of every line of the CSV files, except headers and blank lines."""
-    lines = spark.read.options(**_WHOLE_LINES, encoding=encoding).csv(folder, schema="line_text string")
-    return lines.select("_metadata.file_name", "line_text")
+    lines = spark.read.options(**_WHOLE_LINES, encoding=encoding).csv(folder, "line_text string")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it as in a URI.
+    return lines.select(file_name.alias("file_name"), "line_text")
 
 
-def restore_export(stored_lines: DataFrame, folder: str) -> DataFrame:
-    """Write an export that is kept as a table of lines to a new folder of CSV files, and read its lines.
+def restore_readings(stored_lines: DataFrame, folder: str) -> DataFrame:
+    """Write an export that is kept as a table of lines to a new folder of CSV files, and read its readings.
 
-    Every original file becomes one or more parts with a header each, in folders that carry its name.
+    A reading does not know its file, so every task writes the lines that it has and nothing is shuffled.
     """
-    part = F.concat_ws("-", F.floor(F.col("line_no") / LINES_PER_PART), F.url_encode("file_name")).alias("part")
-    body = stored_lines.where(F.col("line_no") != 1).select(part, "line_no", "line_text")
-    headers = body.select("part").distinct().withColumn("line_text", F.lit(HEADER))
-    (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition("part")
-        .sortWithinPartitions("part", F.asc_nulls_first("line_no"))
-        .select("part", "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("part")
-        .text(folder)
+    _body(stored_lines).select(F.col("line_text").alias(HEADER)).write.options(**_WHOLE_LINES).csv(folder)
+    return read_export(stored_lines.sparkSession, folder)
+
+
+def restore_lines(stored_lines: DataFrame, folder: str) -> DataFrame:
+    """Like ``restore_readings``, but read back the lines, each with the name of its original file.
+
+    Every original file becomes a folder. A huge one is written by several tasks, in parts with a header each.
+    """
+    file = F.concat(F.lit("f"), F.url_encode("file_name")).alias("file")
+    line = F.regexp_replace("line_text", r"^[\x00-\x20]+\z", f"$0{_NOT_BLANK}").alias(HEADER)
+    by_file = _body(stored_lines).select(file, line).hint("rebalance", "file")
+    by_file.write.options(**_WHOLE_LINES).partitionBy("file").csv(folder)
+    lines = stored_lines.sparkSession.read.options(**_WHOLE_LINES).csv(folder, "line_text string, file string")
+    return lines.select(
+        F.url_decode(F.substr("file", F.lit(2))).alias("file_name"),
+        F.rtrim("line_text", F.lit(_NOT_BLANK)).alias("line_text"),
     )
-    lines = stored_lines.sparkSession.read.options(**_WHOLE_LINES).csv(folder, "line_text string, part string")
-    return lines.select(F.url_decode(F.regexp_replace("part", r"^-?\d+-", "")).alias("file_name"), "line_text")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``: a struct of the line's eight texts, null if empty. It is null for any other line."""
     options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
-    split = lines.withColumn("fields", evaluated_once(F.from_csv("line_text", _TEXT_FIELDS.simpleString(), options)))
+    fields = F.from_csv("line_text", f"{_TEXT_FIELDS}, misshapen string", options)
+    split = lines.withColumn("fields", evaluated_once(fields))
     return split.withColumn("fields", F.when(F.isnull("fields.misshapen"), F.col("fields")))
 
 
@@ -61,35 +83,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` if a number or a time is unreadable, which leaves only that column null; and else ``ok``.
     """
     fields = F.col("fields")
-    parsers = {name.lower(): _PARSERS[kind] for name, kind in WIRE_FIELDS.items() if kind in _PARSERS}
-    columns = {name: parsers[name](fields[name]) if name in parsers else fields[name] for name in READING_COLUMNS}
-    unreadable = F.greatest(*[fields[name].isNotNull() & F.isnull(name) for name in parsers])
+    columns = {name: _PARSERS[name](fields[name]) if name in _PARSERS else fields[name] for name in READING_COLUMNS}
+    unreadable = F.greatest(*[fields[name].isNotNull() & F.isnull(name) for name in _PARSERS])
     status = F.when(fields.isNull(), "bad_shape").when(unreadable, "bad_value").otherwise("ok")
     return split_lines(lines).withColumns(columns).withColumn("status", status).drop("fields")
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
-    """The readings on all lines that have eight fields; empty and unreadable fields are null."""
-    return parse_lines(lines).where(F.col("status") != "bad_shape").select(*READING_COLUMNS)
-
-
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and column, how many values read as numbers or times, and the type that fits them all.
 
     Every line is looked at. A line that is null or lacks eight fields adds no value, but does name its file.
     """
-
-    def tally(name: str) -> Column:
-        text = F.col("fields")[name.lower()]
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(text).alias("n_values"),
-            F.count(parse_number(text)).alias("n_numbers"),
-            F.count(parse_instant(text)).alias("n_times"),
-            F.count_if(is_integer(text)).alias("n_integers"),
-        )
-
-    n_values = F.col("n_values")
+    text, kind, n_values = F.col("text"), F.col("kind"), F.col("n_values")
+    narrowest_kind = (
+        F.when(text.isNull(), "empty")
+        .when(parse_instant(text).isNotNull(), "timestamp")
+        .when(parse_number(text).isNull(), "string")
+        .when(is_integer(text), "integer")
+        .otherwise("double")
+    )
     inferred = (
         F.when(n_values == 0, "string")
         .when(n_values == F.col("n_integers"), "integer")
@@ -97,11 +109,22 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(n_values == F.col("n_times"), "timestamp")
         .otherwise("string")
     )
-    return (
+    texts = F.array(*[F.col("fields")[name] for name in READING_COLUMNS])
+    tallies = (
         split_lines(lines)
-        .groupBy("file_name")
-        .agg(F.array(*map(tally, WIRE_FIELDS)).alias("tallies"))
-        .select("file_name", F.inline("tallies"))
-        .withColumn("inferred_type", inferred)
-        .drop("n_integers")
+        .select("file_name", F.posexplode(texts).alias("position", "text"))
+        .withColumn("kind", narrowest_kind)
+        .groupBy("file_name", "position")
+        .agg(
+            F.count_if(kind != "empty").alias("n_values"),
+            F.count_if(kind.isin("integer", "double")).alias("n_numbers"),
+            F.count_if(kind == "timestamp").alias("n_times"),
+            F.count_if(kind == "integer").alias("n_integers"),
+        )
     )
+    column_name = F.lit(list(WIRE_FIELDS))[F.col("position")].alias("column_name")
+    return tallies.select("file_name", column_name, "n_values", "n_numbers", "n_times", inferred.alias("inferred_type"))
+
+
+def _body(stored_lines: DataFrame) -> DataFrame:
+    return stored_lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))

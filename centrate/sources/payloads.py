@@ -1,11 +1,10 @@
 """Decoding the JSON payloads of broker messages into readings, in batch or on a stream."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from centrate.functions.names import fold_spelling
 from centrate.functions.parsing import evaluated_once, parse_epoch_seconds, parse_instant, parse_number
@@ -17,13 +16,14 @@ from centrate.schema import PARAMETER, PAYLOAD, VALUE, WIRE_FIELDS
 WELL_FORMED = "well_formed"
 QUOTED_VALUE = "quoted_value"
 
-# Numbers and times are first read as variants, which keep the difference between 0 and "0".
-_JSON_FIELDS = StructType(
-    [StructField(name, kind if kind == StringType() else VariantType()) for name, kind in WIRE_FIELDS.items()]
-)
+# Every field is first read as text, so that one of the wrong type cannot spoil the others.
+_JSON_FIELDS = StructType([StructField(name, StringType()) for name in WIRE_FIELDS])
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of payload"
 
+# Searching a payload for more names than this costs more than parsing it.
+_MAX_SEARCHED_NAMES = 8
+
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add the columns of a reading to every message, never failing on a bad one.
@@ -32,17 +32,16 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     columns are null. Otherwise each field is read on its own and is null if missing or unreadable. A value
     in quotes is unreadable unless it is ``"NaN"``; ``quoted_value`` keeps its text.
     """
-    parsed = F.col("_parsed")
-    value, value_kind = parsed[VALUE], F.schema_of_variant(parsed[VALUE])
-    quoted = F.when(value_kind == "STRING", value.cast("string"))
-    number = F.when(~value_kind.isin("STRING", "BOOLEAN"), value.try_cast("double")).when(quoted == "NaN", math.nan)
+    parsed, quoted = F.col("_parsed"), F.col(QUOTED_VALUE)
     columns = {
-        name.lower(): _instant(parsed[name]) if kind == TimestampType() else parsed[name]
+        name.lower(): _instant(parsed, name) if kind == TimestampType() else parsed[name]
         for name, kind in WIRE_FIELDS.items()
     }
+    number = F.when(quoted.isNull() | (quoted == "NaN"), parse_number(parsed[VALUE]))
     return (
         _with_json_object(messages, "_parsed")
-        .withColumns({**columns, VALUE: number, QUOTED_VALUE: quoted, WELL_FORMED: parsed.isNotNull()})
+        .withColumn(QUOTED_VALUE, evaluated_once(F.when(_was_quoted(parsed, VALUE), parsed[VALUE])))
+        .withColumns({**columns, VALUE: number, WELL_FORMED: parsed.isNotNull()})
         .drop("_parsed")
     )
 
@@ -50,9 +49,11 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 def may_mention(parameters: Sequence[str]) -> Column:
     """A cheap test that is false only for payloads which cannot be about any of the parameters.
 
-    Without a backslash, JSON can spell a name in just one way. Searching the bytes for it is many times faster
-    than parsing, and most jobs want only a quarter of the messages.
+    Without a backslash, JSON can spell a name in just one way. Searching the bytes for a few names is several
+    times faster than parsing, and most jobs want only a quarter of the messages.
     """
+    if len(parameters) > _MAX_SEARCHED_NAMES:
+        return F.lit(True)
     needles = [b"\\", *(name.encode() for name in parameters)]
     return F.exists(F.lit(needles), lambda needle: F.contains(PAYLOAD, needle))
 
@@ -97,5 +98,17 @@ def _with_json_object(messages: DataFrame, name: str) -> DataFrame:
     ).withColumn(name, F.when(is_complete, F.get(elements, 0)))
 
 
-def _instant(field: Column) -> Column:
-    return F.coalesce(parse_instant(field.cast("string")), parse_epoch_seconds(F.to_json(field)))
+def _was_quoted(parsed: Column, name: str) -> Column:
+    """Whether a field was sent as a JSON string. Its text does not tell: it is the same for 0 and for "0".
+
+    Only the few payloads that hold this text in quotes somewhere, or hold an escape, are parsed again to see.
+    """
+    payload = F.col(PAYLOAD).cast("string")
+    seen_in_quotes = payload.contains(F.concat(F.lit('"'), parsed[name], F.lit('"')))
+    is_string = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")) == "STRING"
+    return F.when(seen_in_quotes | payload.contains("\\"), F.coalesce(is_string, seen_in_quotes)).otherwise(False)
+
+
+def _instant(parsed: Column, name: str) -> Column:
+    text = parsed[name]
+    return F.coalesce(parse_instant(text), F.when(~_was_quoted(parsed, name), parse_epoch_seconds(text)))

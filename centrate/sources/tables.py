@@ -1,5 +1,8 @@
 """The fleet's Parquet tables, each a file or a folder named ``<table>.parquet`` in one data folder."""
 
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +12,21 @@ from centrate.models.network import NetworkModel
 from centrate.models.store import Model, UnknownModelError
 from centrate.operators.small_data import collect_at_most
 from centrate.schema import MESSAGE_SCHEMA, PARAMETER, READING_SCHEMA
-from centrate.sources.export import read_export_lines, restore_export
+from centrate.sources.export import read_export, read_export_lines, restore_lines, restore_readings
 from centrate.storage import files
-from centrate.storage.workspace import scratch_folder
+from centrate.storage.workspace import passing_folder
 
 # The catalog, the configurations and the fleet-wide models are maintained by hand and do not grow with the data.
 MAX_HAND_KEPT_ROWS = 10_000
 
-# Declaring the schemas of the large tables spares every job the reading of their footers.
+# Declaring a table's schema spares every job the reading of its footers.
 _SCHEMAS = {
     "readings": READING_SCHEMA,
     "broker_messages": MESSAGE_SCHEMA,
     "export_lines": "line_id bigint, file_name string, line_no int, line_text string",
+    "sensor_catalog": f"{PARAMETER} string, unit string, low_limit double, high_limit double",
+    "linear_models": f"model_name string, {LinearModel.FIELDS}",
+    "network_models": f"model_name string, {NetworkModel.FIELDS}",
 }
 
 
@@ -40,11 +46,14 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the CSV export: the files in ``export``, or else those restored from ``export_lines``."""
-    if files.exists(spark, f"{data_dir}/export"):
-        return read_export_lines(spark, f"{data_dir}/export")
-    return restore_export(read_table(spark, data_dir, "export_lines"), f"{scratch_folder(spark, 'export')}/files")
+def open_export(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    """The readings of the CSV export, which can be used until the ``with`` block ends."""
+    return _open_export(spark, data_dir, read_export, restore_readings)
+
+
+def open_export_lines(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    """The lines of the CSV export with their file names, which can be used until the ``with`` block ends."""
+    return _open_export(spark, data_dir, read_export_lines, restore_lines)
 
 
 def catalog_parameters(spark: SparkSession, data_dir: str) -> list[str]:
@@ -79,6 +88,16 @@ def serving_configs(spark: SparkSession, data_dir: str) -> dict[str, ServingConf
     return {row.config_name: ServingConfig.from_mapping(row.asDict()) for row in rows}
 
 
+@contextmanager
+def _open_export(spark: SparkSession, data_dir: str, read: Callable, restore: Callable) -> Iterator[DataFrame]:
+    """Read the files in ``export``, or else restore them for a while from the table ``export_lines``."""
+    if files.exists(spark, f"{data_dir}/export"):
+        yield read(spark, f"{data_dir}/export")
+    else:
+        with passing_folder(spark, "export") as folder:
+            yield restore(read_table(spark, data_dir, "export_lines"), f"{folder}/files")
+
+
 def _hand_kept(spark: SparkSession, data_dir: str, table: str) -> list[Row]:
     return collect_at_most(read_table(spark, data_dir, table), MAX_HAND_KEPT_ROWS, f"rows in {table}")
 

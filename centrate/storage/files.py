@@ -1,5 +1,8 @@
 """The few file operations that Spark has no API for, on whatever file system a path names."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +38,14 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a new folder that goes away when the block ends. An existing one is refused and left alone."""
+    create_temporary_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)

@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,16 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    folder = f"{shared_root(spark)}/centrate-scratch/{label}-{uuid.uuid4().hex}"
+    folder = _new_scratch_path(spark, label)
     files.create_temporary_folder(spark, folder)
     return folder
 
 
+def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new shared folder that lasts as long as a ``with`` block, for bulky files that are read only once."""
+    return files.temporary_folder(spark, _new_scratch_path(spark, label))
+
+
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """The folder that a job writes to: the requested one, or else a new one, which is logged and kept."""
     folder = requested or f"{shared_root(spark)}/centrate-output/{job}-{uuid.uuid4().hex}"
@@ -46,3 +52,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_scratch_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_root(spark)}/centrate-scratch/{label}-{uuid.uuid4().hex}"

@@ -11,13 +11,13 @@ from centrate.models.store import UnknownModelError
 from centrate.operators.small_data import local_frame
 from centrate.plans import export, scoring, serving
 from centrate.schema import MESSAGE_SCHEMA, PARAMETER, READING_ID, RECORDED_AT, VALUE
-from centrate.sources import export as export_source
 from centrate.sources.broker import from_kafka_records
-from centrate.sources.export import HEADER, parse_readings, read_export_lines, restore_export
+from centrate.sources.export import HEADER, parse_lines, read_export, restore_lines, restore_readings
 from centrate.sources.payloads import WELL_FORMED, decode_parameters, decode_payloads, repair_readings
-from centrate.sources.tables import read_table
+from centrate.sources.tables import open_export, open_export_lines, read_table
+from centrate.storage import files
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.fleet import utc
+from tests.support.fleet import export_of, utc
 
 
 def payloads(spark, texts):
@@ -57,7 +57,7 @@ def test_a_folder_of_csv_files_is_loaded_and_its_damaged_lines_are_kept_as_writt
     folder.mkdir()
     damaged = ['"b",m,"1,5",,,,p,', 'c,"cut, short']
     (folder / "one day.csv").write_bytes("\r\n".join(["﻿" + HEADER, 'a,m,1.5,,,,"à, ""x""",', *damaged]).encode())
-    (folder / "two.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n\n{HEADER}\n".encode()))
+    (folder / "two+1%.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n\n{HEADER}\n".encode()))
     for _ in range(2):
         loaded = export.csv_load_readings(spark, str(tmp_path), str(tmp_path / "output"))
     assert_same_rows(
@@ -66,7 +66,7 @@ def test_a_folder_of_csv_files_is_loaded_and_its_damaged_lines_are_kept_as_writt
             ("one day.csv", "ok", "a", 1.5, 'à, "x"'),
             ("one day.csv", "bad_value", "b", None, "p"),
             ("one day.csv", "bad_shape", None, None, None),
-            ("two.csv.gz", "bad_value", "id", None, PARAMETER),
+            ("two+1%.csv.gz", "bad_value", "id", None, PARAMETER),
         ],
     )
     quarantine = spark.read.parquet(*[file for file in loaded.inputFiles() if "destination=quarantine" in file])
@@ -75,24 +75,45 @@ def test_a_folder_of_csv_files_is_loaded_and_its_damaged_lines_are_kept_as_writt
 
 def test_another_encoding_can_be_read(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(f"{HEADER}\n,,,,,,umidità,\n".encode("latin-1"))
-    assert parse_readings(read_export_lines(spark, str(tmp_path), "ISO-8859-1")).first()[PARAMETER] == "umidità"
+    assert read_export(spark, str(tmp_path), "ISO-8859-1").first()[PARAMETER] == "umidità"
 
 
-def test_a_large_file_is_restored_in_parts_without_losing_a_line(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(export_source, "LINES_PER_PART", 400)
+def test_a_large_file_is_restored_in_parts_without_losing_a_line(spark, odd_dir, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "400"})
     stored = read_table(spark, odd_dir, "export_lines")
-    restored = restore_export(stored, str(tmp_path / "files"))
+    restored = restore_lines(stored, str(tmp_path / "files"))
     assert_same_rows(restored, stored.where("line_no > 1 AND line_text != ''").select("file_name", "line_text"))
     parts = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.rglob("part-*")]
     assert all(lines[0] == HEADER and len(lines) <= 401 for lines in parts)
 
 
+def test_lines_that_csv_writers_like_to_change_are_restored_as_they_are(spark, tmp_path):
+    lines = [" ", "\t ", "#a,m,1,,,,p,", ' a ,"m",1,,,,"p, ""q""", ', "\\,m,1,,,,\\,\\", '"']
+    rows = export_of({"": lines, "_hidden": lines[:1]})
+    stored = local_frame(spark, rows, "line_id bigint, file_name string, line_no int, line_text string")
+    assert_same_rows(restore_lines(stored, str(tmp_path / "lines")), [("_hidden", " "), *(("", line) for line in lines)])
+    readings = restore_readings(stored, str(tmp_path / "readings"))
+    assert_same_rows(readings.select(READING_ID, PARAMETER), [("#a", "p"), (" a ", 'p, "q"'), ("\\", "\\")])
+
+
+def test_misshapen_lines_are_dropped_whichever_columns_are_read(spark, odd_dir):
+    with open_export(spark, odd_dir) as readings, open_export_lines(spark, odd_dir) as lines:
+        expected = parse_lines(lines).where("status != 'bad_shape'")
+        for columns in (readings.columns, [READING_ID]):
+            assert_same_rows(readings.select(*columns), expected.select(*columns))
+        assert readings.count() == expected.count()
+        restored = readings.inputFiles()
+    assert restored and not any(files.exists(spark, path) for path in restored)
+
+
 def test_each_field_of_a_payload_is_read_on_its_own(spark):
     expected = [
         (b'{"id":"a","valore":"0","data_registrazione":60}', True, "a", None, utc(1970, 1, 1, 0, 1)),
         (b'{"valore":1e2,"data_registrazione":"soon","id":"\\u00e0"}', True, "à", 100.0, None),
         (b' {"valore" : "NaN", "x":{"id":"inner"}, "ID":"other"}\n', True, None, math.nan, None),
         (b'{"valore":true,"data_registrazione":99999999999999999999}', True, None, None, None),
+        (b'{"id":"7","valore":7,"x":{"valore":"7"},"data_registrazione":"7"}', True, "7", 7.0, None),
+        (b'{"valore":"\\u0037","data_registrazione":7}', True, None, None, utc(1970, 1, 1, 0, 0, 7)),
         (b'{"id":"a"} {"id":"b"}', False, None, None, None),
         (b'{"id":"a","valore":NaN}', False, None, None, None),
         (b'{"id":"a",}', False, None, None, None),
