@@ -1,4 +1,4 @@
-"""The command line: train from a JSON request, serve a saved model, adopt an MLlib model, or run a job."""
+"""The command line: train from a JSON request, serve or inspect a model, adopt an MLlib model, or run a job."""
 
 import argparse
 import importlib
@@ -13,14 +13,14 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from centrate.config import ConfigError, ServingConfig, TrainingConfig
-from centrate.models.linear import LinearModel
+from centrate.models.mllib import adopt_regression
 from centrate.models.scaler import Scaler
 from centrate.models.store import ModelStore, UnknownModelError
-from centrate.models.training import stage_readings, train_model
+from centrate.models.training import refit_as_pipeline, stage_readings, train_model
 from centrate.operators.cleaning import count_by_parameter
 from centrate.session import get_session
 from centrate.sources.broker import kafka_messages, logged_messages, skip_backlog
-from centrate.sources.export import read_export
+from centrate.sources.export import read_by_header, read_export
 from centrate.storage.table import save_table
 from centrate.storage.workspace import output_folder
 from centrate.streaming.predictions import predict_first_values
@@ -32,11 +32,16 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     config = TrainingConfig.from_mapping({**request, "model_name": options.out or request.get("model_name")})
     if not request.get("source"):
         raise ConfigError("the request names no source folder")
-    exported = read_export(spark, request["source"], request.get("dataset_encoding", "UTF-8"))
+    if options.pipeline and config.training_type != "lr":
+        raise ConfigError("only a linear model can be saved as an MLlib pipeline")
+    read = read_export if options.strict else read_by_header
+    exported = read(spark, request["source"], request.get("dataset_encoding", "UTF-8"))
     readings = stage_readings(exported, config.wanted_parameters)
     run = train_model(readings, count_by_parameter(readings), config, ModelStore(spark, options.models))
     if run is None:
         raise ConfigError("the readings hold too few recurring complete states to train on")
+    if options.pipeline:
+        refit_as_pipeline(run, config).save(options.pipeline)
     print(json.dumps({"model_name": config.model_name, **run.test_errors.asDict()}))
 
 
@@ -60,10 +65,19 @@ def serve(spark: SparkSession, options: argparse.Namespace) -> None:
     predict_first_values(messages, model, folder, to_console=True).follow(until_stopped=not options.once)
 
 
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print a report of the run that trained a model."""
+    try:
+        rows = ModelStore(spark, options.models).load_report(options.model, options.report)
+    except FileNotFoundError:
+        raise ConfigError(f"{options.model!r} has no {options.report} report") from None
+    rows.show(rows.count(), truncate=False)
+
+
 def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save an MLlib linear model in the store, to be applied to the unscaled values of a request's params."""
     scaler = Scaler.identity(options.config["params"])
-    model = LinearModel.from_mllib(LinearRegressionModel.load(options.mllib_model), scaler)
+    model = adopt_regression(LinearRegressionModel.load(options.mllib_model), scaler)
     ModelStore(spark, options.models).save(options.out, model)
 
 
@@ -89,24 +103,40 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="centrate", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    sub = {}
-    for command in (train, serve, adopt, run):
-        sub[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        sub[command].set_defaults(command=command)
-    for command in (train, serve, adopt):
-        sub[command].add_argument("-c", "--config", type=_request, required=True, help="JSON file of the request")
-        sub[command].add_argument("--models", required=True, help="folder of the model store")
-    sub[train].add_argument("-o", "--out", help="name to save the model under")
-    sub[serve].add_argument("-m", "--model", required=True, help="name of the saved model")
-    sub[serve].add_argument("--state", help="folder for progress and held values; reuse it to resume")
-    sub[serve].add_argument("--log", help="read this Parquet log of messages instead of Kafka")
-    sub[serve].add_argument("--start", choices=["latest", "earliest"], default="latest")
-    sub[serve].add_argument("--once", action="store_true", help="stop when no message is left")
-    sub[adopt].add_argument("mllib_model", help="folder of a saved LinearRegressionModel")
-    sub[adopt].add_argument("-o", "--out", required=True, help="name to save the model under")
-    sub[run].add_argument("job", type=_job, help="module and function in centrate.plans, like states.steady_periods")
-    sub[run].add_argument("--data", required=True, help="folder of the tables")
-    sub[run].add_argument("--output", help="folder for the result and whatever else the job stores")
+    request, store = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    request.add_argument("-c", "--config", type=_request, required=True, help="JSON file of the request")
+    store.add_argument("--models", required=True, help="folder of the model store")
+
+    def arguments_of(command: Callable, *shared: argparse.ArgumentParser) -> Callable:
+        summary = command.__doc__
+        subparser = commands.add_parser(command.__name__, help=summary, description=summary, parents=shared)
+        subparser.set_defaults(command=command)
+        return subparser.add_argument
+
+    add = arguments_of(train, request, store)
+    add("-o", "--out", help="name to save the model under")
+    add("--strict", action="store_true", help="accept only the eight declared fields, in their exact formats")
+    add("--pipeline", help="new folder in which to save the linear model as an MLlib pipeline, too")
+
+    add = arguments_of(serve, request, store)
+    add("-m", "--model", required=True, help="name of the saved model")
+    add("--state", help="folder for progress and held values; reuse it to resume")
+    add("--log", help="read this Parquet log of messages instead of Kafka")
+    add("--start", choices=["latest", "earliest"], default="latest")
+    add("--once", action="store_true", help="stop when no message is left")
+
+    add = arguments_of(report, store)
+    add("report", choices=["profile", "tuning", "history", "metrics"])
+    add("-m", "--model", required=True, help="name of the saved model")
+
+    add = arguments_of(adopt, request, store)
+    add("mllib_model", help="folder of a saved LinearRegressionModel")
+    add("-o", "--out", required=True, help="name to save the model under")
+
+    add = arguments_of(run)
+    add("job", type=_job, help="module and function in centrate.plans, like states.steady_periods")
+    add("--data", required=True, help="folder of the tables")
+    add("--output", help="folder for the result and whatever else the job stores")
     return parser
 
 

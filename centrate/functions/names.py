@@ -42,13 +42,21 @@ def tagged_columns(parameters: Iterable[str]) -> list[Column]:
     return [F.col(wide_column(parameter)).alias(tag(parameter)) for parameter in parameters]
 
 
+def quoted(name: str) -> str:
+    """The text by which Spark finds the column with exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def fold_spelling(name: Column | str) -> Column:
     """The name in lower case, without outer spaces and without accents, composed or decomposed."""
-    letters = "".join(chr(code) for block in _ACCENTED_BLOCKS for code in block)
-    bases = "".join(unicodedata.normalize("NFD", letter)[0] for letter in letters)
-    return F.regexp_replace(F.translate(F.lower(F.trim(name)), letters, bases), r"\p{M}", "")
+    bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for block in _ACCENTED_BLOCKS for code in block}
+    letters = "".join(letter for letter, base in bases.items() if letter != base and letter.islower())
+    lowered = F.lower(F.trim(name))
+    unaccented = F.regexp_replace(F.translate(lowered, letters, "".join(map(bases.get, letters))), r"\p{M}", "")
+    is_ascii = F.length(name) == F.octet_length(name)
+    return F.when(is_ascii, lowered).otherwise(unaccented)

@@ -38,6 +38,15 @@ def parse_epoch_seconds(text: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds))
 
 
+def parse_any_instant(text: Column) -> Column:
+    """The forgiving reader: seconds or else milliseconds since the epoch, or whatever Spark casts to a time."""
+    millis = text.try_cast("bigint")
+    in_millis = F.timestamp_millis(F.when((millis / 1000).between(*_EPOCH_RANGE), millis))
+    return F.when(is_integer(text), F.coalesce(parse_epoch_seconds(text), in_millis)).otherwise(
+        text.try_cast("timestamp")
+    )
+
+
 def evaluated_once(expression: Column) -> Column:
     """Wrap a costly parse so that later filters use its result instead of repeating it.
 

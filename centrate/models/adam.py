@@ -39,7 +39,10 @@ def initial_state(shapes: Shapes, label_mean: float, seed: int) -> np.ndarray:
 
 
 class Learner:
-    """A private copy of the training state, whose three lines are the weights and Adam's two moments."""
+    """A private copy of the training state, whose three lines are the weights and Adam's two moments.
+
+    It computes in the precision of the state that it is given.
+    """
 
     def __init__(self, state: np.ndarray, shapes: Shapes, learning_rate: float, steps_taken: int):
         self.state = state.copy()
@@ -54,7 +57,7 @@ class Learner:
         layers, slopes = self._layers, self._slopes
         first, second, output = layers.activations(inputs)
         at_output = (output - labels) * (2 / len(labels))
-        at_second = np.outer(at_output, layers.w3) * (second > 0)
+        at_second = at_output[:, None] * layers.w3 * (second > 0)
         at_first = (at_second @ layers.w2.T) * (first > 0)
         for weights, biases, incoming, outgoing in (
             (slopes.w1, slopes.b1, inputs, at_first),
@@ -69,9 +72,11 @@ class Learner:
         """Learn from one mini-batch."""
         weights, momentum, energy = self.state
         gradient = self.gradient(inputs, labels)
-        gradient += 1e-100  # Keeps the moments of dead units from decaying into slow subnormal numbers.
+        gradient += 1e-15  # Keeps the moments of dead units from decaying into slow subnormal numbers.
         self._steps += 1
-        momentum += (1 - BETA_1) * (gradient - momentum)
-        energy += (1 - BETA_2) * (gradient * gradient - energy)
+        momentum *= BETA_1
+        momentum += (1 - BETA_1) * gradient
+        energy *= BETA_2
+        energy += (1 - BETA_2) * np.square(gradient, out=gradient)
         rate = self._learning_rate * math.sqrt(1 - BETA_2**self._steps) / (1 - BETA_1**self._steps)
         weights -= rate * momentum / (np.sqrt(energy) + EPSILON)

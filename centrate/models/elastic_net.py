@@ -8,6 +8,7 @@ feature. The objective is the one that MLlib's ``LinearRegression`` minimises:
 where b is a coefficient times its feature's population standard deviation, and s is that of the label.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -68,6 +69,12 @@ def mean_squared_error(moments: Moments, coefficients: np.ndarray, intercept: fl
     return float(max(weights @ moments.covariance @ weights, 0.0) + bias**2)
 
 
+def rmse_and_r2(moments: Moments, coefficients: np.ndarray, intercept: float) -> tuple[float, float | None]:
+    """The root of that error, and the share of the label's variance that is explained, if it has any."""
+    mse, variance = mean_squared_error(moments, coefficients, intercept), float(moments.covariance[-1, -1])
+    return math.sqrt(mse), 1 - mse / variance if variance else None
+
+
 def objective(moments: Moments, setting: Setting, coefficients: np.ndarray, intercept: float) -> float:
     """The value of the objective for a label that is not constant."""
     l1, l2 = setting.penalties(moments.stddevs[-1])

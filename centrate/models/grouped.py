@@ -20,8 +20,8 @@ from centrate.operators.small_data import collect_at_most
 # Coefficients are per unscaled unit of the features.
 FIT_FIELDS = "n_train bigint, coefficients array<double>, intercept double, train_rmse double"
 
-# Groups are pooled in this many blocks, and only the blocks' totals are collected.
-BLOCKS = 64
+# Groups are pooled in blocks, and only the blocks' totals are collected.
+DEFAULT_BLOCKS = 64
 
 
 def fit_row(moments: Moments, setting: Setting) -> tuple:
@@ -42,19 +42,23 @@ def fit_each(moments: DataFrame, key: str, setting: Setting) -> DataFrame:
 
 
 def fit_leaving_each_out(moments: DataFrame, key: str, width: int, setting: Setting) -> DataFrame:
-    """The key and the ``FIT_FIELDS`` of a model fitted to all other groups. Reads ``moments`` twice."""
-    totals = _block_totals(moments, key)
+    """The key and the ``FIT_FIELDS`` of a model fitted to all other groups.
+
+    ``moments`` is read several times. Both the number of blocks and their size are the root of its length.
+    """
+    n_blocks = math.isqrt(moments.count()) + 1
+    totals = _block_totals(moments, key, n_blocks)
     outside = dict(zip(totals, all_but_each(list(totals.values()), Moments.empty(width))))
 
     def fit(block: tuple, groups: pd.DataFrame) -> pd.DataFrame:
         return _fits(groups[key], all_but_each(_read_moments(groups), outside[block[0]]), setting)
 
-    return moments.groupBy(_block(key)).applyInPandas(fit, keyed_fields(moments, key, FIT_FIELDS))
+    return moments.groupBy(_block(key, n_blocks)).applyInPandas(fit, keyed_fields(moments, key, FIT_FIELDS))
 
 
 def pool_groups(moments: DataFrame, key: str, width: int) -> Moments:
     """The moments of all the groups together, however many they are."""
-    return Moments.pool(_block_totals(moments, key).values(), width)
+    return Moments.pool(_block_totals(moments, key, DEFAULT_BLOCKS).values(), width)
 
 
 def row_prediction(features: Sequence[str]) -> Column:
@@ -78,13 +82,13 @@ def tagged_coefficients(features: Sequence[str]) -> list[Column]:
     return [F.col("coefficients")[index].alias(f"coef_{tag(name)}") for index, name in enumerate(features)]
 
 
-def _block(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BLOCKS)).alias("block")
+def _block(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("block")
 
 
-def _block_totals(moments: DataFrame, key: str) -> dict[int, Moments]:
-    totals = pool_by(moments.withColumn("block", _block(key)), "block")
-    return {row.block: Moments.from_row(row) for row in sorted(collect_at_most(totals, BLOCKS, "blocks"))}
+def _block_totals(moments: DataFrame, key: str, n_blocks: int) -> dict[int, Moments]:
+    totals = pool_by(moments.withColumn("block", _block(key, n_blocks)), "block")
+    return {row.block: Moments.from_row(row) for row in sorted(collect_at_most(totals, n_blocks, "blocks"))}
 
 
 def _read_moments(groups: pd.DataFrame) -> list[Moments]:

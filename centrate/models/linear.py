@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,13 +42,6 @@ class LinearModel:
         per_unit, intercept = solve(moments, setting)
         return cls(scaler, tuple((per_unit * scaler.stddevs).tolist()), float(intercept + per_unit @ scaler.means))
 
-    @classmethod
-    def from_mllib(cls, model: LinearRegressionModel, scaler: Scaler) -> LinearModel:
-        """Adopt an MLlib model. It knows neither its features' names nor their scaling, so the caller must."""
-        if model.numFeatures != len(scaler.feature_names):
-            raise ValueError(f"the model has {model.numFeatures} features, not {len(scaler.feature_names)}")
-        return cls(scaler, tuple(model.coefficients.toArray().tolist()), model.intercept)
-
     @classmethod
     def from_row(cls, row) -> LinearModel:
         """Read a row that has the ``FIELDS``."""

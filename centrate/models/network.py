@@ -16,7 +16,7 @@ from centrate.models.scaler import Scaler
 
 # Rows are scored in tiles of one fixed height. The activations then stay in the processor's cache, and a
 # row's prediction does not depend, even in its last bit, on the size of the batch that it came in.
-TILE_ROWS = 384
+TILE_ROWS = 96
 
 
 class Layers(NamedTuple):
@@ -31,8 +31,8 @@ class Layers(NamedTuple):
 
     def activations(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The values of the two hidden layers and of the output, for a matrix of scaled features."""
-        first = np.maximum(inputs @ self.w1 + self.b1, 0.0)
-        second = np.maximum(first @ self.w2 + self.b2, 0.0)
+        first = _rectify(inputs @ self.w1, self.b1)
+        second = _rectify(first @ self.w2, self.b2)
         return first, second, second @ self.w3 + self.b3
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -42,6 +42,11 @@ class Layers(NamedTuple):
         return np.concatenate([self.activations(tile)[-1] for tile in tiles])[: len(inputs)]
 
 
+def _rectify(sums: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    sums += biases
+    return np.maximum(sums, 0.0, out=sums)
+
+
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)

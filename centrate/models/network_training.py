@@ -30,6 +30,9 @@ MAX_SHARD_ROWS = 4_000_000
 # The most shard results that are added up in one place.
 FAN_IN = 64
 
+# The greatest root mean square of a scaled feature or of the label that single precision is used for.
+MAX_SINGLE_PRECISION_SIZE = 1000
+
 _SUMS = "sums binary"
 
 
@@ -67,7 +70,7 @@ def fit_network(
     ``training`` are the moments of the other rows, with the label last.
     """
     shapes = layer_shapes(len(scaler.feature_names), recipe.hidden)
-    n_shards = shard_count(training.count)
+    n_shards, precision = shard_count(training.count), _step_precision(scaler, training)
     steps_per_epoch = math.ceil(training.count / n_shards / recipe.batch_size)
     shards = (
         rows.select(
@@ -83,7 +86,7 @@ def fit_network(
     try:
         # Each pass measures the weights that it starts from, so only the last epoch needs a pass of its own.
         for done in range(recipe.epochs + 1):
-            visit = partial(_visit_shard, state, shapes, recipe, done, done * steps_per_epoch)
+            visit = partial(_visit_shard, state, shapes, recipe, precision, done, done * steps_per_epoch)
             sums = _add_up(shards.mapInArrow(visit, _SUMS), n_shards)
             train_sums, validation_sums, weighted_states = np.split(sums, [3, 6])
             if done > 0:
@@ -95,10 +98,18 @@ def fit_network(
     return NetworkModel(scaler, as_layers(state[0], shapes)), history
 
 
+def _step_precision(scaler: Scaler, training: Moments) -> type:
+    """Steps are taken in single precision, which is faster, unless a squared gradient might overflow it."""
+    offsets, scales = np.append(scaler.means, 0.0), np.append(scaler.stddevs, 1.0)
+    sizes = np.hypot(training.means - offsets, training.stddevs)
+    return np.float32 if (sizes <= MAX_SINGLE_PRECISION_SIZE * scales).all() else np.float64
+
+
 def _visit_shard(
     state: np.ndarray,
     shapes: Shapes,
     recipe: Recipe,
+    precision: type,
     epochs_done: int,
     steps_taken: int,
     batches: Iterator[pa.RecordBatch],
@@ -108,19 +119,19 @@ def _visit_shard(
     Yields one vector: the count, squared error and absolute error of the training rows, the same for the
     validation rows, and the trained state times the number of training rows.
     """
-    given, learner = as_layers(state[0], shapes), Learner(state, shapes, recipe.learning_rate, steps_taken)
+    given = as_layers(state[0], shapes)
+    learner = Learner(state.astype(precision), shapes, recipe.learning_rate, steps_taken)
     random = np.random.default_rng([recipe.seed % 2**64, epochs_done])
     error_sums = np.zeros((2, 3))
     for batch in batches:
         values = as_matrix(batch.column(0), len(given.w1) + 2)
-        inputs, labels, validates = values[:, :-2], values[:, -2], values[:, -1] > 0
-        errors = given.predict(inputs) - labels
+        errors, validates = given.predict(values[:, :-2]) - values[:, -2], values[:, -1] > 0
         error_sums += [(len(part), part @ part, np.abs(part).sum()) for part in (errors[~validates], errors[validates])]
         if epochs_done < recipe.epochs:
-            order = random.permutation(np.flatnonzero(~validates))
-            for start in range(0, len(order), recipe.batch_size):
-                chosen = order[start : start + recipe.batch_size]
-                learner.step(inputs[chosen], labels[chosen])
+            shuffled = random.permutation(values[~validates]).astype(learner.state.dtype)
+            for start in range(0, len(shuffled), recipe.batch_size):
+                chosen = shuffled[start : start + recipe.batch_size]
+                learner.step(chosen[:, :-2], chosen[:, -2])
     yield _pack(np.concatenate([error_sums.ravel(), learner.state.ravel() * error_sums[0, 0]]))
 
 

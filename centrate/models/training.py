@@ -1,9 +1,14 @@
 """The training workflow: from long readings and a configuration to a saved and evaluated model."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from centrate.functions.values import all_finite
 from centrate.models.elastic_net import Setting
 from centrate.models.linear import MIN_TRAINING_ROWS, LinearModel
 from centrate.models.metrics import error_measures
+from centrate.models.mllib import fit_pipeline
 from centrate.models.network_training import HISTORY_FIELDS, Recipe, fit_network
 from centrate.models.scaler import Scaler
 from centrate.models.store import Model, ModelStore
@@ -35,6 +41,9 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 # The share of a network's training states that is set aside to follow its progress.
 VALIDATION_SHARE = 0.2
 
+# Training alternates between wide scans and small steps, so a few runs side by side keep a cluster busier.
+PARALLEL_RUNS = 8
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -53,6 +62,28 @@ class TrainingRun:
     setting: Setting | None
 
 
+class Preparation(NamedTuple):
+    """How readings become recurring states. Requests that agree on this can share the costly alignment."""
+
+    parameters: tuple[str, ...]
+    per_machine: bool
+    min_occurrences: int
+    sample: float
+    sample_seed: int
+
+    @classmethod
+    def of(cls, config: TrainingConfig, available: Collection[str]) -> Self:
+        """The preparation that a sound request needs on readings with the available parameters."""
+        parameters, seed = tuple(config.kept_parameters(available)), config.seed if config.sample < 1 else 0
+        return cls(parameters, config.per_machine, config.min_occurrences, config.sample, seed)
+
+    def run(self, readings: DataFrame) -> DataFrame:
+        """Write the recurring states to a scratch table."""
+        sampled = sample_by_content(readings, self.sample, self.sample_seed)
+        counted = count_states(sampled, self.parameters, self.per_machine)
+        return materialize(counted.where(F.col(N_ROWS) >= self.min_occurrences), "states")
+
+
 def draw_subset(parameters: Sequence[str], test_share: float, seed: int, validation_share: float = 0.0) -> Column:
     """The subset of a state. Validation states are drawn from those that are not test states.
 
@@ -84,8 +115,17 @@ def train_model(
     """
     if problem := config.problem(available):
         raise ConfigError(f"cannot train {config.model_name!r}: {problem}")
+    return train_on_states(Preparation.of(config, available).run(readings), available, config, store)
+
+
+def train_on_states(
+    recurring: DataFrame, available: Collection[str], config: TrainingConfig, store: ModelStore
+) -> TrainingRun | None:
+    """Like ``train_model``, for a sound request whose recurring states have been prepared already."""
     name, features, label = config.model_name, config.features(available), config.prediction_feature
-    states = _prepare_states(readings, config.kept_parameters(available), features, config, store)
+    if config.logging:
+        store.save_report(name, "profile", profile_states(recurring, config.kept_parameters(available)))
+    states = _split_complete_states(recurring, [*features, label], config)
 
     fold = F.floor(uniform_draw(*wide_columns([*features, label]), seed=config.seed, purpose="fold") * FOLDS)
     parts = collect_moments_by(states, [*features, label], F.struct(SUBSET, fold))
@@ -102,8 +142,8 @@ def train_model(
         store.save(name, LinearModel.fit(training, scaler, setting))
         store.save_report(name, "tuning", tuning_report(store.spark, errors))
     else:
-        setting, seen = None, states.where(F.col(SUBSET) != TEST)
-        network, history = fit_network(seen, label, seen[SUBSET] == VALIDATION, scaler, training, Recipe(seed=config.seed))
+        setting, seen, recipe = None, states.where(F.col(SUBSET) != TEST), Recipe(seed=config.seed)
+        network, history = fit_network(seen, label, seen[SUBSET] == VALIDATION, scaler, training, recipe)
         store.save(name, network)
         store.save_report(name, "history", local_frame(store.spark, history, HISTORY_FIELDS))
 
@@ -115,16 +155,42 @@ def train_model(
     return TrainingRun(model, scored, test_errors, setting)
 
 
-def _prepare_states(
-    readings: DataFrame, parameters: Sequence[str], features: Sequence[str], config: TrainingConfig, store: ModelStore
-) -> DataFrame:
-    """The recurring states whose features and label are finite, each with its subset."""
-    sampled = sample_by_content(readings, config.sample, config.seed)
-    counted = count_states(sampled, parameters, config.per_machine)
-    recurring = materialize(counted.where(F.col(N_ROWS) >= config.min_occurrences), "states")
-    if config.logging:
-        store.save_report(config.model_name, "profile", profile_states(recurring, parameters))
+def train_side_by_side(
+    readings: DataFrame, available: Collection[str], configs: Mapping[str, TrainingConfig], store: ModelStore
+) -> dict[str, TrainingRun | None]:
+    """Run several sound requests at once, aligning the readings only once for those that can share the result.
+
+    Requests that save under the same name run one after another, so the last of them leaves its model.
+    """
+    needs = {name: Preparation.of(config, available) for name, config in configs.items()}
+    queues = defaultdict(list)
+    for name, config in configs.items():
+        queues[config.model_name].append(name)
+
+    with ThreadPoolExecutor(PARALLEL_RUNS) as pool:
+
+        def submit(work: Callable, argument: object) -> Future:
+            return pool.submit(inheritable_thread_target(store.spark)(work), argument)
+
+        def run_in_turn(names: Sequence[str]) -> dict[str, TrainingRun | None]:
+            return {
+                name: train_on_states(states[needs[name]].result(), available, configs[name], store) for name in names
+            }
+
+        # The preparations are queued first, so a run never waits for one that has no thread.
+        states = {need: submit(need.run, readings) for need in dict.fromkeys(needs.values())}
+        finished = [submit(run_in_turn, names) for names in queues.values()]
+        return {name: run for queue in finished for name, run in queue.result().items()}
+
+
+def refit_as_pipeline(run: TrainingRun, config: TrainingConfig) -> PipelineModel:
+    """The model of a linear run as an MLlib pipeline, fitted to the same states with the setting that won."""
+    rows = run.states.where(F.col(SUBSET) == TRAIN).drop(PREDICTION)
+    return fit_pipeline(rows, run.model.features, config.prediction_feature, run.setting, config.feature_scaling)
+
+
+def _split_complete_states(recurring: DataFrame, used: Sequence[str], config: TrainingConfig) -> DataFrame:
+    """The states in which the used parameters are finite, each with its subset."""
     validation_share = VALIDATION_SHARE if config.training_type == "nn" else 0.0
-    used = [*features, config.prediction_feature]
     subset = draw_subset(used, config.test_share, config.seed, validation_share)
     return recurring.where(all_finite(wide_columns(used))).withColumn(SUBSET, subset)

@@ -60,14 +60,14 @@ def audit_alignment(readings: DataFrame, parameters: Sequence[str]) -> DataFrame
     )
 
 
-def realign(stored: DataFrame, known: DataFrame, added: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    """The rows to upsert into ``stored``, the per-machine alignment of ``known``, once ``added`` arrive.
+def realign(stored: DataFrame, readings: DataFrame, is_added: Column, parameters: Sequence[str]) -> DataFrame:
+    """The rows to upsert into ``stored``, the per-machine alignment of the readings before some were added.
 
     ``is_new`` tells an inserted row from an updated one; rows that keep their values are left out.
     """
     columns = wide_columns(parameters)
     moved = (
-        _renumber_tails(known, added, parameters)
+        _renumber_tails(keep_parameters(readings, parameters), is_added)
         .groupBy(MACHINE, ROW_ID)
         .agg(
             *spread_values(parameters),
@@ -103,18 +103,18 @@ def _number_slots(readings: DataFrame, parameters: Sequence[str], keep: Sequence
     return _number(slotted, _SLOT, keep, per_machine, len(parameters))
 
 
-def _renumber_tails(known: DataFrame, added: DataFrame, parameters: Sequence[str]) -> DataFrame:
+def _renumber_tails(readings: DataFrame, is_added: Column) -> DataFrame:
     """The new position of every reading from its series' earliest added reading on.
 
     Readings before that one keep their positions, so they are only counted: the cost of sorting follows how
     late the added readings are, not how long the history is.
     """
     series = [MACHINE, PARAMETER]
-    known, added = (keep_parameters(rows, parameters).select(PARAMETER, *SERIES_ORDER) for rows in (known, added))
-    moment = F.struct(RECORDED_AT)  # In a struct, a null time compares as the earliest instead of as unknown.
-    starts = added.groupBy(*series).agg(F.min(moment).alias("tail_start"))
-    affected = join_lookup(known.unionByName(added), starts, series)
-    settled = moment < F.col("tail_start")
-    heads = affected.groupBy(*series).agg(F.count_if(settled).alias("n_settled"))
-    tails = number_readings(affected.where(~settled), [VALUE], per_machine=True)
-    return join_lookup(tails, heads, series).withColumn(ROW_ID, F.col(ROW_ID) + F.col("n_settled"))
+    moment = F.coalesce(F.unix_micros(RECORDED_AT), F.lit(-(2**63)))  # A reading without a time comes first.
+    extents = readings.groupBy(*series).agg(
+        F.min(F.when(is_added, moment)).alias("tail_start"), F.count("*").alias("series_length")
+    )
+    tails = join_lookup(readings, extents.dropna(subset="tail_start"), series).where(moment >= F.col("tail_start"))
+    numbered = number_readings(tails, [VALUE, "series_length"], per_machine=True)
+    heads = numbered.groupBy(*series).agg((F.max("series_length") - F.count("*")).alias("n_settled"))
+    return join_lookup(numbered, heads, series).withColumn(ROW_ID, F.col(ROW_ID) + F.col("n_settled"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_column, wide_columns
-from centrate.functions.values import is_finite, sample_stddev
+from centrate.functions.values import is_finite, sample_stddev, value_array
 from centrate.operators.moments import MOMENT_FIELDS, Moments, pool_by
 from centrate.operators.small_data import local_frame
 from centrate.operators.states import N_ROWS
@@ -29,11 +29,15 @@ def describe(value: Column) -> list[Column]:
 
 def profile_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """One row of statistics for each named column, also if there are no rows."""
-    profiles = [
-        F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n_values"), *describe(value))
-        for name, value in columns.items()
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    cells = rows.select(F.posexplode(value_array(columns.values())).alias("position", "value"))
+    blanks = local_frame(rows.sparkSession, [(position,) for position in range(len(columns))], "position int")
+    return (
+        cells.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(F.count("value").alias("n_values"), *describe(F.col("value")))
+        .withColumn("position", F.lit(list(columns))[F.col("position")])
+        .withColumnRenamed("position", "column_name")
+    )
 
 
 def profile_states(states: DataFrame, parameters: Sequence[str]) -> DataFrame:

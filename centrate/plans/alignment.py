@@ -77,14 +77,14 @@ def align_incremental(
     folder = output_folder(spark, output_dir, "align_incremental")
     table = StoredTable(spark, f"{folder}/wide", latest_by(MACHINE, ROW_ID))
     readings = read_archive(spark, data_dir)
-    known = readings.where(F.isnull(CREATED_AT) | (F.col(CREATED_AT) < stored_since))
-    added = readings.where(F.col(CREATED_AT) >= stored_since)
+    is_added = F.isnotnull(CREATED_AT) & (F.col(CREATED_AT) >= stored_since)
     if table.next_version() == 0:
-        first = align_by_position(known, OPERATING_STATE, per_machine=True).drop("n_present")
+        first = align_by_position(readings.where(~is_added), OPERATING_STATE, per_machine=True).drop("n_present")
         table.replace(first.withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
 
     revision = table.next_version()
-    table.upsert(realign(table.read(), known, added, OPERATING_STATE).withColumn("revision", F.lit(revision)), revision)
+    changes = realign(table.read(), readings, is_added, OPERATING_STATE)
+    table.upsert(changes.withColumn("revision", F.lit(revision)), revision)
     outcome = F.when(F.col("revision") < revision, "unchanged").when(F.col("is_new"), "inserted").otherwise("updated")
     return table.read().select(MACHINE, ROW_ID, *tagged_columns(OPERATING_STATE), outcome.alias("outcome"))
 

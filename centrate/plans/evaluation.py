@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_column, wide_columns
 from centrate.functions.times import utc_month
+from centrate.models.elastic_net import rmse_and_r2, solve
 from centrate.models.grouped import FIT_FIELDS, fit_leaving_each_out, fit_row, row_prediction
 from centrate.models.linear import LIGHT_RIDGE, MIN_TRAINING_ROWS, LinearModel
 from centrate.models.metrics import error_measures
@@ -18,6 +19,7 @@ from centrate.operators.moments import Moments, collect_moments, collect_moments
 from centrate.operators.numbering import number_rows
 from centrate.operators.small_data import join_lookup, local_frame
 from centrate.operators.snapshots import complete_snapshots
+from centrate.operators.states import find_complete_states
 from centrate.plans.features import TRAINING_END
 from centrate.plant import OPERATING_STATE, SETTINGS, TURBIDITY
 from centrate.schema import MACHINE, PREDICTION, RECORDED_AT, ROW_ID
@@ -45,6 +47,31 @@ def backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("month_start", "n_train", "n_test", "rmse", "mae", "r2")
 
 
+def compare_alignments(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+    """What each way of turning readings into rows is worth to the linear model.
+
+    A model is fitted to the recurring rows by position over the fleet, another to those within each machine and
+    a third to the snapshots, all from before ``training_end``. Each is measured on the snapshots from then on,
+    whose values do belong together. The more readings were lost, the further the first two fall behind.
+    """
+    readings, is_past = read_archive(spark, data_dir), F.col(RECORDED_AT) < training_end
+    snapshots = collect_moments_by(complete_snapshots(readings, OPERATING_STATE), OPERATING_STATE, is_past)
+    later = snapshots[False]
+
+    def by_position(per_machine: bool) -> Moments:
+        states = find_complete_states(readings.where(is_past), OPERATING_STATE, per_machine)
+        return collect_moments(states, OPERATING_STATE)
+
+    def errors(training: Moments) -> tuple[float | None, float | None]:
+        if training.count < MIN_TRAINING_ROWS or not later.count:
+            return None, None
+        return rmse_and_r2(later, *solve(training, LIGHT_RIDGE))
+
+    sets = {"fleet_position": by_position(False), "machine_position": by_position(True), "time": snapshots[True]}
+    rows = [(name, training.count, later.count, *errors(training)) for name, training in sets.items()]
+    return local_frame(spark, rows, "alignment string, n_train bigint, n_test bigint, rmse double, r2 double")
+
+
 def network_learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = Recipe()
 ) -> DataFrame:
@@ -92,10 +119,10 @@ def compare_linear_network(
     scaler = Scaler.fit(features, training)
     linear = LinearModel.fit(training, scaler, LIGHT_RIDGE)
     network, _ = fit_network(past, TURBIDITY, F.lit(False), scaler, training, recipe)
-    predicted = later.select(*keys, *[model.prediction().alias(name) for model, name in zip((linear, network), outputs)])
+    predictions = [model.prediction().alias(name) for model, name in zip((linear, network), outputs)]
 
     store = ModelStore(spark, output_folder(spark, output_dir, "compare_linear_network"))
-    stored = store.save_report("comparison", "predictions", predicted)
+    stored = store.save_report("comparison", "predictions", later.select(*keys, *predictions))
     by_model = stored.unpivot("label", outputs, "model", PREDICTION).groupBy("model")
     store.save_report("comparison", "metrics", by_model.agg(*error_measures("label", PREDICTION)))
     return stored

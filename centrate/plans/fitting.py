@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from centrate.config import DEFAULT_SEED
 from centrate.functions.draws import uniform_draw
-from centrate.models.elastic_net import Setting, has_unique_solution, mean_squared_error, objective, solve
+from centrate.models.elastic_net import Setting, has_unique_solution, mean_squared_error, objective, rmse_and_r2, solve
 from centrate.models.grouped import fit_each, tagged_coefficients
 from centrate.models.linear import LEAST_SQUARES, LIGHT_RIDGE, MIN_TRAINING_ROWS, LinearModel
 from centrate.models.scaler import Scaler
@@ -36,9 +36,8 @@ def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = collect_moments(find_complete_states(read_archive(spark, data_dir), OPERATING_STATE), OPERATING_STATE)
     fit = (None,) * 4
     if has_unique_solution(moments):
-        coefficients, intercept = solve(moments, LEAST_SQUARES)
-        mse, variance = mean_squared_error(moments, coefficients, intercept), moments.covariance[-1, -1]
-        fit = (coefficients, intercept, math.sqrt(mse), 1 - mse / variance if variance else None)
+        solution = solve(moments, LEAST_SQUARES)
+        fit = (*solution, *rmse_and_r2(moments, *solution))
     schema = "n_states bigint, coefficients array<double>, intercept double, rmse double, r2 double"
     return local_frame(spark, [(moments.count, *fit)], schema).select(
         "n_states", *tagged_coefficients(SETTINGS), "intercept", "rmse", "r2"

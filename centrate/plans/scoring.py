@@ -90,7 +90,7 @@ def largest_residuals(spark: SparkSession, data_dir: str, model_name: str = "all
     model = load_linear_model(spark, data_dir, model_name)
     scored = (
         complete_snapshots(read_archive(spark, data_dir), [*model.features, TURBIDITY])
-        .select(MACHINE, RECORDED_AT, F.col(wide_column(TURBIDITY)).alias("label"), model.prediction().alias(PREDICTION))
+        .withColumns({"label": F.col(wide_column(TURBIDITY)), PREDICTION: model.prediction()})
         .withColumn("residual", F.col("label") - F.col(PREDICTION))
     )
     worst = top_per_machine(scored, [F.round(F.abs("residual"), 6).desc(), RECORDED_AT], places)

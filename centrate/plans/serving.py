@@ -98,7 +98,7 @@ def stream_from_configs(spark: SparkSession, data_dir: str, output_dir: str | No
     problems = {name: config.problem(features.get(config.model_name)) for name, config in configs.items()}
     before_any_message = local_frame(
         spark,
-        [(name, problem, None, None) if problem else (name, "accepted", 0, math.nan) for name, problem in problems.items()],
+        [(name, why, None, None) if why else (name, "accepted", 0, math.nan) for name, why in problems.items()],
         "config_name string, status string, n_seen int, prediction double",
     )
     accepted = {name: configs[name] for name in sorted(configs) if not problems[name]}
@@ -208,7 +208,9 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
     return upsert_updates(scored, [MACHINE], folder).catch_up()
 
 
-def _predict_for_each(messages: DataFrame, configs: Mapping[str, ServingConfig], models: Mapping[str, Model]) -> DataFrame:
+def _predict_for_each(
+    messages: DataFrame, configs: Mapping[str, ServingConfig], models: Mapping[str, Model]
+) -> DataFrame:
     """Hold every wanted parameter once for each topic, and score each request from its own topic's row."""
     outcomes = [
         F.struct(

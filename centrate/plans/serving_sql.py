@@ -85,7 +85,9 @@ WITH timely AS (
     FROM {_SETTING_MESSAGES} WHERE isfinite(valore) AND received_at <= data_registrazione + INTERVAL 10 MINUTES),
 held AS (
     SELECT id_macchina, minute_start, sum(n)::BIGINT AS n_readings, {_BY_NAME}
-    FROM (SELECT id_macchina, minute_start, nome_parametro, avg(valore) AS valore, count(*) AS n FROM timely GROUP BY ALL)
+    FROM (
+        SELECT id_macchina, minute_start, nome_parametro, avg(valore) AS valore, count(*) AS n
+        FROM timely GROUP BY ALL)
     GROUP BY id_macchina, minute_start)
 SELECT id_macchina, minute_start, n_readings, {_HELD_SETTINGS}, prediction FROM {linear_scores("held", _RAW_MODEL)}"""
 

@@ -1,19 +1,26 @@
 """Jobs that go all the way from the raw CSV export to a saved model."""
 
-from collections import defaultdict
 from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrate.config import ConfigError, TrainingConfig
-from centrate.functions.names import tag, tagged_columns, wide_column, wide_columns
+from centrate.functions.names import exact_column, tag, tagged_columns, wide_column, wide_columns
 from centrate.functions.values import value_array
+from centrate.models.mllib import with_parameter_names
 from centrate.models.store import ModelStore
-from centrate.models.training import SUBSET, TEST, TrainingRun, stage_readings, train_model
+from centrate.models.training import (
+    SUBSET,
+    TEST,
+    TrainingRun,
+    refit_as_pipeline,
+    stage_readings,
+    train_model,
+    train_side_by_side,
+)
 from centrate.operators.cleaning import count_by_parameter
 from centrate.operators.small_data import local_frame
 from centrate.operators.states import FIRST_ROW
@@ -22,9 +29,6 @@ from centrate.schema import PREDICTION
 from centrate.sources.tables import open_export, training_configs
 from centrate.storage.workspace import output_folder
 
-# Training alternates between wide scans and small steps, so a few runs side by side keep a cluster busier.
-PARALLEL_RUNS = 4
-
 _STATE_FIELDS = ", ".join(f"{tag(name)} double" for name in OPERATING_STATE)
 _LINEAR_FIELDS = (
     "is_test boolean, prediction double, reg_param double, elastic_net double, max_iter int, "
@@ -69,6 +73,23 @@ def train_network(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return run.states.select(FIRST_ROW, *tagged_columns(OPERATING_STATE), SUBSET, PREDICTION, *errors)
 
 
+def train_mllib_pipeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune the linear model on the five settings, and save it as a pipeline that any Spark application can load.
+
+    The pipeline goes to the subfolder ``pipeline``, which must not exist yet. Returns every state with its subset
+    and the reloaded pipeline's prediction.
+    """
+    folder = output_folder(spark, output_dir, "train_mllib_pipeline")
+    config = TrainingConfig("linear_selected", "lr", TURBIDITY, OPERATING_STATE, logging=False)
+    run = _train(spark, data_dir, folder, config)
+    if run is None:
+        return local_frame(spark, [], f"first_row bigint, {_STATE_FIELDS}, subset string, prediction double")
+    refit_as_pipeline(run, config).save(f"{folder}/pipeline")
+    rows = with_parameter_names(run.states.drop(PREDICTION), OPERATING_STATE)
+    values = [exact_column(name).alias(tag(name)) for name in OPERATING_STATE]
+    return PipelineModel.load(f"{folder}/pipeline").transform(rows).select(FIRST_ROW, *values, SUBSET, PREDICTION)
+
+
 def train_named_config(
     spark: SparkSession, data_dir: str, config_name: str, model_name: str | None = None, output_dir: str | None = None
 ) -> TrainingRun | None:
@@ -90,28 +111,18 @@ def train_from_configs(spark: SparkSession, data_dir: str, output_dir: str | Non
     configs = training_configs(spark, data_dir)
     readings = stage_export(spark, data_dir)
     counts = count_by_parameter(readings)
+    sound = {name: configs[name] for name in sorted(configs) if not configs[name].problem(counts)}
     store = ModelStore(spark, output_folder(spark, output_dir, "train_from_configs"))
+    runs = train_side_by_side(readings, counts, sound, store)
 
-    def run_request(name: str) -> tuple:
-        config = configs[name]
-        if problem := config.problem(counts):
-            return name, problem, None, None, None
-        run = train_model(readings, counts, config, store)
+    def report(name: str, config: TrainingConfig) -> tuple:
+        if name not in sound:
+            return name, config.problem(counts), None, None, None
         n_readings = sum(counts[parameter] for parameter in config.kept_parameters(counts))
-        return name, "accepted", n_readings, config.features(counts), run and run.test_errors.rmse
-
-    @inheritable_thread_target(spark)
-    def run_in_turn(names: Sequence[str]) -> list[tuple]:
-        return [run_request(name) for name in names]
-
-    # Requests that save under the same name must not run at the same time.
-    queues = defaultdict(list)
-    for name in sorted(configs):
-        queues[configs[name].model_name].append(name)
-    with ThreadPoolExecutor(PARALLEL_RUNS) as pool:
-        reports = [report for queue in pool.map(run_in_turn, queues.values()) for report in queue]
+        return name, "accepted", n_readings, config.features(counts), runs[name] and runs[name].test_errors.rmse
+
     schema = "config_name string, status string, n_readings bigint, feature_names array<string>, test_rmse double"
-    return local_frame(spark, reports, schema)
+    return local_frame(spark, [report(name, config) for name, config in configs.items()], schema)
 
 
 def stage_export(spark: SparkSession, data_dir: str, parameters: Sequence[str] | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """The CSV export of readings: a folder of files, each with a header and one reading on every other line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, TimestampType
+from pyspark.sql.types import DoubleType, StructField, TimestampType
 
-from centrate.functions.parsing import evaluated_once, is_integer, parse_instant, parse_number
-from centrate.schema import READING_COLUMNS, READING_SCHEMA, WIRE_FIELDS
+from centrate.config import ConfigError
+from centrate.functions.names import exact_column
+from centrate.functions.parsing import evaluated_once, is_integer, parse_any_instant, parse_instant, parse_number
+from centrate.schema import PARAMETER, READING_COLUMNS, READING_SCHEMA, RECORDED_AT, VALUE, WIRE_FIELDS
 
 HEADER = ",".join(WIRE_FIELDS)
 
@@ -36,6 +38,25 @@ def read_export(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> Da
     return reader.csv(folder, _TEXT_FIELDS).withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
 
 
+def read_by_header(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """The readings in CSV files of any one layout whose header names at least parameter, time and value.
+
+    Other columns of a reading are null if absent. Numbers and times may have any form that Spark can cast, and
+    a time may also be seconds or milliseconds since the epoch. What is unreadable is null, so one bad field
+    does not turn its column into text, and no extra pass is spent on inferring types.
+    """
+    texts = spark.read.options(header=True, escape='"', encoding=encoding, enforceSchema=False).csv(folder)
+    found = {name.lower(): exact_column(name) for name in texts.columns}
+    if missing := sorted({PARAMETER, RECORDED_AT, VALUE} - found.keys()):
+        raise ConfigError(f"the files in {folder} have no column {', '.join(missing)}")
+
+    def convert(field: StructField) -> Column:
+        text = found.get(field.name, F.lit(None).cast("string"))
+        return parse_any_instant(text) if field.dataType == TimestampType() else text.try_cast(field.dataType)
+
+    return texts.select(*[convert(field).alias(field.name) for field in READING_SCHEMA])
+
+
 def read_export_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """``file_name`` and ``line_text`` of every line of the CSV files, except headers and blank lines."""
     lines = spark.read.options(**_WHOLE_LINES, encoding=encoding).csv(folder, "line_text string")

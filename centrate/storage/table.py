@@ -19,6 +19,9 @@ COMPACT_EVERY = 8
 # Reduces rows of several writes, tagged with VERSION, to the current rows. It must be associative.
 MergeRule = Callable[[DataFrame], DataFrame]
 
+# Keeps all the rows of some keys. It is applied before the merge, so that no other rows are shuffled for that.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def latest_by(*keys: str) -> MergeRule:
     """The merge rule of a plain upsert: each key keeps the row that was written last."""
@@ -55,18 +58,20 @@ class StoredTable:
         self._merge = merge
         self._cluster_by = cluster_by
         self._schema: StructType | None = None
+        # Once it has written, this object is the one writer and knows the table without listing the folder.
+        self._known_writes: list[_Write] | None = None
 
     def next_version(self) -> int:
         """The number of versions so far, which is the number of the next one."""
         current = self._current_writes()
         return current[0].last + 1 if current else 0
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
+    def read(self, select_keys: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or those of some keys. Later writes do not change the returned DataFrame."""
         current = self._current_writes()
         if not current:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return self._combine(current)
+        return self._combine(current, select_keys)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -112,6 +117,8 @@ class StoredTable:
 
     def _current_writes(self) -> list[_Write]:
         """The finished writes that cover every version exactly once, the newest first."""
+        if self._known_writes is not None:
+            return self._known_writes
         current: list[_Write] = []
         for write in self._all_writes():
             covered = current and write.last >= current[-1].first
@@ -120,23 +127,26 @@ class StoredTable:
         return current
 
     def _write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> _Write:
-        path = f"{self.folder}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
+        older = [write for write in self._current_writes() if write.last < first]
+        new = _Write(first, last, f"{self.folder}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by))
-        self._schema = rows.schema
-        return _Write(first, last, path)
+        writer.parquet(new.path, partitionBy=list(partition_by))
+        self._schema, self._known_writes = rows.schema, [new, *older]
+        return new
 
     def _scan(self, write: _Write) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(write.path)
 
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        scans = [self._scan(write) for write in writes]
-        if len(scans) == 1 or self._merge is None:
-            return reduce(DataFrame.unionByName, scans)
-        tagged = [scan.withColumn(VERSION, F.lit(write.last)) for scan, write in zip(scans, writes)]
-        merged = self._merge(reduce(DataFrame.unionByName, tagged))
-        return merged.select(*map(exact_column, scans[0].columns))
+    def _combine(self, writes: list[_Write], select_keys: KeyFilter | None = None) -> DataFrame:
+        scans = [self._scan(write).withColumn(VERSION, F.lit(write.last)) for write in writes]
+        rows = reduce(DataFrame.unionByName, scans)
+        columns = [exact_column(name) for name in rows.columns if name != VERSION]
+        if select_keys:
+            rows = select_keys(rows)
+        if self._merge and len(writes) > 1:
+            rows = self._merge(rows)
+        return rows.select(*columns)
 
 
 def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_columns
@@ -14,7 +14,7 @@ from centrate.storage.table import StoredTable
 
 SLICE = "time_slice"
 
-# A batch that touches more slices than this is a backfill, for which a list of them would not narrow the scan.
+# The scan is narrowed by a list of the touched slices if they are at most this many, and else by their range.
 MAX_LISTED_SLICES = 200
 
 
@@ -51,12 +51,21 @@ class Ledger:
         return self._table.upsert(facts.withColumn(SLICE, slice_number(RECORDED_AT, self._slice_length)), batch_id)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current facts that agree with a row of ``wanted``, whose columns are ``time_slice`` and other keys."""
-        facts = self._table.read()
-        slices = wanted.select(SLICE).distinct().take(MAX_LISTED_SLICES + 1)
-        if len(slices) <= MAX_LISTED_SLICES:
-            facts = facts.where(F.col(SLICE).isin([row[SLICE] for row in slices]))
-        return facts.join(wanted.distinct(), wanted.columns, "left_semi")
+        """The current facts that agree with a row of ``wanted``, which has to cover the facts added last.
+
+        Its columns are ``time_slice`` and any other keys.
+        """
+        if self._table.next_version() == 1:
+            return self._table.read()
+        is_near, keys = _covers_slices(wanted), wanted.distinct()
+        return self._table.read(lambda facts: facts.where(is_near).join(keys, keys.columns, "left_semi"))
 
     def _merge(self, facts: DataFrame) -> DataFrame:
         return facts.groupBy(*self._keys).agg(*[F.max(name).alias(name) for name in self._values])
+
+
+def _covers_slices(rows: DataFrame) -> Column:
+    slices = rows.select(SLICE).distinct().take(MAX_LISTED_SLICES + 1)
+    if len(slices) <= MAX_LISTED_SLICES:
+        return F.col(SLICE).isin([row[SLICE] for row in slices])
+    return F.col(SLICE).between(*rows.agg(F.min(SLICE), F.max(SLICE)).first())

@@ -72,8 +72,9 @@ def fit(rows: np.ndarray, reg_param: float = 0.0, elastic_net: float = 0.0) -> n
     for pattern in product((-1, 0, 1) if elastic_net else (1,), repeat=len(means)):
         used, weights = np.flatnonzero(varying * pattern), np.zeros_like(means)
         inverse = np.linalg.pinv(products[np.ix_(used, used)].astype(float))
+        shrunk = targets - reg_param * elastic_net * np.array(pattern)
         for _ in range(2):
-            weights[used] += inverse @ (targets - reg_param * elastic_net * np.array(pattern) - products @ weights)[used]
+            weights[used] += inverse @ (shrunk - products @ weights)[used]
         candidates.append(np.append(weights / stddevs, labels.mean() - weights / stddevs @ means).astype(float))
     return min(candidates, key=lambda model: objective(rows, model, reg_param, elastic_net))
 

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
@@ -37,8 +38,13 @@ def test_a_model_is_trained_from_files_and_served(command, odd_dir, tmp_path, ca
         "prediction_feature": TURBIDITY,
         "dataset_partitioning": {"sample": 1, "train": 3, "test": 1, "seed": 7},
     }
-    command("train", request, "-o", "daily")
+    command("train", request, "-o", "daily", "--pipeline", str(tmp_path / "pipeline"))
     assert json.loads(capsys.readouterr().out)["r2"] > 0.99
+    regression = PipelineModel.load(str(tmp_path / "pipeline")).stages[-1]
+    assert regression.coefficients.toArray() == pytest.approx([2, -3, 0, 0, 0], abs=0.1)
+
+    main(["report", "tuning", "-m", "daily", "--models", str(tmp_path / "models")])
+    assert capsys.readouterr().out.count("false") == 35
 
     replay = ["-m", "daily", "--log", f"{odd_dir}/broker_messages.parquet", "--start", "earliest", "--once"]
     command("serve", {"topic": MACHINE_TOPIC, "params": SETTINGS[::-1]}, *replay)

@@ -15,7 +15,7 @@ from centrate.storage.table import StoredTable, latest_by
 from tests.support import brute_force
 from tests.support.brute_force import errors, fit, matrix, objective, rmse
 from tests.support.compare import assert_same_rows, records, tuples
-from tests.support.fleet import reports
+from tests.support.fleet import MACHINES, reports, utc
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +133,22 @@ def test_monthly_backtest(spark, odd_dir, snapshots):
     assert_same_rows(evaluation.backtest_monthly(spark, odd_dir), expected, 1e-7)
 
 
+def test_each_alignment_is_judged_on_the_same_later_snapshots(spark, fleet, odd_dir, snapshots):
+    end = utc(2024, 10, 1)
+    past = [row for row in fleet.tables["readings"] if row.data_registrazione and row.data_registrazione < end]
+    of_machines = [brute_force.states([row for row in past if row.id_macchina == machine]) for machine in MACHINES]
+    training_sets = {
+        "fleet_position": matrix(brute_force.states(past)),
+        "machine_position": np.array([state for states in of_machines for state in states.values()]),
+        "time": matrix(snapshots, lambda key: key[0] < end),
+    }
+    later, expected = matrix(snapshots, lambda key: key[0] >= end), []
+    for name, rows in training_sets.items():
+        error = rmse(later, fit(rows, 0.01))
+        expected.append((name, len(rows), len(later), error, 1 - error**2 / later[:, -1].var()))
+    assert_same_rows(evaluation.compare_alignments(spark, odd_dir), expected, 1e-7)
+
+
 def test_larger_samples_approach_the_best_fit(spark, odd_dir, snapshots):
     rows = matrix(snapshots)
     best = rmse(rows, fit(rows))
@@ -165,7 +181,7 @@ def test_a_served_scaled_model_predicts_like_an_unscaled_fit(spark, odd_dir):
     for row in brute_force.streamed_readings(odd_dir):
         if row.id_macchina is not None and brute_force.finite(row.valore):
             held.setdefault(row.id_macchina, {}).setdefault(row.nome_parametro, row.valore)
-    inputs = {machine: [seen[name] for name in SETTINGS] for machine, seen in held.items() if seen.keys() >= {*SETTINGS}}
+    inputs = {machine: list(map(seen.get, SETTINGS)) for machine, seen in held.items() if seen.keys() >= {*SETTINGS}}
     expected = [(machine, *values, model @ [*values, 1]) for machine, values in inputs.items()]
     assert expected
     assert_same_rows(serving.train_then_serve(spark, odd_dir), expected, 1e-7)
@@ -181,6 +197,10 @@ def test_a_served_scaled_model_predicts_like_an_unscaled_fit(spark, odd_dir):
         (fitting.fit_per_machine, []),
         (evaluation.cross_validate_by_machine, []),
         (evaluation.backtest_monthly, []),
+        (
+            evaluation.compare_alignments,
+            [(name, 0, 0, None, None) for name in ("fleet_position", "machine_position", "time")],
+        ),
         (evaluation.network_learning_curve, []),
         (evaluation.compare_linear_network, []),
         (monitoring.stream_refit_linear, []),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from centrate.functions.names import wide_column, wide_columns
 from centrate.models.elastic_net import Setting, mean_squared_error, solve
 from centrate.models.linear import LinearModel
+from centrate.models.mllib import adopt_regression
 from centrate.models.scaler import Scaler
 from centrate.models.tuning import GRID, best_setting, cross_validate
 from centrate.operators.moments import Moments, collect_moments, collect_moments_by
@@ -92,7 +93,7 @@ def test_cross_validation_and_the_refitted_model_are_mllibs(frame):
     assert list(errors.values()) == pytest.approx(theirs.avgMetrics, rel=1e-5)
 
     ours = LinearModel.fit(everything, Scaler.fit(FEATURES, everything), best_setting(errors))
-    adopted = LinearModel.from_mllib(theirs.bestModel, Scaler.identity(FEATURES))
+    adopted = adopt_regression(theirs.bestModel, Scaler.identity(FEATURES))
     scored = theirs.transform(frame).select("prediction", ours.prediction(), adopted.prediction())
     expected, refitted, served = np.array(scored.collect()).T
     assert refitted == pytest.approx(expected, abs=1e-5)

@@ -73,6 +73,12 @@ def test_the_network_learns_what_a_linear_model_cannot(curved):
     assert history[-1].validation_mse < brute_force.rmse(rows, brute_force.fit(rows)) ** 2 / 20
 
 
+def test_huge_labels_do_not_overflow_the_training(curved):
+    label = wide_columns(["label"])[0]
+    _, history = train(curved.withColumn(label, F.col(label) * 1e30), Recipe(epochs=1))
+    assert np.isfinite(history).all()
+
+
 def test_training_depends_neither_on_partitioning_nor_on_how_shards_are_added_up(curved, monkeypatch):
     _, plain = train(curved, Recipe(epochs=2))
     monkeypatch.setattr(network_training, "FAN_IN", 2)
@@ -107,4 +113,5 @@ def test_both_models_are_compared_on_later_snapshots(spark, fleet, odd_dir, tmp_
 
     rows, metrics = result.toPandas(), ModelStore(spark, str(tmp_path)).load_report("comparison", "metrics")
     assert np.isfinite(rows.network_prediction).all()
-    assert_same_rows(metrics.select("model", "mse"), [(n, np.mean((rows[n] - rows.label) ** 2)) for n in rows.columns[3:]])
+    measured = [(name, np.mean((rows[name] - rows.label) ** 2)) for name in rows.columns[3:]]
+    assert_same_rows(metrics.select("model", "mse"), measured)

@@ -74,10 +74,8 @@ def test_a_restarted_job_holds_its_values_without_the_earlier_messages(spark, od
     def deliver_only(number: int, values: dict[str, float]) -> tuple:
         shutil.rmtree(log, ignore_errors=True)
         log.mkdir()
-        rows = [
-            (number * 10 + index, MACHINE_TOPIC, 0, 0, utc(2025, 1, 1), payload(Reading(valore=value, nome_parametro=name)))
-            for index, (name, value) in enumerate(values.items())
-        ]
+        texts = [payload(Reading(valore=value, nome_parametro=name)) for name, value in values.items()]
+        rows = [(number * 10 + index, MACHINE_TOPIC, 0, 0, utc(2025, 1, 1), text) for index, text in enumerate(texts)]
         write_table("broker_messages", rows, log / f"{number}.parquet")
         job = predict_first_values(logged_messages(spark, str(log), MACHINE_TOPIC), model, str(tmp_path / "state"))
         return tuple(job.catch_up().select(*SETTINGS[:2], "n_seen").first())
@@ -124,6 +122,7 @@ def test_the_live_job_prints_its_prediction(spark, odd_dir, capsys):
 def test_one_serving_request_runs_by_name_and_a_bad_one_is_refused(spark, odd_dir):
     serve = partial(serving.serve_named_config, spark, odd_dir)
     assert serve("retired", "selected_scaled").catch_up().first().n_seen == 5
-    for names, reason in [(["missing"], "no serving"), (["retired"], "unknown_model"), (["plain", "all_raw"], "mismatch")]:
+    refusals = [(["missing"], "no serving"), (["retired"], "unknown_model"), (["plain", "all_raw"], "mismatch")]
+    for names, reason in refusals:
         with pytest.raises(ConfigError, match=reason):
             serve(*names)

@@ -12,9 +12,11 @@ from centrate.operators.cleaning import count_by_parameter
 from centrate.operators.numbering import number_rows
 from centrate.operators.small_data import collect_at_most, join_lookup, local_frame
 from centrate.operators.timeline import constant_periods
-from centrate.plans import alignment, alignment_sql, archive, scoring, states
+from centrate.plans import alignment, alignment_sql, archive, scoring, serving, serving_sql, states
 from centrate.schema import MACHINE, RECORDED_AT, ROW_ID
+from centrate.sources.broker import MAX_FILES_PER_BATCH
 from centrate.sources.tables import read_archive
+from centrate.streaming import ledger
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.fleet import utc
 
@@ -63,6 +65,15 @@ def test_incremental_alignment_gives_the_same_without_any_broadcast(spark, odd_d
     assert_matches_sql(alignment.align_incremental(spark, odd_dir), odd_dir, alignment_sql.UPDATED_MACHINE_ROWS)
 
 
+def test_a_batch_that_touches_very_many_slices_is_still_joined_with_its_history(
+    spark, settings, scattered_dir, monkeypatch
+):
+    settings({MAX_FILES_PER_BATCH: "1"})
+    monkeypatch.setattr(ledger, "MAX_LISTED_SLICES", 1)
+    result = serving.stream_network_predictions(spark, scattered_dir)
+    assert_matches_sql(result, scattered_dir, serving_sql.SNAPSHOT_PREDICTIONS)
+
+
 def test_an_oversized_result_is_an_error_and_never_cut_short(spark, odd_dir, settings):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     settings({"spark.sql.pivotMaxValues": "5"})

@@ -6,13 +6,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from centrate.config import ConfigError
 from centrate.functions.parsing import parse_instant, parse_number
 from centrate.models.store import UnknownModelError
 from centrate.operators.small_data import local_frame
 from centrate.plans import export, scoring, serving
 from centrate.schema import MESSAGE_SCHEMA, PARAMETER, READING_ID, RECORDED_AT, VALUE
 from centrate.sources.broker import from_kafka_records
-from centrate.sources.export import HEADER, parse_lines, read_export, restore_lines, restore_readings
+from centrate.sources.export import HEADER, parse_lines, read_by_header, read_export, restore_lines, restore_readings
 from centrate.sources.payloads import WELL_FORMED, decode_parameters, decode_payloads, repair_readings
 from centrate.sources.tables import open_export, open_export_lines, read_table
 from centrate.storage import files
@@ -78,6 +79,19 @@ def test_another_encoding_can_be_read(spark, tmp_path):
     assert read_export(spark, str(tmp_path), "ISO-8859-1").first()[PARAMETER] == "umidità"
 
 
+def test_files_of_another_layout_are_read_by_their_header(spark, tmp_path):
+    lines = ["1.5,x,a,2025-01-01 00:00:01Z", "n/d,x,b,1735689602", "3,x,c,1735689603000", "4,x,d,never", "5,x,e"]
+    (tmp_path / "other.csv").write_text("\n".join(["VALORE,site.name,nome_parametro,data_registrazione", *lines]))
+    times = [utc(2025, 1, 1, 0, 0, second) for second in (1, 2, 3)]
+    assert_same_rows(
+        read_by_header(spark, str(tmp_path)).select(PARAMETER, VALUE, RECORDED_AT, READING_ID),
+        zip("abcde", [1.5, None, 3.0, 4.0, 5.0], [*times, None, None], [None] * 5),
+    )
+    (tmp_path / "other.csv").write_text("valore,nome_parametro\n1,a")
+    with pytest.raises(ConfigError, match=RECORDED_AT):
+        read_by_header(spark, str(tmp_path))
+
+
 def test_a_large_file_is_restored_in_parts_without_losing_a_line(spark, odd_dir, tmp_path, settings):
     settings({"spark.sql.files.maxRecordsPerFile": "400"})
     stored = read_table(spark, odd_dir, "export_lines")
@@ -91,7 +105,8 @@ def test_lines_that_csv_writers_like_to_change_are_restored_as_they_are(spark, t
     lines = [" ", "\t ", "#a,m,1,,,,p,", ' a ,"m",1,,,,"p, ""q""", ', "\\,m,1,,,,\\,\\", '"']
     rows = export_of({"": lines, "_hidden": lines[:1]})
     stored = local_frame(spark, rows, "line_id bigint, file_name string, line_no int, line_text string")
-    assert_same_rows(restore_lines(stored, str(tmp_path / "lines")), [("_hidden", " "), *(("", line) for line in lines)])
+    restored = restore_lines(stored, str(tmp_path / "lines"))
+    assert_same_rows(restored, [("_hidden", " "), *(("", line) for line in lines)])
     readings = restore_readings(stored, str(tmp_path / "readings"))
     assert_same_rows(readings.select(READING_ID, PARAMETER), [("#a", "p"), (" a ", 'p, "q"'), ("\\", "\\")])
 
@@ -147,7 +162,8 @@ def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.score_aligned_rows, scoring.score_network, serving.stream_predict_selected, serving.stream_predict_all]
+    "job",
+    [scoring.score_aligned_rows, scoring.score_network, serving.stream_predict_selected, serving.stream_predict_all],
 )
 def test_an_unknown_model_is_refused_before_anything_is_written(spark, odd_dir, tmp_path, job):
     with pytest.raises(UnknownModelError):

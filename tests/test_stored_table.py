@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from centrate.operators.small_data import local_frame
+from centrate.storage import files
 from centrate.storage import table as table_module
 from centrate.storage.table import StoredTable, latest_by, load_table, save_table
 from centrate.storage.workspace import materialize, shared_root
@@ -61,10 +62,28 @@ def test_compaction_counts_every_version_once_and_keeps_few_folders(spark, tmp_p
         table.upsert(local_frame(spark, [(version % 2, 1)], "key int, n bigint"), version)
     assert_same_rows(table.read(), [(0, 7), (1, 6)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert sorted(StoredTable(spark, str(tmp_path)).read().inputFiles()) == sorted(table.read().inputFiles())
+
+
+def test_a_long_running_writer_does_not_list_its_ever_growing_folder(spark, rows, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), latest_by("key"))
+    table.upsert(rows(("a", 1)), 0)
+    with monkeypatch.context() as patched:
+        patched.delattr(files, "children")
+        table.upsert(rows(("a", 2)), 1)
+        assert_same_rows(table.read(), [("a", 2)])
+    assert_same_rows(StoredTable(spark, str(tmp_path), latest_by("key")).read(), [("a", 2)])
+
+
+def test_a_temporary_folder_never_takes_the_place_of_an_existing_one(spark, tmp_path):
+    with pytest.raises(FileExistsError), files.temporary_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_root(spark).removeprefix("file:") in file for file in materialize(spark.range(3), "x").inputFiles())
+    written = materialize(spark.range(3), "x").inputFiles()
+    assert written and all(shared_root(spark).removeprefix("file:") in file for file in written)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])

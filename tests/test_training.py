@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from centrate.config import ConfigError, TrainingConfig
 from centrate.models.linear import LinearModel
@@ -67,7 +69,22 @@ def test_network_on_the_settings(spark, odd_dir, tmp_path):
     assert len(history) == 50 and history[-1].train_mse < history[0].train_mse
 
 
-@pytest.mark.parametrize("job", [training.train_linear_selected, training.train_linear_all, training.train_network])
+def test_the_mllib_pipeline_predicts_like_the_tuned_model_and_keeps_incomplete_rows(spark, odd_dir, tmp_path):
+    result = training.train_mllib_pipeline(spark, odd_dir, str(tmp_path)).toPandas()
+    assert sorted(result.first_row) == sorted(brute_force.states(brute_force.exported_readings(odd_dir)))
+    best = ModelStore(spark, str(tmp_path)).load_report("linear_selected", "tuning").where("is_best").first()
+    rows = result.iloc[:, 1:7].to_numpy()
+    model = brute_force.fit(rows[result.subset == "train"], best.reg_param, best.elastic_net)
+    assert result.prediction.to_numpy() == pytest.approx(rows[:, :-1] @ model[:-1] + model[-1], abs=1e-4)
+
+    incomplete = spark.range(1).select(*[F.lit(None).cast("double").alias(name) for name in SETTINGS])
+    assert np.isnan(PipelineModel.load(f"{tmp_path}/pipeline").transform(incomplete).first().prediction)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [training.train_linear_selected, training.train_linear_all, training.train_network, training.train_mllib_pipeline],
+)
 def test_without_states_there_are_no_rows_but_the_usual_columns(spark, empty_dir, small_dir, job):
     nothing, usual = job(spark, empty_dir), job(spark, small_dir)
     assert nothing.isEmpty() and not usual.isEmpty()
