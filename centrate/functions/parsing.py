@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A(?:[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
+_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 # Epoch seconds of the years 1 to 9999.
@@ -25,6 +26,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def parse_json_number(text: Column) -> Column:
+    """A number as JSON writes it, without a plus sign, a leading zero or a bare decimal point, as a double."""
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+
+
 def parse_instant(text: Column) -> Column:
     """A valid ISO 8601 date and time with ``Z`` or an offset, as a timestamp."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")

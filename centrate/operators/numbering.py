@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrate.operators.small_data import join_lookup
@@ -33,9 +33,10 @@ def number_rows(
     - The sorted ranges are written out, because Spark samples new range bounds for every use of a plan.
     - ``max_series``, if the caller knows it, bounds the table of counts, which then need not be measured.
     """
+    n_ranges = _range_count(rows)
     placed = materialize(
         rows.select(*dict.fromkeys([*series, *order, *keep]), F.spark_partition_id().alias("_source"))
-        .repartitionByRange(*cluster_by, *order, "_source")
+        .repartitionByRange(n_ranges, *cluster_by, *order, "_source")
         .sortWithinPartitions(*series, *order)
         .select(
             *series,
@@ -50,14 +51,20 @@ def number_rows(
     )
     last_position = F.sum("_length").over(Window.partitionBy(*series).orderBy("_range"))
     shifts = stretches.select(*series, "_range", (last_position - F.col("_last_place")).alias("_shift"))
-    if max_series is not None and max_series * _max_ranges(rows.sparkSession) <= MAX_UNMEASURED_STRETCHES:
+    if max_series is not None and max_series * n_ranges <= MAX_UNMEASURED_STRETCHES:
         shifted = placed.join(F.broadcast(shifts), [*series, "_range"])
     else:
         shifted = join_lookup(placed, shifts, [*series, "_range"])
     return shifted.select(*series, *keep, (F.col("_place") + F.col("_shift")).alias(ROW_ID))
 
 
-def _max_ranges(spark: SparkSession) -> int:
-    """The width of a shuffle, which adaptive execution can only reduce."""
+def _range_count(rows: DataFrame) -> int:
+    """One range for each input partition or core, up to the session's shuffle width.
+
+    Left to itself, adaptive execution would merge ranges by their compressed size, and so hand a flood of
+    identical rows, which shrinks to almost nothing, to a single task again.
+    """
+    spark = rows.sparkSession
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(int(spark.conf.get(name) or 0) for name in settings)
+    width = max(int(spark.conf.get(name) or 0) for name in settings)
+    return min(width, max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))

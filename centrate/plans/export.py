@@ -7,7 +7,14 @@ from centrate.operators.routing import ACCEPTED, DESTINATION, destination
 from centrate.operators.versions import merge_readings
 from centrate.schema import MACHINE, PARAMETER, READING_COLUMNS, READING_ID, RECORDED_AT, UPDATED_AT, VALUE
 from centrate.sources.export import infer_column_types, parse_lines
-from centrate.sources.tables import open_export, open_export_lines, read_archive, read_table
+from centrate.sources.tables import (
+    open_export,
+    open_export_lines,
+    read_archive,
+    read_table,
+    spread_if_small,
+    table_path,
+)
 from centrate.storage.table import StoredTable, save_table
 from centrate.storage.workspace import output_folder
 
@@ -29,7 +36,8 @@ def csv_load_readings(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type file by file, to find the files that would turn a numeric column into text."""
-    lines = read_table(spark, data_dir, "export_lines")
+    stored = read_table(spark, data_dir, "export_lines")
+    lines = spread_if_small(stored, table_path(data_dir, "export_lines"), "line_id")
     return infer_column_types(lines.withColumn("line_text", F.when(F.col("line_no") != 1, F.col("line_text"))))
 
 

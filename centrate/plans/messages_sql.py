@@ -1,12 +1,14 @@
 """The final results of the message jobs in DuckDB SQL."""
 
-from centrate.plans.common_sql import MESSAGES, READING, number
+from centrate.plans.common_sql import MESSAGES, READING
 
 DECODED_MESSAGES = f"SELECT message_id, {READING} FROM {MESSAGES}"
 
 REPAIRED_MESSAGES = f"""
 WITH mended AS (
-    SELECT message_id, doc, nome_parametro AS sent_name, {number("(doc ->> 'valore')")} AS value,
+    SELECT message_id, doc, nome_parametro AS sent_name,
+        CASE WHEN regexp_full_match(doc ->> 'valore', '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN try_cast(doc ->> 'valore' AS DOUBLE) END AS value,
         (SELECT min(c.nome_parametro) FROM sensor_catalog AS c
             WHERE lower(strip_accents(trim(c.nome_parametro, ' ')))
                 = lower(strip_accents(trim(m.nome_parametro, ' ')))) AS proper_name

@@ -44,7 +44,7 @@ def stream_predict_selected(
     model = load_linear_model(spark, data_dir, model_name)
     folder = output_folder(spark, output_dir, "stream_predict_selected")
     held = predict_first_values(recorded_topics(spark, data_dir, MACHINE_TOPIC), model, folder).catch_up()
-    return held.select(*[exact_column(name).alias(tag(name)) for name in SETTINGS], PREDICTION)
+    return held.select(*[exact_column(name).alias(tag(name)) for name in _reported(model)], PREDICTION)
 
 
 def stream_predict_all(
@@ -126,8 +126,8 @@ def stream_predict_restart(
     folder = output_folder(spark, output_dir, "stream_predict_restart")
 
     def build(messages: DataFrame) -> StreamJob:
-        scored = first_values_by_machine(messages, SETTINGS).select(
-            MACHINE, *tagged_columns(SETTINGS), "n_messages", model.prediction().alias(PREDICTION)
+        scored = first_values_by_machine(messages, model.features).select(
+            MACHINE, *tagged_columns(_reported(model)), "n_messages", model.prediction().alias(PREDICTION)
         )
         return upsert_updates(scored, [MACHINE], folder)
 
@@ -139,8 +139,9 @@ def stream_first_value_updates(
 ) -> DataFrame:
     """Log, once each, the steps by which a machine's held row fills up until its prediction is usable."""
     model = load_linear_model(spark, data_dir, model_name)
-    steps = first_value_steps(recorded_topics(spark, data_dir, MACHINE_TOPIC), SETTINGS).select(
-        MACHINE, "n_filled", MESSAGE_ID, RECEIVED_AT, *tagged_columns(SETTINGS), model.prediction().alias(PREDICTION)
+    values = tagged_columns(_reported(model))
+    steps = first_value_steps(recorded_topics(spark, data_dir, MACHINE_TOPIC), model.features).select(
+        MACHINE, "n_filled", MESSAGE_ID, RECEIVED_AT, *values, model.prediction().alias(PREDICTION)
     )
     folder = output_folder(spark, output_dir, "stream_first_value_updates")
     return upsert_updates(steps, [MACHINE, "n_filled"], folder, only_changes=True).catch_up()
@@ -158,8 +159,9 @@ def stream_latest_predictions(
     folder = output_folder(spark, output_dir, "stream_latest_predictions")
 
     def build(messages: DataFrame) -> StreamJob:
-        scored = latest_values_by_machine(messages, SETTINGS).select(
-            MACHINE, *tagged_columns(SETTINGS), "oldest_time", "newest_time", model.prediction().alias(PREDICTION)
+        values = tagged_columns(_reported(model))
+        scored = latest_values_by_machine(messages, model.features).select(
+            MACHINE, *values, "oldest_time", "newest_time", model.prediction().alias(PREDICTION)
         )
         return upsert_updates(scored, [MACHINE], folder)
 
@@ -173,7 +175,7 @@ def stream_minute_predictions(
     model = load_linear_model(spark, data_dir, model_name)
     folder = output_folder(spark, output_dir, "stream_minute_predictions")
     minutes = predict_minutes(recorded_topics(spark, data_dir, MACHINE_TOPIC), model, folder).catch_up()
-    return minutes.select(MACHINE, "minute_start", "n_readings", *tagged_columns(SETTINGS), PREDICTION)
+    return minutes.select(MACHINE, "minute_start", "n_readings", *tagged_columns(_reported(model)), PREDICTION)
 
 
 def stream_network_predictions(
@@ -208,6 +210,11 @@ def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None
     return upsert_updates(scored, [MACHINE], folder).catch_up()
 
 
+def _reported(model: Model) -> list[str]:
+    """The model's features as results list them: the settings in their usual order, then any others."""
+    return [name for name in dict.fromkeys([*SETTINGS, *model.features]) if name in model.features]
+
+
 def _predict_for_each(
     messages: DataFrame, configs: Mapping[str, ServingConfig], models: Mapping[str, Model]
 ) -> DataFrame:

@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result. The last two cut the time spent on planning jobs with many columns and steps.
+# None of these changes a result.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Stored times get statistics that filters can use, and a write to a few partitions needs no sort.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Less time is spent on planning jobs with many columns and steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

@@ -1,5 +1,6 @@
 """Decoding the JSON payloads of broker messages into readings, in batch or on a stream."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from centrate.functions.names import fold_spelling
-from centrate.functions.parsing import evaluated_once, parse_epoch_seconds, parse_instant, parse_number
+from centrate.functions.parsing import evaluated_once, parse_epoch_seconds, parse_instant, parse_json_number
 from centrate.functions.values import is_finite
 from centrate.operators.cleaning import keep_parameters
 from centrate.operators.small_data import join_lookup
@@ -37,7 +38,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
         name.lower(): _instant(parsed, name) if kind == TimestampType() else parsed[name]
         for name, kind in WIRE_FIELDS.items()
     }
-    number = F.when(quoted.isNull() | (quoted == "NaN"), parse_number(parsed[VALUE]))
+    number = F.when(quoted.isNull(), parse_json_number(parsed[VALUE])).when(quoted == "NaN", math.nan)
     return (
         _with_json_object(messages, "_parsed")
         .withColumn(QUOTED_VALUE, evaluated_once(F.when(_was_quoted(parsed, VALUE), parsed[VALUE])))
@@ -71,7 +72,7 @@ def repair_readings(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     spellings = catalog.groupBy(fold_spelling(PARAMETER).alias("_folded")).agg(F.min(PARAMETER).alias("_proper"))
     named = join_lookup(decoded.withColumn("_folded", fold_spelling(PARAMETER)), spellings, ["_folded"], "left")
-    number = F.coalesce(VALUE, parse_number(F.col(QUOTED_VALUE)))
+    number = F.coalesce(VALUE, parse_json_number(F.col(QUOTED_VALUE)))
     value, proper = F.when(is_finite(number), number), F.col("_proper")
     status = (
         F.when(~F.col(WELL_FORMED), "malformed")

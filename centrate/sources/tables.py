@@ -19,6 +19,9 @@ from centrate.storage.workspace import passing_folder
 # The catalog, the configurations and the fleet-wide models are maintained by hand and do not grow with the data.
 MAX_HAND_KEPT_ROWS = 10_000
 
+# A table with fewer bytes than this for each core has too few row groups to keep the cores busy.
+_MIN_BYTES_PER_CORE = 4 * 1024 * 1024
+
 # Declaring a table's schema spares every job the reading of its footers.
 _SCHEMAS = {
     "readings": READING_SCHEMA,
@@ -46,6 +49,14 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the rows of a small table to all cores before they are parsed. A large one is split by its files."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE
+    return rows.repartition(cores, key) if is_small else rows
+
+
 def open_export(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
     """The readings of the CSV export, which can be used until the ``with`` block ends."""
     return _open_export(spark, data_dir, read_export, restore_readings)

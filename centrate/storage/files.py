@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on whatever file system a path names."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -31,21 +32,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def create_temporary_folder(spark: SparkSession, prefix: str) -> str:
+    """Create a folder of a new, random name that goes away when the application ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Create a new folder that goes away when the block ends. An existing one is refused and left alone."""
-    create_temporary_folder(spark, folder)
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Create a folder of a new, random name that goes away when the block ends."""
+    created = create_temporary_folder(spark, prefix)
     try:
-        yield folder
+        yield created
     finally:
-        file_system, location = _resolve(spark, folder)
+        file_system, location = _resolve(spark, created)
         file_system.delete(location, True)

@@ -26,14 +26,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    folder = _new_scratch_path(spark, label)
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return files.create_temporary_folder(spark, _scratch_prefix(spark, label))
 
 
 def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new shared folder that lasts as long as a ``with`` block, for bulky files that are read only once."""
-    return files.temporary_folder(spark, _new_scratch_path(spark, label))
+    return files.temporary_folder(spark, _scratch_prefix(spark, label))
 
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
@@ -54,5 +52,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _new_scratch_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_root(spark)}/centrate-scratch/{label}-{uuid.uuid4().hex}"
+def _scratch_prefix(spark: SparkSession, label: str) -> str:
+    return f"{shared_root(spark)}/centrate-scratch/{label}"

@@ -11,15 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from centrate.schema import MESSAGE_ID, RECEIVED_AT, TOPIC
 from centrate.sources.broker import logged_messages
-from centrate.sources.tables import read_table, table_path
-from centrate.storage import files
+from centrate.sources.tables import read_table, spread_if_small, table_path
 from centrate.storage.table import StoredTable
 
 LIVE_INTERVAL = "3 seconds"
 
-# A log with fewer bytes than this for each core has too few row groups to keep the cores busy with decoding.
-_MIN_BYTES_PER_CORE = 4 * 1024 * 1024
-
 
 class StreamJob(NamedTuple):
     """A streaming query that is ready to start, and the way to read its results at any time.
@@ -63,7 +59,7 @@ class StreamJob(NamedTuple):
 def recorded_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """Stream the recorded messages of some topics straight from the broker's log."""
     path = table_path(data_dir, "broker_messages")
-    return _spread(logged_messages(spark, path, *topics), path)
+    return spread_if_small(logged_messages(spark, path, *topics), path, MESSAGE_ID)
 
 
 def replay_with_stops(
@@ -84,13 +80,6 @@ def replay_with_stops(
     for number, (start, end) in enumerate(pairwise([None, *sorted(stops), None])):
         stretch = recorded if start is None else recorded.where(F.col(RECEIVED_AT) >= start)
         inbox.upsert(stretch if end is None else stretch.where(F.col(RECEIVED_AT) < end), number)
-        results = build(_spread(logged_messages(spark, f"{inbox.folder}/v*", topic), inbox.folder)).catch_up()
+        released = logged_messages(spark, f"{inbox.folder}/v*", topic)
+        results = build(spread_if_small(released, inbox.folder, MESSAGE_ID)).catch_up()
     return results
-
-
-def _spread(messages: DataFrame, path: str) -> DataFrame:
-    """Deal the messages of a small log to all cores. A large one is split well enough by its files."""
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = files.size_in_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE
-    return messages.repartition(cores, MESSAGE_ID) if is_small else messages

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from centrate.config import ConfigError
+from centrate.functions.names import tag
 from centrate.plans import alignment, alignment_sql, export, features, messages, monitoring, serving, serving_sql
 from centrate.plant import MACHINE_TOPIC, SETTINGS
 from centrate.sources.broker import MAX_FILES_PER_BATCH, logged_messages
@@ -113,6 +114,14 @@ def test_late_messages_are_set_aside(spark, odd_dir, tmp_path):
     assert min(delays) == timedelta(minutes=10, microseconds=1)
 
 
+def test_a_model_with_other_features_can_be_served(spark, odd_dir):
+    served = serving.stream_latest_predictions(spark, odd_dir, model_name="all_raw", stops=())
+    model = load_linear_model(spark, odd_dir, "all_raw")
+    row = served.where("id_macchina = 'm1'").first()
+    terms = [row[tag(name)] * coefficient for name, coefficient in zip(model.features, model.coefficients)]
+    assert row.prediction == pytest.approx(model.intercept + sum(terms))
+
+
 def test_the_live_job_prints_its_prediction(spark, odd_dir, capsys):
     (expected,) = run_sql(odd_dir, serving_sql.FIRST_SETTINGS_PREDICTION)[1]
     assert_same_rows(serving.stream_live_console(spark, odd_dir).select(*SETTINGS, "prediction"), [expected])

@@ -39,7 +39,8 @@ def test_numbering_equals_a_ranking_window(spark):
     assert_same_rows(number_rows(frame, ["series"], ["x", "y"], ["x", "y"]), expected)
 
 
-def test_identical_rows_of_one_series_are_numbered_by_many_tasks(spark):
+def test_identical_rows_of_one_series_are_numbered_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     copies = spark.range(0, 40_000, numPartitions=16).select(F.lit("a").alias("series"), F.lit(1).alias("x"))
     numbered = number_rows(copies, ["series"], ["x"], [])
     assert tuple(numbered.agg(F.min(ROW_ID), F.max(ROW_ID), F.count_distinct(ROW_ID)).first()) == (1, 40_000, 40_000)

@@ -1,6 +1,7 @@
 """Reading CSV files and decoding payloads. The damaged lines and payloads are made up for the tests."""
 
 import gzip
+import json
 import math
 
 import pytest
@@ -150,6 +151,14 @@ def test_a_name_that_fits_several_catalog_entries_becomes_the_least(spark):
     assert tuples(repair_readings(decoded, catalog).select(PARAMETER, VALUE, "status")) == [("Umidita", 10, "repaired")]
 
 
+def test_only_a_quoted_json_number_is_repaired(spark):
+    expected = {"-0.5E1": -5.0, "0": 0.0, **dict.fromkeys(["+1", ".5", "5.", "007", " 1", "1e999", "NaN"])}
+    texts = [json.dumps({"id": text, "valore": text, "nome_parametro": "p"}).encode() for text in expected]
+    catalog = local_frame(spark, [("p",)], f"{PARAMETER} string")
+    repaired = repair_readings(decode_payloads(payloads(spark, texts)), catalog)
+    assert_same_rows(repaired.select(READING_ID, VALUE), expected.items())
+
+
 def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):
     records = local_frame(
         spark,

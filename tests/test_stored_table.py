@@ -75,10 +75,12 @@ def test_a_long_running_writer_does_not_list_its_ever_growing_folder(spark, rows
     assert_same_rows(StoredTable(spark, str(tmp_path), latest_by("key")).read(), [("a", 2)])
 
 
-def test_a_temporary_folder_never_takes_the_place_of_an_existing_one(spark, tmp_path):
-    with pytest.raises(FileExistsError), files.temporary_folder(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+def test_a_temporary_folder_is_removed_after_a_failure_and_nothing_else_is(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    with pytest.raises(InterruptedError), files.temporary_folder(spark, f"{tmp_path}/mine") as folder:
+        Path(folder, "half written").touch()
+        raise InterruptedError
+    assert [path.name for path in tmp_path.iterdir()] == ["mine"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
