@@ -62,7 +62,9 @@ def serve(spark: SparkSession, options: argparse.Namespace) -> None:
         messages = kafka_messages(spark, servers, config.topic, options.start)
     else:
         raise ConfigError("the request names no broker_address and broker_port")
-    predict_first_values(messages, model, folder, to_console=True).follow(until_stopped=not options.once)
+    lenient = bool(request.get("lenient_numbers"))
+    job = predict_first_values(messages, model, folder, to_console=True, lenient_numbers=lenient)
+    job.follow(until_stopped=not options.once)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:

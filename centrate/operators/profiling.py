@@ -27,17 +27,24 @@ def describe(value: Column) -> list[Column]:
     ]
 
 
-def profile_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """One row of statistics for each named column, also if there are no rows."""
-    cells = rows.select(F.posexplode(value_array(columns.values())).alias("position", "value"))
+def aggregate_columns(
+    rows: DataFrame, columns: Sequence[Column], aggregates: Sequence[Column], beside: Sequence[Column] = ()
+) -> DataFrame:
+    """Apply the same aggregates to each column, which they know as ``value``, in one pass.
+
+    The result has a row for each column's ``position``, also if there are no rows. Stacking the columns keeps the
+    generated code small however many they are.
+    """
+    cells = rows.select(*beside, F.posexplode(value_array(columns)).alias("position", "value"))
     blanks = local_frame(rows.sparkSession, [(position,) for position in range(len(columns))], "position int")
-    return (
-        cells.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(F.count("value").alias("n_values"), *describe(F.col("value")))
-        .withColumn("position", F.lit(list(columns))[F.col("position")])
-        .withColumnRenamed("position", "column_name")
-    )
+    return cells.unionByName(blanks, allowMissingColumns=True).groupBy("position").agg(*aggregates)
+
+
+def profile_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """One row of statistics for each named column."""
+    statistics = [F.count("value").alias("n_values"), *describe(F.col("value"))]
+    name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    return aggregate_columns(rows, list(columns.values()), statistics).select(name, "*").drop("position")
 
 
 def profile_states(states: DataFrame, parameters: Sequence[str]) -> DataFrame:

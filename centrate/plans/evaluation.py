@@ -52,7 +52,7 @@ def compare_alignments(spark: SparkSession, data_dir: str, training_end: datetim
 
     A model is fitted to the recurring rows by position over the fleet, another to those within each machine and
     a third to the snapshots, all from before ``training_end``. Each is measured on the snapshots from then on,
-    whose values do belong together. The more readings were lost, the further the first two fall behind.
+    whose values do belong together. A gap between the errors is the price of series that have slipped.
     """
     readings, is_past = read_archive(spark, data_dir), F.col(RECORDED_AT) < training_end
     snapshots = collect_moments_by(complete_snapshots(readings, OPERATING_STATE), OPERATING_STATE, is_past)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_column, wide_columns
-from centrate.functions.values import all_finite, feature_array
+from centrate.functions.values import feature_array
 from centrate.models.grouped import named_prediction
 from centrate.models.linear import LinearModel
 from centrate.models.metrics import error_measures
 from centrate.models.network import NetworkModel
 from centrate.operators.alignment import align_by_position
 from centrate.operators.cleaning import count_by_parameter
+from centrate.operators.profiling import aggregate_columns
 from centrate.operators.snapshots import complete_snapshots, take_snapshots
 from centrate.operators.states import top_per_machine
 from centrate.operators.timeline import join_as_of
@@ -64,22 +65,14 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of all fleet-wide models, each on the snapshots that have its features, in one pass."""
     models = [item for kind in (LinearModel, NetworkModel) for item in fleet_models(spark, data_dir, kind).items()]
     parameters = sorted({TURBIDITY}.union(*(model.features for _, model in models)))
-    predictions = {
-        f"prediction_{index}": F.when(all_finite(wide_columns(model.features)), model.prediction())
-        for index, (_, model) in enumerate(models)
-    }
-    reports = [
-        F.struct(F.lit(model.KIND).alias("kind"), F.lit(name).alias("model_name"), *error_measures("label", column))
-        for (name, model), column in zip(models, predictions)
-    ]
-    return (
-        take_snapshots(read_archive(spark, data_dir), parameters)
-        .dropna(subset=wide_column(TURBIDITY))
-        .withColumns({"label": F.col(wide_column(TURBIDITY)), **predictions})
-        .agg(F.array(*reports).alias("reports"))
-        .select(F.inline("reports"))
-        .drop("bias")
-    )
+    measured = take_snapshots(read_archive(spark, data_dir), parameters).dropna(subset=wide_column(TURBIDITY))
+    predictions = [F.nanvl(model.prediction(), F.lit(None)) for _, model in models]
+    label = F.col(wide_column(TURBIDITY))
+    errors = aggregate_columns(measured, predictions, error_measures(label, "value"), beside=[label])
+    kinds, names = F.lit([model.KIND for _, model in models]), F.lit([name for name, _ in models])
+    return errors.select(
+        kinds[F.col("position")].alias("kind"), names[F.col("position")].alias("model_name"), "*"
+    ).drop("position", "bias")
 
 
 def largest_residuals(spark: SparkSession, data_dir: str, model_name: str = "all_scaled", places: int = 5) -> DataFrame:

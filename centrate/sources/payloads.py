@@ -26,19 +26,19 @@ _END_MARK = "end of payload"
 _MAX_SEARCHED_NAMES = 8
 
 
-def decode_payloads(messages: DataFrame) -> DataFrame:
+def decode_payloads(messages: DataFrame, lenient_numbers: bool = False) -> DataFrame:
     """Add the columns of a reading to every message, never failing on a bad one.
 
     ``well_formed`` tells whether the payload is exactly one JSON object in UTF-8; if not, all the reading's
     columns are null. Otherwise each field is read on its own and is null if missing or unreadable. A value
-    in quotes is unreadable unless it is ``"NaN"``; ``quoted_value`` keeps its text.
+    in quotes is unreadable unless it is ``"NaN"`` or ``lenient_numbers`` is set; ``quoted_value`` keeps its text.
     """
     parsed, quoted = F.col("_parsed"), F.col(QUOTED_VALUE)
     columns = {
         name.lower(): _instant(parsed, name) if kind == TimestampType() else parsed[name]
         for name, kind in WIRE_FIELDS.items()
     }
-    number = F.when(quoted.isNull(), parse_json_number(parsed[VALUE])).when(quoted == "NaN", math.nan)
+    number = F.when(quoted == "NaN", math.nan).when(quoted.isNull() | lenient_numbers, parse_json_number(parsed[VALUE]))
     return (
         _with_json_object(messages, "_parsed")
         .withColumn(QUOTED_VALUE, evaluated_once(F.when(_was_quoted(parsed, VALUE), parsed[VALUE])))

@@ -18,10 +18,11 @@ from centrate.schema import MACHINE, MESSAGE_ID, PARAMETER, PAYLOAD, RECEIVED_AT
 from centrate.sources.payloads import decode_parameters, decode_payloads, may_mention
 
 
-def first_values_by_topic(messages: DataFrame, parameters: Sequence[str]) -> DataFrame:
+def first_values_by_topic(messages: DataFrame, parameters: Sequence[str], lenient_numbers: bool = False) -> DataFrame:
     """One wide row for each topic with any message: the first value of each parameter from any machine."""
     relevant = messages.withColumn(PAYLOAD, F.when(may_mention(parameters), F.col(PAYLOAD)))
-    return _unwrap(decode_payloads(relevant).groupBy(TOPIC).agg(*_first_arrivals(parameters)), parameters)
+    held = decode_payloads(relevant, lenient_numbers).groupBy(TOPIC).agg(*_first_arrivals(parameters))
+    return _unwrap(held, parameters)
 
 
 def first_values_by_machine(

@@ -25,9 +25,11 @@ def is_late(max_delay: timedelta = MAX_DELAY) -> Column:
     return micros_between(RECORDED_AT, RECEIVED_AT) > micros(max_delay)
 
 
-def predict_first_values(messages: DataFrame, model: Model, folder: str, to_console: bool = False) -> StreamJob:
+def predict_first_values(
+    messages: DataFrame, model: Model, folder: str, to_console: bool = False, lenient_numbers: bool = False
+) -> StreamJob:
     """Score each topic's first values, which are emitted in columns named exactly like their parameters."""
-    scored = first_values_by_topic(messages, model.features).select(
+    scored = first_values_by_topic(messages, model.features, lenient_numbers).select(
         TOPIC,
         *[F.col(wide_column(name)).alias(name) for name in dict.fromkeys(model.features)],
         count_seen(model.features).alias("n_seen"),

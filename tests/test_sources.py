@@ -139,6 +139,12 @@ def test_each_field_of_a_payload_is_read_on_its_own(spark):
     assert_same_rows(decoded.select("payload", WELL_FORMED, READING_ID, VALUE, RECORDED_AT), expected)
 
 
+def test_quoted_numbers_are_read_only_on_request(spark):
+    sent = payloads(spark, [b'{"valore":"0"}', b'{"valore":1}', b'{"valore":"n/d"}', b'{"valore":"NaN"}'])
+    assert_same_rows(decode_payloads(sent).select(VALUE), [(None,), (1.0,), (None,), (math.nan,)])
+    assert_same_rows(decode_payloads(sent, lenient_numbers=True).select(VALUE), [(0.0,), (1.0,), (None,), (math.nan,)])
+
+
 def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, odd_dir, capsys):
     messages = read_table(spark, odd_dir, "broker_messages")
     decode_parameters(messages, ["a", "b"]).dropna(subset=[VALUE, RECORDED_AT]).explain("formatted")
