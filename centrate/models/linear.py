@@ -1,11 +1,9 @@
 """The linear model."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,13 +35,13 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def fit(cls, moments: Moments, scaler: Scaler, setting: Setting) -> LinearModel:
+    def fit(cls, moments: Moments, scaler: Scaler, setting: Setting) -> Self:
         """Fit to the moments of the unscaled features and the label. Predictions do not depend on the scaler."""
         per_unit, intercept = solve(moments, setting)
         return cls(scaler, tuple((per_unit * scaler.stddevs).tolist()), float(intercept + per_unit @ scaler.means))
 
     @classmethod
-    def from_row(cls, row) -> LinearModel:
+    def from_row(cls, row) -> Self:
         """Read a row that has the ``FIELDS``."""
         return cls(Scaler.from_row(row), tuple(row.coefficients), row.intercept)
 

@@ -1,11 +1,9 @@
 """Standardisation of features."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,12 +27,12 @@ class Scaler:
     stddevs: tuple[float, ...]
 
     @classmethod
-    def identity(cls, features: Sequence[str]) -> Scaler:
+    def identity(cls, features: Sequence[str]) -> Self:
         """The scaler that leaves values as they are."""
         return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
 
     @classmethod
-    def fit(cls, features: Sequence[str], moments: Moments) -> Scaler:
+    def fit(cls, features: Sequence[str], moments: Moments) -> Self:
         """Means and sample standard deviations, from moments whose first columns are the features."""
         width = len(features)
         correction = math.sqrt(moments.count / max(moments.count - 1, 1))
@@ -42,7 +40,7 @@ class Scaler:
         return cls(tuple(features), tuple(moments.means[:width].tolist()), tuple(stddevs.tolist()))
 
     @classmethod
-    def from_row(cls, row) -> Scaler:
+    def from_row(cls, row) -> Self:
         """Read a row that has the ``FIELDS``."""
         return cls(tuple(row.feature_names), tuple(row.means), tuple(row.stddevs))
 

@@ -106,7 +106,8 @@ def stream_from_configs(spark: SparkSession, data_dir: str, output_dir: str | No
         return before_any_message
     messages = recorded_topics(spark, data_dir, *sorted({config.topic for config in accepted.values()}))
     folder = output_folder(spark, output_dir, "stream_from_configs")
-    served = upsert_updates(_predict_for_each(messages, accepted, models), ["config_name"], folder).catch_up()
+    predictions = _predict_for_each(messages, accepted, models)
+    served = upsert_updates(predictions, ["config_name"], folder, few_keys=True).catch_up()
     return before_any_message.join(served, "config_name", "left").select(
         "config_name",
         "status",

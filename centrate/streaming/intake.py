@@ -40,7 +40,7 @@ def archive_readings(messages: DataFrame, folder: str) -> StreamJob:
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col(PAYLOAD)).alias(PAYLOAD),
     )
-    return StreamJob(folder, stream.writeStream.foreachBatch(write), archive.read)
+    return StreamJob(spark, folder, stream.writeStream.foreachBatch(write), archive.read)
 
 
 def count_consumption(messages: DataFrame, folder: str) -> StreamJob:
@@ -56,4 +56,4 @@ def count_consumption(messages: DataFrame, folder: str) -> StreamJob:
             F.count_if(is_late()).alias("n_late"),
         )
     )
-    return upsert_updates(account, ["partition_no"], folder)
+    return upsert_updates(account, ["partition_no"], folder, few_keys=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Ledger:
     @classmethod
     def of_snapshots(
         cls, spark: SparkSession, folder: str, parameters: Sequence[str], slice_length: timedelta = SLICE_LENGTH
-    ) -> "Ledger":
+    ) -> Self:
         """A ledger in which the parts of a snapshot come together."""
         return cls(spark, folder, [MACHINE, RECORDED_AT], wide_columns(dict.fromkeys(parameters)), slice_length)
 

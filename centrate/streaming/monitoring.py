@@ -70,7 +70,8 @@ def track_errors(messages: DataFrame, model: Model, label: str, max_age: timedel
             )
         )
 
-    return StreamJob(folder, decode_parameters(messages, parameters).writeStream.foreachBatch(write), daily_errors)
+    writer = decode_parameters(messages, parameters).writeStream.foreachBatch(write)
+    return StreamJob(spark, folder, writer, daily_errors)
 
 
 def track_drift(messages: DataFrame, scaler: Scaler, folder: str, days: int = 7) -> StreamJob:
@@ -96,7 +97,7 @@ def track_drift(messages: DataFrame, scaler: Scaler, folder: str, days: int = 7)
             F.try_divide(F.col("mean") - expected_mean, expected_stddev).alias("shift"),
         )
     )
-    return upsert_updates(profile, ["window_start", PARAMETER], folder)
+    return upsert_updates(profile, ["window_start", PARAMETER], folder, few_keys=True)
 
 
 def track_runs(messages: DataFrame, features: Sequence[str], max_gap: timedelta, folder: str) -> StreamJob:
@@ -157,4 +158,4 @@ def keep_refitting(
         store.save_report(name, "fit", local_frame(spark, fits, FIT_FIELDS))
 
     writer = decode_parameters(messages, parameters).writeStream.foreachBatch(write)
-    return StreamJob(folder, writer, lambda: store.load_report(name, "fit"))
+    return StreamJob(spark, folder, writer, lambda: store.load_report(name, "fit"))

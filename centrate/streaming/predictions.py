@@ -35,7 +35,7 @@ def predict_first_values(
         count_seen(model.features).alias("n_seen"),
         model.prediction().alias(PREDICTION),
     )
-    return upsert_updates(scored, [TOPIC], folder, to_console=to_console)
+    return upsert_updates(scored, [TOPIC], folder, few_keys=True, to_console=to_console)
 
 
 def predict_snapshots(messages: DataFrame, model: Model, folder: str) -> StreamJob:
@@ -50,7 +50,7 @@ def predict_snapshots(messages: DataFrame, model: Model, folder: str) -> StreamJ
         predictions.upsert(complete.select(*keys, model.prediction().alias(PREDICTION)), batch_id)
 
     writer = decode_parameters(messages, model.features).writeStream.foreachBatch(write)
-    return StreamJob(folder, writer, predictions.read)
+    return StreamJob(spark, folder, writer, predictions.read)
 
 
 def predict_minutes(messages: DataFrame, model: Model, folder: str, max_delay: timedelta = MAX_DELAY) -> StreamJob:
@@ -85,4 +85,4 @@ def predict_minutes(messages: DataFrame, model: Model, folder: str, max_delay: t
 
     usable = usable_readings(decode_parameters(messages, model.features), model.features)
     writer = usable.select(*messages.columns, MACHINE, RECORDED_AT, PARAMETER, VALUE).writeStream
-    return StreamJob(folder, writer.foreachBatch(write), minutes.read)
+    return StreamJob(spark, folder, writer.foreachBatch(write), minutes.read)

@@ -1,5 +1,6 @@
 """Running a streaming job: live on a timer, or over a recorded log until it is used up."""
 
+import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import pairwise
@@ -16,20 +17,28 @@ from centrate.storage.table import StoredTable
 
 LIVE_INTERVAL = "3 seconds"
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 class StreamJob(NamedTuple):
     """A streaming query that is ready to start, and the way to read its results at any time.
 
     ``folder`` holds its checkpoint and its tables. Building the job again with the same folder resumes it.
+
+    Every partition of a state store writes files in every batch, so a shuffle width that suits the archive would
+    stall a live job. ``max_state_partitions`` limits the width for this query alone, from its first start on.
     """
 
+    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     results: Callable[[], DataFrame]
+    max_state_partitions: int | None = None
 
     def start(self, interval: str = LIVE_INTERVAL) -> StreamingQuery:
         """Run in the background, looking for new messages at every interval, until stopped."""
-        return self._checkpointed().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def follow(self, until_stopped: bool = True) -> DataFrame:
         """Run live and wait, until interrupted or else until no message is left; return the results."""
@@ -45,15 +54,25 @@ class StreamJob(NamedTuple):
 
     def catch_up(self) -> DataFrame:
         """Process the messages that have arrived since the last run, stop, and return the results."""
-        query = self._checkpointed().trigger(availableNow=True).start()
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.results()
 
-    def _checkpointed(self) -> DataStreamWriter:
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with _STARTING:
+            width = int(self.spark.conf.get(_SHUFFLE_WIDTH))
+            if width <= (self.max_state_partitions or width):
+                return writer.start()
+            self.spark.conf.set(_SHUFFLE_WIDTH, self.max_state_partitions)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_WIDTH, width)
 
 
 def recorded_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:

@@ -17,6 +17,7 @@ from centrate.schema import MACHINE, RECORDED_AT, ROW_ID
 from centrate.sources.broker import MAX_FILES_PER_BATCH
 from centrate.sources.tables import read_archive
 from centrate.streaming import ledger
+from centrate.streaming.sinks import PARTITIONS_FOR_FEW_KEYS
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.fleet import utc
 
@@ -75,6 +76,13 @@ def test_a_batch_that_touches_very_many_slices_is_still_joined_with_its_history(
     assert_matches_sql(result, scattered_dir, serving_sql.SNAPSHOT_PREDICTIONS)
 
 
+def test_a_small_state_does_not_take_the_shuffle_width_of_the_archive(spark, settings, odd_dir, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    serving.stream_predict_selected(spark, odd_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == PARTITIONS_FOR_FEW_KEYS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_an_oversized_result_is_an_error_and_never_cut_short(spark, odd_dir, settings):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     settings({"spark.sql.pivotMaxValues": "5"})
