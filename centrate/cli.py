@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--once", action="store_true", help="stop when no message is left")
 
     add = arguments_of(report, store)
-    add("report", choices=["profile", "tuning", "history", "metrics"])
+    add("report", choices=["profile", "tuning", "history", "metrics", "untrained_profile"])
     add("-m", "--model", required=True, help="name of the saved model")
 
     add = arguments_of(adopt, request, store)

@@ -9,7 +9,7 @@ from centrate.models.linear import LinearModel
 from centrate.models.network import NetworkModel
 from centrate.models.scaler import Scaler
 from centrate.operators.small_data import local_frame
-from centrate.storage.table import load_table, save_table
+from centrate.storage.table import StoredTable
 
 Model = LinearModel | NetworkModel
 
@@ -22,20 +22,22 @@ class ModelStore:
     """Saves each model as one Parquet row that holds its feature order, its scaler and its weights.
 
     A save replaces the older model of that name in one step, so a reader gets one or the other, never a mix.
+    Reports belong to the model that was current when they were saved, and are not passed on to the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, StoredTable] = {}
 
     def save(self, name: str, model: Model | Scaler) -> None:
         """Save a model, or a scaler on its own, in place of whatever had that name."""
-        save_table(local_frame(self.spark, [model.to_row()], model.FIELDS), self._path(name, "model"))
+        self._saves(name).replace(local_frame(self.spark, [model.to_row()], model.FIELDS))
 
     def load(self, name: str) -> Model | Scaler:
         """Load what was last saved under the name."""
         try:
-            saved = load_table(self.spark, self._path(name, "model"))
+            saved = self._saves(name).read()
         except FileNotFoundError:
             raise UnknownModelError(f"{self.folder} has no model named {name!r}") from None
         kind = NetworkModel if "w1" in saved.columns else LinearModel if "intercept" in saved.columns else Scaler
@@ -43,11 +45,18 @@ class ModelStore:
 
     def save_report(self, name: str, report: str, rows: DataFrame) -> DataFrame:
         """Keep a report, such as ``profile`` or ``metrics``, beside a model, and return it as stored."""
-        return save_table(rows, self._path(name, report))
+        return self._report(name, report).replace(rows)
 
     def load_report(self, name: str, report: str) -> DataFrame:
         """Read a report that was kept beside a model."""
-        return load_table(self.spark, self._path(name, report))
+        return self._report(name, report).read()
+
+    def _saves(self, name: str) -> StoredTable:
+        return self._tables.setdefault(name, StoredTable(self.spark, self._path(name, "model")))
+
+    def _report(self, name: str, report: str) -> StoredTable:
+        n_saves = self._saves(name).next_version()
+        return StoredTable(self.spark, self._path(name, f"reports/{n_saves}/{report}"))
 
     def _path(self, name: str, part: str) -> str:
         """Names come from hand-written configurations, so only plain ones are used as they are."""

@@ -111,7 +111,8 @@ def train_model(
     """Train the configured model on the recurring, complete, position-aligned rows of the readings.
 
     ``available`` are the parameter names in the readings. The model and its reports are saved under the
-    configured name. With too few states nothing is trained, an older model stays, and the result is None.
+    configured name. With too few states nothing is trained, an older model stays, and the result is None; the
+    profile, which shows the column that is to blame, is then kept as ``untrained_profile``.
     """
     if problem := config.problem(available):
         raise ConfigError(f"cannot train {config.model_name!r}: {problem}")
@@ -123,15 +124,18 @@ def train_on_states(
 ) -> TrainingRun | None:
     """Like ``train_model``, for a sound request whose recurring states have been prepared already."""
     name, features, label = config.model_name, config.features(available), config.prediction_feature
-    if config.logging:
-        store.save_report(name, "profile", profile_states(recurring, config.kept_parameters(available)))
     states = _split_complete_states(recurring, [*features, label], config)
 
+    def record_profile(report: str) -> None:
+        if config.logging:
+            store.save_report(name, report, profile_states(recurring, config.kept_parameters(available)))
+
     fold = F.floor(uniform_draw(*wide_columns([*features, label]), seed=config.seed, purpose="fold") * FOLDS)
     parts = collect_moments_by(states, [*features, label], F.struct(SUBSET, fold))
     folds = [moments for (subset, _), moments in parts.items() if subset == TRAIN]
     if sum(moments.count for moments in parts.values()) < MIN_TRAINING_ROWS or not folds:
         log.warning("%s: too few recurring complete states, nothing was trained", name)
+        record_profile("untrained_profile")
         return None
 
     training = Moments.pool(folds, len(features) + 1)
@@ -146,6 +150,7 @@ def train_on_states(
         network, history = fit_network(seen, label, seen[SUBSET] == VALIDATION, scaler, training, recipe)
         store.save(name, network)
         store.save_report(name, "history", local_frame(store.spark, history, HISTORY_FIELDS))
+    record_profile("profile")
 
     model = store.load(name)
     scored = states.withColumn(PREDICTION, model.prediction())

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from centrate.storage import files
 VERSION = "_version"
 COMPACT_EVERY = 8
 
+_OWN_ROWS = "single"
+
 # Reduces rows of several writes, tagged with VERSION, to the current rows. It must be associative.
 MergeRule = Callable[[DataFrame], DataFrame]
 
@@ -58,8 +61,7 @@ class StoredTable:
         self._merge = merge
         self._cluster_by = cluster_by
         self._schema: StructType | None = None
-        # Once it has written, this object is the one writer and knows the table without listing the folder.
-        self._known_writes: list[_Write] | None = None
+        self._known_writes: list[_Write] = []
 
     def next_version(self) -> int:
         """The number of versions so far, which is the number of the next one."""
@@ -91,10 +93,15 @@ class StoredTable:
         self._compact_if_due(version)
         return stored
 
+    def path_pattern(self) -> str:
+        """A pattern for the subfolders of all single versions, by which a file stream can follow the upserts."""
+        return f"{self.folder}/v*/*-{_OWN_ROWS}"
+
     def obsolete_folders(self) -> list[str]:
         """Subfolders that new readers no longer need, for a retention job to remove."""
-        current, newest = self._current_writes(), self.next_version() - 1
-        return [write.path for write in self._all_writes() if write.last <= newest and write not in current]
+        current = self._current_writes()
+        settled = [version for version in self._versions() if current and version <= current[0].last]
+        return [write.path for version in settled for write in self._writes_of(version) if write not in current]
 
     def _compact_if_due(self, version: int) -> None:
         """Fold the last 8, 64, 512, ... versions, so that a row is rewritten only a few times in its life."""
@@ -109,26 +116,42 @@ class StoredTable:
             rows = rows.orderBy(self._cluster_by, F.xxhash64(*map(exact_column, rows.columns)))
         self._write(rows, due[-1].first, version)
 
-    def _all_writes(self) -> list[_Write]:
-        """Finished and unfinished writes, the newest first and the widest first among equally new ones."""
-        names = (re.fullmatch(r"v(\d+)-(\d+)-\w+", name) for name in files.children(self.spark, self.folder))
-        writes = [_Write(int(name[1]), int(name[2]), f"{self.folder}/{name[0]}") for name in names if name]
-        return sorted(writes, key=lambda write: (-write.last, write.first, write.path))
+    def _version_folder(self, version: int) -> str:
+        return f"{self.folder}/v{version:08d}"
+
+    def _versions(self) -> list[int]:
+        """The versions that have been begun, the newest first."""
+        names = files.children(self.spark, self.folder)
+        return sorted((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), reverse=True)
+
+    def _writes_of(self, version: int) -> list[_Write]:
+        """The finished and unfinished writes that end with a version, the widest first."""
+        folder = self._version_folder(version)
+        names = (re.fullmatch(r"from(\d+)-\w+-\w+", name) for name in files.children(self.spark, folder))
+        return sorted(_Write(int(name[1]), version, f"{folder}/{name[0]}") for name in names if name)
 
     def _current_writes(self) -> list[_Write]:
-        """The finished writes that cover every version exactly once, the newest first."""
-        if self._known_writes is not None:
-            return self._known_writes
+        """The finished writes that cover every version exactly once, the newest first.
+
+        The folder grows with every batch of a stream, so it is listed only if someone else has written to it.
+        """
+        known = self._known_writes
+        if known and not files.exists(self.spark, self._version_folder(known[0].last + 1)):
+            return known
         current: list[_Write] = []
-        for write in self._all_writes():
-            covered = current and write.last >= current[-1].first
-            if not covered and files.exists(self.spark, f"{write.path}/_SUCCESS"):
-                current.append(write)
+        for version in self._versions():
+            if not current or version < current[-1].first:
+                current += islice(filter(self._is_finished, self._writes_of(version)), 1)
+        self._schema, self._known_writes = None, current
         return current
 
+    def _is_finished(self, write: _Write) -> bool:
+        return files.exists(self.spark, f"{write.path}/_SUCCESS")
+
     def _write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> _Write:
         older = [write for write in self._current_writes() if write.last < first]
-        new = _Write(first, last, f"{self.folder}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
+        name = f"from{first:08d}-{uuid.uuid4().hex[:8]}-{_OWN_ROWS if first == last else 'span'}"
+        new = _Write(first, last, f"{self._version_folder(last)}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(new.path, partitionBy=list(partition_by))
         self._schema, self._known_writes = rows.schema, [new, *older]

@@ -99,6 +99,6 @@ def replay_with_stops(
     for number, (start, end) in enumerate(pairwise([None, *sorted(stops), None])):
         stretch = recorded if start is None else recorded.where(F.col(RECEIVED_AT) >= start)
         inbox.upsert(stretch if end is None else stretch.where(F.col(RECEIVED_AT) < end), number)
-        released = logged_messages(spark, f"{inbox.folder}/v*", topic)
+        released = logged_messages(spark, inbox.path_pattern(), topic)
         results = build(spread_if_small(released, inbox.folder, MESSAGE_ID)).catch_up()
     return results

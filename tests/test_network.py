@@ -12,9 +12,10 @@ from centrate.models.scaler import Scaler
 from centrate.models.store import ModelStore
 from centrate.operators.moments import collect_moments
 from centrate.plans import evaluation
+from centrate.plans.common_sql import COMPLETE_SNAPSHOTS, STATE
 from centrate.plant import TURBIDITY
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.fleet import ALL_FEATURES, utc
 
 SHAPES = layer_shapes(3, (6, 4))
@@ -100,6 +101,13 @@ def test_the_saved_network_gives_the_last_errors_of_the_learning_curve(spark, fl
     assert curve[-1][3] < curve[0][3]
 
 
+def test_the_network_beats_least_squares_on_the_latest_snapshots(spark, medium_dir):
+    last = max(evaluation.network_learning_curve(spark, medium_dir).collect())
+    in_order = f"SELECT {STATE} FROM {COMPLETE_SNAPSHOTS} ORDER BY data_registrazione, id_macchina"
+    earlier, latest = np.split(np.array(run_sql(medium_dir, in_order)[1]), [last.n_train])
+    assert last.validation_mse < brute_force.rmse(latest, brute_force.fit(earlier)) ** 2
+
+
 def test_both_models_are_compared_on_later_snapshots(spark, fleet, odd_dir, tmp_path):
     snapshots = brute_force.snapshots(fleet.tables["readings"], [*ALL_FEATURES, TURBIDITY])
     linear = brute_force.fit(brute_force.matrix(snapshots, lambda key: key[0] < utc(2024, 10, 1)), 0.01)

@@ -12,6 +12,7 @@ from centrate.plans import alignment, alignment_sql, export, features, messages,
 from centrate.plant import MACHINE_TOPIC, SETTINGS
 from centrate.sources.broker import MAX_FILES_PER_BATCH, logged_messages
 from centrate.sources.tables import load_linear_model
+from centrate.storage import table
 from centrate.storage.table import load_table
 from centrate.streaming.predictions import predict_first_values
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
@@ -69,6 +70,12 @@ def test_a_batch_that_is_run_twice_counts_once(spark, odd_dir, tmp_path, job):
     assert last_commit.exists()
 
 
+def test_a_replay_counts_no_message_twice_when_its_inbox_is_compacted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(table, "COMPACT_EVERY", 2)
+    result = serving.stream_predict_restart(spark, odd_dir, stops=[utc(2025, 7, 15), utc(2025, 8, 15)])
+    assert_matches_sql(result, odd_dir, serving_sql.FIRST_VALUE_PREDICTIONS)
+
+
 def test_a_restarted_job_holds_its_values_without_the_earlier_messages(spark, odd_dir, tmp_path):
     model, log = load_linear_model(spark, odd_dir, "selected_raw"), tmp_path / "log"
 
@@ -95,7 +102,7 @@ def test_each_first_value_update_is_written_exactly_once(spark, settings, fleet,
     for number, part in enumerate([in_order[:15], in_order[15:60], in_order[60:]]):
         write_table("broker_messages", part, log / f"{number}.parquet")
         serving.stream_first_value_updates(spark, data_dir, output)
-    everything_written = spark.read.parquet(f"{output}/table/v*")
+    everything_written = spark.read.parquet(f"{output}/table/*/*")
     assert_matches_sql(everything_written, data_dir, serving_sql.FIRST_VALUE_UPDATES)
 
 

@@ -75,6 +75,16 @@ def test_a_long_running_writer_does_not_list_its_ever_growing_folder(spark, rows
     assert_same_rows(StoredTable(spark, str(tmp_path), latest_by("key")).read(), [("a", 2)])
 
 
+def test_writers_that_take_turns_see_each_others_versions(spark, rows, tmp_path):
+    one, other = (StoredTable(spark, str(tmp_path), latest_by("key")) for _ in range(2))
+    one.upsert(rows(("a", 1)), 0)
+    other.upsert(rows(("b", 2)), 1)
+    one.upsert(rows(("c", 3)), one.next_version())
+    assert_same_rows(other.read(), [("a", 1), ("b", 2), ("c", 3)])
+    other.replace(spark.range(1))
+    assert_same_rows(one.read(), [(0,)])
+
+
 def test_a_temporary_folder_is_removed_after_a_failure_and_nothing_else_is(spark, tmp_path):
     (tmp_path / "mine").mkdir()
     with pytest.raises(InterruptedError), files.temporary_folder(spark, f"{tmp_path}/mine") as folder:

@@ -120,7 +120,7 @@ def test_requests_are_checked_and_the_sound_ones_run(spark, odd_dir, tmp_path):
     assert store.load("turbidity").features == SETTINGS[:1]
     assert store.load("../pressure").scaler == Scaler.identity(SETTINGS[:2])
     assert [path.name for path in tmp_path.iterdir()] == ["models"]
-    assert not (output / "refused").exists() and not (output / "mean" / "profile").exists()
+    assert not (output / "refused").exists() and not list((output / "mean").rglob("profile"))
 
 
 def test_one_request_runs_by_name_under_another_output_name(spark, odd_dir, tmp_path):
@@ -152,7 +152,10 @@ def test_a_saved_model_replaces_the_older_one_and_comes_back_exactly(spark, tmp_
     store = ModelStore(spark, str(tmp_path))
     newer = LinearModel(Scaler(("umidità",), (1 / 3,), (0.1,)), (5e-324,), -1e308)
     store.save("Model/1", LinearModel(Scaler.identity(SETTINGS), (1.0,) * 5, 0.0))
+    store.save_report("Model/1", "tuning", spark.range(1))
     store.save("Model/1", newer)
-    assert store.load("Model/1") == newer
+    assert store.load("Model/1") == ModelStore(spark, str(tmp_path)).load("Model/1") == newer
+    with pytest.raises(FileNotFoundError):
+        store.load_report("Model/1", "tuning")
     with pytest.raises(UnknownModelError):
         store.load("model/1")
