@@ -59,7 +59,7 @@ def serve(spark: SparkSession, options: argparse.Namespace) -> None:
             messages = skip_backlog(messages, f"{folder}/subscription", datetime.now(UTC))
     elif "broker_address" in request and "broker_port" in request:
         servers = f"{request['broker_address']}:{request['broker_port']}"
-        messages = kafka_messages(spark, servers, config.topic, options.start)
+        messages = kafka_messages(spark, servers, config.topic, options.start, **request.get("kafka_options", {}))
     else:
         raise ConfigError("the request names no broker_address and broker_port")
     lenient = bool(request.get("lenient_numbers"))

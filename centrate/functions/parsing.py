@@ -40,7 +40,7 @@ def parse_instant(text: Column) -> Column:
 
 def parse_epoch_seconds(text: Column) -> Column:
     """Whole seconds since the epoch, as a timestamp."""
-    seconds = F.when(is_integer(text), text.try_cast("bigint"))
+    seconds = text.try_cast("bigint")
     return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds))
 
 

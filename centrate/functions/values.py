@@ -18,6 +18,11 @@ def all_finite(values: Iterable[Column | str]) -> Column:
     return F.greatest(F.lit(0.0), *sizes) < math.inf if sizes else F.lit(True)
 
 
+def nan_unless_finite(value: Column) -> Column:
+    """An ordinary number as it is, and NaN for anything else. The value is evaluated only once."""
+    return F.coalesce(value % math.inf, F.lit(math.nan))  # The remainder of an infinity is NaN.
+
+
 def value_array(values: Iterable[Column | str]) -> Column:
     """The values as one array of doubles, nulls included."""
     return F.array(*values).cast("array<double>")

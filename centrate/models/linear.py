@@ -1,6 +1,5 @@
 """The linear model."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
@@ -8,8 +7,8 @@ from typing import ClassVar, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from centrate.functions.names import wide_columns
-from centrate.functions.values import all_finite
+from centrate.functions.names import wide_column
+from centrate.functions.values import nan_unless_finite
 from centrate.models.elastic_net import Setting, solve
 from centrate.models.scaler import Scaler
 from centrate.operators.moments import Moments
@@ -55,7 +54,13 @@ class LinearModel:
         return self.scaler.feature_names
 
     def prediction(self) -> Column:
-        """The prediction for a wide row, in batch or on a stream; NaN unless all features are finite."""
-        terms = (column * weight for column, weight in zip(self.scaler.scaled_columns(), self.coefficients))
-        total = sum(terms, F.lit(self.intercept))
-        return F.when(all_finite(wide_columns(self.features)), total).otherwise(math.nan)
+        """The prediction for a wide row, in batch or on a stream; NaN unless all features are finite.
+
+        A bad feature spoils the sum by itself. Testing each one would double the generated code, and for a wide
+        model take it past the size that the JVM still compiles.
+        """
+        total = F.lit(self.intercept)
+        for name, mean, stddev, weight in zip(*self.scaler.to_row(), self.coefficients, strict=True):
+            value = F.col(wide_column(name))
+            total += (value - mean if mean else value) * (weight / stddev if stddev else 0.0)
+        return nan_unless_finite(total)

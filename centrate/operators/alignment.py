@@ -14,6 +14,10 @@ from centrate.schema import MACHINE, PARAMETER, READING_ID, RECORDED_AT, ROW_ID,
 # Time decides a reading's position. The other columns break ties, so that input order never matters.
 SERIES_ORDER = (RECORDED_AT, MACHINE, READING_ID, VALUE)
 
+# With one aggregate for each column, every reading pays for the whole width. A dirty archive has hundreds of stray
+# names, so beyond this width a row gathers just the readings that it has, at most one of each name.
+MAX_DENSE_WIDTH = 100
+
 _SLOT = "_slot"
 
 
@@ -36,10 +40,14 @@ def align_by_position(readings: DataFrame, parameters: Sequence[str], per_machin
     A cell is null where the reading's value is null or the parameter's series is shorter.
     """
     names = list(dict.fromkeys(parameters))
-    cells = [_cell(F.col(_SLOT) == slot, name) for slot, name in enumerate(names, start=1)]
+    slots = list(enumerate(names, start=1))
     keys = [MACHINE, ROW_ID] if per_machine else [ROW_ID]
-    numbered = _number_slots(readings, names, [VALUE], per_machine)
-    return numbered.groupBy(*keys).agg(*cells, F.count("*").cast("int").alias("n_present"))
+    rows = _number_slots(readings, names, [VALUE], per_machine).groupBy(*keys)
+    n_present = F.count("*").cast("int").alias("n_present")
+    if len(names) <= MAX_DENSE_WIDTH:
+        return rows.agg(*[_cell(F.col(_SLOT) == slot, name) for slot, name in slots], n_present)
+    sparse = rows.agg(F.map_from_entries(F.collect_list(F.struct(_SLOT, VALUE))).alias("cells"), n_present)
+    return sparse.selectExpr(*keys, *[f"cells[{slot}] AS `{wide_column(name)}`" for slot, name in slots], "n_present")
 
 
 def audit_alignment(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:

@@ -31,6 +31,7 @@ def number_rows(
     - Series columns enter the range key only if they are listed in ``cluster_by``. A range thus holds the same
       stretch of all series, and a later grouping by ``row_id`` finishes most rows before its shuffle.
     - The sorted ranges are written out, because Spark samples new range bounds for every use of a plan.
+    - Finding the bounds reads the rows a second time, so they should be a scan and not a costly plan.
     - ``max_series``, if the caller knows it, bounds the table of counts, which then need not be measured.
     """
     n_ranges = _range_count(rows)

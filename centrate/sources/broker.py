@@ -15,10 +15,15 @@ MAX_FILES_PER_BATCH = "spark.centrate.maxFilesPerBatch"
 _MAX_KAFKA_PARTITIONS = 2**16
 
 
-def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to a Kafka topic. The starting offsets count only until the query has a checkpoint."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
-    return from_kafka_records(spark.readStream.load(format="kafka", **options))
+def kafka_messages(
+    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", **options: str
+) -> DataFrame:
+    """Subscribe to a Kafka topic. The starting offsets count only until the query has a checkpoint.
+
+    ``options`` go to Spark's Kafka source, for instance ``maxOffsetsPerTrigger`` or the security settings.
+    """
+    subscription = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    return from_kafka_records(spark.readStream.load(format="kafka", **options | subscription))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

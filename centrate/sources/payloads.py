@@ -12,7 +12,7 @@ from centrate.functions.parsing import evaluated_once, parse_epoch_seconds, pars
 from centrate.functions.values import is_finite
 from centrate.operators.cleaning import keep_parameters
 from centrate.operators.small_data import join_lookup
-from centrate.schema import PARAMETER, PAYLOAD, VALUE, WIRE_FIELDS
+from centrate.schema import MACHINE, PARAMETER, PAYLOAD, RECORDED_AT, VALUE, WIRE_FIELDS
 
 WELL_FORMED = "well_formed"
 QUOTED_VALUE = "quoted_value"
@@ -64,6 +64,11 @@ def decode_parameters(messages: DataFrame, parameters: Sequence[str]) -> DataFra
     return keep_parameters(decode_payloads(messages.where(may_mention(parameters))), parameters)
 
 
+def decode_measurements(messages: DataFrame, parameters: Sequence[str]) -> DataFrame:
+    """Just machine, time, name and value of those readings. Spark cannot prune columns across ``foreachBatch``."""
+    return decode_parameters(messages, parameters).select(MACHINE, RECORDED_AT, PARAMETER, VALUE)
+
+
 def repair_readings(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """Unquote numbers and restore the catalog's spelling of names, and add ``status``.
 
@@ -71,7 +76,8 @@ def repair_readings(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     ``repaired`` for one that needed either repair, and else ``ok``.
     """
     spellings = catalog.groupBy(fold_spelling(PARAMETER).alias("_folded")).agg(F.min(PARAMETER).alias("_proper"))
-    named = join_lookup(decoded.withColumn("_folded", fold_spelling(PARAMETER)), spellings, ["_folded"], "left")
+    folded = decoded.withColumn("_folded", evaluated_once(fold_spelling(PARAMETER)))
+    named = join_lookup(folded, spellings, ["_folded"], "left")
     number = F.coalesce(VALUE, parse_json_number(F.col(QUOTED_VALUE)))
     value, proper = F.when(is_finite(number), number), F.col("_proper")
     status = (

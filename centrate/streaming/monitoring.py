@@ -19,7 +19,7 @@ from centrate.operators.small_data import local_frame
 from centrate.operators.snapshots import take_snapshots
 from centrate.operators.timeline import ENDED_AT, SLICE_LENGTH, STARTED_AT, carry_forward, connect_spans
 from centrate.schema import MACHINE, PARAMETER, PREDICTION, RECORDED_AT, VALUE
-from centrate.sources.payloads import decode_parameters, decode_payloads
+from centrate.sources.payloads import decode_measurements, decode_parameters, decode_payloads
 from centrate.storage.table import StoredTable, latest_by
 from centrate.streaming.ledger import SLICE, Ledger
 from centrate.streaming.running import StreamJob
@@ -70,7 +70,7 @@ def track_errors(messages: DataFrame, model: Model, label: str, max_age: timedel
             )
         )
 
-    writer = decode_parameters(messages, parameters).writeStream.foreachBatch(write)
+    writer = decode_measurements(messages, parameters).writeStream.foreachBatch(write)
     return StreamJob(spark, folder, writer, daily_errors)
 
 
@@ -157,5 +157,5 @@ def keep_refitting(
             fits.append(fit_row(moments, LIGHT_RIDGE))
         store.save_report(name, "fit", local_frame(spark, fits, FIT_FIELDS))
 
-    writer = decode_parameters(messages, parameters).writeStream.foreachBatch(write)
+    writer = decode_measurements(messages, parameters).writeStream.foreachBatch(write)
     return StreamJob(spark, folder, writer, lambda: store.load_report(name, "fit"))

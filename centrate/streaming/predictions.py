@@ -10,7 +10,7 @@ from centrate.functions.times import micros, micros_between, utc_minute
 from centrate.models.store import Model
 from centrate.operators.snapshots import take_snapshots, usable_readings
 from centrate.schema import MACHINE, PARAMETER, PAYLOAD, PREDICTION, RECEIVED_AT, RECORDED_AT, TOPIC, VALUE
-from centrate.sources.payloads import decode_parameters
+from centrate.sources.payloads import decode_measurements, decode_parameters
 from centrate.storage.table import StoredTable, latest_by
 from centrate.streaming.held_values import count_seen, first_values_by_topic
 from centrate.streaming.ledger import SLICE, Ledger
@@ -49,7 +49,7 @@ def predict_snapshots(messages: DataFrame, model: Model, folder: str) -> StreamJ
         complete = ledger.matching(added.select(SLICE, *keys)).dropna(subset=wide_columns(model.features))
         predictions.upsert(complete.select(*keys, model.prediction().alias(PREDICTION)), batch_id)
 
-    writer = decode_parameters(messages, model.features).writeStream.foreachBatch(write)
+    writer = decode_measurements(messages, model.features).writeStream.foreachBatch(write)
     return StreamJob(spark, folder, writer, predictions.read)
 
 

@@ -18,6 +18,7 @@ from centrate.models.scaler import Scaler
 from centrate.models.tuning import GRID, best_setting, cross_validate
 from centrate.operators.moments import Moments, collect_moments, collect_moments_by
 from tests.support import brute_force
+from tests.support.compare import assert_same_rows
 
 FEATURES = ["a", "b", "c", "d"]
 NAMES = [*FEATURES, "label"]
@@ -70,6 +71,14 @@ def test_the_error_from_moments_is_the_error_on_the_rows():
     assert from_moments == pytest.approx(brute_force.rmse(rows, model) ** 2)
 
 
+def test_any_bad_feature_makes_the_prediction_nan_even_a_constant_one(spark):
+    model = LinearModel(Scaler(("a", "b"), (1.0, 5.0), (2.0, 0.0)), (-4.0, 9.0), 0.5)
+    bad = [None, np.nan, np.inf, -np.inf]
+    rows = [(3.0, 7.0), *((value, 7.0) for value in bad), *((3.0, value) for value in bad)]
+    wide = spark.createDataFrame(rows, wide_columns(["a", "b"]))
+    assert_same_rows(wide.select(model.prediction()), [(-3.5,), *[(np.nan,)] * 8])
+
+
 def test_the_scaler_is_mllibs(frame):
     theirs = StandardScaler(inputCol="features", withMean=True, withStd=True).fit(frame)
     ours = Scaler.fit(FEATURES, collect_moments(frame, NAMES))

@@ -1,6 +1,7 @@
 """The properties that let the operators work on large and skewed data."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -15,7 +16,8 @@ from centrate.operators.timeline import constant_periods
 from centrate.plans import alignment, alignment_sql, archive, scoring, serving, serving_sql, states
 from centrate.schema import MACHINE, RECORDED_AT, ROW_ID
 from centrate.sources.broker import MAX_FILES_PER_BATCH
-from centrate.sources.tables import read_archive
+from centrate.sources.payloads import decode_payloads, repair_readings
+from centrate.sources.tables import read_archive, read_table
 from centrate.streaming import ledger
 from centrate.streaming.sinks import PARTITIONS_FOR_FEW_KEYS
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -83,6 +85,12 @@ def test_a_small_state_does_not_take_the_shuffle_width_of_the_archive(spark, set
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+def test_very_wide_rows_are_gathered_sparsely_with_the_same_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("centrate.operators.alignment.MAX_DENSE_WIDTH", 2)
+    assert_matches_sql(alignment.align_all_parameters(spark, odd_dir), odd_dir, alignment_sql.ROWS_OF_ALL_PARAMETERS)
+    assert_matches_sql(alignment.align_per_machine(spark, odd_dir), odd_dir, alignment_sql.MACHINE_ROWS)
+
+
 def test_an_oversized_result_is_an_error_and_never_cut_short(spark, odd_dir, settings):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     settings({"spark.sql.pivotMaxValues": "5"})
@@ -110,5 +118,14 @@ def test_the_name_filter_and_the_column_choice_reach_the_scan(spark, odd_dir, pl
         assert "In(nome_parametro" in plan and "tipo_dato" not in plan and "EvalPython" not in plan
 
 
+def test_the_hottest_generated_methods_are_small_enough_to_be_compiled(spark, settings, small_dir, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    decoded = decode_payloads(read_table(spark, small_dir, "broker_messages"))
+    repaired = repair_readings(decoded, read_table(spark, small_dir, "sensor_catalog"))
+    for frame in (decoded, repaired, scoring.evaluate_saved_models(spark, small_dir)):
+        frame.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(scoring.largest_residuals(spark, odd_dir))
