@@ -133,7 +133,7 @@ class StoredTable:
     def _current_writes(self) -> list[_Write]:
         """The finished writes that cover every version exactly once, the newest first.
 
-        The folder grows with every batch of a stream, so it is listed only if someone else has written to it.
+        The folder grows with every batch of a stream, so the writer of the newest version does not list it.
         """
         known = self._known_writes
         if known and not files.exists(self.spark, self._version_folder(known[0].last + 1)):
@@ -142,7 +142,7 @@ class StoredTable:
         for version in self._versions():
             if not current or version < current[-1].first:
                 current += islice(filter(self._is_finished, self._writes_of(version)), 1)
-        self._schema, self._known_writes = None, current
+        self._schema, self._known_writes = None, []
         return current
 
     def _is_finished(self, write: _Write) -> bool:
