@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrate.operators.small_data import join_lookup
@@ -27,7 +27,7 @@ def number_rows(
     Here the rows are cut into even ranges of the sort key, each range is sorted and counted on its own, and
     a small table of counts turns places within a range into positions within a series.
 
-    - The input partition ends the range key, so even a flood of identical rows is spread over many ranges.
+    - A row's place in the input ends the range key, so even a flood of identical rows is spread over many ranges.
     - Series columns enter the range key only if they are listed in ``cluster_by``. A range thus holds the same
       stretch of all series, and a later grouping by ``row_id`` finishes most rows before its shuffle.
     - The sorted ranges are written out, because Spark samples new range bounds for every use of a plan.
@@ -36,7 +36,7 @@ def number_rows(
     """
     n_ranges = _range_count(rows)
     placed = materialize(
-        rows.select(*dict.fromkeys([*series, *order, *keep]), F.spark_partition_id().alias("_source"))
+        rows.select(*dict.fromkeys([*series, *order, *keep]), _place_in_input(rows).alias("_source"))
         .repartitionByRange(n_ranges, *cluster_by, *order, "_source")
         .sortWithinPartitions(*series, *order)
         .select(
@@ -59,6 +59,16 @@ def number_rows(
     return shifted.select(*series, *keep, (F.col("_place") + F.col("_shift")).alias(ROW_ID))
 
 
+def _place_in_input(rows: DataFrame) -> Column:
+    """The row's input partition and its block of 1,024 rows there; copies compress so well that a file holds millions.
+
+    A retried task has to give the same answer. After a shuffle, only the partition is sure to be the same.
+    """
+    if b"Shuffled" in rows.rdd.toDebugString():
+        return F.spark_partition_id()
+    return F.shiftright(F.monotonically_increasing_id(), 10)
+
+
 def _range_count(rows: DataFrame) -> int:
     """One range for each input partition or core, up to the session's shuffle width.
 

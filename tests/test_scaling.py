@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from centrate.operators import small_data
 from centrate.operators.cleaning import count_by_parameter
-from centrate.operators.numbering import number_rows
+from centrate.operators.numbering import _place_in_input, number_rows
 from centrate.operators.small_data import collect_at_most, join_lookup, local_frame
 from centrate.operators.timeline import constant_periods
 from centrate.plans import alignment, alignment_sql, archive, scoring, serving, serving_sql, states
@@ -42,15 +42,22 @@ def test_numbering_equals_a_ranking_window(spark):
     assert_same_rows(number_rows(frame, ["series"], ["x", "y"], ["x", "y"]), expected)
 
 
-def test_identical_rows_of_one_series_are_numbered_by_many_tasks(spark, settings):
+@pytest.mark.parametrize("n_inputs", [1, 16])
+def test_identical_rows_of_one_series_are_numbered_by_many_tasks(spark, settings, n_inputs):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
-    copies = spark.range(0, 40_000, numPartitions=16).select(F.lit("a").alias("series"), F.lit(1).alias("x"))
+    copies = spark.range(0, 40_000, numPartitions=n_inputs).select(F.lit("a").alias("series"), F.lit(1).alias("x"))
     numbered = number_rows(copies, ["series"], ["x"], [])
     assert tuple(numbered.agg(F.min(ROW_ID), F.max(ROW_ID), F.count_distinct(ROW_ID)).first()) == (1, 40_000, 40_000)
     ranges = spark.read.parquet(*[file for file in numbered.inputFiles() if "/ranges-" in file])
     assert ranges.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] <= 15_000
 
 
+def test_ranges_do_not_depend_on_the_order_in_which_shuffled_rows_arrive(spark):
+    scanned = spark.range(0, 5000, numPartitions=1)
+    for rows, n_places in [(scanned, 5), (scanned.repartition(2, F.lit(0)), 1)]:
+        assert rows.select(_place_in_input(rows)).distinct().count() == n_places
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, plan_of, how):
     rows = spark.range(0, 300, numPartitions=6).withColumn("key", F.least("id", F.lit(5)))
