@@ -19,6 +19,11 @@ def identified(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.where(F.col(ID).isNotNull()).select(F.col(ID).cast("long").alias(ID), TEXT, *others)
 
 
+def place_in_corpus(position: str) -> Column:
+    """One number that orders rows by document and position. Unlike a struct, its minimum is found without a sort."""
+    return F.col(ID).cast("decimal(19,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col(position)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that is none of the caller's."""
     taken = {column.lower() for column in rows.columns}

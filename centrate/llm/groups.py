@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "salt"
+SALT_MASK = "salt_mask"
 
 # One for each bit of the mask in which a group records the salts of its rows.
 _SALTS = 64
@@ -16,13 +17,15 @@ def salt_of(spread_by: Column | str) -> Column:
     return F.hash(spread_by).bitwiseAND(_SALTS - 1)
 
 
-def facts_by_salt(salted: DataFrame, keys: Sequence[str], facts: Sequence[Column], having: Column | None) -> DataFrame:
-    """Aggregate the groups, and repeat each one's row for just those salts that occur in it."""
-    groups = salted.groupBy(*keys).agg(*facts, F.expr(f"bit_or(shiftleft(1L, {SALT}))").alias(SALT))
-    if having is not None:
-        groups = groups.where(having)
-    present = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.bit_get(F.col(SALT), salt) == 1)
-    return groups.withColumn(SALT, F.explode(present))
+def salt_mask() -> Column:
+    """The aggregate that records which salts occur in a group."""
+    return F.expr(f"bit_or(shiftleft(1L, {SALT}))").alias(SALT_MASK)
+
+
+def for_each_salt(groups: DataFrame) -> DataFrame:
+    """Repeat each group's row for just those salts that occur in it, so that a small group is not copied."""
+    present = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.bit_get(F.col(SALT_MASK), salt) == 1)
+    return groups.withColumn(SALT, F.explode(present)).drop(SALT_MASK)
 
 
 def with_group_facts(
@@ -34,4 +37,5 @@ def with_group_facts(
     shuffle, and joined back on key and salt; adaptive execution can split that join further.
     """
     salted = rows.withColumn(SALT, salt_of(spread_by))
-    return salted.join(facts_by_salt(salted, keys, facts, having), [*keys, SALT]).drop(SALT)
+    groups = salted.groupBy(*keys).agg(*facts, salt_mask())
+    return salted.join(for_each_salt(groups if having is None else groups.where(having)), [*keys, SALT]).drop(SALT)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrate.llm.corpus import ID, TEXT, Annotated, identified
+from centrate.llm.corpus import ID, TEXT, Annotated, identified, place_in_corpus
 from centrate.llm.expressions import (
     WORD,
     bind,
@@ -16,8 +16,6 @@ from centrate.llm.expressions import (
 )
 from centrate.llm.groups import with_group_facts
 
-_MAX_LINES = 2**31
-
 
 def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """Remove every line that lies in a window of ``width`` lines which also starts earlier.
@@ -49,8 +47,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
 def _later_windows(docs: DataFrame, width: int) -> DataFrame:
     """For each document that has any, the ``spans`` of lines that its repeated windows cover."""
-    # One number orders the places, so that the first is found by a hash aggregate and needs no sort.
-    place = F.col(ID).cast("decimal(19,0)") * F.lit(_MAX_LINES).cast("decimal(10,0)") + F.col("start")
+    place = place_in_corpus("start")
     windows = (
         identified(docs)
         .select(ID, F.posexplode(_window_digests(F.col(TEXT), width)).alias("start", "digest"))
