@@ -6,12 +6,24 @@ The reports carry digests in place of texts, so that two runs can be compared wi
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrate.llm.corpus import ID, text_or_empty
+from centrate.llm.components import COMPONENT
+from centrate.llm.corpus import ID, TEXT, text_or_empty
 from centrate.llm.decontamination import find_contamination
+from centrate.llm.expressions import words_of
+from centrate.llm.language_id import identify_languages, learn_profiles
 from centrate.llm.line_dedup import remove_repeated_lines
+from centrate.llm.minhash import MinHash
+from centrate.llm.near_dedup import find_near_duplicates
+from centrate.llm.packing import cut_into_pieces, pack_pieces
 from centrate.llm.quality import SIGNALS, apply_quality_rules
+from centrate.llm.substring_dedup import remove_repeated_windows
+from centrate.llm.suffix_dedup import remove_repeated_bytes
+from centrate.llm.tokenization import Vocabulary
+from centrate.llm.toxicity import score_toxicity, train_toxicity_model
 from centrate.sources.tables import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the corpus."""
@@ -24,6 +36,24 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(ID, *SIGNALS, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses because they lie in a 100-byte string that occurs earlier."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        ID,
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because they lie in a 13-word window of an earlier document."""
+    kept = F.concat_ws(" ", words_of(text_or_empty()))
+    cleaned = remove_repeated_windows(read_documents(spark, data_dir))
+    return cleaned.select(ID, "n_words", "n_removed", _sha256(kept).alias("kept_sha256"))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of ``benchmark`` items, and of which items."""
     marked = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -49,5 +79,47 @@ def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 85 percent on three-word shingles."""
+    grouped = find_near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=3, min_percent=85))
+    return grouped.select(ID, "n_shingles", COMPONENT, "kept")
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them is held out of the learning, to measure accuracy on."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
+    profiles = learn_profiles(docs.where("NOT held_out"))
+    return identify_languages(docs, profiles).select(ID, "held_out", "lang_pred", "score")
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of them is held out of the learning, to measure accuracy on.
+
+    The examples are the documents that ``labels`` marks as toxic. Its other rows serve only to estimate the prior.
+    """
+    held_out = _fold(5) == 0
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out)
+    n_toxic, n_labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    examples = labels.where("toxic = 1").select(ID, F.lit(True).alias("confirmed")).distinct()
+    training = docs.where(~held_out).select(ID, TEXT).join(examples, ID, "left")
+    model = train_toxicity_model(training, F.col("confirmed"), prior=(n_toxic + 1) / (n_labelled + 10))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(ID, held_out.alias("held_out"), "score", predicted)
+
+
+def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, in as few sequences of 2,048 tokens as possible."""
+    return packing_index(read_documents(spark, data_dir), Vocabulary.load(TOKENIZER_FILE, tokenizer_dir))
+
+
+def packing_index(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The packed pieces of any documents, with a checksum in place of their ids."""
+    return pack_pieces(cut_into_pieces(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col(ID).cast("string")) % n_folds
+
+
 def _sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)
