@@ -56,7 +56,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 256, small_share: float = 0.25
+    pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 512, small_share: float = 1 / 3
 ) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset``, gapless from 0.
 
