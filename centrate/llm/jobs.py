@@ -20,6 +20,7 @@ from centrate.llm.substring_dedup import remove_repeated_windows
 from centrate.llm.suffix_dedup import remove_repeated_bytes
 from centrate.llm.tokenization import Vocabulary
 from centrate.llm.toxicity import score_toxicity, train_toxicity_model
+from centrate.operators.small_data import join_lookup
 from centrate.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -100,9 +101,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(5) == 0
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out)
     n_toxic, n_labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    examples = labels.where("toxic = 1").select(ID, F.lit(True).alias("confirmed")).distinct()
-    training = docs.where(~held_out).select(ID, TEXT).join(examples, ID, "left")
-    model = train_toxicity_model(training, F.col("confirmed"), prior=(n_toxic + 1) / (n_labelled + 10))
+    confirmed = join_lookup(docs.select(ID, TEXT), labels.where("toxic = 1").select(ID).distinct(), [ID])
+    # With few labels the prior leans towards one document in ten.
+    model = train_toxicity_model(confirmed, docs.where(~held_out), prior=(n_toxic + 1) / (n_labelled + 10))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(docs, model).select(ID, held_out.alias("held_out"), "score", predicted)
 

@@ -5,210 +5,211 @@ the loss on harmless text can still be estimated, as that on unlabelled text les
 text. A flexible model drives this estimate below zero by learning the confirmed documents by heart, so it is
 clipped at zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The classifier is a logistic regression on which letter five-grams a text has, so a short slur in a long text is
-not diluted, and an inflected one is still seen.
+The classifier is linear in which *terms* a text has: its words, and their first letters. A short slur in a long
+text is thus not diluted, and an inflected one is still seen.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centrate.llm.arrays import run_starts, small_batches, window_hashes
+from centrate.llm.arrays import odd_multipliers, ranks_within, run_starts, small_batches, true_runs
 from centrate.llm.corpus import TEXT
 from centrate.llm.letters import SPACE, letter_codes
 from centrate.llm.staging import staging
 
-_GRAM = 5
-_GRAM_BITS = 48
-_BYTES_AT_ONCE = 1 << 18
+_STEM_LENGTHS = (4, 5, 7)
+_TERM_BITS = 48
+_LETTER_MULTIPLIERS = odd_multipliers(64, family=6)
+_END_OF_WORD = odd_multipliers(1, family=7)
+
+_BYTES_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 2048
 _MAX_PASSES = 30
+_TOLERANCE = 2e-3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the telling five-grams; a weight for each, and then the intercept."""
+    """The ascending hashes of the telling terms; a weight for each, and then the intercept."""
 
-    grams: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
 
 def train_toxicity_model(
-    docs: DataFrame, confirmed: Column, prior: float, max_grams: int = 512, min_evidence: float = 10.0
+    confirmed: DataFrame,
+    unlabelled: DataFrame,
+    prior: float,
+    max_terms: int = 768,
+    min_evidence: float = 6.0,
+    decay: float = 1.0,
 ) -> ToxicityModel:
-    """Learn from all rows as unlabelled text, and from those in which ``confirmed`` is true as toxic examples.
+    """Learn from the ``text`` of confirmed toxic documents and of a corpus of which the share ``prior`` is toxic.
 
-    ``prior`` is the share of all rows that is toxic. The features are the ``max_grams`` five-grams that are most
-    overrepresented among the confirmed rows, by a log-likelihood ratio of at least ``min_evidence``. Nothing is
-    sampled: counts and every step of the fit cover all rows, and only sums of bounded size leave the executors.
+    The features are the ``max_terms`` terms that are most overrepresented in the confirmed documents, by a
+    log-likelihood ratio of at least ``min_evidence``. Nothing is sampled: the counts and every step of the fit cover
+    all rows, and only sums of bounded size leave the executors.
 
-    A null in ``confirmed`` is false, a null text is empty, and repeated rows count each time. Without any confirmed
-    row, an empty table included, the model gives every text the prior.
+    A null text is empty, repeated rows count each time, and other columns are ignored. If either table is empty,
+    the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    rows = docs.select(TEXT, F.coalesce(confirmed, F.lit(False)).cast("long").alias("confirmed"))
-    n_rows, n_confirmed = rows.agg(F.count("*"), F.sum("confirmed")).first()
-    start = np.array([log(prior / (1 - prior))])
-    if not n_confirmed:
-        return ToxicityModel(np.empty(0, np.int64), start)
-    grams = _telling_grams(rows, n_confirmed / n_rows, max_grams, min_evidence)
-
-    @F.arrow_udf("binary")
-    def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array([bits.tobytes() for has in _presence(texts, grams) for bits in np.packbits(has, axis=1)])
-
-    shares = F.count("*").cast("double").alias("unlabelled"), (F.sum("confirmed") * (prior * n_rows / n_confirmed))
-    patterns = rows.groupBy(pattern(TEXT).alias("pattern")).agg(shares[0], shares[1].alias("toxic"))
-    with staging(docs.sparkSession, "toxicity") as stage:
-        patterns = stage(patterns)
-        weights = minimize_clipped_risk(lambda at: _risks(patterns, at), np.append(np.zeros(len(grams)), start))
-    return ToxicityModel(grams, weights)
+    with staging(confirmed.sparkSession, "toxicity") as stage:
+        confirmed = stage(confirmed.select(TEXT, F.lit(1).alias("confirmed")))
+        n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
+        if not (n_confirmed and n_unlabelled):
+            return ToxicityModel(np.empty(0, np.int64), np.array([log(prior / (1 - prior))]))
+        rows = unlabelled.select(TEXT, F.lit(0).alias("confirmed")).union(confirmed)
+        terms = _telling_terms(rows, n_confirmed / n_unlabelled, max_terms, min_evidence)
+        patterns = stage(_patterns(rows, terms, prior * n_unlabelled / n_confirmed))
+        # A telling term counts against a text unless the data say otherwise, even if others explain all its examples.
+        start = np.append(np.ones(len(terms)), -1)
+        return ToxicityModel(terms, minimize_clipped_risk(lambda at: _total_risks(patterns, at), start, decay))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row with ``score``, the probability that it is toxic, which replaces any column of that name.
+    """Every row with ``score``, from 0 for harmless to 1 for toxic, which replaces any column of that name.
 
     Only the text is looked at, whole at any length, so repeated rows agree and nulls elsewhere do not matter. A null
-    or empty text scores like any other without a telling five-gram. An empty table gives an empty result.
+    or empty text scores like any other without a telling term. An empty table gives an empty result.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margins = np.concatenate([has @ model.weights for has in _presence(texts, model.grams)])
+        margins = np.concatenate([has @ model.weights for has in _presence(texts, model.terms)])
         return pa.array(_sigmoid(margins).round(9))
 
     return docs.withColumn("score", score(TEXT))
 
 
-class Risk(NamedTuple):
-    """A sum of losses at some weights, with its first and second derivatives."""
-
-    value: float
-    gradient: np.ndarray
-    hessian: np.ndarray
-
+def risks(features: np.ndarray, unlabelled: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What some rows add to the loss on toxic text and to the estimated loss on harmless text.
 
-def risk_terms(features: np.ndarray, unlabelled: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What some rows add to the loss on toxic text and to the estimated loss on harmless text, as one array.
+    A row stands for so many ``unlabelled`` documents, of which ``toxic`` are estimated to be toxic. The result has a
+    line for each loss, with its value and its gradient, and below them a bound on the curvature of both.
 
-    A row stands for so many ``unlabelled`` documents, of which ``toxic`` are estimated to be toxic.
+    The loss is the score's distance from the label. With an unbounded one, a few confirmed documents more than
+    expected would pay for calling many harmless ones toxic.
     """
-    margins = features @ weights
-    scores = _sigmoid(margins)
-    terms = []
-    for mass, label in ((toxic, 1), (unlabelled - toxic, 0)):
-        value = mass @ (np.logaddexp(0, margins) - label * margins)
-        hessian = (features.T * (mass * scores * (1 - scores))) @ features
-        terms.append(np.concatenate([[value], (mass * (scores - label)) @ features, hessian.ravel()]))
-    return np.stack(terms)
-
-
-def minimize_clipped_risk(terms_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Minimise ``toxic + max(0, harmless)`` and a standard normal prior on the weights, by damped Newton steps.
-
-    With the logistic loss both ``toxic`` and ``toxic + harmless`` are convex, so their maximum has one minimum.
-    """
-    n_weights = len(weights)
-    penalty = np.append(np.ones(n_weights - 1), 1e-6)
-    best, least, step = weights, np.inf, np.zeros(n_weights)
+    scores = _sigmoid(features @ weights)
+    slopes, harmless = scores * (1 - scores), unlabelled - toxic
+    result = np.zeros((2 + len(weights), 1 + len(weights)))
+    result[:2, 0] = toxic @ (1 - scores), harmless @ scores
+    result[:2, 1:] = np.stack([-toxic * slopes, harmless * slopes]) @ features
+    scaled = features * np.sqrt(np.maximum(toxic, unlabelled) * slopes)[:, None]
+    result[2:, 1:] = scaled.T @ scaled
+    return result
+
+
+def minimize_clipped_risk(risks_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, decay: float) -> np.ndarray:
+    """Minimise ``toxic + max(0, harmless) + decay * |weights - start|² / 2`` by damped Newton steps, a pass each."""
+    best, least, weights, step = start, np.inf, start, 0.0
     for _ in range(_MAX_PASSES):
-        toxic, harmless = (
-            Risk(row[0], row[1 : 1 + n_weights], row[1 + n_weights :].reshape(n_weights, -1)) for row in terms_at(weights)
-        )
-        objective = toxic.value + max(0, harmless.value) + penalty @ weights**2 / 2
-        if abs(objective - least) <= 1e-4 * objective:
+        found = risks_at(weights)
+        (toxic, harmless), (toxic_slope, harmless_slope), curvature = found[:2, 0], found[:2, 1:], found[2:, 1:]
+        objective = toxic + max(0, harmless) + decay * np.sum((weights - start) ** 2) / 2
+        if abs(objective - least) <= _TOLERANCE * objective:
             break
         if objective < least:
-            penalised = Risk(objective, toxic.gradient + penalty * weights, toxic.hessian + np.diag(penalty))
-            best, least, step = weights, objective, _newton_step(penalised, harmless)
+            slopes = np.column_stack([toxic_slope + decay * (weights - start), harmless_slope])
+            for_toxic, for_harmless = -np.linalg.solve(curvature + decay * np.eye(len(start)), slopes).T
+            # The harmless loss counts in full, unless the step would make it negative: then just enough to end at zero.
+            share = (harmless + harmless_slope @ for_toxic) / max(-harmless_slope @ for_harmless, 1e-12)
+            best, least, step = weights, objective, for_toxic + np.clip(share, 0, 1) * for_harmless
         else:
             step = step / 4
         weights = best + step
     return best
 
 
-def _newton_step(toxic: Risk, harmless: Risk) -> np.ndarray:
-    """The harmless loss counts in full, unless the step would make it negative: then just enough to end at zero."""
-    low, high, share = 0.0, 1.0, 1.0
-    for _ in range(12):
-        step = -np.linalg.solve(toxic.hessian + share * harmless.hessian, toxic.gradient + share * harmless.gradient)
-        low, high = (share, high) if harmless.value + harmless.gradient @ step >= 0 else (low, share)
-        if low == high:
-            break
-        share = (low + high) / 2
-    return step
-
-
-def _risks(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """``risk_terms`` of all patterns, added up in each task and then in a tree."""
+def _total_risks(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The ``risks`` of all patterns, added up in each task and then in a tree."""
+    shape = 2 + len(weights), 1 + len(weights)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 + len(weights) + len(weights) ** 2))
+        total = np.zeros(shape)
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch.slice(first, _ROWS_AT_ONCE)
                 bits = np.frombuffer(b"".join(some["pattern"].to_pylist()), np.uint8).reshape(len(some), -1)
                 features = np.unpackbits(bits, axis=1, count=len(weights)).astype(float)
-                total += risk_terms(features, some["unlabelled"].to_numpy(), some["toxic"].to_numpy(), weights)
-        yield pa.record_batch({"terms": [total.tobytes()]})
-
-    sums = patterns.mapInArrow(add_up, "terms binary").rdd.map(lambda row: np.frombuffer(row.terms))
-    return sums.treeReduce(np.add, depth=3).reshape(2, -1)
-
-
-def _telling_grams(rows: DataFrame, confirmed_share: float, max_grams: int, min_evidence: float) -> np.ndarray:
-    counted = rows.mapInArrow(_count_grams, "gram long, n long, n_confirmed long")
-    counts = counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_confirmed").alias("n_confirmed"))
-    n, hits = F.col("n"), F.col("n_confirmed")
-    evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / (n * share))).otherwise(0)
-        for seen, share in ((hits, confirmed_share), (n - hits, 1 - confirmed_share))
-    )
-    ranked = counts.where(hits > n * confirmed_share).withColumn("evidence", evidence)
-    best = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "gram").limit(max_grams)
-    return np.array(sorted(row.gram for row in best.collect()), np.int64)
-
-
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and how many confirmed ones, each five-gram occurs."""
-    for batch in small_batches(batches, 32 * _BYTES_AT_ONCE):
-        parts = []
+                total += risks(features, some["unlabelled"].to_numpy(), some["toxic"].to_numpy(), weights)
+        yield pa.record_batch({"sums": [total.tobytes()]})
+
+    sums = patterns.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    return sums.treeReduce(np.add).reshape(shape)
+
+
+def _patterns(rows: DataFrame, terms: np.ndarray, toxic_per_confirmed: float) -> DataFrame:
+    """Documents with the same telling terms are alike to the model, so they become one row, as bits."""
+
+    @F.arrow_udf("binary")
+    def pattern(texts: pa.Array) -> pa.Array:
+        return pa.array([bits.tobytes() for has in _presence(texts, terms) for bits in np.packbits(has, axis=1)])
+
+    unlabelled, toxic = F.count_if(F.col("confirmed") == 0), F.sum("confirmed") * toxic_per_confirmed
+    return rows.groupBy(pattern(TEXT).alias("pattern")).agg(unlabelled.alias("unlabelled"), toxic.alias("toxic"))
+
+
+def _telling_terms(rows: DataFrame, confirmed_share: float, max_terms: int, min_evidence: float) -> np.ndarray:
+    """Terms are ranked by how unlikely their number of confirmed documents is at their rate in the corpus."""
+    counted = rows.mapInArrow(_count_terms, "term long, n long, hits long")
+    counts = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    hits = F.col("hits")
+    expected = F.greatest(F.col("n") - hits, F.lit(1)) * confirmed_share
+    evidence = F.when(hits > expected, hits * F.log(hits / expected) - hits + expected)
+    best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "term").limit(max_terms)
+    return np.array(sorted(row.term for row in best.collect()), np.int64)
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and how many confirmed ones, each term occurs."""
+    for batch in small_batches(batches, 16 * _BYTES_AT_ONCE):
+        pairs, first = [], 0
         for part in small_batches([batch], _BYTES_AT_ONCE):
-            owners, grams = _grams(part[TEXT].to_pylist())
-            pairs = np.sort(grams * len(part) + owners)
-            grams, owners = np.divmod(pairs[run_starts(pairs)], len(part))
-            firsts = run_starts(grams)
-            n_confirmed = np.add.reduceat(part["confirmed"].to_numpy()[owners], firsts)
-            parts.append(pa.table({"gram": grams[firsts], "n": np.diff(firsts, append=len(grams)), "c": n_confirmed}))
-        sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum"), ("c", "sum")])
-        yield from sums.rename_columns({"n_sum": "n", "c_sum": "n_confirmed"}).to_batches()
-
-
-def _grams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of its text and a hash for each five-gram within a word, whose ends count as spaces."""
+            owners, terms = _terms(part[TEXT].to_pylist())
+            pairs.append(terms * len(batch) + owners + first)
+            first += len(part)
+        pairs = np.sort(np.concatenate(pairs))
+        terms, owners = np.divmod(pairs[run_starts(pairs)], len(batch))
+        starts = run_starts(terms)
+        hits = np.add.reduceat(batch["confirmed"].to_numpy()[owners], starts, dtype=np.int64)
+        yield pa.record_batch({"term": terms[starts], "n": np.diff(starts, append=len(terms)), "hits": hits})
+
+
+def _terms(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of its text and a hash for each word, and for each stem that the word is long enough to have."""
     codes, owners = letter_codes(texts)
-    hashes = window_hashes(codes, _GRAM)
-    inside = np.logical_and.reduce([codes[at : at + len(hashes)] != SPACE for at in range(1, _GRAM - 1)])
-    return owners[: len(hashes)][inside], (hashes[inside] >> 64 - _GRAM_BITS).view(np.int64)
+    starts, ends = true_runs(codes != SPACE).T
+    lengths, owners = ends - starts, owners[starts]
+    sums = np.zeros(lengths.sum() + 1, np.uint64)
+    np.cumsum(codes[codes != SPACE] * _LETTER_MULTIPLIERS.take(ranks_within(lengths), mode="clip"), out=sums[1:])
+    firsts = np.cumsum(lengths) - lengths
+    found = [(owners, sums[firsts + lengths] - sums[firsts] + _END_OF_WORD)]
+    for length in _STEM_LENGTHS:
+        long_enough = np.flatnonzero(lengths >= length)
+        found.append((owners[long_enough], sums[firsts[long_enough] + length] - sums[firsts[long_enough]]))
+    owners, hashes = map(np.concatenate, zip(*found))
+    return owners, (hashes >> 64 - _TERM_BITS).view(np.int64)
 
 
 def _presence(texts: pa.Array, known: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few texts at a time, which of the known five-grams each has; and a last column of ones."""
+    """For a few texts at a time, which of the known terms each has; and a last column of ones."""
     may_be_known = np.zeros(1 << 16, bool)
     may_be_known[known.astype(np.uint16)] = True
     for batch in small_batches([pa.record_batch({TEXT: texts})], _BYTES_AT_ONCE):
-        owners, grams = _grams(batch[TEXT].to_pylist())
-        likely = np.flatnonzero(may_be_known[grams.astype(np.uint16)])
-        hits = likely[np.isin(grams[likely], known)]
+        owners, terms = _terms(batch[TEXT].to_pylist())
+        likely = np.flatnonzero(may_be_known[terms.astype(np.uint16)])
+        hits = likely[np.isin(terms[likely], known)]
         has = np.zeros((len(batch), len(known) + 1), bool)
-        has[owners[hits], known.searchsorted(grams[hits])] = has[:, -1] = True
+        has[owners[hits], known.searchsorted(terms[hits])] = has[:, -1] = True
         yield has
 
 

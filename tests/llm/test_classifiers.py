@@ -4,11 +4,10 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from centrate.llm import jobs
 from centrate.llm.language_id import LanguageProfiles, identify_languages, keep_identified, learn_profiles
-from centrate.llm.toxicity import minimize_clipped_risk, risk_terms, score_toxicity, train_toxicity_model
+from centrate.llm.toxicity import minimize_clipped_risk, risks, score_toxicity, train_toxicity_model
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, by_id, corpus, prose, stored, with_clashing_columns
 from tests.support.compare import records, tuples
 
@@ -75,7 +74,8 @@ def test_the_language_report_is_right_on_held_out_documents(spark, medium_dir):
 def test_toxic_texts_are_found_although_most_of_them_are_unlabelled(spark):
     # A made-up insult stands in a fifth of the texts, and only a third of those is confirmed.
     rows = [(k, prose(k, 40) + " grumbleworth" * (k % 5 == 0)) for k in range(600)] + [(None, None)]
-    model = train_toxicity_model(with_clashing_columns(corpus(spark, rows)), F.col("doc_id") % 15 == 0, prior=0.2)
+    unlabelled = with_clashing_columns(corpus(spark, rows), "confirmed")
+    model = train_toxicity_model(unlabelled.where("doc_id % 15 = 0"), unlabelled, prior=0.2)
     toxic = ["GRUMBLEWORTH!", f"{prose(1000, 30)} grumbleworthy", f"{prose(1001, 60_000)} grumbleworth"]
     docs = corpus(spark, [(None, text) for text in [*ODD_TEXTS, prose(1002, 300), *toxic] * 2])
     scored = records(score_toxicity(with_clashing_columns(docs, "Score"), model))
@@ -87,13 +87,13 @@ def test_the_estimated_loss_on_harmless_text_stops_at_zero():
     """Each confirmed row has a feature of its own, by which an unclipped risk would fall far below zero."""
     features = np.column_stack([np.eye(21, 20), np.ones(21)])
     unlabelled, toxic = np.append(np.ones(20), 980), np.append(np.full(20, 15.0), 0)
-    weights = minimize_clipped_risk(lambda at: risk_terms(features, unlabelled, toxic, at), np.zeros(21))
-    toxic_loss, harmless_loss = risk_terms(features, unlabelled, toxic, weights)[:, 0]
-    assert abs(harmless_loss) < 2 and toxic_loss < 300 * np.log(2)
+    weights = minimize_clipped_risk(lambda at: risks(features, unlabelled, toxic, at), np.zeros(21), decay=0.1)
+    toxic_loss, harmless_loss = risks(features, unlabelled, toxic, weights)[:2, 0]
+    assert abs(harmless_loss) < 2 and toxic_loss < 150
 
 
 def test_without_examples_every_text_gets_the_prior(spark):
-    model = train_toxicity_model(corpus(spark, []), F.lit(True), prior=0.1)
+    model = train_toxicity_model(corpus(spark, []), corpus(spark, []), prior=0.1)
     assert tuples(score_toxicity(corpus(spark, [(1, "text")]), model).select("score")) == [(0.1,)]
     assert score_toxicity(corpus(spark, []), model).count() == 0
 
