@@ -7,13 +7,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from centrate.config import ConfigError, ServingConfig, TrainingConfig
-from centrate.models.mllib import adopt_regression
+from centrate.models.mllib import adopt_regression, current_location, save_portable
 from centrate.models.scaler import Scaler
 from centrate.models.store import ModelStore, UnknownModelError
 from centrate.models.training import refit_as_pipeline, stage_readings, train_model
@@ -22,10 +23,11 @@ from centrate.session import get_session
 from centrate.sources.broker import kafka_messages, logged_messages, skip_backlog
 from centrate.sources.export import read_by_header, read_export
 from centrate.storage.table import save_table
-from centrate.storage.workspace import output_folder
+from centrate.storage.workspace import output_folder, scratch_scope
 from centrate.streaming.predictions import predict_first_values
 
 
+@scratch_scope()
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train the model that a request describes on its folder of CSV files, and save it."""
     request = options.config
@@ -34,15 +36,16 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         raise ConfigError("the request names no source folder")
     if options.pipeline and config.training_type != "lr":
         raise ConfigError("only a linear model can be saved as an MLlib pipeline")
-    read = read_export if options.strict else read_by_header
+    read = read_export if options.strict else partial(read_by_header, epoch_unit=request.get("epoch_unit"))
     exported = read(spark, request["source"], request.get("dataset_encoding", "UTF-8"))
     readings = stage_readings(exported, config.wanted_parameters)
     run = train_model(readings, count_by_parameter(readings), config, ModelStore(spark, options.models))
     if run is None:
         raise ConfigError("the readings hold too few recurring complete states to train on")
+    outcome = {"model_name": config.model_name, **run.test_errors.asDict()}
     if options.pipeline:
-        refit_as_pipeline(run, config).save(options.pipeline)
-    print(json.dumps({"model_name": config.model_name, **run.test_errors.asDict()}))
+        outcome["pipeline"] = save_portable(spark, refit_as_pipeline(run, config), options.pipeline)
+    print(json.dumps(outcome))
 
 
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +82,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save an MLlib linear model in the store, to be applied to the unscaled values of a request's params."""
     scaler = Scaler.identity(options.config["params"])
-    model = adopt_regression(LinearRegressionModel.load(options.mllib_model), scaler)
+    model = adopt_regression(LinearRegressionModel.load(current_location(spark, options.mllib_model)), scaler)
     ModelStore(spark, options.models).save(options.out, model)
 
 
@@ -118,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     add = arguments_of(train, request, store)
     add("-o", "--out", help="name to save the model under")
     add("--strict", action="store_true", help="accept only the eight declared fields, in their exact formats")
-    add("--pipeline", help="new folder in which to save the linear model as an MLlib pipeline, too")
+    add("--pipeline", help="folder in which to save the linear model as an MLlib pipeline, too")
 
     add = arguments_of(serve, request, store)
     add("-m", "--model", required=True, help="name of the saved model")
@@ -128,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--once", action="store_true", help="stop when no message is left")
 
     add = arguments_of(report, store)
-    add("report", choices=["profile", "tuning", "history", "metrics", "untrained_profile"])
+    add("report", choices=["profile", "tuning", "history", "recipe", "metrics", "untrained_profile"])
     add("-m", "--model", required=True, help="name of the saved model")
 
     add = arguments_of(adopt, request, store)

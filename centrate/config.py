@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 DEFAULT_SEED = 42
+DEFAULT_SHARDS = 4
 
 
 class ConfigError(ValueError):
@@ -27,6 +28,7 @@ class TrainingConfig:
         logging: Profile the columns of the recurring rows.
         min_occurrences: How many aligned rows a state has to fill to be kept; 1 keeps every distinct row.
         per_machine: Align within each machine, so that no row mixes machines.
+        shards: How many tasks train a network at once.
     """
 
     model_name: str | None
@@ -42,6 +44,7 @@ class TrainingConfig:
     logging: bool = True
     min_occurrences: int = 2
     per_machine: bool = False
+    shards: int = DEFAULT_SHARDS
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Self:
@@ -62,6 +65,7 @@ class TrainingConfig:
             logging=bool(values.get("logging")),
             min_occurrences=values.get("min_occurrences") or cls.min_occurrences,
             per_machine=bool(values.get("per_machine")),
+            shards=values.get("shards") or cls.shards,
         )
 
     @property
@@ -74,6 +78,11 @@ class TrainingConfig:
         """The parameters whose readings are needed; None for all."""
         return None if self.full_dataset else self.params
 
+    @property
+    def listed_parameters(self) -> set[str]:
+        """The names that the request itself mentions."""
+        return {self.prediction_feature, *self.params} - {None}
+
     def kept_parameters(self, available: Collection[str]) -> list[str]:
         """Those of the parameters in the data that are aligned, in code point order."""
         return sorted(name for name in available if self.full_dataset or name in self.params)

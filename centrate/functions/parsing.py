@@ -11,6 +11,10 @@ _INTEGER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A(?:[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+
+# The units in which a time may be counted from the epoch, in microseconds.
+EPOCH_UNITS = {"seconds": 1_000_000, "milliseconds": 1000, "microseconds": 1}
 
 # Epoch seconds of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -44,13 +48,17 @@ def parse_epoch_seconds(text: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds))
 
 
-def parse_any_instant(text: Column) -> Column:
-    """The forgiving reader: seconds or else milliseconds since the epoch, or whatever Spark casts to a time."""
-    millis = text.try_cast("bigint")
-    in_millis = F.timestamp_millis(F.when((millis / 1000).between(*_EPOCH_RANGE), millis))
-    return F.when(is_integer(text), F.coalesce(parse_epoch_seconds(text), in_millis)).otherwise(
-        text.try_cast("timestamp")
-    )
+def parse_date_time(text: Column, epoch_unit: str | None = None) -> Column:
+    """An ISO 8601 date and time, in which a space may stand for ``T`` and no zone means UTC, as a timestamp.
+
+    With one of the ``EPOCH_UNITS``, a whole number of those since the epoch is read too.
+    """
+    zoned = F.regexp_replace(text, r"\A.{19}(?:\.\d++)?\z", "$0Z")
+    instant = F.when(text.rlike(_DATE_TIME), zoned.try_cast("timestamp"))
+    if epoch_unit is None:
+        return instant
+    micros = F.try_multiply(text.try_cast("bigint"), F.lit(EPOCH_UNITS[epoch_unit]))
+    return instant.when(is_integer(text) & (micros / 1_000_000).between(*_EPOCH_RANGE), F.timestamp_micros(micros))
 
 
 def evaluated_once(expression: Column) -> Column:

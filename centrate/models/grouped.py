@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrate.functions.names import tag, wide_columns
-from centrate.functions.values import value_array
 from centrate.models.elastic_net import Setting, mean_squared_error, solve
 from centrate.models.tuning import all_but_each
 from centrate.operators.moments import Moments, keyed_fields, pool_by
@@ -67,12 +66,11 @@ def row_prediction(features: Sequence[str]) -> Column:
     return sum(terms, F.col("intercept"))
 
 
-def named_prediction(model: Column, parameters: Sequence[str]) -> Column:
-    """The prediction for a wide row from a struct of ``feature_names``, ``coefficients`` and ``intercept``.
+def named_prediction(model: Column, values: Column) -> Column:
+    """The prediction for a map of values from a struct of ``feature_names``, ``coefficients`` and ``intercept``.
 
-    Each row's model may use any of the parameters in any order. A missing model or value gives null.
+    Each row's model may use any parameters in any order. A missing model or value gives null.
     """
-    values = F.map_from_arrays(F.lit(list(parameters)), value_array(wide_columns(parameters)))
     terms = F.zip_with(model["feature_names"], model["coefficients"], lambda name, weight: values[name] * weight)
     return F.aggregate(terms, model["intercept"], lambda total, term: total + term)
 

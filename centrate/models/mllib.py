@@ -1,16 +1,26 @@
 """Exchanging linear models with applications that use Spark MLlib and know nothing of this library."""
 
+import math
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from centrate.functions.names import quoted, wide_column
+from centrate.config import ConfigError
+from centrate.functions.names import exact_column, quoted, wide_column, wide_columns
+from centrate.functions.values import all_finite
 from centrate.models.elastic_net import Setting
 from centrate.models.linear import LinearModel
 from centrate.models.scaler import Scaler
+from centrate.models.store import UnknownModelError
+from centrate.operators.moments import Moments
+from centrate.storage import files
 
 
 def with_parameter_names(rows: DataFrame, parameters: Sequence[str]) -> DataFrame:
@@ -26,23 +36,109 @@ def fit_pipeline(
     The pipeline reads columns named like the features. It keeps an incomplete row and predicts NaN for it.
     """
     stages = [
-        VectorAssembler(inputCols=list(map(quoted, features)), outputCol="assembled", handleInvalid="keep"),
+        _assembler(features, "assembled"),
         StandardScaler(inputCol="assembled", outputCol="scaled", withMean=scale, withStd=scale),
-        LinearRegression(
-            featuresCol="scaled",
-            labelCol=wide_column(label),
-            regParam=setting.reg_param,
-            elasticNetParam=setting.elastic_net,
-            # MLlib's solver takes smaller steps than the one that chose the setting, and gets as many as it needs.
-            maxIter=10_000,
-            tol=1e-12,
-        ),
+        _regression("scaled", label, setting),
     ]
     return Pipeline(stages=stages).fit(with_parameter_names(rows, features))
 
 
+def fit_bare_regression(
+    rows: DataFrame, features: Sequence[str], label: str, setting: Setting, moments: Moments
+) -> LinearRegressionModel:
+    """Fit a regression on a vector ``features`` of unscaled values, given the moments of features and label.
+
+    Constant features are set to zero first, or MLlib would fit the noise in their variance.
+    """
+    constant = [name for name, stddev in zip(features, moments.stddevs) if not stddev]
+    rows = with_parameter_names(rows.withColumns(dict.fromkeys(wide_columns(constant), F.lit(0.0))), features)
+    return _regression("features", label, setting).fit(_assembler(features, "features").transform(rows))
+
+
+def save_portable(spark: SparkSession, model: PipelineModel | LinearRegressionModel, folder: str) -> str:
+    """Save a model as the next numbered subfolder, which supersedes the older ones, and return that location.
+
+    MLlib's own way of overwriting deletes first, and so leaves no model at all if the save fails.
+    """
+    location = f"{folder}/v{max(_versions(spark, folder), default=-1) + 1:08d}"
+    model.save(location)
+    files.touch(spark, f"{location}/_SUCCESS")
+    return location
+
+
+def current_location(spark: SparkSession, folder: str) -> str:
+    """Where MLlib finds the model of a folder: the newest finished ``save_portable``, or else the folder itself."""
+    for version in sorted(_versions(spark, folder), reverse=True):
+        if files.exists(spark, f"{folder}/v{version:08d}/_SUCCESS"):
+            return f"{folder}/v{version:08d}"
+    if not files.exists(spark, f"{folder}/metadata"):
+        raise UnknownModelError(f"no MLlib model is saved in {folder}")
+    return folder
+
+
+@dataclass(frozen=True)
+class PortableModel:
+    """An MLlib pipeline that reads columns named like its features, applied as it is."""
+
+    features: tuple[str, ...]
+    pipeline: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Self:
+        """Load a pipeline that starts with an assembler; or, given its features in order, a bare regression."""
+        location = current_location(spark, folder)
+        if files.exists(spark, f"{location}/stages"):
+            assembler, *stages = PipelineModel.load(location).stages
+            if not isinstance(assembler, VectorAssembler):
+                raise ConfigError(f"the pipeline in {folder} does not start by assembling its features")
+            own_features, vector = tuple(map(_unquoted, assembler.getInputCols())), assembler.getOutputCol()
+            if features is not None and sorted(features) != sorted(own_features):
+                raise ConfigError(f"the pipeline in {folder} has other features: {', '.join(own_features)}")
+        else:
+            stages = [LinearRegressionModel.load(location)]
+            own_features, vector = tuple(features or ()), stages[0].getFeaturesCol()
+            _check_width(stages[0], own_features)
+        return cls(own_features, PipelineModel([_assembler(own_features, vector), *stages]))
+
+    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction for each wide row as a column of that name; NaN unless all features are finite."""
+        inputs = [F.col(wide_column(feature)).alias(feature) for feature in dict.fromkeys(self.features)]
+        scored = self.pipeline.transform(rows.select(F.struct("*").alias("_row"), *inputs))
+        prediction = exact_column(self.pipeline.stages[-1].getPredictionCol())
+        is_complete = all_finite(map(exact_column, self.features))
+        return scored.select("_row.*", F.when(is_complete, prediction).otherwise(math.nan).alias(name))
+
+
 def adopt_regression(model: LinearRegressionModel, scaler: Scaler) -> LinearModel:
     """Take over an MLlib model. It knows neither its features' names nor their scaling, so the caller must."""
-    if model.numFeatures != len(scaler.feature_names):
-        raise ValueError(f"the model has {model.numFeatures} features, not {len(scaler.feature_names)}")
+    _check_width(model, scaler.feature_names)
     return LinearModel(scaler, tuple(model.coefficients.toArray().tolist()), model.intercept)
+
+
+def _assembler(features: Sequence[str], vector: str) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(map(quoted, features)), outputCol=vector, handleInvalid="keep")
+
+
+def _regression(vector: str, label: str, setting: Setting) -> LinearRegression:
+    return LinearRegression(
+        featuresCol=vector,
+        labelCol=wide_column(label),
+        regParam=setting.reg_param,
+        elasticNetParam=setting.elastic_net,
+        # The tuned limit counts steps of another solver. MLlib's are smaller, and it needs more to reach that model.
+        maxIter=10_000,
+        tol=1e-12,
+    )
+
+
+def _check_width(model: LinearRegressionModel, features: Sequence[str]) -> None:
+    if model.numFeatures != len(features):
+        raise ConfigError(f"the model has {model.numFeatures} features, not {len(features)}")
+
+
+def _unquoted(column: str) -> str:
+    return column[1:-1].replace("``", "`") if re.fullmatch("`.*`", column, re.DOTALL) else column
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[1:]) for name in files.children(spark, folder) if re.fullmatch(r"v\d+", name)]

@@ -9,13 +9,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centrate.config import DEFAULT_SEED, DEFAULT_SHARDS
 from centrate.functions.names import wide_column
 from centrate.functions.values import value_array
 from centrate.models.adam import Learner, Shapes, as_layers, initial_state, layer_shapes
@@ -25,26 +26,30 @@ from centrate.operators.moments import Moments
 
 HISTORY_FIELDS = "epoch int, train_mse double, train_mae double, validation_mse double, validation_mae double"
 
-MAX_SHARD_ROWS = 4_000_000
-
 # The most shard results that are added up in one place.
 FAN_IN = 64
 
-# The greatest root mean square of a scaled feature or of the label that single precision is used for.
-MAX_SINGLE_PRECISION_SIZE = 1000
-
 _SUMS = "sums binary"
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The network's size and how it is trained."""
+    """The network's size and how it is trained. Jobs save it beside the model, as the report ``recipe``.
+
+    ``shards`` is how many tasks train at once, whatever the number of rows. More of them shorten an epoch, but leave
+    each fewer steps in it: give each at least a few hundred rows, and on a large cluster one core.
+    """
+
+    FIELDS: ClassVar[str] = (
+        "hidden array<int>, learning_rate double, epochs int, batch_size int, seed bigint, shards int"
+    )
 
     hidden: tuple[int, int] = (128, 64)
     learning_rate: float = 0.001
     epochs: int = 50
     batch_size: int = 32
-    seed: int = 42
+    seed: int = DEFAULT_SEED
+    shards: int = DEFAULT_SHARDS
 
 
 class EpochErrors(NamedTuple):
@@ -57,11 +62,6 @@ class EpochErrors(NamedTuple):
     validation_mae: float | None
 
 
-def shard_count(n_rows: int) -> int:
-    """Shards grow with the square root of the data, so that both their number and their steps increase."""
-    return max(2, math.ceil(math.sqrt(n_rows / 1024)), math.ceil(n_rows / MAX_SHARD_ROWS))
-
-
 def fit_network(
     rows: DataFrame, label: str, validates: Column, scaler: Scaler, training: Moments, recipe: Recipe
 ) -> tuple[NetworkModel, list[EpochErrors]]:
@@ -70,14 +70,13 @@ def fit_network(
     ``training`` are the moments of the other rows, with the label last.
     """
     shapes = layer_shapes(len(scaler.feature_names), recipe.hidden)
-    n_shards, precision = shard_count(training.count), _step_precision(scaler, training)
-    steps_per_epoch = math.ceil(training.count / n_shards / recipe.batch_size)
+    steps_per_epoch = math.ceil(training.count / recipe.shards / recipe.batch_size)
     shards = (
         rows.select(
             value_array([*scaler.scaled_columns(), wide_column(label), validates.cast("double")]).alias("values"),
             F.xxhash64(F.lit(recipe.seed), *rows.columns).alias("deal"),
         )
-        .repartition(n_shards, "deal")
+        .repartition(recipe.shards, "deal")
         .sortWithinPartitions("deal")
         .select("values")
         .persist()
@@ -86,8 +85,8 @@ def fit_network(
     try:
         # Each pass measures the weights that it starts from, so only the last epoch needs a pass of its own.
         for done in range(recipe.epochs + 1):
-            visit = partial(_visit_shard, state, shapes, recipe, precision, done, done * steps_per_epoch)
-            sums = _add_up(shards.mapInArrow(visit, _SUMS), n_shards)
+            visit = partial(_visit_shard, state, shapes, recipe, done, done * steps_per_epoch)
+            sums = _add_up(shards.mapInArrow(visit, _SUMS), recipe.shards)
             train_sums, validation_sums, weighted_states = np.split(sums, [3, 6])
             if done > 0:
                 history.append(EpochErrors(done, *_means(train_sums), *_means(validation_sums)))
@@ -98,18 +97,10 @@ def fit_network(
     return NetworkModel(scaler, as_layers(state[0], shapes)), history
 
 
-def _step_precision(scaler: Scaler, training: Moments) -> type:
-    """Steps are taken in single precision, which is faster, unless a squared gradient might overflow it."""
-    offsets, scales = np.append(scaler.means, 0.0), np.append(scaler.stddevs, 1.0)
-    sizes = np.hypot(training.means - offsets, training.stddevs)
-    return np.float32 if (sizes <= MAX_SINGLE_PRECISION_SIZE * scales).all() else np.float64
-
-
 def _visit_shard(
     state: np.ndarray,
     shapes: Shapes,
     recipe: Recipe,
-    precision: type,
     epochs_done: int,
     steps_taken: int,
     batches: Iterator[pa.RecordBatch],
@@ -120,7 +111,7 @@ def _visit_shard(
     validation rows, and the trained state times the number of training rows.
     """
     given = as_layers(state[0], shapes)
-    learner = Learner(state.astype(precision), shapes, recipe.learning_rate, steps_taken)
+    learner = Learner(state, shapes, recipe.learning_rate, steps_taken)
     random = np.random.default_rng([recipe.seed % 2**64, epochs_done])
     error_sums = np.zeros((2, 3))
     for batch in batches:
@@ -128,7 +119,7 @@ def _visit_shard(
         errors, validates = given.predict(values[:, :-2]) - values[:, -2], values[:, -1] > 0
         error_sums += [(len(part), part @ part, np.abs(part).sum()) for part in (errors[~validates], errors[validates])]
         if epochs_done < recipe.epochs:
-            shuffled = random.permutation(values[~validates]).astype(learner.state.dtype)
+            shuffled = random.permutation(values[~validates])
             for start in range(0, len(shuffled), recipe.batch_size):
                 chosen = shuffled[start : start + recipe.batch_size]
                 learner.step(chosen[:, :-2], chosen[:, -2])

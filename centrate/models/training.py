@@ -4,7 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
@@ -31,7 +31,7 @@ from centrate.operators.profiling import profile_states
 from centrate.operators.small_data import local_frame
 from centrate.operators.states import N_ROWS, count_states
 from centrate.schema import PARAMETER, PREDICTION
-from centrate.storage.workspace import materialize
+from centrate.storage.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +77,14 @@ class Preparation(NamedTuple):
         parameters, seed = tuple(config.kept_parameters(available)), config.seed if config.sample < 1 else 0
         return cls(parameters, config.per_machine, config.min_occurrences, config.sample, seed)
 
+    @scratch_scope()
     def run(self, readings: DataFrame) -> DataFrame:
-        """Write the recurring states to a scratch table."""
-        sampled = sample_by_content(readings, self.sample, self.sample_seed)
-        counted = count_states(sampled, self.parameters, self.per_machine)
-        return materialize(counted.where(F.col(N_ROWS) >= self.min_occurrences), "states")
+        """Write the recurring states to a scratch table. The far larger tables on the way there are removed."""
+        readings = keep_parameters(readings, self.parameters)
+        if self.sample < 1:
+            readings = materialize(sample_by_content(readings, self.sample, self.sample_seed), "sample")
+        counted = count_states(readings, self.parameters, self.per_machine)
+        return materialize(counted.where(F.col(N_ROWS) >= self.min_occurrences), "states", lasting=True)
 
 
 def draw_subset(parameters: Sequence[str], test_share: float, seed: int, validation_share: float = 0.0) -> Column:
@@ -98,6 +101,14 @@ def draw_subset(parameters: Sequence[str], test_share: float, seed: int, validat
     )
 
 
+def draw_fold(training: DataFrame, parameters: Sequence[str], seed: int) -> Column:
+    """The fold of a state. The training states with the lowest draws get one fold each, so none stays empty."""
+    draw = uniform_draw(*wide_columns(parameters), seed=seed, purpose="fold")
+    lowest = [row.draw for row in training.select(draw.alias("draw")).distinct().orderBy("draw").take(FOLDS)]
+    place = F.array_position(F.lit(lowest).cast("array<double>"), draw)
+    return F.when(place > 0, place - 1).otherwise(F.floor(draw * 2**40) % FOLDS)
+
+
 def stage_readings(readings: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
     """Write the rows and columns that training needs to a scratch table, so that text is parsed only once."""
     if parameters is not None:
@@ -130,7 +141,7 @@ def train_on_states(
         if config.logging:
             store.save_report(name, report, profile_states(recurring, config.kept_parameters(available)))
 
-    fold = F.floor(uniform_draw(*wide_columns([*features, label]), seed=config.seed, purpose="fold") * FOLDS)
+    fold = draw_fold(states.where(F.col(SUBSET) == TRAIN), [*features, label], config.seed)
     parts = collect_moments_by(states, [*features, label], F.struct(SUBSET, fold))
     folds = [moments for (subset, _), moments in parts.items() if subset == TRAIN]
     if sum(moments.count for moments in parts.values()) < MIN_TRAINING_ROWS or not folds:
@@ -146,10 +157,12 @@ def train_on_states(
         store.save(name, LinearModel.fit(training, scaler, setting))
         store.save_report(name, "tuning", tuning_report(store.spark, errors))
     else:
-        setting, seen, recipe = None, states.where(F.col(SUBSET) != TEST), Recipe(seed=config.seed)
+        setting, seen = None, states.where(F.col(SUBSET) != TEST)
+        recipe = Recipe(seed=config.seed, shards=config.shards)
         network, history = fit_network(seen, label, seen[SUBSET] == VALIDATION, scaler, training, recipe)
         store.save(name, network)
         store.save_report(name, "history", local_frame(store.spark, history, HISTORY_FIELDS))
+        store.save_report(name, "recipe", local_frame(store.spark, [astuple(recipe)], Recipe.FIELDS))
     record_profile("profile")
 
     model = store.load(name)
@@ -162,10 +175,11 @@ def train_on_states(
 
 def train_side_by_side(
     readings: DataFrame, available: Collection[str], configs: Mapping[str, TrainingConfig], store: ModelStore
-) -> dict[str, TrainingRun | None]:
+) -> dict[str, TrainingRun | Exception | None]:
     """Run several sound requests at once, aligning the readings only once for those that can share the result.
 
-    Requests that save under the same name run one after another, so the last of them leaves its model.
+    Requests that save under the same name run one after another, so the last of them leaves its model. A request
+    that fails gets its exception as its outcome, and does not stop the others.
     """
     needs = {name: Preparation.of(config, available) for name, config in configs.items()}
     queues = defaultdict(list)
@@ -177,10 +191,15 @@ def train_side_by_side(
         def submit(work: Callable, argument: object) -> Future:
             return pool.submit(inheritable_thread_target(store.spark)(work), argument)
 
-        def run_in_turn(names: Sequence[str]) -> dict[str, TrainingRun | None]:
-            return {
-                name: train_on_states(states[needs[name]].result(), available, configs[name], store) for name in names
-            }
+        def attempt(name: str) -> TrainingRun | Exception | None:
+            try:
+                return train_on_states(states[needs[name]].result(), available, configs[name], store)
+            except Exception as error:
+                log.exception("%s: the training failed", name)
+                return error
+
+        def run_in_turn(names: Sequence[str]) -> dict[str, TrainingRun | Exception | None]:
+            return {name: attempt(name) for name in names}
 
         # The preparations are queued first, so a run never waits for one that has no thread.
         states = {need: submit(need.run, readings) for need in dict.fromkeys(needs.values())}

@@ -10,6 +10,8 @@ from centrate.operators.cleaning import keep_parameters
 from centrate.operators.numbering import number_rows
 from centrate.operators.small_data import join_lookup
 from centrate.schema import MACHINE, PARAMETER, READING_ID, RECORDED_AT, ROW_ID, VALUE
+from centrate.storage.table import StoredTable
+from centrate.storage.workspace import materialize
 
 # Time decides a reading's position. The other columns break ties, so that input order never matters.
 SERIES_ORDER = (RECORDED_AT, MACHINE, READING_ID, VALUE)
@@ -68,23 +70,26 @@ def audit_alignment(readings: DataFrame, parameters: Sequence[str]) -> DataFrame
     )
 
 
-def realign(stored: DataFrame, readings: DataFrame, is_added: Column, parameters: Sequence[str]) -> DataFrame:
+def realign(stored: StoredTable, readings: DataFrame, is_added: Column, parameters: Sequence[str]) -> DataFrame:
     """The rows to upsert into ``stored``, the per-machine alignment of the readings before some were added.
 
     ``is_new`` tells an inserted row from an updated one; rows that keep their values are left out.
     """
     columns = wide_columns(parameters)
+    tails, heads = _split_at_first_added(keep_parameters(readings, parameters), is_added)
     moved = (
-        _renumber_tails(keep_parameters(readings, parameters), is_added)
-        .groupBy(MACHINE, ROW_ID)
+        join_lookup(number_readings(tails, [VALUE], per_machine=True), heads, [MACHINE, PARAMETER])
+        .groupBy(MACHINE, (F.col(ROW_ID) + F.col("n_settled")).alias(ROW_ID))
         .agg(
             *spread_values(parameters),
             *[F.bool_or(F.col(PARAMETER) == name).alias(f"moved_{wide_column(name)}") for name in parameters],
         )
     )
+    settled_rows = heads.groupBy(MACHINE).agg(F.min("n_settled").alias("n_settled"))
+    unsettled = stored.read(lambda rows: join_lookup(rows, settled_rows, [MACHINE]).where(f"{ROW_ID} > n_settled"))
     before = F.col("before")
     rows = moved.join(
-        stored.select(MACHINE, ROW_ID, F.struct(*columns).alias("before")), [MACHINE, ROW_ID], "left"
+        unsettled.select(MACHINE, ROW_ID, F.struct(*columns).alias("before")), [MACHINE, ROW_ID], "left"
     ).withColumns({name: F.when(F.col(f"moved_{name}"), F.col(name)).otherwise(before[name]) for name in columns})
     return rows.where(~before.eqNullSafe(F.struct(*columns))).select(
         MACHINE, ROW_ID, *columns, before.isNull().alias("is_new")
@@ -111,18 +116,15 @@ def _number_slots(readings: DataFrame, parameters: Sequence[str], keep: Sequence
     return _number(slotted, _SLOT, keep, per_machine, len(parameters))
 
 
-def _renumber_tails(readings: DataFrame, is_added: Column) -> DataFrame:
-    """The new position of every reading from its series' earliest added reading on.
+def _split_at_first_added(readings: DataFrame, is_added: Column) -> tuple[DataFrame, DataFrame]:
+    """For each series with added readings: all its readings from the earliest of those on, and ``n_settled``.
 
-    Readings before that one keep their positions, so they are only counted: the cost of sorting follows how
-    late the added readings are, not how long the history is.
+    The settled readings before them keep their positions, so they are only counted: the cost of sorting and joining
+    follows how late the added readings are, not how long the history is.
     """
     series = [MACHINE, PARAMETER]
     moment = F.coalesce(F.unix_micros(RECORDED_AT), F.lit(-(2**63)))  # A reading without a time comes first.
-    extents = readings.groupBy(*series).agg(
-        F.min(F.when(is_added, moment)).alias("tail_start"), F.count("*").alias("series_length")
-    )
-    tails = join_lookup(readings, extents.dropna(subset="tail_start"), series).where(moment >= F.col("tail_start"))
-    numbered = number_readings(tails, [VALUE, "series_length"], per_machine=True)
-    heads = numbered.groupBy(*series).agg((F.max("series_length") - F.count("*")).alias("n_settled"))
-    return join_lookup(numbered, heads, series).withColumn(ROW_ID, F.col(ROW_ID) + F.col("n_settled"))
+    starts = readings.where(is_added).groupBy(*series).agg(F.min(moment).alias("tail_start"))
+    touched, in_tail = join_lookup(readings, starts, series), moment >= F.col("tail_start")
+    heads = touched.groupBy(*series).agg(F.count_if(~in_tail).alias("n_settled"))
+    return materialize(touched.where(in_tail).select(PARAMETER, *SERIES_ORDER), "tails"), materialize(heads, "heads")

@@ -1,4 +1,4 @@
-"""Row filters and checks on long readings. None of them shuffles the readings."""
+"""Row filters and checks on long readings."""
 
 from collections.abc import Iterable
 
@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrate.functions.draws import uniform_draw
+from centrate.functions.names import exact_column
 from centrate.operators.small_data import collect_at_most, join_lookup
 from centrate.schema import MACHINE, PARAMETER, READING_COLUMNS, RECORDED_AT, VALUE
 
+_COPIES_PER_TASK = 100_000
+
 
 def keep_parameters(readings: DataFrame, parameters: Iterable[str]) -> DataFrame:
     """The readings with exactly one of the given names."""
@@ -31,10 +34,17 @@ def has_content() -> Column:
 
 
 def sample_by_content(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """Keep each distinct row with the given probability. Exact copies stay or go together."""
-    if share >= 1:
-        return rows
-    return rows.where(uniform_draw(*rows.columns, seed=seed, purpose="sample") < share)
+    """Keep each row with the given probability, whatever files or partitions it comes from.
+
+    Exact copies are counted, and each is drawn by its number. A flood of them is dealt to several tasks for that.
+    """
+    columns, first, n_copies = list(map(exact_column, rows.columns)), F.col("_first"), F.col("_n_copies")
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_n_copies"))
+    parts = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), n_copies, F.lit(_COPIES_PER_TASK))))
+    floods = parts.where(first > 1).repartition(rows.sparkSession.sparkContext.defaultParallelism, first)
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, n_copies))
+    copies = parts.where(first == 1).union(floods).withColumn("_copy", F.explode(numbers))
+    return copies.where(uniform_draw(*columns, "_copy", seed=seed, purpose="sample") < share).select(*columns)
 
 
 def sample_stored_rows(scan: DataFrame, share: float, seed: int) -> DataFrame:

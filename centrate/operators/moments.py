@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from centrate.functions.names import wide_columns
 from centrate.functions.values import value_array, varies
 from centrate.operators.small_data import collect_at_most
+from centrate.settings import MAX_COLLECTED_CELLS
 
 MOMENT_FIELDS = "n bigint, means array<double>, covariances array<double>"
 
-# The most matrix cells that are ever collected: 256 MB of doubles.
-MAX_COLLECTED_CELLS = 2**25
-
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -132,7 +130,8 @@ def collect_moments_by(rows: DataFrame, parameters: Sequence[str], group: Column
     """The moments of a few groups, such as folds or months, in their order. An absent group is empty."""
     width = len(parameters)
     groups = moments_by(rows.withColumn("_group", group), parameters, "_group")
-    found = collect_at_most(groups, MAX_COLLECTED_CELLS // width**2, f"groups of {width} parameters")
+    limit = MAX_COLLECTED_CELLS.of(rows.sparkSession) // width**2
+    found = collect_at_most(groups, limit, f"groups of {width} parameters ({MAX_COLLECTED_CELLS.key})")
     by_group = {row["_group"]: Moments.from_row(row) for row in sorted(found, key=lambda row: row["_group"])}
     return defaultdict(lambda: Moments.empty(width), by_group)
 

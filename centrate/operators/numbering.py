@@ -20,6 +20,7 @@ def number_rows(
     keep: Sequence[str],
     cluster_by: Sequence[str] = (),
     max_series: int | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Number each series from 1 in ascending order; return the series columns, ``keep`` and ``row_id``.
 
@@ -33,10 +34,11 @@ def number_rows(
     - The sorted ranges are written out, because Spark samples new range bounds for every use of a plan.
     - Finding the bounds reads the rows a second time, so they should be a scan and not a costly plan.
     - ``max_series``, if the caller knows it, bounds the table of counts, which then need not be measured.
+    - ``shuffled`` must be set if the rows come out of a shuffle, which may deliver them in any order.
     """
     n_ranges = _range_count(rows)
     placed = materialize(
-        rows.select(*dict.fromkeys([*series, *order, *keep]), _place_in_input(rows).alias("_source"))
+        rows.select(*dict.fromkeys([*series, *order, *keep]), _place_in_input(shuffled).alias("_source"))
         .repartitionByRange(n_ranges, *cluster_by, *order, "_source")
         .sortWithinPartitions(*series, *order)
         .select(
@@ -59,23 +61,18 @@ def number_rows(
     return shifted.select(*series, *keep, (F.col("_place") + F.col("_shift")).alias(ROW_ID))
 
 
-def _place_in_input(rows: DataFrame) -> Column:
+def _place_in_input(shuffled: bool) -> Column:
     """The row's input partition and its block of 1,024 rows there; copies compress so well that a file holds millions.
 
     A retried task has to give the same answer. After a shuffle, only the partition is sure to be the same.
     """
-    if b"Shuffled" in rows.rdd.toDebugString():
-        return F.spark_partition_id()
-    return F.shiftright(F.monotonically_increasing_id(), 10)
+    return F.spark_partition_id() if shuffled else F.shiftright(F.monotonically_increasing_id(), 10)
 
 
 def _range_count(rows: DataFrame) -> int:
-    """One range for each input partition or core, up to the session's shuffle width.
+    """One range for each input partition, which Spark cuts to ``maxPartitionBytes``, and at least one for each core.
 
     Left to itself, adaptive execution would merge ranges by their compressed size, and so hand a flood of
     identical rows, which shrinks to almost nothing, to a single task again.
     """
-    spark = rows.sparkSession
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    width = max(int(spark.conf.get(name) or 0) for name in settings)
-    return min(width, max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())

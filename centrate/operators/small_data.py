@@ -15,11 +15,15 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 SALTS = 32
 
 
+class TooManyRowsError(ValueError):
+    """A result that has to be small is not."""
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All the rows of a result that has to be small; an error, never a part of it, if it is not."""
     head = rows.take(limit + 1)
     if len(head) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
+        raise TooManyRowsError(f"expected at most {limit} {what}")
     return head
 
 

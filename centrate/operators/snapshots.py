@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_columns
 from centrate.functions.values import is_finite
 from centrate.operators.alignment import spread_values
 from centrate.operators.cleaning import keep_parameters
-from centrate.schema import MACHINE, RECORDED_AT, VALUE
+from centrate.operators.small_data import join_lookup, local_frame
+from centrate.schema import MACHINE, PARAMETER, RECORDED_AT, VALUE
+
+VALUES = "values"
 
 
 def usable_readings(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """The readings of the parameters that have a machine, a time and a finite value."""
-    return keep_parameters(readings, parameters).where(
-        F.isnotnull(MACHINE) & F.isnotnull(RECORDED_AT) & is_finite(VALUE)
-    )
+    return keep_parameters(readings, parameters).where(_is_usable())
 
 
 def take_snapshots(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
@@ -30,3 +31,21 @@ def take_snapshots(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
 def complete_snapshots(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """The snapshots that have all the parameters."""
     return take_snapshots(readings, parameters).dropna(subset=wide_columns(parameters))
+
+
+def snapshot_maps(readings: DataFrame, models: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The snapshots that have the required parameters, with a map ``values`` of those and of the models' features.
+
+    No name becomes a column, so the ``feature_names`` of the table of models can be any number.
+    """
+    names = local_frame(readings.sparkSession, [(name,) for name in required], f"{PARAMETER} string")
+    names = names.union(models.select(F.explode("feature_names"))).distinct()
+    named = join_lookup(readings.where(_is_usable()), names, [PARAMETER])
+    greatest = named.groupBy(MACHINE, RECORDED_AT, PARAMETER).agg(F.max(VALUE).alias(VALUE))
+    values = F.map_from_entries(F.collect_list(F.struct(PARAMETER, VALUE))).alias(VALUES)
+    has_required = F.forall(F.lit(list(required)), lambda name: F.map_contains_key(VALUES, name))
+    return greatest.groupBy(MACHINE, RECORDED_AT).agg(values).where(has_required)
+
+
+def _is_usable() -> Column:
+    return F.isnotnull(MACHINE) & F.isnotnull(RECORDED_AT) & is_finite(VALUE)

@@ -21,23 +21,21 @@ from centrate.schema import (
 )
 
 
-def merge_readings(archive: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One version of each reading id, with ``outcome``: inserted, updated or kept.
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """The version of each reading id that was changed last. The other columns only make the choice repeatable."""
+    ranked = F.struct(UPDATED_AT, VALUE, RECORDED_AT, MACHINE, PARAMETER, CREATED_AT, TYPE_TAG)
+    winners = readings.groupBy(READING_ID).agg(F.max(ranked).alias("winner"))
+    return winners.select(READING_ID, "winner.*").select(*READING_COLUMNS)
 
-    The version changed last wins, and the archive wins a tie, so merging the same rows again changes nothing.
-    The remaining columns only make the choice repeatable.
+
+def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming readings that are unknown (``is_new``) or were changed later; both have one row for each id.
+
+    The stored version wins a tie, so merging the same rows again changes nothing.
     """
-    versions = archive.select(*READING_COLUMNS, F.lit(True).alias("archived")).unionByName(
-        incoming.select(*READING_COLUMNS, F.lit(False).alias("archived"))
-    )
-    ranked = F.struct(UPDATED_AT, "archived", VALUE, RECORDED_AT, MACHINE, PARAMETER, CREATED_AT, TYPE_TAG)
-    outcome = F.when(F.col("archived"), "kept").when(F.col("known"), "updated").otherwise("inserted")
-    return (
-        versions.groupBy(READING_ID)
-        .agg(F.max(ranked).alias("winner"), F.bool_or("archived").alias("known"))
-        .select(READING_ID, "winner.*", "known")
-        .select(*READING_COLUMNS, outcome.alias("outcome"))
-    )
+    known = stored.select(READING_ID, F.struct(UPDATED_AT).alias("known"))
+    compared = incoming.join(known, READING_ID, "left").withColumn("is_new", F.isnull("known"))
+    return compared.where(F.col("is_new") | (F.struct(UPDATED_AT) > F.col("known"))).drop("known")
 
 
 def merge_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from centrate.plant import OPERATING_STATE, SETTINGS, TURBIDITY
 from centrate.schema import CREATED_AT, MACHINE, PARAMETER, READING_ID, RECORDED_AT, ROW_ID, VALUE
 from centrate.sources.tables import read_archive
 from centrate.storage.table import StoredTable, latest_by, save_table
-from centrate.storage.workspace import output_folder
+from centrate.storage.workspace import output_folder, scratch_scope
 
 
 def reading_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,7 @@ def align_per_machine(spark: SparkSession, data_dir: str, parameters: Sequence[s
     return rows.select(MACHINE, ROW_ID, *tagged_columns(parameters))
 
 
+@scratch_scope()
 def align_all_parameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the position-aligned table of every parameter name in the archive, and return its rows as arrays.
 
@@ -63,6 +64,7 @@ def align_last_known(spark: SparkSession, data_dir: str, max_age: timedelta = ti
     )
 
 
+@scratch_scope()
 def align_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +85,7 @@ def align_incremental(
         table.replace(first.withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
 
     revision = table.next_version()
-    changes = realign(table.read(), readings, is_added, OPERATING_STATE)
+    changes = realign(table, readings, is_added, OPERATING_STATE)
     table.upsert(changes.withColumn("revision", F.lit(revision)), revision)
     outcome = F.when(F.col("revision") < revision, "unchanged").when(F.col("is_new"), "inserted").otherwise("updated")
     return table.read().select(MACHINE, ROW_ID, *tagged_columns(OPERATING_STATE), outcome.alias("outcome"))

@@ -1,5 +1,6 @@
 """Jobs that train models on one part of the archive and judge them on another."""
 
+from dataclasses import astuple
 from datetime import datetime
 from itertools import accumulate
 
@@ -24,7 +25,7 @@ from centrate.plans.features import TRAINING_END
 from centrate.plant import OPERATING_STATE, SETTINGS, TURBIDITY
 from centrate.schema import MACHINE, PREDICTION, RECORDED_AT, ROW_ID
 from centrate.sources.tables import catalog_parameters, read_archive
-from centrate.storage.workspace import materialize, output_folder
+from centrate.storage.workspace import materialize, output_folder, scratch_scope
 
 
 def cross_validate_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,7 @@ def backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("month_start", "n_train", "n_test", "rmse", "mae", "r2")
 
 
+@scratch_scope()
 def compare_alignments(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """What each way of turning readings into rows is worth to the linear model.
 
@@ -72,6 +74,7 @@ def compare_alignments(spark: SparkSession, data_dir: str, training_end: datetim
     return local_frame(spark, rows, "alignment string, n_train bigint, n_test bigint, rmse double, r2 double")
 
 
+@scratch_scope()
 def network_learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = Recipe()
 ) -> DataFrame:
@@ -87,7 +90,9 @@ def network_learning_curve(
         validates = F.col(ROW_ID) > n_train
         training = collect_moments(rows.where(~validates), OPERATING_STATE)
         network, history = fit_network(rows, TURBIDITY, validates, Scaler.fit(SETTINGS, training), training, recipe)
-        ModelStore(spark, output_folder(spark, output_dir, "network_learning_curve")).save("network", network)
+        store = ModelStore(spark, output_folder(spark, output_dir, "network_learning_curve"))
+        store.save("network", network)
+        store.save_report("network", "recipe", local_frame(spark, [astuple(recipe)], Recipe.FIELDS))
     return local_frame(spark, history, HISTORY_FIELDS).select(
         "epoch",
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -96,6 +101,7 @@ def network_learning_curve(
     )
 
 
+@scratch_scope()
 def compare_linear_network(
     spark: SparkSession,
     data_dir: str,
@@ -125,6 +131,7 @@ def compare_linear_network(
     stored = store.save_report("comparison", "predictions", later.select(*keys, *predictions))
     by_model = stored.unpivot("label", outputs, "model", PREDICTION).groupBy("model")
     store.save_report("comparison", "metrics", by_model.agg(*error_measures("label", PREDICTION)))
+    store.save_report("comparison", "recipe", local_frame(spark, [astuple(recipe)], Recipe.FIELDS))
     return stored
 
 

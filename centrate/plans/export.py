@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrate.operators.routing import ACCEPTED, DESTINATION, destination
-from centrate.operators.versions import merge_readings
+from centrate.operators.small_data import join_lookup
+from centrate.operators.versions import newer_than_stored, newest_readings
 from centrate.schema import MACHINE, PARAMETER, READING_COLUMNS, READING_ID, RECORDED_AT, UPDATED_AT, VALUE
-from centrate.sources.export import infer_column_types, parse_lines
-from centrate.sources.tables import (
-    open_export,
-    open_export_lines,
-    read_archive,
-    read_table,
-    spread_if_small,
-    table_path,
-)
-from centrate.storage.table import StoredTable, save_table
-from centrate.storage.workspace import output_folder
+from centrate.sources.csv_lines import FILE
+from centrate.sources.export import infer_column_types, parse_by_header, parse_lines
+from centrate.sources.tables import open_export, open_export_lines, open_site_files, read_archive, read_table
+from centrate.storage.table import StoredTable, latest_by, save_table
+from centrate.storage.workspace import output_folder, scratch_scope
 
 
 def csv_load_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,37 +20,58 @@ def csv_load_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns every line, accepted or not. A rerun replaces both the readings and the quarantine.
     """
     folder = output_folder(spark, output_dir, "csv_load_readings")
-    is_ok = F.col("status") == "ok"
     with open_export_lines(spark, data_dir) as lines:
-        routed = parse_lines(lines).withColumns(
-            {"line_text": F.when(~is_ok, F.col("line_text")), DESTINATION: destination(is_ok)}
-        )
-        loaded = save_table(routed, f"{folder}/readings", [DESTINATION])
-    return loaded.select("file_name", "status", *READING_COLUMNS)
+        return _store_lines(parse_lines(lines), folder)
+
+
+@scratch_scope()
+def csv_read_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like ``csv_load_readings``, for the sites' own files, each of which names its columns in its header.
+
+    The lines of a file with a bad header are quarantined, and do not stop the other files.
+    """
+    folder = output_folder(spark, output_dir, "csv_read_by_header")
+    with open_site_files(spark, data_dir) as (lines, headers):
+        return _store_lines(parse_by_header(lines, headers), folder)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type file by file, to find the files that would turn a numeric column into text."""
-    stored = read_table(spark, data_dir, "export_lines")
-    lines = spread_if_small(stored, table_path(data_dir, "export_lines"), "line_id")
+    lines = read_table(spark, data_dir, "export_lines")
     return infer_column_types(lines.withColumn("line_text", F.when(F.col("line_no") != 1, F.col("line_text"))))
 
 
+@scratch_scope()
 def csv_merge_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the export into a stored copy of the archive, keeping the current version of each reading.
+    """Upsert the export into the table ``merged``, which starts as the current version of each archived reading.
 
-    Rows without an id cannot be matched; they stay in the quarantine partitions of ``archive`` and ``export``.
-    A rerun with the same ``output_dir`` merges into the table that the last run left.
+    The export is compared only with the stored readings of its own ids, and only its winners are written. Rows
+    without an id cannot be matched; they are set aside in ``archive`` and ``export``. A rerun with the same
+    ``output_dir`` merges into the table that the last run left. Returns that table with what this run did to each row.
     """
     folder = output_folder(spark, output_dir, "csv_merge_archive")
+    table, has_id = StoredTable(spark, f"{folder}/merged", latest_by(READING_ID)), F.isnotnull(READING_ID)
 
-    def store_with_ids(readings: DataFrame, name: str) -> DataFrame:
-        routed = readings.withColumn(DESTINATION, destination(F.isnotnull(READING_ID)))
-        return save_table(routed, f"{folder}/{name}", [DESTINATION]).where(F.col(DESTINATION) == ACCEPTED)
+    def store_routed(readings: DataFrame, name: str) -> DataFrame:
+        return save_table(readings.withColumn(DESTINATION, destination(has_id)), f"{folder}/{name}", [DESTINATION])
 
-    table = StoredTable(spark, f"{folder}/merged")
-    current = table.read() if table.next_version() else store_with_ids(read_archive(spark, data_dir), "archive")
+    if table.next_version() == 0:
+        archive = read_archive(spark, data_dir)
+        store_routed(archive.where(~has_id), "archive")
+        table.replace(newest_readings(archive.where(has_id)).withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
     with open_export(spark, data_dir) as exported:
-        incoming = store_with_ids(exported, "export")
-    merged = table.replace(merge_readings(current, incoming))
-    return merged.select(READING_ID, MACHINE, PARAMETER, RECORDED_AT, VALUE, UPDATED_AT, "outcome")
+        incoming = store_routed(exported, "export").where(F.col(DESTINATION) == ACCEPTED)
+
+    revision = table.next_version()
+    matching = table.read(lambda rows: join_lookup(rows, incoming.select(READING_ID).distinct(), [READING_ID]))
+    winners = newer_than_stored(newest_readings(incoming), matching)
+    table.upsert(winners.withColumn("revision", F.lit(revision)), revision)
+    outcome = F.when(F.col("revision") < revision, "kept").when(F.col("is_new"), "inserted").otherwise("updated")
+    return table.read().select(READING_ID, MACHINE, PARAMETER, RECORDED_AT, VALUE, UPDATED_AT, outcome.alias("outcome"))
+
+
+def _store_lines(parsed: DataFrame, folder: str) -> DataFrame:
+    is_ok = F.col("status") == "ok"
+    routed = parsed.withColumns({"line_text": F.when(~is_ok, F.col("line_text")), DESTINATION: destination(is_ok)})
+    stored = save_table(routed.drop(FILE), f"{folder}/readings", [DESTINATION])
+    return stored.select("file_name", "status", *READING_COLUMNS)

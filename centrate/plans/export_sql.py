@@ -1,7 +1,7 @@
 """The results of the CSV export jobs in DuckDB SQL."""
 
 from centrate.plans.common_sql import ARCHIVE, EXPORT_FIELDS, EXPORT_READINGS, READING, instant, number
-from centrate.schema import WIRE_FIELDS
+from centrate.schema import READING_COLUMNS, WIRE_FIELDS
 
 LOADED_LINES = f"""
 SELECT file_name,
@@ -40,3 +40,35 @@ WHERE id IS NOT NULL
 QUALIFY 1 = row_number() OVER (PARTITION BY id ORDER BY updatedat DESC NULLS LAST, archived DESC,
     valore DESC NULLS LAST, data_registrazione DESC NULLS LAST, id_macchina DESC NULLS LAST,
     nome_parametro DESC NULLS LAST)"""
+
+_SITE_FIELDS = """(
+    SELECT file_name, line_no, list_transform(
+        regexp_extract_all(CASE WHEN line_no = 1 THEN lower(ltrim(line_text, chr(65279))) ELSE line_text END || ',',
+            '("(?:[^"]|"")*"|[^,]*),', 1),
+        lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END) AS fields
+    FROM site_lines WHERE line_no = 1 OR line_text <> '')"""
+
+_TYPED_TEXTS = {"valore": number("texts.valore")} | {
+    name: instant(f"regexp_replace(regexp_replace(texts.{name}, ' ', 'T'), '^.{{19}}(\\.\\d+)?$', '\\0Z')")
+    for name in ("data_registrazione", "createdat", "updatedat")
+}
+_NAMED_TEXTS = ", ".join(f"{name} := nullif(fields[list_position(names, '{name}')], '')" for name in READING_COLUMNS)
+
+LINES_BY_HEADER = f"""
+WITH shaped AS (
+    SELECT file_name, line.fields, header.fields AS names,
+        CASE WHEN NOT list_has_all(names, ['nome_parametro', 'data_registrazione', 'valore'])
+                OR len(list_filter(names, lambda name: name IN {READING_COLUMNS}))
+                    > len(list_intersect(names, {list(READING_COLUMNS)})) THEN 'bad_header'
+            WHEN len(line.fields) <> len(names) THEN 'bad_shape' END AS fault
+    FROM {_SITE_FIELDS} AS line JOIN {_SITE_FIELDS} AS header USING (file_name)
+    WHERE line.line_no <> 1 AND header.line_no = 1),
+typed AS (
+    SELECT *, {", ".join(f"{_TYPED_TEXTS.get(name, 'texts.' + name)} AS {name}" for name in READING_COLUMNS)}
+    FROM (SELECT file_name, fault, CASE WHEN fault IS NULL THEN struct_pack({_NAMED_TEXTS}) END AS texts FROM shaped))
+SELECT file_name,
+    CASE WHEN fault IS NOT NULL THEN fault
+        WHEN {" OR ".join(f"(texts.{name} IS NOT NULL AND {name} IS NULL)" for name in _TYPED_TEXTS)} THEN 'bad_value'
+        ELSE 'ok' END AS status,
+    {READING}
+FROM typed"""

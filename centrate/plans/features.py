@@ -18,12 +18,13 @@ from centrate.plant import OPERATING_STATE, SETTINGS, TURBIDITY
 from centrate.schema import MACHINE, RECORDED_AT
 from centrate.sources.tables import catalog_parameters, read_archive
 from centrate.storage.table import save_table
-from centrate.storage.workspace import materialize, output_folder
+from centrate.storage.workspace import materialize, output_folder, scratch_scope
 
 # Where jobs that learn from the past and are judged on the future draw the line, unless told otherwise.
 TRAINING_END = datetime(2024, 10, 1, tzinfo=UTC)
 
 
+@scratch_scope()
 def labelled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the recurring rows over all catalog parameters as feature vectors with their turbidity.
 
@@ -54,6 +55,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.select(FIRST_ROW, *_scores_and_label(scaler.scaled_columns()))
 
 
+@scratch_scope()
 def split_train_test(
     spark: SparkSession,
     data_dir: str,

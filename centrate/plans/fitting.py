@@ -22,12 +22,13 @@ from centrate.plant import OPERATING_STATE, SETTINGS
 from centrate.schema import MACHINE, RECORDED_AT
 from centrate.sources.tables import read_archive
 from centrate.storage.table import StoredTable, latest_by
-from centrate.storage.workspace import output_folder
+from centrate.storage.workspace import output_folder, scratch_scope
 
 # The error of a model fitted to fewer sampled rows than this says more about luck than about the sample size.
 MIN_SAMPLE_ROWS = 100
 
 
+@scratch_scope()
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each setting's effect on turbidity by ordinary least squares over the training states.
 
@@ -44,6 +45,7 @@ def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def fit_elastic_net_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model under each penalty of the tuning grid, which shows the settings that survive regularisation."""
     moments = collect_moments(find_complete_states(read_archive(spark, data_dir), OPERATING_STATE), OPERATING_STATE)
@@ -61,6 +63,7 @@ def fit_elastic_net_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def cross_validate_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the whole tuning grid by cross validation, then refit and save the best setting on all states.
 

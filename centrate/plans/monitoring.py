@@ -12,6 +12,7 @@ from centrate.plans.messages import DEFAULT_STOPS
 from centrate.plant import MACHINE_TOPIC, SETTINGS, TURBIDITY
 from centrate.sources.tables import load_linear_model
 from centrate.storage.workspace import output_folder
+from centrate.streaming.alarms import track_alarms
 from centrate.streaming.monitoring import keep_refitting, track_drift, track_errors, track_runs
 from centrate.streaming.running import StreamJob, recorded_topics, replay_with_stops
 
@@ -67,3 +68,21 @@ def stream_refit_linear(
         "intercept",
         F.col("train_rmse").alias("rmse"),
     )
+
+
+def stream_turbidity_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "selected_raw",
+    raise_above: float = 4.0,
+    clear_below: float = 3.5,
+) -> DataFrame:
+    """Raise an alarm when a machine's predicted turbidity is too high, and clear it once it has clearly recovered.
+
+    The gap between the two levels keeps a hovering prediction from raising one alarm after another.
+    """
+    model = load_linear_model(spark, data_dir, model_name)
+    folder = output_folder(spark, output_dir, "stream_turbidity_alarms")
+    messages = recorded_topics(spark, data_dir, MACHINE_TOPIC)
+    return track_alarms(messages, model, raise_above, clear_below, folder).catch_up()

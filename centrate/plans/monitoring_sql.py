@@ -1,6 +1,6 @@
 """The final results of the monitoring jobs in DuckDB SQL."""
 
-from centrate.plans.common_sql import MESSAGES, linear_scores, snapshot_values, statistics
+from centrate.plans.common_sql import MESSAGES, linear_scores, snapshot_values, snapshots, statistics
 from centrate.plant import TURBIDITY
 
 DAILY_ERRORS = f"""
@@ -50,3 +50,18 @@ runs AS (
 SELECT id_macchina, started_at, ended_at, n_messages,
     list_filter(wanted, lambda name: NOT list_contains(delivered, name)) AS missing_features
 FROM runs"""
+
+TURBIDITY_ALARMS = f"""
+WITH scored AS (
+    SELECT id_macchina, data_registrazione AS moment, prediction, round(prediction, 6) AS level
+    FROM {linear_scores(snapshots(MESSAGES), "model_name = 'selected_raw'")} WHERE has_features),
+alarms AS (
+    SELECT high.id_macchina, min(high.moment) AS raised_at, low.moment AS cleared_at
+    FROM (SELECT * FROM scored WHERE level > 4) AS high
+    ASOF LEFT JOIN (SELECT * FROM scored WHERE level < 3.5) AS low
+        ON high.id_macchina = low.id_macchina AND high.moment < low.moment
+    GROUP BY ALL)
+SELECT id_macchina, raised_at, cleared_at, count(*) AS n_snapshots, max(prediction) AS peak_prediction
+FROM alarms JOIN scored USING (id_macchina)
+WHERE moment >= raised_at AND (cleared_at IS NULL OR moment < cleared_at)
+GROUP BY ALL"""

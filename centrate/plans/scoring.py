@@ -12,19 +12,19 @@ from centrate.models.linear import LinearModel
 from centrate.models.metrics import error_measures
 from centrate.models.network import NetworkModel
 from centrate.operators.alignment import align_by_position
-from centrate.operators.cleaning import count_by_parameter
 from centrate.operators.profiling import aggregate_columns
-from centrate.operators.snapshots import complete_snapshots, take_snapshots
+from centrate.operators.snapshots import VALUES, complete_snapshots, snapshot_maps, take_snapshots
 from centrate.operators.states import top_per_machine
 from centrate.operators.timeline import join_as_of
 from centrate.operators.versions import newest_models
 from centrate.plant import TURBIDITY
-from centrate.schema import MACHINE, PARAMETER, PREDICTION, RECORDED_AT, ROW_ID
+from centrate.schema import MACHINE, PREDICTION, RECORDED_AT, ROW_ID
 from centrate.sources.tables import fleet_models, load_linear_model, load_network_model, read_archive, read_table
 from centrate.storage.table import StoredTable, save_table
-from centrate.storage.workspace import materialize, output_folder
+from centrate.storage.workspace import materialize, output_folder, scratch_scope
 
 
+@scratch_scope()
 def score_aligned_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "selected_scaled"
 ) -> DataFrame:
@@ -49,15 +49,13 @@ def score_network(
 def score_machine_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history: score each turbidity measurement with the model that its machine had at that time."""
     saves = read_table(spark, data_dir, "machine_models")
-    used = count_by_parameter(saves.select(F.explode("feature_names").alias(PARAMETER)))
-    parameters = sorted({TURBIDITY, *used})
-    snapshots = take_snapshots(read_archive(spark, data_dir), parameters).dropna(subset=wide_column(TURBIDITY))
+    snapshots = snapshot_maps(read_archive(spark, data_dir), saves, [TURBIDITY])
     return join_as_of(materialize(snapshots, "snapshots"), saves, "saved_at", "model_id", "model").select(
         MACHINE,
         RECORDED_AT,
-        F.col(wide_column(TURBIDITY)).alias("label"),
+        F.col(VALUES)[TURBIDITY].alias("label"),
         "model.model_id",
-        named_prediction(F.col("model"), parameters).alias(PREDICTION),
+        named_prediction(F.col("model"), F.col(VALUES)).alias(PREDICTION),
     )
 
 

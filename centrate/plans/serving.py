@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +13,40 @@ from centrate.config import ConfigError, ServingConfig
 from centrate.functions.names import exact_column, tag, tagged_columns, wide_columns
 from centrate.functions.values import feature_array
 from centrate.models.elastic_net import has_unique_solution
-from centrate.models.linear import LEAST_SQUARES, LinearModel
+from centrate.models.linear import LEAST_SQUARES, LIGHT_RIDGE, MIN_TRAINING_ROWS, LinearModel
+from centrate.models.mllib import PortableModel, fit_bare_regression, fit_pipeline, save_portable
 from centrate.models.scaler import Scaler
 from centrate.models.store import Model, ModelStore
 from centrate.operators.moments import collect_moments
 from centrate.operators.small_data import local_frame
+from centrate.operators.snapshots import complete_snapshots
 from centrate.operators.states import find_complete_states
 from centrate.plans.messages import DEFAULT_STOPS
 from centrate.plans.training import stage_export
-from centrate.plant import MACHINE_TOPIC, OPERATING_STATE, SETTINGS
-from centrate.schema import MACHINE, MESSAGE_ID, PREDICTION, RECEIVED_AT, TOPIC
+from centrate.plant import MACHINE_TOPIC, OPERATING_STATE, SETTINGS, TURBIDITY
+from centrate.schema import MACHINE, MESSAGE_ID, PARAMETER, PREDICTION, RECEIVED_AT, RECORDED_AT, TOPIC, VALUE
 from centrate.sources.broker import skip_backlog
-from centrate.sources.tables import fleet_models, load_linear_model, load_network_model, serving_configs
-from centrate.storage.workspace import output_folder
+from centrate.sources.payloads import decode_parameters
+from centrate.sources.tables import fleet_models, load_linear_model, load_network_model, read_archive, serving_configs
+from centrate.storage.workspace import materialize, output_folder, scratch_scope
 from centrate.streaming.held_values import (
     count_seen,
     first_value_steps,
     first_values_by_machine,
-    first_values_by_topic,
     latest_values_by_machine,
 )
-from centrate.streaming.predictions import predict_first_values, predict_minutes, predict_snapshots
+from centrate.streaming.predictions import (
+    hold_first_values,
+    predict_first_values,
+    predict_minutes,
+    predict_snapshots,
+    serve_portable_models,
+)
 from centrate.streaming.running import StreamJob, recorded_topics, replay_with_stops
-from centrate.streaming.sinks import upsert_updates
+from centrate.streaming.sinks import log_updates, upsert_updates
+
+# When a replay of the live job pretends to have subscribed, unless told otherwise.
+REPLAYED_SUBSCRIPTION = datetime(2025, 8, 1, tzinfo=UTC)
 
 
 def stream_predict_selected(
@@ -62,14 +74,16 @@ def stream_live_console(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = "selected_raw",
-    subscribed_at: datetime = datetime.fromtimestamp(0, UTC),
+    subscribed_at: datetime | None = None,
     until_stopped: bool = False,
 ) -> DataFrame:
     """Follow the broker's log from its end as of ``subscribed_at``, printing the prediction every three seconds.
 
-    By default the subscription is older than the recording, and the job ends when it has caught up. Returns
-    the row that was printed last. ``centrate serve`` runs the same job on a Kafka topic.
+    A job that runs ``until_stopped`` subscribes now, unless told otherwise. Any other replays the recording as if it
+    had subscribed at ``REPLAYED_SUBSCRIPTION``, and ends when it has caught up. Returns the row that was printed
+    last. ``centrate serve`` runs the same job on a Kafka topic.
     """
+    subscribed_at = subscribed_at or (datetime.now(UTC) if until_stopped else REPLAYED_SUBSCRIPTION)
     model = load_linear_model(spark, data_dir, model_name)
     folder = output_folder(spark, output_dir, "stream_live_console")
     messages = skip_backlog(recorded_topics(spark, data_dir, MACHINE_TOPIC), f"{folder}/subscription", subscribed_at)
@@ -106,8 +120,9 @@ def stream_from_configs(spark: SparkSession, data_dir: str, output_dir: str | No
         return before_any_message
     messages = recorded_topics(spark, data_dir, *sorted({config.topic for config in accepted.values()}))
     folder = output_folder(spark, output_dir, "stream_from_configs")
-    predictions = _predict_for_each(messages, accepted, models)
-    served = upsert_updates(predictions, ["config_name"], folder, few_keys=True).catch_up()
+    parameters = sorted({name for config in accepted.values() for name in config.params})
+    score = partial(_predict_for_each, configs=accepted, models=models)
+    served = hold_first_values(messages, parameters, score, folder).catch_up()
     return before_any_message.join(served, "config_name", "left").select(
         "config_name",
         "status",
@@ -138,14 +153,21 @@ def stream_predict_restart(
 def stream_first_value_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "selected_raw"
 ) -> DataFrame:
-    """Log, once each, the steps by which a machine's held row fills up until its prediction is usable."""
+    """Log, once each, the steps by which a machine's held row fills up until its prediction is usable.
+
+    The log is only ever appended to, and shows each step as it was known when its message was read. If an earlier
+    message comes in a later batch, the results, which are derived from the logged messages, put it in its place.
+    """
     model = load_linear_model(spark, data_dir, model_name)
-    values = tagged_columns(_reported(model))
-    steps = first_value_steps(recorded_topics(spark, data_dir, MACHINE_TOPIC), model.features).select(
-        MACHINE, "n_filled", MESSAGE_ID, RECEIVED_AT, *values, model.prediction().alias(PREDICTION)
-    )
     folder = output_folder(spark, output_dir, "stream_first_value_updates")
-    return upsert_updates(steps, [MACHINE, "n_filled"], folder, only_changes=True).catch_up()
+
+    def steps(readings: DataFrame) -> DataFrame:
+        row = [*tagged_columns(_reported(model)), model.prediction().alias(PREDICTION)]
+        filled = first_value_steps(readings, model.features)
+        return filled.select(MACHINE, "n_filled", MESSAGE_ID, RECEIVED_AT, *row, PARAMETER, VALUE)
+
+    readings = decode_parameters(recorded_topics(spark, data_dir, MACHINE_TOPIC), model.features)
+    return steps(log_updates(steps(readings), [MESSAGE_ID], folder).catch_up()).drop(PARAMETER, VALUE)
 
 
 def stream_latest_predictions(
@@ -188,6 +210,29 @@ def stream_network_predictions(
     return predict_snapshots(recorded_topics(spark, data_dir, MACHINE_TOPIC), model, folder).catch_up()
 
 
+@scratch_scope()
+def stream_serve_portable_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the linear model to the archive's snapshots, save it in MLlib's format, and serve what was saved.
+
+    It is saved twice, in place of older saves: under ``bundle`` with its feature order and scaler, and under ``bare``
+    as a regression on the unscaled settings. Both score every streamed snapshot. No rows if there are too few
+    snapshots to fit. ``PortableModel.load`` and ``serve_portable_models`` serve a model from any other application.
+    """
+    folder = output_folder(spark, output_dir, "stream_serve_portable_model")
+    snapshots = materialize(complete_snapshots(read_archive(spark, data_dir), OPERATING_STATE), "snapshots")
+    moments, outputs = collect_moments(snapshots, OPERATING_STATE), [PREDICTION, "bare_prediction"]
+    if moments.count < MIN_TRAINING_ROWS:
+        values = ", ".join(f"{name} double" for name in [*map(tag, SETTINGS), *outputs])
+        return local_frame(spark, [], f"{MACHINE} string, {RECORDED_AT} timestamp, {values}")
+    save_portable(spark, fit_pipeline(snapshots, SETTINGS, TURBIDITY, LIGHT_RIDGE), f"{folder}/bundle")
+    save_portable(spark, fit_bare_regression(snapshots, SETTINGS, TURBIDITY, LIGHT_RIDGE, moments), f"{folder}/bare")
+
+    loaded = PortableModel.load(spark, f"{folder}/bundle"), PortableModel.load(spark, f"{folder}/bare", SETTINGS)
+    job = serve_portable_models(recorded_topics(spark, data_dir, MACHINE_TOPIC), dict(zip(outputs, loaded)), folder)
+    return job.catch_up().select(MACHINE, RECORDED_AT, *tagged_columns(SETTINGS), *outputs)
+
+
+@scratch_scope()
 def train_then_serve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit least squares to the export, save it, and serve the saved model on each machine's first finite values.
 
@@ -216,10 +261,8 @@ def _reported(model: Model) -> list[str]:
     return [name for name in dict.fromkeys([*SETTINGS, *model.features]) if name in model.features]
 
 
-def _predict_for_each(
-    messages: DataFrame, configs: Mapping[str, ServingConfig], models: Mapping[str, Model]
-) -> DataFrame:
-    """Hold every wanted parameter once for each topic, and score each request from its own topic's row."""
+def _predict_for_each(held: DataFrame, configs: Mapping[str, ServingConfig], models: Mapping[str, Model]) -> DataFrame:
+    """Score each request from the wide row of its own topic."""
     outcomes = [
         F.struct(
             F.lit(name).alias("config_name"),
@@ -229,6 +272,4 @@ def _predict_for_each(
         )
         for name, config in configs.items()
     ]
-    parameters = sorted({name for config in configs.values() for name in config.params})
-    held = first_values_by_topic(messages, parameters)
     return held.select(F.inline(F.array(*outcomes))).where("applies").drop("applies")

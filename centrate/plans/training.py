@@ -3,14 +3,13 @@
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrate.config import ConfigError, TrainingConfig
-from centrate.functions.names import exact_column, tag, tagged_columns, wide_column, wide_columns
+from centrate.functions.names import tag, tagged_columns, wide_column, wide_columns
 from centrate.functions.values import value_array
-from centrate.models.mllib import with_parameter_names
+from centrate.models.mllib import PortableModel, save_portable
 from centrate.models.store import ModelStore
 from centrate.models.training import (
     SUBSET,
@@ -21,13 +20,13 @@ from centrate.models.training import (
     train_model,
     train_side_by_side,
 )
-from centrate.operators.cleaning import count_by_parameter
-from centrate.operators.small_data import local_frame
+from centrate.operators.cleaning import count_by_parameter, keep_parameters
+from centrate.operators.small_data import TooManyRowsError, local_frame
 from centrate.operators.states import FIRST_ROW
 from centrate.plant import OPERATING_STATE, TURBIDITY
 from centrate.schema import PREDICTION
 from centrate.sources.tables import open_export, training_configs
-from centrate.storage.workspace import output_folder
+from centrate.storage.workspace import output_folder, scratch_scope
 
 _STATE_FIELDS = ", ".join(f"{tag(name)} double" for name in OPERATING_STATE)
 _LINEAR_FIELDS = (
@@ -76,20 +75,20 @@ def train_network(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def train_mllib_pipeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune the linear model on the five settings, and save it as a pipeline that any Spark application can load.
 
-    The pipeline goes to the subfolder ``pipeline``, which must not exist yet. Returns every state with its subset
-    and the reloaded pipeline's prediction.
+    The pipeline becomes the newest version in the subfolder ``pipeline``. Returns every state with its subset and
+    the reloaded pipeline's prediction.
     """
     folder = output_folder(spark, output_dir, "train_mllib_pipeline")
     config = TrainingConfig("linear_selected", "lr", TURBIDITY, OPERATING_STATE, logging=False)
     run = _train(spark, data_dir, folder, config)
     if run is None:
         return local_frame(spark, [], f"first_row bigint, {_STATE_FIELDS}, subset string, prediction double")
-    refit_as_pipeline(run, config).save(f"{folder}/pipeline")
-    rows = with_parameter_names(run.states.drop(PREDICTION), OPERATING_STATE)
-    values = [exact_column(name).alias(tag(name)) for name in OPERATING_STATE]
-    return PipelineModel.load(f"{folder}/pipeline").transform(rows).select(FIRST_ROW, *values, SUBSET, PREDICTION)
+    location = save_portable(spark, refit_as_pipeline(run, config), f"{folder}/pipeline")
+    scored = PortableModel.load(spark, location).with_prediction(run.states.drop(PREDICTION), PREDICTION)
+    return scored.select(FIRST_ROW, *tagged_columns(OPERATING_STATE), SUBSET, PREDICTION)
 
 
+@scratch_scope()
 def train_named_config(
     spark: SparkSession, data_dir: str, config_name: str, model_name: str | None = None, output_dir: str | None = None
 ) -> TrainingRun | None:
@@ -103,21 +102,31 @@ def train_named_config(
     return train_model(readings, count_by_parameter(readings), config, store)
 
 
+@scratch_scope()
 def train_from_configs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every stored training request, run the sound ones, and report on each.
 
-    The export is parsed once for all of them. A refused request writes nothing and does not stop the others.
+    The export is parsed once for all of them. A refused request writes nothing, and no request stops the others:
+    one that breaks down is reported as ``failed``, and one that wants a column for each of more names than
+    ``spark.sql.pivotMaxValues`` as ``too_many_parameters``.
     """
     configs = training_configs(spark, data_dir)
     readings = stage_export(spark, data_dir)
-    counts = count_by_parameter(readings)
-    sound = {name: configs[name] for name in sorted(configs) if not configs[name].problem(counts)}
+    listed = set().union(*(config.listed_parameters for config in configs.values()))
+    counts = count_by_parameter(keep_parameters(readings, listed))
+    problems = {name: config.problem(counts) for name, config in configs.items()}
+    if wanting_all := [name for name, config in configs.items() if config.full_dataset and not problems[name]]:
+        try:
+            counts = count_by_parameter(readings)
+        except TooManyRowsError:
+            problems |= dict.fromkeys(wanting_all, "too_many_parameters")
+    sound = {name: configs[name] for name in sorted(configs) if not problems[name]}
     store = ModelStore(spark, output_folder(spark, output_dir, "train_from_configs"))
     runs = train_side_by_side(readings, counts, sound, store)
 
     def report(name: str, config: TrainingConfig) -> tuple:
-        if name not in sound:
-            return name, config.problem(counts), None, None, None
+        if problems[name] or isinstance(runs[name], Exception):
+            return name, problems[name] or "failed", None, None, None
         n_readings = sum(counts[parameter] for parameter in config.kept_parameters(counts))
         return name, "accepted", n_readings, config.features(counts), runs[name] and runs[name].test_errors.rmse
 
@@ -131,6 +140,7 @@ def stage_export(spark: SparkSession, data_dir: str, parameters: Sequence[str] |
         return stage_readings(readings, parameters)
 
 
+@scratch_scope()
 def _train(spark: SparkSession, data_dir: str, output_dir: str | None, config: TrainingConfig) -> TrainingRun | None:
     """Run a built-in request. A parameter that the export lacks is no error here; it just leaves no states."""
     readings = stage_export(spark, data_dir, config.wanted_parameters)

@@ -1,14 +1,16 @@
 """The parameters and the topic that the ready-made jobs use unless they are told otherwise."""
 
 SLUDGE_FLOW = "PV05_MisuratorePortataFanghi"
+POLYMER_FLOW = "PV06_MisuratorePortataPoly"
+POLYMER_STRENGTH = "PV35_ConcentrazionePoly"
 
 # What an operator sets: screw speed, drum speed, polymer flow, sludge flow and polymer strength.
 SETTINGS = (
     "PV02_GiriMinutoCoclea",
     "PV01_GiriMinutoTamburo",
-    "PV06_MisuratorePortataPoly",
+    POLYMER_FLOW,
     SLUDGE_FLOW,
-    "PV35_ConcentrazionePoly",
+    POLYMER_STRENGTH,
 )
 
 # What the models predict: the turbidity of the clarified outflow.

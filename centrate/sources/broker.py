@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from centrate.operators.small_data import local_frame
 from centrate.schema import MESSAGE_ID, MESSAGE_SCHEMA, PAYLOAD, RECEIVED_AT, TOPIC
+from centrate.settings import PARSING_TASKS
 from centrate.storage.table import StoredTable
 
 MAX_FILES_PER_BATCH = "spark.centrate.maxFilesPerBatch"
@@ -49,7 +50,9 @@ def logged_messages(spark: SparkSession, path: str, *topics: str) -> DataFrame:
         reader = reader.option("maxFilesPerTrigger", limit)
     # The file source refuses the plain path of a single file, but accepts a pattern that matches only it.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}").where(F.col(TOPIC).isin(*topics))
+    messages = reader.parquet(f"{parent}{separator}{{{name}}}").where(F.col(TOPIC).isin(*topics))
+    n_tasks = PARSING_TASKS.of(spark)
+    return messages.repartition(n_tasks, MESSAGE_ID) if n_tasks else messages
 
 
 def skip_backlog(messages: DataFrame, folder: str, now: datetime) -> DataFrame:

@@ -1,13 +1,25 @@
 """The CSV export of readings: a folder of files, each with a header and one reading on every other line."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, TimestampType
+from pyspark.sql.types import DoubleType, TimestampType
 
 from centrate.config import ConfigError
-from centrate.functions.names import exact_column
-from centrate.functions.parsing import evaluated_once, is_integer, parse_any_instant, parse_instant, parse_number
+from centrate.functions.parsing import (
+    EPOCH_UNITS,
+    evaluated_once,
+    is_integer,
+    parse_date_time,
+    parse_instant,
+    parse_number,
+)
+from centrate.operators.small_data import join_lookup
 from centrate.schema import PARAMETER, READING_COLUMNS, READING_SCHEMA, RECORDED_AT, VALUE, WIRE_FIELDS
+from centrate.sources.csv_lines import FILE, read_headers, read_lines, split_fields, stored_body, write_lines
+from centrate.storage.workspace import materialize
 
 HEADER = ",".join(WIRE_FIELDS)
 
@@ -16,19 +28,7 @@ _TEXT_FIELDS = ", ".join(f"{name} string" for name in READING_COLUMNS)
 _PARSER_OF_TYPE = {DoubleType(): parse_number, TimestampType(): parse_instant}
 _PARSERS = {field.name: parse for field in READING_SCHEMA if (parse := _PARSER_OF_TYPE.get(field.dataType))}
 
-# With Unicode noncharacters in every special role, the CSV source takes a whole line for a single field.
-_WHOLE_LINES = {
-    "header": True,
-    "sep": "\uffff",
-    "quote": "\ufffe",
-    "escape": "\ufffe",
-    "comment": "\ufdd0",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# The CSV source skips a line of only white space, so a restored one is ended with this noncharacter.
-_NOT_BLANK = "\ufdd1"
+_REQUIRED_COLUMNS = (PARAMETER, RECORDED_AT, VALUE)
 
 
 def read_export(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -38,76 +38,51 @@ def read_export(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> Da
     return reader.csv(folder, _TEXT_FIELDS).withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
 
 
-def read_by_header(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """The readings in CSV files of any one layout whose header names at least parameter, time and value.
+def read_by_header(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", epoch_unit: str | None = None
+) -> DataFrame:
+    """The readings on all well-shaped lines of CSV files that each have their own layout; see ``parse_by_header``.
 
-    Other columns of a reading are null if absent. Numbers and times may have any form that Spark can cast, and
-    a time may also be seconds or milliseconds since the epoch. What is unreadable is null, so one bad field
-    does not turn its column into text, and no extra pass is spent on inferring types.
+    A file with a bad header is refused, since all its readings would silently be missing.
     """
-    texts = spark.read.options(header=True, escape='"', encoding=encoding, enforceSchema=False).csv(folder)
-    found = {name.lower(): exact_column(name) for name in texts.columns}
-    if missing := sorted({PARAMETER, RECORDED_AT, VALUE} - found.keys()):
-        raise ConfigError(f"the files in {folder} have no column {', '.join(missing)}")
-
-    def convert(field: StructField) -> Column:
-        text = found.get(field.name, F.lit(None).cast("string"))
-        return parse_any_instant(text) if field.dataType == TimestampType() else text.try_cast(field.dataType)
-
-    return texts.select(*[convert(field).alias(field.name) for field in READING_SCHEMA])
-
-
-def read_export_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """``file_name`` and ``line_text`` of every line of the CSV files, except headers and blank lines."""
-    lines = spark.read.options(**_WHOLE_LINES, encoding=encoding).csv(folder, "line_text string")
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it as in a URI.
-    return lines.select(file_name.alias("file_name"), "line_text")
+    if epoch_unit not in (None, *EPOCH_UNITS):
+        raise ConfigError(f"epoch_unit must be one of {', '.join(EPOCH_UNITS)}")
+    headers = materialize(read_headers(spark, folder, encoding), "headers")
+    if unreadable := _layouts(headers).where("positions IS NULL").first():
+        raise ConfigError(f"{unreadable[FILE]} must name {', '.join(_REQUIRED_COLUMNS)}, and no column twice")
+    lines = parse_by_header(read_lines(spark, folder, encoding), headers, epoch_unit)
+    return lines.where("status != 'bad_shape'").select(*READING_COLUMNS)
 
 
 def restore_readings(stored_lines: DataFrame, folder: str) -> DataFrame:
-    """Write an export that is kept as a table of lines to a new folder of CSV files, and read its readings.
-
-    A reading does not know its file, so every task writes the lines that it has and nothing is shuffled.
-    """
-    _body(stored_lines).select(F.col("line_text").alias(HEADER)).write.options(**_WHOLE_LINES).csv(folder)
+    """Write an export that is kept as a table of lines to a new folder of CSV files, and read its readings."""
+    write_lines(stored_body(stored_lines), F.col("line_text"), HEADER, folder)
     return read_export(stored_lines.sparkSession, folder)
 
 
-def restore_lines(stored_lines: DataFrame, folder: str) -> DataFrame:
-    """Like ``restore_readings``, but read back the lines, each with the name of its original file.
-
-    Every original file becomes a folder. A huge one is written by several tasks, in parts with a header each.
-    """
-    file = F.concat(F.lit("f"), F.url_encode("file_name")).alias("file")
-    line = F.regexp_replace("line_text", r"^[\x00-\x20]+\z", f"$0{_NOT_BLANK}").alias(HEADER)
-    by_file = _body(stored_lines).select(file, line).hint("rebalance", "file")
-    by_file.write.options(**_WHOLE_LINES).partitionBy("file").csv(folder)
-    lines = stored_lines.sparkSession.read.options(**_WHOLE_LINES).csv(folder, "line_text string, file string")
-    return lines.select(
-        F.url_decode(F.substr("file", F.lit(2))).alias("file_name"),
-        F.rtrim("line_text", F.lit(_NOT_BLANK)).alias("line_text"),
-    )
-
-
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: a struct of the line's eight texts, null if empty. It is null for any other line."""
-    options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
-    fields = F.from_csv("line_text", f"{_TEXT_FIELDS}, misshapen string", options)
-    split = lines.withColumn("fields", evaluated_once(fields))
-    return split.withColumn("fields", F.when(F.isnull("fields.misshapen"), F.col("fields")))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed columns of a reading, and ``status``.
 
     The status is ``bad_shape`` for a line without exactly eight fields, whose columns are all null;
     ``bad_value`` if a number or a time is unreadable, which leaves only that column null; and else ``ok``.
     """
-    fields = F.col("fields")
-    columns = {name: _PARSERS[name](fields[name]) if name in _PARSERS else fields[name] for name in READING_COLUMNS}
-    unreadable = F.greatest(*[fields[name].isNotNull() & F.isnull(name) for name in _PARSERS])
-    status = F.when(fields.isNull(), "bad_shape").when(unreadable, "bad_value").otherwise("ok")
-    return split_lines(lines).withColumns(columns).withColumn("status", status).drop("fields")
+    positions = {name: position for position, name in enumerate(READING_COLUMNS)}
+    return _typed(_with_fields(lines, len(READING_COLUMNS)), positions, _PARSERS)
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame, epoch_unit: str | None = None) -> DataFrame:
+    """Like ``parse_lines``, but each file's header tells its columns: in any order and case, and among others.
+
+    Absent columns are null, and times are read by ``parse_date_time``. All lines of a file whose header lacks the
+    parameter, the time or the value, or names a reading's column twice, are null with the status ``bad_header``.
+    """
+    positions = {name: F.col("positions")[name] for name in READING_COLUMNS}
+    read_time = partial(parse_date_time, epoch_unit=epoch_unit)
+    parsers = {name: read_time if parse is parse_instant else parse for name, parse in _PARSERS.items()}
+    laid_out = join_lookup(lines, _layouts(headers), [FILE], "left")
+    typed = _typed(_with_fields(laid_out, F.col("n_fields")), positions, parsers)
+    status = F.when(F.isnull("positions"), "bad_header").otherwise(F.col("status"))
+    return typed.withColumn("status", status).drop("n_fields", "positions")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -130,9 +105,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(n_values == F.col("n_times"), "timestamp")
         .otherwise("string")
     )
-    texts = F.array(*[F.col("fields")[name] for name in READING_COLUMNS])
+    texts = F.array(*map(_field, range(len(READING_COLUMNS))))
     tallies = (
-        split_lines(lines)
+        _with_fields(lines, len(READING_COLUMNS))
         .select("file_name", F.posexplode(texts).alias("position", "text"))
         .withColumn("kind", narrowest_kind)
         .groupBy("file_name", "position")
@@ -147,5 +122,29 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return tallies.select("file_name", column_name, "n_values", "n_numbers", "n_times", inferred.alias("inferred_type"))
 
 
-def _body(stored_lines: DataFrame) -> DataFrame:
-    return stored_lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+def _layouts(headers: DataFrame) -> DataFrame:
+    """For each file, ``n_fields`` and the ``positions`` of a reading's columns; null if the header is bad."""
+    names = split_fields(F.lower(F.regexp_replace("line_text", "^\ufeff", "")))
+    known = F.filter(names, lambda name: name.isin(*READING_COLUMNS))
+    has_required = F.size(F.array_except(F.lit(list(_REQUIRED_COLUMNS)), names)) == 0
+    positions = F.struct(*[(F.array_position(names, name) - 1).cast("int").alias(name) for name in READING_COLUMNS])
+    sound_positions = F.when(has_required & (known == F.array_distinct(known)), positions)
+    return headers.select(FILE, F.size(names).alias("n_fields"), sound_positions.alias("positions"))
+
+
+def _with_fields(lines: DataFrame, n_fields: Column | int) -> DataFrame:
+    """Add ``fields``, which is null unless the line has exactly so many."""
+    split = lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+    return split.withColumn("fields", F.when(F.size("fields") == n_fields, F.col("fields")))
+
+
+def _field(position: Column | int) -> Column:
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
+def _typed(split: DataFrame, positions: Mapping[str, Column | int], parsers: Mapping[str, Callable]) -> DataFrame:
+    texts = {name: _field(position) for name, position in positions.items()}
+    columns = {name: parsers[name](text) if name in parsers else text for name, text in texts.items()}
+    unreadable = F.greatest(*[texts[name].isNotNull() & F.isnull(name) for name in parsers])
+    status = F.when(F.isnull("fields"), "bad_shape").when(unreadable, "bad_value").otherwise("ok")
+    return split.withColumns(columns).withColumn("status", status).drop("fields")

@@ -1,6 +1,7 @@
 """Decoding the JSON payloads of broker messages into readings, in batch or on a stream."""
 
 import math
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,9 @@ QUOTED_VALUE = "quoted_value"
 # Every field is first read as text, so that one of the wrong type cannot spoil the others.
 _JSON_FIELDS = StructType([StructField(name, StringType()) for name in WIRE_FIELDS])
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
+
+# Drawn anew in every run, so that no sender can know it.
+_END_MARK = secrets.token_hex(8)
 
 # Searching a payload for more names than this costs more than parsing it.
 _MAX_SEARCHED_NAMES = 8
@@ -38,12 +41,13 @@ def decode_payloads(messages: DataFrame, lenient_numbers: bool = False) -> DataF
         name.lower(): _instant(parsed, name) if kind == TimestampType() else parsed[name]
         for name, kind in WIRE_FIELDS.items()
     }
-    number = F.when(quoted == "NaN", math.nan).when(quoted.isNull() | lenient_numbers, parse_json_number(parsed[VALUE]))
+    unquoted = F.when(quoted == "NaN", math.nan).when(F.lit(lenient_numbers), parse_json_number(quoted))
     return (
         _with_json_object(messages, "_parsed")
-        .withColumn(QUOTED_VALUE, evaluated_once(F.when(_was_quoted(parsed, VALUE), parsed[VALUE])))
-        .withColumns({**columns, VALUE: number, WELL_FORMED: parsed.isNotNull()})
-        .drop("_parsed")
+        .withColumn("_number", evaluated_once(_sent_number(parsed, VALUE)))
+        .withColumn(QUOTED_VALUE, F.when(F.isnull("_number"), parsed[VALUE]))
+        .withColumns({**columns, VALUE: F.coalesce("_number", unquoted), WELL_FORMED: parsed.isNotNull()})
+        .drop("_parsed", "_number")
     )
 
 
@@ -105,17 +109,19 @@ def _with_json_object(messages: DataFrame, name: str) -> DataFrame:
     ).withColumn(name, F.when(is_complete, F.get(elements, 0)))
 
 
-def _was_quoted(parsed: Column, name: str) -> Column:
-    """Whether a field was sent as a JSON string. Its text does not tell: it is the same for 0 and for "0".
+def _sent_number(parsed: Column, name: str) -> Column:
+    """A field's value if it was sent as a JSON number. Its text does not tell: it is the same for 0 and for "0".
 
-    Only the few payloads that hold this text in quotes somewhere, or hold an escape, are parsed again to see.
+    Only a few payloads are parsed again, with a typed schema: those that hold this text in quotes somewhere or hold
+    an escape, and those whose number is too large for a double, which the text spells as infinity.
     """
-    payload = F.col(PAYLOAD).cast("string")
-    seen_in_quotes = payload.contains(F.concat(F.lit('"'), parsed[name], F.lit('"')))
-    is_string = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")) == "STRING"
-    return F.when(seen_in_quotes | payload.contains("\\"), F.coalesce(is_string, seen_in_quotes)).otherwise(False)
+    payload, text = F.col(PAYLOAD).cast("string"), parsed[name]
+    in_quotes = F.concat(F.lit('"'), text, F.lit('"'))
+    in_doubt = payload.contains(in_quotes) | payload.contains("\\") | text.contains("Infinity")
+    typed = F.from_json(payload, f"{name} double", _STRICT_JSON)[name]
+    return F.when(in_doubt, typed).otherwise(text.try_cast("double"))
 
 
 def _instant(parsed: Column, name: str) -> Column:
     text = parsed[name]
-    return F.coalesce(parse_instant(text), F.when(~_was_quoted(parsed, name), parse_epoch_seconds(text)))
+    return F.coalesce(parse_instant(text), F.when(_sent_number(parsed, name).isNotNull(), parse_epoch_seconds(text)))

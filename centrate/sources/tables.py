@@ -12,21 +12,20 @@ from centrate.models.network import NetworkModel
 from centrate.models.store import Model, UnknownModelError
 from centrate.operators.small_data import collect_at_most
 from centrate.schema import MESSAGE_SCHEMA, PARAMETER, READING_SCHEMA
-from centrate.sources.export import read_export, read_export_lines, restore_lines, restore_readings
+from centrate.settings import MAX_HAND_KEPT_ROWS
+from centrate.sources.csv_lines import read_headers, read_lines, restore_lines, stored_headers
+from centrate.sources.export import read_export, restore_readings
 from centrate.storage import files
 from centrate.storage.workspace import passing_folder
 
-# The catalog, the configurations and the fleet-wide models are maintained by hand and do not grow with the data.
-MAX_HAND_KEPT_ROWS = 10_000
-
-# A table with fewer bytes than this for each core has too few row groups to keep the cores busy.
-_MIN_BYTES_PER_CORE = 4 * 1024 * 1024
+_STORED_LINES = "line_id bigint, file_name string, line_no int, line_text string"
 
 # Declaring a table's schema spares every job the reading of its footers.
 _SCHEMAS = {
     "readings": READING_SCHEMA,
     "broker_messages": MESSAGE_SCHEMA,
-    "export_lines": "line_id bigint, file_name string, line_no int, line_text string",
+    "export_lines": _STORED_LINES,
+    "site_lines": _STORED_LINES,
     "sensor_catalog": f"{PARAMETER} string, unit string, low_limit double, high_limit double",
     "linear_models": f"model_name string, {LinearModel.FIELDS}",
     "network_models": f"model_name string, {NetworkModel.FIELDS}",
@@ -49,14 +48,6 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal the rows of a small table to all cores before they are parsed. A large one is split by its files."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = files.size_in_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE
-    return rows.repartition(cores, key) if is_small else rows
-
-
 def open_export(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
     """The readings of the CSV export, which can be used until the ``with`` block ends."""
     return _open_export(spark, data_dir, read_export, restore_readings)
@@ -64,7 +55,18 @@ def open_export(spark: SparkSession, data_dir: str) -> AbstractContextManager[Da
 
 def open_export_lines(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
     """The lines of the CSV export with their file names, which can be used until the ``with`` block ends."""
-    return _open_export(spark, data_dir, read_export_lines, restore_lines)
+    return _open_export(spark, data_dir, read_lines, restore_lines)
+
+
+@contextmanager
+def open_site_files(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lines and the headers of the sites' own CSV files: those in ``sites``, or else the table ``site_lines``."""
+    if files.exists(spark, f"{data_dir}/sites"):
+        yield read_lines(spark, f"{data_dir}/sites"), read_headers(spark, f"{data_dir}/sites")
+    else:
+        stored = read_table(spark, data_dir, "site_lines")
+        with passing_folder(spark, "sites") as folder:
+            yield restore_lines(stored, f"{folder}/files"), stored_headers(stored)
 
 
 def catalog_parameters(spark: SparkSession, data_dir: str) -> list[str]:
@@ -72,6 +74,11 @@ def catalog_parameters(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted(row[PARAMETER] for row in _hand_kept(spark, data_dir, "sensor_catalog"))
 
 
+def catalog_ranges(spark: SparkSession, data_dir: str) -> dict[str, tuple[float, float]]:
+    """The lowest and the highest plausible value of each known parameter."""
+    return {row[PARAMETER]: (row.low_limit, row.high_limit) for row in _hand_kept(spark, data_dir, "sensor_catalog")}
+
+
 def fleet_models(spark: SparkSession, data_dir: str, kind: type[Model]) -> dict[str, Model]:
     """All fleet-wide models of one kind, by name."""
     return {row.model_name: kind.from_row(row) for row in _hand_kept(spark, data_dir, f"{kind.KIND}_models")}
@@ -110,7 +117,8 @@ def _open_export(spark: SparkSession, data_dir: str, read: Callable, restore: Ca
 
 
 def _hand_kept(spark: SparkSession, data_dir: str, table: str) -> list[Row]:
-    return collect_at_most(read_table(spark, data_dir, table), MAX_HAND_KEPT_ROWS, f"rows in {table}")
+    what = f"rows in {table} ({MAX_HAND_KEPT_ROWS.key})"
+    return collect_at_most(read_table(spark, data_dir, table), MAX_HAND_KEPT_ROWS.of(spark), what)
 
 
 def _model_row(spark: SparkSession, data_dir: str, table: str, name: str) -> Row:

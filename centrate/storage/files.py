@@ -26,10 +26,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.createNewFile(location)
+
+
+class OwnFolder:
+    """A folder that this run has created, and may therefore remove. One that existed before is never removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _resolve(spark, path)
+        self._is_own = not self._file_system.exists(self._location) and self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove it with all that it holds."""
+        if self._is_own:
+            self._file_system.delete(self._location, True)
 
 
 def create_temporary_folder(spark: SparkSession, prefix: str) -> str:

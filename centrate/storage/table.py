@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from centrate.functions.names import exact_column
+from centrate.settings import RETAINED_VERSIONS
 from centrate.storage import files
 
 VERSION = "_version"
@@ -47,10 +48,12 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table in which every write is a new Parquet subfolder that counts once Spark has committed it.
 
-    Nothing is overwritten or deleted, so readers never see half a write and a failed job loses nothing. An
-    upsert writes only its own rows; ``merge`` combines them with earlier ones when the table is read or
-    compacted. Compaction orders the files by ``cluster_by``, so that filters on it skip most of them.
-    A table has one writer at a time.
+    Nothing is overwritten, so readers never see half a write and a failed job loses nothing. An upsert writes
+    only its own rows; ``merge`` combines them with earlier ones when the table is read or compacted. Compaction
+    orders the files by ``cluster_by``, so that filters on it skip most of them.
+
+    A table has one writer at a time. It removes the folders that it made itself once they have been superseded
+    for ``spark.centrate.retainedVersions`` versions, so a running stream keeps a bounded number of them.
     """
 
     def __init__(
@@ -62,6 +65,8 @@ class StoredTable:
         self._cluster_by = cluster_by
         self._schema: StructType | None = None
         self._known_writes: list[_Write] = []
+        self._own_folders: dict[int, files.OwnFolder] = {}
+        self._last_needed: dict[int, int] = {}
 
     def next_version(self) -> int:
         """The number of versions so far, which is the number of the next one."""
@@ -75,6 +80,10 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return self._combine(current, select_keys)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows; or none, with the given schema, before the first write."""
+        return self.read() if self.next_version() else self.spark.createDataFrame([], schema)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         return self._scan(self._write(rows, 0, self.next_version(), partition_by))
@@ -98,7 +107,7 @@ class StoredTable:
         return f"{self.folder}/v*/*-{_OWN_ROWS}"
 
     def obsolete_folders(self) -> list[str]:
-        """Subfolders that new readers no longer need, for a retention job to remove."""
+        """Subfolders that new readers no longer need, such as those that an earlier run left behind."""
         current = self._current_writes()
         settled = [version for version in self._versions() if current and version <= current[0].last]
         return [write.path for version in settled for write in self._writes_of(version) if write not in current]
@@ -152,11 +161,21 @@ class StoredTable:
         older = [write for write in self._current_writes() if write.last < first]
         name = f"from{first:08d}-{uuid.uuid4().hex[:8]}-{_OWN_ROWS if first == last else 'span'}"
         new = _Write(first, last, f"{self._version_folder(last)}/{name}")
+        if last not in self._own_folders:
+            self._own_folders[last] = files.OwnFolder(self.spark, self._version_folder(last))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(new.path, partitionBy=list(partition_by))
         self._schema, self._known_writes = rows.schema, [new, *older]
+        self._remove_expired(last)
         return new
 
+    def _remove_expired(self, now: int) -> None:
+        self._last_needed |= {write.last: now for write in self._known_writes if write.last in self._own_folders}
+        oldest_retained = now - max(0, RETAINED_VERSIONS.of(self.spark))
+        for version in [version for version, needed in self._last_needed.items() if needed < oldest_retained]:
+            del self._last_needed[version]
+            self._own_folders.pop(version).remove()
+
     def _scan(self, write: _Write) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(write.path)

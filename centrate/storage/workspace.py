@@ -3,7 +3,9 @@
 import logging
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from centrate.storage import files
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -41,13 +45,26 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within a block or a decorated job, when that ends."""
+    with ExitStack() as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
-    Unlike a cache, the table survives lost executors, and later scans read only the columns they need.
+    Unlike a cache, the table survives lost executors, and later scans read only the columns they need. It goes
+    with the enclosing ``scratch_scope``; if there is none or it is ``lasting``, with the application.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    spark, scope = rows.sparkSession, None if lasting else _scope.get()
+    folder = scratch_folder(spark, label) if scope is None else scope.enter_context(passing_folder(spark, label))
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

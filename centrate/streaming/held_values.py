@@ -7,6 +7,7 @@ the shuffle, even if the whole fleet is a single group.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,17 @@ from centrate.sources.payloads import decode_parameters, decode_payloads, may_me
 
 
 def first_values_by_topic(messages: DataFrame, parameters: Sequence[str], lenient_numbers: bool = False) -> DataFrame:
-    """One wide row for each topic with any message: the first value of each parameter from any machine."""
+    """For each topic and each of the parameters, the first value from any machine, as long rows.
+
+    All other messages of a topic share one row without a name. The order of arrival is a single number, so that the
+    aggregate is hashed and no message is sorted.
+    """
     relevant = messages.withColumn(PAYLOAD, F.when(may_mention(parameters), F.col(PAYLOAD)))
-    held = decode_payloads(relevant, lenient_numbers).groupBy(TOPIC).agg(*_first_arrivals(parameters))
-    return _unwrap(held, parameters)
+    is_wanted = F.col(PARAMETER).isin(list(parameters))
+    arrival = F.unix_micros(RECEIVED_AT).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(MESSAGE_ID)
+    first = F.min_by(VALUE, F.when(is_wanted & F.isnotnull(VALUE), arrival))
+    name = F.when(is_wanted, F.col(PARAMETER)).alias(PARAMETER)
+    return decode_payloads(relevant, lenient_numbers).groupBy(TOPIC, name).agg(first.alias(VALUE))
 
 
 def first_values_by_machine(
@@ -39,20 +47,21 @@ def first_values_by_machine(
     return _unwrap(held, parameters)
 
 
-def first_value_steps(messages: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    """Each machine's wide row of first values as it was just after each message that filled one of its cells."""
+def first_value_steps(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
+    """Each decoded message that filled a cell of its machine's wide row of first values, with the row just after it."""
     columns = wide_columns(parameters)
-    readings = decode_parameters(messages, parameters).dropna(subset=MACHINE)
+    filled = F.coalesce(*[F.when(F.col(wide_column(name)) == F.col("filling"), name) for name in parameters])
     fillings = F.sort_array(F.array_compact(F.array(*columns)))
     return (
-        readings.groupBy(MACHINE)
+        readings.dropna(subset=MACHINE)
+        .groupBy(MACHINE)
         .agg(*_first_arrivals(parameters))
         .select("*", F.posexplode(fillings).alias("n_before", "filling"))
         .select(
             MACHINE,
             (F.col("n_before") + 1).alias("n_filled"),
-            f"filling.{MESSAGE_ID}",
-            f"filling.{RECEIVED_AT}",
+            filled.alias(PARAMETER),
+            "filling.*",
             *[F.when(F.col(name) <= F.col("filling"), F.col(name)[VALUE]).alias(name) for name in columns],
         )
     )

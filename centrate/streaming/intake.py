@@ -22,13 +22,15 @@ def archive_readings(messages: DataFrame, folder: str) -> StreamJob:
     archive = StoredTable(spark, f"{folder}/table", merge_deliveries)
     quarantine = StoredTable(spark, f"{folder}/quarantine")
 
+    def newest(decoded: DataFrame) -> DataFrame:
+        return merge_deliveries(decoded.where(F.isnull("reason")).withColumn("n_deliveries", F.lit(1)))
+
     def write(decoded: DataFrame, batch_id: int) -> None:
         rejected = decoded.where(F.isnotnull("reason")).select(MESSAGE_ID, RECEIVED_AT, PAYLOAD, "reason")
-        deliveries = decoded.where(F.isnull("reason")).withColumn("n_deliveries", F.lit(1))
         decoded.persist()
         try:
             quarantine.upsert(rejected, batch_id)
-            archive.upsert(merge_deliveries(deliveries), batch_id)
+            archive.upsert(newest(decoded), batch_id)
         finally:
             decoded.unpersist()
 
@@ -40,7 +42,8 @@ def archive_readings(messages: DataFrame, folder: str) -> StreamJob:
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col(PAYLOAD)).alias(PAYLOAD),
     )
-    return StreamJob(spark, folder, stream.writeStream.foreachBatch(write), archive.read)
+    writer = stream.writeStream.foreachBatch(write)
+    return StreamJob(spark, folder, writer, lambda: archive.read_or_empty(newest(stream).schema))
 
 
 def count_consumption(messages: DataFrame, folder: str) -> StreamJob:

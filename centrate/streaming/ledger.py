@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +17,9 @@ from centrate.storage.table import StoredTable
 
 SLICE = "time_slice"
 
-# The scan is narrowed by a list of the touched slices if they are at most this many, and else by their range.
+# The scan is narrowed by a list of the touched slices if they are at most this many, and else by a few ranges.
 MAX_LISTED_SLICES = 200
+_MAX_RANGES = 32
 
 
 class Ledger:
@@ -69,4 +72,7 @@ def _covers_slices(rows: DataFrame) -> Column:
     slices = rows.select(SLICE).distinct().take(MAX_LISTED_SLICES + 1)
     if len(slices) <= MAX_LISTED_SLICES:
         return F.col(SLICE).isin([row[SLICE] for row in slices])
-    return F.col(SLICE).between(*rows.agg(F.min(SLICE), F.max(SLICE)).first())
+    first, last = rows.agg(F.min(SLICE), F.max(SLICE)).first()
+    part = F.width_bucket(SLICE, F.lit(first), F.lit(last + 1), _MAX_RANGES)
+    ranges = rows.groupBy(part).agg(F.min(SLICE), F.max(SLICE)).collect()
+    return reduce(or_, [F.col(SLICE).between(low, high) for _, low, high in ranges])

@@ -25,6 +25,10 @@ from centrate.streaming.ledger import SLICE, Ledger
 from centrate.streaming.running import StreamJob
 from centrate.streaming.sinks import merge_rows, upsert_updates
 
+_SLICE_ERRORS = (
+    f"{MACHINE} string, recorded_on date, n_labels bigint, n_scored bigint, mse double, mae double, bias double"
+)
+
 
 def track_errors(messages: DataFrame, model: Model, label: str, max_age: timedelta, folder: str) -> StreamJob:
     """Compare each measured label with the prediction from the machine's features of at most ``max_age`` before.
@@ -59,7 +63,7 @@ def track_errors(messages: DataFrame, model: Model, label: str, max_age: timedel
             for name in ("mse", "mae", "bias")
         )
         return (
-            errors.read()
+            errors.read_or_empty(_SLICE_ERRORS)
             .groupBy(MACHINE, "recorded_on")
             .agg(
                 F.sum("n_labels").alias("n_labels"),
@@ -137,7 +141,7 @@ def track_runs(messages: DataFrame, features: Sequence[str], max_gap: timedelta,
 def keep_refitting(
     messages: DataFrame, features: Sequence[str], label: str, store: ModelStore, name: str, folder: str
 ) -> StreamJob:
-    """After every batch, save under ``name`` the linear fit to all complete snapshots so far.
+    """After every batch that touches a complete snapshot, save under ``name`` the linear fit to all of them.
 
     Moments are stored for each hour. A batch renews those of the hours that it touched, so a snapshot counts
     once, with its current values, and the fit never reads the whole history. The results are the current fit.
@@ -149,7 +153,8 @@ def keep_refitting(
     def write(readings: DataFrame, batch_id: int) -> None:
         added = ledger.add(take_snapshots(readings, parameters), batch_id)
         complete = ledger.matching(added.select(SLICE)).dropna(subset=wide_columns(parameters))
-        hourly.upsert(moments_by(complete, parameters, SLICE), batch_id)
+        if hourly.upsert(moments_by(complete, parameters, SLICE), batch_id).isEmpty():
+            return
         moments = pool_groups(hourly.read(), SLICE, len(parameters))
         fits = []
         if moments.count >= MIN_TRAINING_ROWS:
@@ -157,5 +162,11 @@ def keep_refitting(
             fits.append(fit_row(moments, LIGHT_RIDGE))
         store.save_report(name, "fit", local_frame(spark, fits, FIT_FIELDS))
 
+    def current_fit() -> DataFrame:
+        try:
+            return store.load_report(name, "fit")
+        except FileNotFoundError:
+            return local_frame(spark, [], FIT_FIELDS)
+
     writer = decode_measurements(messages, parameters).writeStream.foreachBatch(write)
-    return StreamJob(spark, folder, writer, lambda: store.load_report(name, "fit"))
+    return StreamJob(spark, folder, writer, current_fit)

@@ -1,5 +1,6 @@
 """Serving a model: predictions for a topic, for each report of a machine and for each of its minutes."""
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from centrate.functions.names import wide_column, wide_columns
 from centrate.functions.times import micros, micros_between, utc_minute
+from centrate.models.mllib import PortableModel
 from centrate.models.store import Model
+from centrate.operators.alignment import spread_values
 from centrate.operators.snapshots import take_snapshots, usable_readings
 from centrate.schema import MACHINE, PARAMETER, PAYLOAD, PREDICTION, RECEIVED_AT, RECORDED_AT, TOPIC, VALUE
 from centrate.sources.payloads import decode_measurements, decode_parameters
@@ -15,42 +18,89 @@ from centrate.storage.table import StoredTable, latest_by
 from centrate.streaming.held_values import count_seen, first_values_by_topic
 from centrate.streaming.ledger import SLICE, Ledger
 from centrate.streaming.running import StreamJob
-from centrate.streaming.sinks import upsert_updates
+from centrate.streaming.sinks import replace_on_change
 
 MAX_DELAY = timedelta(minutes=10)
 
+# Turns wide rows into the rows that a job stores.
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 def is_late(max_delay: timedelta = MAX_DELAY) -> Column:
     """Whether a message reached the broker too long after its reading was recorded."""
     return micros_between(RECORDED_AT, RECEIVED_AT) > micros(max_delay)
 
 
+def hold_first_values(
+    messages: DataFrame,
+    parameters: Sequence[str],
+    score: Scorer,
+    folder: str,
+    to_console: bool = False,
+    lenient_numbers: bool = False,
+) -> StreamJob:
+    """Store what ``score`` makes of one wide row for each topic with any message: its first value of each parameter."""
+
+    def widen_and_score(held: DataFrame) -> DataFrame:
+        return score(held.groupBy(TOPIC).agg(*spread_values(parameters)))
+
+    held = first_values_by_topic(messages, parameters, lenient_numbers)
+    return replace_on_change(held, widen_and_score, folder, to_console)
+
+
 def predict_first_values(
     messages: DataFrame, model: Model, folder: str, to_console: bool = False, lenient_numbers: bool = False
 ) -> StreamJob:
     """Score each topic's first values, which are emitted in columns named exactly like their parameters."""
-    scored = first_values_by_topic(messages, model.features, lenient_numbers).select(
+    columns = [
         TOPIC,
         *[F.col(wide_column(name)).alias(name) for name in dict.fromkeys(model.features)],
         count_seen(model.features).alias("n_seen"),
         model.prediction().alias(PREDICTION),
+    ]
+    return hold_first_values(
+        messages, model.features, lambda held: held.select(*columns), folder, to_console, lenient_numbers
     )
-    return upsert_updates(scored, [TOPIC], folder, few_keys=True, to_console=to_console)
 
 
-def predict_snapshots(messages: DataFrame, model: Model, folder: str) -> StreamJob:
-    """Score each snapshot once all its features have arrived, and again whenever one of them changes."""
+def score_snapshots(messages: DataFrame, parameters: Sequence[str], score: Scorer, folder: str) -> StreamJob:
+    """Store what ``score`` makes of each snapshot, anew whenever a part of it arrives, however late."""
     spark, keys = messages.sparkSession, [MACHINE, RECORDED_AT]
-    ledger = Ledger.of_snapshots(spark, f"{folder}/snapshots", model.features)
+    ledger = Ledger.of_snapshots(spark, f"{folder}/snapshots", parameters)
     predictions = StoredTable(spark, f"{folder}/table", latest_by(*keys))
+    stream = decode_measurements(messages, parameters)
 
     def write(readings: DataFrame, batch_id: int) -> None:
-        added = ledger.add(take_snapshots(readings, model.features), batch_id)
-        complete = ledger.matching(added.select(SLICE, *keys)).dropna(subset=wide_columns(model.features))
-        predictions.upsert(complete.select(*keys, model.prediction().alias(PREDICTION)), batch_id)
+        added = ledger.add(take_snapshots(readings, parameters), batch_id)
+        predictions.upsert(score(ledger.matching(added.select(SLICE, *keys))), batch_id)
 
-    writer = decode_measurements(messages, model.features).writeStream.foreachBatch(write)
-    return StreamJob(spark, folder, writer, predictions.read)
+    def results() -> DataFrame:
+        return predictions.read_or_empty(score(take_snapshots(stream, parameters)).schema)
+
+    return StreamJob(spark, folder, stream.writeStream.foreachBatch(write), results)
+
+
+def predict_snapshots(messages: DataFrame, model: Model, folder: str) -> StreamJob:
+    """Score each snapshot once all its features have arrived, and again whenever one of them changes."""
+
+    def score(snapshots: DataFrame) -> DataFrame:
+        complete = snapshots.dropna(subset=wide_columns(model.features))
+        return complete.select(MACHINE, RECORDED_AT, model.prediction().alias(PREDICTION))
+
+    return score_snapshots(messages, model.features, score, folder)
+
+
+def serve_portable_models(messages: DataFrame, models: Mapping[str, PortableModel], folder: str) -> StreamJob:
+    """Keep each snapshot that has any feature, with a column for each MLlib model that is NaN until it has all."""
+    features = list(dict.fromkeys(name for model in models.values() for name in model.features))
+
+    def score(snapshots: DataFrame) -> DataFrame:
+        scored = snapshots.select(MACHINE, RECORDED_AT, *wide_columns(features))
+        for name, model in models.items():
+            scored = model.with_prediction(scored, name)
+        return scored
+
+    return score_snapshots(messages, features, score, folder)
 
 
 def predict_minutes(messages: DataFrame, model: Model, folder: str, max_delay: timedelta = MAX_DELAY) -> StreamJob:
@@ -67,6 +117,10 @@ def predict_minutes(messages: DataFrame, model: Model, folder: str, max_delay: t
         F.avg(F.when(F.col(PARAMETER) == name, F.col(VALUE))).alias(wide_column(name)) for name in model.features
     ]
 
+    def score(readings: DataFrame) -> DataFrame:
+        by_minute = readings.groupBy(MACHINE, utc_minute(RECORDED_AT).alias("minute_start"))
+        return by_minute.agg(F.count("*").alias("n_readings"), *means).withColumn(PREDICTION, model.prediction())
+
     def write(readings: DataFrame, batch_id: int) -> None:
         digest = F.unhex(F.sha2(PAYLOAD, 256)).alias("digest")
         timely = readings.where(~is_late(max_delay)).select(MACHINE, RECORDED_AT, PARAMETER, digest, VALUE)
@@ -76,13 +130,8 @@ def predict_minutes(messages: DataFrame, model: Model, folder: str, max_delay: t
             added = ledger.add(timely.distinct(), batch_id)
         finally:
             readings.unpersist()
-        averaged = (
-            ledger.matching(added.select(SLICE, MACHINE))
-            .groupBy(MACHINE, utc_minute(RECORDED_AT).alias("minute_start"))
-            .agg(F.count("*").alias("n_readings"), *means)
-        )
-        minutes.upsert(averaged.withColumn(PREDICTION, model.prediction()), batch_id)
+        minutes.upsert(score(ledger.matching(added.select(SLICE, MACHINE))), batch_id)
 
     usable = usable_readings(decode_parameters(messages, model.features), model.features)
     writer = usable.select(*messages.columns, MACHINE, RECORDED_AT, PARAMETER, VALUE).writeStream
-    return StreamJob(spark, folder, writer.foreachBatch(write), minutes.read)
+    return StreamJob(spark, folder, writer.foreachBatch(write), lambda: minutes.read_or_empty(score(usable).schema))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from centrate.schema import MESSAGE_ID, RECEIVED_AT, TOPIC
+from centrate.schema import RECEIVED_AT, TOPIC
 from centrate.sources.broker import logged_messages
-from centrate.sources.tables import read_table, spread_if_small, table_path
+from centrate.sources.tables import read_table, table_path
 from centrate.storage.table import StoredTable
 
 LIVE_INTERVAL = "3 seconds"
@@ -77,8 +77,7 @@ class StreamJob(NamedTuple):
 
 def recorded_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """Stream the recorded messages of some topics straight from the broker's log."""
-    path = table_path(data_dir, "broker_messages")
-    return spread_if_small(logged_messages(spark, path, *topics), path, MESSAGE_ID)
+    return logged_messages(spark, table_path(data_dir, "broker_messages"), *topics)
 
 
 def replay_with_stops(
@@ -99,6 +98,5 @@ def replay_with_stops(
     for number, (start, end) in enumerate(pairwise([None, *sorted(stops), None])):
         stretch = recorded if start is None else recorded.where(F.col(RECEIVED_AT) >= start)
         inbox.upsert(stretch if end is None else stretch.where(F.col(RECEIVED_AT) < end), number)
-        released = logged_messages(spark, inbox.path_pattern(), topic)
-        results = build(spread_if_small(released, inbox.folder, MESSAGE_ID)).catch_up()
+        results = build(logged_messages(spark, inbox.path_pattern(), topic)).catch_up()
     return results

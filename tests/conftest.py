@@ -42,13 +42,23 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(tables_dir) -> str:
+    return os.path.join(tables_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(tables_dir) -> str:
+    return os.path.join(tables_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir) -> str:
+    return os.path.join(tables_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

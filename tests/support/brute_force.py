@@ -42,15 +42,19 @@ def states(readings: list[Reading], parameters: Sequence[str] = OPERATING_STATE)
     return {found[0]: values for values, found in positions.items() if len(found) > 1}
 
 
-def snapshots(readings: list[Reading], parameters: Sequence[str] = OPERATING_STATE) -> dict[tuple, list[float]]:
-    """The complete snapshots by (time, machine), in that order."""
+def snapshot_values(readings: list[Reading]) -> dict[tuple, dict[str, float]]:
+    """Each parameter's greatest finite value by (time, machine), in that order."""
     seen = defaultdict(lambda: defaultdict(list))
     for row in readings:
         if row.id_macchina is not None and row.data_registrazione is not None and finite(row.valore):
             seen[row.data_registrazione, row.id_macchina][row.nome_parametro].append(row.valore)
-    return {
-        key: [max(seen[key][name]) for name in parameters] for key in sorted(seen) if seen[key].keys() >= {*parameters}
-    }
+    return {key: {name: max(values) for name, values in seen[key].items()} for key in sorted(seen)}
+
+
+def snapshots(readings: list[Reading], parameters: Sequence[str] = OPERATING_STATE) -> dict[tuple, list[float]]:
+    """The complete snapshots by (time, machine), in that order."""
+    found = snapshot_values(readings)
+    return {key: [found[key][name] for name in parameters] for key in found if found[key].keys() >= {*parameters}}
 
 
 def matrix(rows: dict, keep=lambda key: True) -> np.ndarray:

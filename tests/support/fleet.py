@@ -39,6 +39,22 @@ _WRONG_NAMES = (
     "row_id",
 )
 
+SITE_FILES = {
+    "città 1.csv": [
+        '\ufeff"VALORE","a,b",,Nome_Parametro,data_registrazione,note,note',
+        '1.5,x,,"p, ""q""",2025-10-04 05:06:07,,',
+        "",
+        '"1,35",x,,p,2025-10-04T05:06:07.25+01:00,,',
+        '"","","","","04/10/2025 05:06:07","",""',
+        "2,x,,p,2025-10-04 05:06:07,",
+    ],
+    "other order.csv": ["data_registrazione,id,nome_parametro,valore", "2025-02-30 00:00:00, r ,p,NaN"],
+    "twice.csv": ["valore,Valore,nome_parametro,data_registrazione", "1,2,p,"],
+    "padded.csv": ["valore, nome_parametro,data_registrazione", "1,p,"],
+    "semicolons.csv": ["valore;nome_parametro;data_registrazione", "1;p;"],
+    "header only.csv": ["valore,nome_parametro,data_registrazione"],
+}
+
 _TEXT, _REAL, _TIME = pa.string(), pa.float64(), pa.timestamp("us", "UTC")
 _REALS = pa.list_(_REAL)
 _SCALED = {"model_name": _TEXT, "feature_names": pa.list_(_TEXT), "means": _REALS, "stddevs": _REALS}
@@ -46,6 +62,7 @@ _SPLIT = pa.struct({"sample": _REAL, "train": _REAL, "test": _REAL, "random_stat
 SCHEMAS = {
     "readings": dict(zip(READING_COLUMNS, [_TEXT, _TEXT, _REAL, _TIME, _TIME, _TIME, _TEXT, _TEXT])),
     "export_lines": {"line_id": pa.int64(), "file_name": _TEXT, "line_no": pa.int32(), "line_text": _TEXT},
+    "site_lines": {"line_id": pa.int64(), "file_name": _TEXT, "line_no": pa.int32(), "line_text": _TEXT},
     "broker_messages": {
         "message_id": pa.int64(),
         "topic": _TEXT,
@@ -113,6 +130,23 @@ class Fleet:
         return str(folder)
 
 
+class MessageLog:
+    """A broker's log in a data folder, which grows by one file with each delivery."""
+
+    def __init__(self, data_dir: str):
+        self.data_dir = data_dir
+        self._folder = Path(data_dir, "broker_messages.parquet")
+        self._folder.mkdir()
+
+    def deliver(self, readings: list[Reading], first_id: int | None = None, received_at=utc(2025, 1, 1)) -> None:
+        number = len(list(self._folder.iterdir()))
+        numbered = enumerate(map(payload, readings), start=first_id or 1000 * number)
+        rows = [(message_id, MACHINE_TOPIC, 0, message_id, received_at, text) for message_id, text in numbered]
+        # A live job must not see a half-written file.
+        write_table("broker_messages", rows, self._folder / "_next")
+        (self._folder / "_next").rename(self._folder / f"{number}.parquet")
+
+
 def payload(reading: Reading, **overrides) -> bytes:
     fields = dict(zip(WIRE_FIELDS, reading)) | overrides
     return json.dumps(fields, default=datetime.isoformat, ensure_ascii=False).encode()
@@ -129,14 +163,15 @@ def csv_line(reading: Reading, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return line.getvalue()
 
 
+def numbered_lines(lines_by_file: dict[str, list[str]]) -> list[tuple]:
+    """Rows of a table of lines for the files."""
+    numbered = [(name, *line) for name, lines in lines_by_file.items() for line in enumerate(lines, start=1)]
+    return [(line_id, *line) for line_id, line in enumerate(numbered)]
+
+
 def export_of(lines_by_file: dict[str, list[str]]) -> list[tuple]:
     """Rows of ``export_lines`` for the files, each of which gets a header."""
-    numbered = [
-        (name, number, text)
-        for name, lines in lines_by_file.items()
-        for number, text in enumerate([",".join(WIRE_FIELDS), *lines], start=1)
-    ]
-    return [(line_id, *line) for line_id, line in enumerate(numbered)]
+    return numbered_lines({name: [",".join(WIRE_FIELDS), *lines] for name, lines in lines_by_file.items()})
 
 
 def reports(states: list[tuple], machine: str = "m1", start: datetime = utc(2024, 1, 1)) -> list[Reading]:
@@ -157,6 +192,7 @@ def build_fleet(seed: int = 1) -> Fleet:
     tables = {
         "readings": archive,
         "export_lines": _export(exported, archive, chance),
+        "site_lines": numbered_lines(SITE_FILES),
         "broker_messages": _messages(streamed, chance),
         "machine_models": _machine_models(archive, chance),
         "sensor_catalog": [(name, None, *_RANGES.get(name, (0, 8))) for name in CATALOG],

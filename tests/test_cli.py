@@ -39,8 +39,9 @@ def test_a_model_is_trained_from_files_and_served(command, odd_dir, tmp_path, ca
         "dataset_partitioning": {"sample": 1, "train": 3, "test": 1, "seed": 7},
     }
     command("train", request, "-o", "daily", "--pipeline", str(tmp_path / "pipeline"))
-    assert json.loads(capsys.readouterr().out)["r2"] > 0.99
-    regression = PipelineModel.load(str(tmp_path / "pipeline")).stages[-1]
+    outcome = json.loads(capsys.readouterr().out)
+    assert outcome["r2"] > 0.99
+    regression = PipelineModel.load(outcome["pipeline"]).stages[-1]
     assert regression.coefficients.toArray() == pytest.approx([2, -3, 0, 0, 0], abs=0.1)
 
     main(["report", "tuning", "-m", "daily", "--models", str(tmp_path / "models")])

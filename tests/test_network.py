@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from centrate.functions.names import wide_columns
 from centrate.models import network_training
 from centrate.models.adam import Learner, as_layers, initial_state, layer_shapes
-from centrate.models.network_training import Recipe, fit_network, shard_count
+from centrate.models.network_training import Recipe, fit_network
 from centrate.models.scaler import Scaler
 from centrate.models.store import ModelStore
 from centrate.operators.moments import collect_moments
-from centrate.plans import evaluation
+from centrate.plans import evaluation, training
 from centrate.plans.common_sql import COMPLETE_SNAPSHOTS, STATE
 from centrate.plant import TURBIDITY
 from tests.support import brute_force
@@ -63,17 +63,18 @@ def test_equal_inputs_give_equal_predictions_in_batches_of_any_size():
     assert len({value for count in (1, 7, 384, 1001) for value in layers.predict(np.tile(row, (count, 1)))}) == 1
 
 
-def test_shards_are_never_one_and_never_too_large():
-    assert shard_count(1) == 2
-    assert 10**12 / shard_count(10**12) <= network_training.MAX_SHARD_ROWS
-
-
 def test_the_network_learns_what_a_linear_model_cannot(curved):
     _, history = train(curved, Recipe(epochs=10))
     rows = np.array(curved.drop("number").collect())
     assert history[-1].validation_mse < brute_force.rmse(rows, brute_force.fit(rows)) ** 2 / 20
 
 
+def test_it_still_does_when_sixty_four_shards_are_averaged(curved):
+    _, history = train(curved, Recipe(epochs=20, shards=64))
+    rows = np.array(curved.drop("number").collect())
+    assert history[-1].validation_mse < brute_force.rmse(rows, brute_force.fit(rows)) ** 2 / 4
+
+
 def test_huge_labels_do_not_overflow_the_training(curved):
     label = wide_columns(["label"])[0]
     _, history = train(curved.withColumn(label, F.col(label) * 1e30), Recipe(epochs=1))
@@ -99,6 +100,7 @@ def test_the_saved_network_gives_the_last_errors_of_the_learning_curve(spark, fl
     assert [row[0] for row in curve] == list(range(1, 51))
     assert curve[-1] == pytest.approx((50, n_train, len(rows) - n_train, *measures))
     assert curve[-1][3] < curve[0][3]
+    assert ModelStore(spark, str(tmp_path)).load_report("network", "recipe").first().shards == Recipe.shards
 
 
 def test_the_network_beats_least_squares_on_the_latest_snapshots(spark, medium_dir):
@@ -108,6 +110,17 @@ def test_the_network_beats_least_squares_on_the_latest_snapshots(spark, medium_d
     assert last.validation_mse < brute_force.rmse(latest, brute_force.fit(earlier)) ** 2
 
 
+def test_the_trained_network_beats_least_squares_on_the_test_states(spark, large_dir):
+    result = training.train_network(spark, large_dir).toPandas()
+    train_rows, test_rows = (result[result.subset == name].iloc[:, 1:7].to_numpy() for name in ("train", "test"))
+    assert len(result) >= 1500 and result.test_mse[0] < brute_force.rmse(test_rows, brute_force.fit(train_rows)) ** 2
+
+
+def test_the_network_beats_the_linear_model_on_later_snapshots(spark, large_dir):
+    rows = evaluation.compare_linear_network(spark, large_dir).toPandas()
+    assert np.mean((rows.network_prediction - rows.label) ** 2) < np.mean((rows.linear_prediction - rows.label) ** 2)
+
+
 def test_both_models_are_compared_on_later_snapshots(spark, fleet, odd_dir, tmp_path):
     snapshots = brute_force.snapshots(fleet.tables["readings"], [*ALL_FEATURES, TURBIDITY])
     linear = brute_force.fit(brute_force.matrix(snapshots, lambda key: key[0] < utc(2024, 10, 1)), 0.01)

@@ -16,7 +16,7 @@ from centrate.storage import table
 from centrate.storage.table import load_table
 from centrate.streaming.predictions import predict_first_values
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
-from tests.support.fleet import ALL_FEATURES, Fleet, Reading, payload, utc, write_table
+from tests.support.fleet import ALL_FEATURES, Fleet, Reading, csv_line, export_of, payload, utc, write_table
 
 
 def test_every_exact_name_can_be_recovered_from_the_wide_table(spark, fleet, odd_dir, tmp_path):
@@ -49,9 +49,20 @@ def test_merging_the_same_export_again_changes_nothing(spark, fleet, odd_dir, tm
     assert set_aside.count() == sum(row.id is None for row in fleet.tables["readings"])
 
 
+def test_a_small_export_writes_only_its_inserted_and_updated_rows(spark, tmp_path):
+    archive = [Reading(str(number), valore=1.0, updatedat=utc(2024, 1, 2)) for number in range(500)]
+    exported = [Reading(key, valore=2.0, updatedat=utc(2024, 1, day)) for key, day in zip(["1", "2", "3", "new"], [1, 2, 3, 1])]
+    tables = {"readings": archive, "export_lines": export_of({"a.csv": list(map(csv_line, exported))})}
+    assert export.csv_merge_archive(spark, Fleet(tables).write(tmp_path / "data"), str(tmp_path)).count() == 501
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/merged/v00000001/*").select("id"), [("3",), ("new",)])
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        serving.stream_predict_selected,
+        serving.stream_first_value_updates,
+        monitoring.stream_turbidity_alarms,
         serving.stream_predict_restart,
         serving.stream_latest_predictions,
         serving.stream_minute_predictions,
@@ -102,7 +113,7 @@ def test_each_first_value_update_is_written_exactly_once(spark, settings, fleet,
     for number, part in enumerate([in_order[:15], in_order[15:60], in_order[60:]]):
         write_table("broker_messages", part, log / f"{number}.parquet")
         serving.stream_first_value_updates(spark, data_dir, output)
-    everything_written = spark.read.parquet(f"{output}/table/*/*")
+    everything_written = spark.read.parquet(f"{output}/table/*/*").drop("nome_parametro", "valore")
     assert_matches_sql(everything_written, data_dir, serving_sql.FIRST_VALUE_UPDATES)
 
 
@@ -129,8 +140,9 @@ def test_a_model_with_other_features_can_be_served(spark, odd_dir):
     assert row.prediction == pytest.approx(model.intercept + sum(terms))
 
 
-def test_the_live_job_prints_its_prediction(spark, odd_dir, capsys):
-    (expected,) = run_sql(odd_dir, serving_sql.FIRST_SETTINGS_PREDICTION)[1]
+def test_a_replay_of_the_live_job_prints_the_prediction_from_its_subscription_on(spark, fleet, odd_dir, tmp_path, capsys):
+    since = [message for message in fleet.tables["broker_messages"] if message[4] >= serving.REPLAYED_SUBSCRIPTION]
+    (expected,) = run_sql(fleet.having(broker_messages=since).write(tmp_path), serving_sql.FIRST_SETTINGS_PREDICTION)[1]
     assert_same_rows(serving.stream_live_console(spark, odd_dir).select(*SETTINGS, "prediction"), [expected])
     assert SETTINGS[0] in capsys.readouterr().out
 

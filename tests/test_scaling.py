@@ -18,10 +18,12 @@ from centrate.schema import MACHINE, RECORDED_AT, ROW_ID
 from centrate.sources.broker import MAX_FILES_PER_BATCH
 from centrate.sources.payloads import decode_payloads, repair_readings
 from centrate.sources.tables import read_archive, read_table
+from centrate.storage.workspace import materialize
 from centrate.streaming import ledger
+from centrate.streaming.held_values import first_values_by_topic
 from centrate.streaming.sinks import PARTITIONS_FOR_FEW_KEYS
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.fleet import utc
+from tests.support.fleet import Fleet, reports, utc
 
 
 @pytest.fixture
@@ -54,8 +56,33 @@ def test_identical_rows_of_one_series_are_numbered_by_many_tasks(spark, settings
 
 def test_ranges_do_not_depend_on_the_order_in_which_shuffled_rows_arrive(spark):
     scanned = spark.range(0, 5000, numPartitions=1)
-    for rows, n_places in [(scanned, 5), (scanned.repartition(2, F.lit(0)), 1)]:
-        assert rows.select(_place_in_input(rows)).distinct().count() == n_places
+    for shuffled, n_places in [(False, 5), (True, 1)]:
+        assert scanned.select(_place_in_input(shuffled)).distinct().count() == n_places
+
+
+def test_ranges_follow_the_size_of_the_input_and_not_the_shuffle_width(spark):
+    numbered = number_rows(spark.range(0, 40_000, numPartitions=100), [], ["id"], [])
+    assert sum("/ranges-" in file for file in numbered.inputFiles()) >= 100
+
+
+def test_incremental_alignment_finds_the_added_readings_at_the_scan_and_sorts_only_tails(spark, tmp_path, monkeypatch):
+    readings = [row._replace(createdat=utc(2024, 1, 1)) for row in reports([(float(k),) * 6 for k in range(100)])]
+    readings[-18] = readings[-18]._replace(createdat=utc(2024, 11, 1))
+    data_dir, staged = Fleet({"readings": readings}).write(tmp_path), []
+
+    def recording(rows, label):
+        staged.append((label, rows.count(), rows._jdf.queryExecution().executedPlan().toString()))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(small_data, "materialize", recording)
+    monkeypatch.setattr("centrate.operators.alignment.materialize", recording)
+    assert alignment.align_incremental(spark, data_dir).where("outcome = 'updated'").count() == 3
+    assert re.search(r"FileScan.*DataFilters: \[[^\]]*createdat", staged[0][2])
+    assert [n_rows for label, n_rows, _ in staged if label == "tails"] == [3]
+
+
+def test_held_values_are_aggregated_without_a_sort(spark, odd_dir, plan_of):
+    assert "Sort" not in plan_of(first_values_by_topic(read_table(spark, odd_dir, "broker_messages"), ["a", "b"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

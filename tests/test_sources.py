@@ -11,15 +11,16 @@ from centrate.config import ConfigError
 from centrate.functions.parsing import parse_instant, parse_number
 from centrate.models.store import UnknownModelError
 from centrate.operators.small_data import local_frame
-from centrate.plans import export, scoring, serving
+from centrate.plans import export, monitoring, scoring, serving
 from centrate.schema import MESSAGE_SCHEMA, PARAMETER, READING_ID, RECORDED_AT, VALUE
 from centrate.sources.broker import from_kafka_records
-from centrate.sources.export import HEADER, parse_lines, read_by_header, read_export, restore_lines, restore_readings
+from centrate.sources.csv_lines import restore_lines
+from centrate.sources.export import HEADER, parse_lines, read_by_header, read_export, restore_readings
 from centrate.sources.payloads import WELL_FORMED, decode_parameters, decode_payloads, repair_readings
 from centrate.sources.tables import open_export, open_export_lines, read_table
 from centrate.storage import files
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.fleet import export_of, utc
+from tests.support.fleet import SITE_FILES, Fleet, export_of, utc
 
 
 def payloads(spark, texts):
@@ -80,33 +81,66 @@ def test_another_encoding_can_be_read(spark, tmp_path):
     assert read_export(spark, str(tmp_path), "ISO-8859-1").first()[PARAMETER] == "umidità"
 
 
-def test_files_of_another_layout_are_read_by_their_header(spark, tmp_path):
-    lines = ["1.5,x,a,2025-01-01 00:00:01Z", "n/d,x,b,1735689602", "3,x,c,1735689603000", "4,x,d,never", "5,x,e"]
-    (tmp_path / "other.csv").write_text("\n".join(["VALORE,site.name,nome_parametro,data_registrazione", *lines]))
-    times = [utc(2025, 1, 1, 0, 0, second) for second in (1, 2, 3)]
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "sites").mkdir()
+    for name, lines in SITE_FILES.items():
+        (tmp_path / "sites" / name).write_text("\n".join(lines), encoding="utf-8")
+    loaded = export.csv_read_by_header(spark, str(tmp_path))
     assert_same_rows(
-        read_by_header(spark, str(tmp_path)).select(PARAMETER, VALUE, RECORDED_AT, READING_ID),
-        zip("abcde", [1.5, None, 3.0, 4.0, 5.0], [*times, None, None], [None] * 5),
+        loaded.select("file_name", "status", READING_ID, PARAMETER, VALUE, RECORDED_AT),
+        [
+            ("città 1.csv", "ok", None, 'p, "q"', 1.5, utc(2025, 10, 4, 5, 6, 7)),
+            ("città 1.csv", "bad_value", None, "p", None, utc(2025, 10, 4, 4, 6, 7, 250_000)),
+            ("città 1.csv", "bad_value", None, None, None, None),
+            ("città 1.csv", "bad_shape", None, None, None, None),
+            ("other order.csv", "bad_value", " r ", "p", math.nan, None),
+            *[(f"{name}.csv", "bad_header", None, None, None, None) for name in ("twice", "padded", "semicolons")],
+        ],
     )
+
+
+def test_training_files_may_count_time_in_a_stated_unit_but_need_a_sound_header(spark, tmp_path):
+    lines = ["1.5,x,a,1970-01-01 00:00:01Z", "n/d,x,b,2000", "4,x,c,never", "5,x,d"]
+    (tmp_path / "other.csv").write_text("\n".join(["VALORE,site.name,nome_parametro,data_registrazione", *lines]))
+    for unit, time in {None: None, "seconds": utc(1970, 1, 1, 0, 33, 20), "milliseconds": utc(1970, 1, 1, 0, 0, 2)}.items():
+        assert_same_rows(
+            read_by_header(spark, str(tmp_path), epoch_unit=unit).select(PARAMETER, VALUE, RECORDED_AT, READING_ID),
+            [("a", 1.5, utc(1970, 1, 1, 0, 0, 1), None), ("b", None, time, None), ("c", 4.0, None, None)],
+        )
     (tmp_path / "other.csv").write_text("valore,nome_parametro\n1,a")
     with pytest.raises(ConfigError, match=RECORDED_AT):
         read_by_header(spark, str(tmp_path))
 
 
+def test_neither_a_long_file_name_nor_an_odd_character_harms_any_line(spark, tmp_path):
+    name = "выгрузка_показаний_центрифуги_2025.csv"
+    ids = ["x\uffffy", "clean", "\ufffe", "\ufdd0", "\ufdd1", "a\x00b", "\x1f", "#", "last"]
+    lines = [f"{reading_id},m,1,,,,p," for reading_id in ids]
+    from_table = Fleet({"export_lines": export_of({name: lines})}).write(tmp_path / "table")
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / name).write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    for data_dir in (from_table, str(tmp_path)):
+        loaded = export.csv_load_readings(spark, data_dir).select("file_name", "status", READING_ID)
+        assert_same_rows(loaded, [(name, "ok", reading_id) for reading_id in ids])
+        with open_export(spark, data_dir) as readings:
+            assert_same_rows(readings.select(READING_ID), loaded.select(READING_ID))
+
+
 def test_a_large_file_is_restored_in_parts_without_losing_a_line(spark, odd_dir, tmp_path, settings):
     settings({"spark.sql.files.maxRecordsPerFile": "400"})
     stored = read_table(spark, odd_dir, "export_lines")
-    restored = restore_lines(stored, str(tmp_path / "files"))
+    restored = restore_lines(stored, str(tmp_path / "files")).drop("file")
     assert_same_rows(restored, stored.where("line_no > 1 AND line_text != ''").select("file_name", "line_text"))
     parts = [path.read_text(encoding="utf-8").splitlines() for path in tmp_path.rglob("part-*")]
-    assert all(lines[0] == HEADER and len(lines) <= 401 for lines in parts)
+    assert len(parts) > 1 and all(lines[0] == "file,line" and len(lines) <= 401 for lines in parts)
+    assert not any(path.is_dir() for path in (tmp_path / "files").iterdir())
 
 
 def test_lines_that_csv_writers_like_to_change_are_restored_as_they_are(spark, tmp_path):
     lines = [" ", "\t ", "#a,m,1,,,,p,", ' a ,"m",1,,,,"p, ""q""", ', "\\,m,1,,,,\\,\\", '"']
     rows = export_of({"": lines, "_hidden": lines[:1]})
     stored = local_frame(spark, rows, "line_id bigint, file_name string, line_no int, line_text string")
-    restored = restore_lines(stored, str(tmp_path / "lines"))
+    restored = restore_lines(stored, str(tmp_path / "lines")).drop("file")
     assert_same_rows(restored, [("_hidden", " "), *(("", line) for line in lines)])
     readings = restore_readings(stored, str(tmp_path / "readings"))
     assert_same_rows(readings.select(READING_ID, PARAMETER), [("#a", "p"), (" a ", 'p, "q"'), ("\\", "\\")])
@@ -130,6 +164,12 @@ def test_each_field_of_a_payload_is_read_on_its_own(spark):
         (b'{"valore":true,"data_registrazione":99999999999999999999}', True, None, None, None),
         (b'{"id":"7","valore":7,"x":{"valore":"7"},"data_registrazione":"7"}', True, "7", 7.0, None),
         (b'{"valore":"\\u0037","data_registrazione":7}', True, None, None, utc(1970, 1, 1, 0, 0, 7)),
+        (b'{"id":"d","valore":0,"extra":{"k":"0","k":"1"}}', True, "d", 0.0, None),
+        (b'{"id":"d","valore":"0","extra":{"k":0,"k":1}}', True, "d", None, None),
+        (b'{"valore":1e400}', True, None, math.inf, None),
+        (b'{"valore":-1e400}', True, None, -math.inf, None),
+        (b'{"valore":"Infinity"}', True, None, None, None),
+        (b'{"id":"x","valore":1},{"id":"end of payload"}]junk', False, None, None, None),
         (b'{"id":"a"} {"id":"b"}', False, None, None, None),
         (b'{"id":"a","valore":NaN}', False, None, None, None),
         (b'{"id":"a",}', False, None, None, None),
@@ -148,7 +188,7 @@ def test_quoted_numbers_are_read_only_on_request(spark):
 def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, odd_dir, capsys):
     messages = read_table(spark, odd_dir, "broker_messages")
     decode_parameters(messages, ["a", "b"]).dropna(subset=[VALUE, RECORDED_AT]).explain("formatted")
-    assert capsys.readouterr().out.count("from_json") == 1
+    assert capsys.readouterr().out.count("from_json(ArrayType") == 1
 
 
 def test_a_name_that_fits_several_catalog_entries_becomes_the_least(spark):
@@ -178,7 +218,13 @@ def test_kafka_records_become_messages_in_the_order_of_their_offsets(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [scoring.score_aligned_rows, scoring.score_network, serving.stream_predict_selected, serving.stream_predict_all],
+    [
+        scoring.score_aligned_rows,
+        scoring.score_network,
+        serving.stream_predict_selected,
+        serving.stream_predict_all,
+        monitoring.stream_turbidity_alarms,
+    ],
 )
 def test_an_unknown_model_is_refused_before_anything_is_written(spark, odd_dir, tmp_path, job):
     with pytest.raises(UnknownModelError):

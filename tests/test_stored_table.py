@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from centrate.operators.small_data import local_frame
+from centrate.settings import RETAINED_VERSIONS
 from centrate.storage import files
 from centrate.storage import table as table_module
 from centrate.storage.table import StoredTable, latest_by, load_table, save_table
-from centrate.storage.workspace import materialize, shared_root
+from centrate.storage.workspace import materialize, scratch_scope, shared_root
 from tests.support.compare import assert_same_rows
 
 
@@ -75,6 +76,28 @@ def test_a_long_running_writer_does_not_list_its_ever_growing_folder(spark, rows
     assert_same_rows(StoredTable(spark, str(tmp_path), latest_by("key")).read(), [("a", 2)])
 
 
+def test_a_long_running_writer_keeps_few_folders_and_removes_only_its_own(spark, settings, tmp_path):
+    def open_table() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+
+    settings({RETAINED_VERSIONS.key: "3"})
+    one = local_frame(spark, [("a", 1)], "key string, n bigint")
+    open_table().upsert(one, 0)
+    table = open_table()
+    for version in [*range(1, 100), 99, 50]:
+        table.upsert(one, version)
+        assert len(list(tmp_path.iterdir())) <= 20
+    open_table().upsert(one, 99)
+    assert_same_rows(open_table().read(), [("a", 100)])
+    assert (tmp_path / "v00000000").exists() and not (tmp_path / "v00000001").exists()
+
+
+def test_scratch_tables_go_with_their_scope_unless_they_are_to_last(spark):
+    with scratch_scope():
+        passing, lasting = (materialize(spark.range(3), "x", lasting).inputFiles()[0] for lasting in (False, True))
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
+
 def test_writers_that_take_turns_see_each_others_versions(spark, rows, tmp_path):
     one, other = (StoredTable(spark, str(tmp_path), latest_by("key")) for _ in range(2))
     one.upsert(rows(("a", 1)), 0)

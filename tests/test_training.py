@@ -1,21 +1,28 @@
 """The training workflows, from the CSV export to a saved model."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from centrate.config import ConfigError, TrainingConfig
+from centrate.functions.names import wide_column
 from centrate.models.linear import LinearModel
+from centrate.models.mllib import current_location
 from centrate.models.scaler import Scaler
 from centrate.models.store import ModelStore, UnknownModelError
-from centrate.models.training import train_model
+from centrate.models.training import draw_fold, train_model
+from centrate.operators import cleaning
 from centrate.plans import training
 from centrate.plant import OPERATING_STATE, SETTINGS, TURBIDITY
 from centrate.schema import READING_SCHEMA
+from centrate.storage import files
+from centrate.storage.workspace import shared_root
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
-from tests.support.fleet import ALL_FEATURES, CATALOG, LATITUDE, reports
+from tests.support.fleet import ALL_FEATURES, CATALOG, LATITUDE, export_of, reports
 
 
 def check_linear_run(result, states: dict, store: ModelStore, name: str) -> None:
@@ -69,7 +76,8 @@ def test_network_on_the_settings(spark, odd_dir, tmp_path):
     assert len(history) == 50 and history[-1].train_mse < history[0].train_mse
 
 
-def test_the_mllib_pipeline_predicts_like_the_tuned_model_and_keeps_incomplete_rows(spark, odd_dir, tmp_path):
+def test_the_mllib_pipeline_replaces_an_older_one_and_predicts_like_the_tuned_model(spark, small_dir, odd_dir, tmp_path):
+    training.train_mllib_pipeline(spark, small_dir, str(tmp_path))
     result = training.train_mllib_pipeline(spark, odd_dir, str(tmp_path)).toPandas()
     assert sorted(result.first_row) == sorted(brute_force.states(brute_force.exported_readings(odd_dir)))
     best = ModelStore(spark, str(tmp_path)).load_report("linear_selected", "tuning").where("is_best").first()
@@ -78,7 +86,8 @@ def test_the_mllib_pipeline_predicts_like_the_tuned_model_and_keeps_incomplete_r
     assert result.prediction.to_numpy() == pytest.approx(rows[:, :-1] @ model[:-1] + model[-1], abs=1e-4)
 
     incomplete = spark.range(1).select(*[F.lit(None).cast("double").alias(name) for name in SETTINGS])
-    assert np.isnan(PipelineModel.load(f"{tmp_path}/pipeline").transform(incomplete).first().prediction)
+    pipeline = PipelineModel.load(current_location(spark, f"{tmp_path}/pipeline"))
+    assert np.isnan(pipeline.transform(incomplete).first().prediction)
 
 
 @pytest.mark.parametrize(
@@ -123,6 +132,57 @@ def test_requests_are_checked_and_the_sound_ones_run(spark, odd_dir, tmp_path):
     assert not (output / "refused").exists() and not list((output / "mean").rglob("profile"))
 
 
+def test_stray_names_stop_only_the_requests_that_want_a_column_for_each(spark, fleet, tmp_path):
+    strays = export_of({"strays.csv": [f",m1,1,,,,stray {number}," for number in range(10_001)]})
+    data_dir = fleet.having(export_lines=fleet.tables["export_lines"] + strays).write(tmp_path)
+    result = {row["config_name"]: row for row in records(training.train_from_configs(spark, data_dir))}
+    assert len(result) == len(fleet.tables["train_configs"]) and result["plain"]["test_rmse"] > 0
+    assert {name for name, row in result.items() if row["status"] == "too_many_parameters"} == {"pressure", "tiny sample"}
+
+
+def test_a_request_that_breaks_down_does_not_stop_the_others(spark, odd_dir, tmp_path):
+    (tmp_path / "mean").write_text("a file where a model's folder should go")
+    result = {row["config_name"]: row for row in records(training.train_from_configs(spark, odd_dir, str(tmp_path)))}
+    assert result["label only"]["status"] == "failed" and result["plain"]["test_rmse"] > 0
+
+
+def test_training_leaves_no_copy_of_the_readings(spark, odd_dir):
+    scratch = f"{shared_root(spark)}/centrate-scratch"
+    before = set(files.children(spark, scratch))
+    training.train_linear_selected(spark, odd_dir)
+    assert {name.partition("-")[0] for name in set(files.children(spark, scratch)) - before} == {"states"}
+
+
+@pytest.mark.parametrize("n_states", [3, 10])
+def test_few_states_still_fill_three_folds(spark, n_states):
+    states = spark.range(n_states).select(F.col("id").cast("double").alias(wide_column("a")))
+    for seed in range(8):
+        assert states.select(draw_fold(states, ["a"], seed)).distinct().count() == 3
+
+
+def test_equal_rows_are_sampled_one_by_one_and_repeatably(spark, monkeypatch):
+    copies = spark.range(1000).select(F.lit("a").alias("x"), F.lit(None).cast("double").alias("y"))
+    n_sampled = cleaning.sample_by_content(copies, 0.5, seed=1).count()
+    monkeypatch.setattr(cleaning, "_COPIES_PER_TASK", 70)
+    assert 440 < n_sampled < 560 and cleaning.sample_by_content(copies.repartition(3), 0.5, seed=1).count() == n_sampled
+
+
+def test_the_sample_the_weights_and_the_seed_of_a_request_are_honoured(spark, tmp_path):
+    readings = spark.createDataFrame(reports([(float(value),) for value in range(2000)]), READING_SCHEMA)
+    split = {"sample": 0.25, "train": 3, "test": 2, "random_state": 7}
+    request = {"model_name": "m", "training_type": "lr", "params": SETTINGS[:1], "prediction_feature": SETTINGS[0]}
+    config = TrainingConfig.from_mapping(request | {"dataset_partitioning": split, "min_occurrences": 1})
+
+    def subsets(config: TrainingConfig) -> dict[float, str]:
+        run = train_model(readings, SETTINGS[:1], config, ModelStore(spark, str(tmp_path)))
+        return dict(run.states.select(wide_column(SETTINGS[0]), "subset").collect())
+
+    drawn, reseeded = subsets(config), subsets(replace(config, seed=8))
+    assert 430 < len(drawn) < 570 and 0.33 < np.mean([subset == "test" for subset in drawn.values()]) < 0.47
+    assert subsets(config) == drawn and len(drawn.keys() & reseeded.keys()) < 200
+    assert any(reseeded[value] != drawn[value] for value in drawn.keys() & reseeded.keys())
+
+
 def test_one_request_runs_by_name_under_another_output_name(spark, odd_dir, tmp_path):
     run = training.train_named_config(spark, odd_dir, "plain", "renamed", str(tmp_path))
     assert ModelStore(spark, str(tmp_path)).load("renamed") == run.model
