@@ -12,7 +12,7 @@ import numpy as np
 class MemoryBudget:
     """How large an array may be to stay in memory, and how many of its items are worked on at once."""
 
-    array_bytes: int = 16 << 20
+    array_bytes: int = 48 << 20
     batch_items: int = 1 << 16
 
     def array(self, shape: int | tuple[int, ...], dtype: type) -> np.ndarray:

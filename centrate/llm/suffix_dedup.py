@@ -53,7 +53,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     min_length: int = 100,
     crowd: int = 512,
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 4 << 20,
     block_bytes: int = 2 << 20,
     budget: MemoryBudget = MemoryBudget(),
 ) -> DataFrame:
