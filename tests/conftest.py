@@ -43,7 +43,7 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
-    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1")
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of the sf* tables")
 
 
 @pytest.fixture(scope="session")

@@ -27,12 +27,16 @@ def train(rows, recipe: Recipe):
     return fit_network(rows, "label", validates, Scaler.identity(["a", "b"]), moments, recipe)
 
 
+def curved_rows(spark, n_rows: int):
+    """Rows of a law that no straight line can follow."""
+    a, b = np.random.default_rng(0).uniform(-2, 2, (2, n_rows))
+    rows = zip(range(n_rows), a.tolist(), b.tolist(), (np.abs(a) * b).tolist())
+    return spark.createDataFrame(rows, ["number", *wide_columns(["a", "b", "label"])])
+
+
 @pytest.fixture(scope="module")
 def curved(spark):
-    """Rows of a law that no straight line can follow."""
-    a, b = np.random.default_rng(0).uniform(-2, 2, (2, 8000))
-    rows = zip(range(8000), a.tolist(), b.tolist(), (np.abs(a) * b).tolist())
-    return spark.createDataFrame(rows, ["number", *wide_columns(["a", "b", "label"])]).cache()
+    return curved_rows(spark, 8000).cache()
 
 
 def test_the_gradient_is_the_slope_of_the_error():
@@ -69,8 +73,8 @@ def test_the_network_learns_what_a_linear_model_cannot(curved):
     assert history[-1].validation_mse < brute_force.rmse(rows, brute_force.fit(rows)) ** 2 / 20
 
 
-def test_it_still_does_when_sixty_four_shards_are_averaged(curved):
-    _, history = train(curved, Recipe(epochs=20, shards=64))
+def test_it_still_does_when_sixty_four_shards_are_averaged(spark, curved):
+    _, history = train(curved_rows(spark, 80_000), Recipe(epochs=10, shards=64))
     rows = np.array(curved.drop("number").collect())
     assert history[-1].validation_mse < brute_force.rmse(rows, brute_force.fit(rows)) ** 2 / 4
 

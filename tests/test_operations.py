@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -87,11 +88,11 @@ def test_a_new_model_replaces_the_old_one_only_if_it_does_better(spark, fleet, t
 def test_late_messages_move_join_split_and_withdraw_alarms(spark, tmp_path):
     passes_through = ("selected_raw", ["level"], [0.0], [1.0], [1.0], 0.0)
     data_dir = Fleet({"linear_models": [passes_through]}).write(tmp_path / "data")
-    log = MessageLog(data_dir)
+    log, on = MessageLog(data_dir), partial(utc, 2025, 1)
 
     def assert_alarms_after(levels: dict[int, float], *expected: tuple) -> None:
-        log.deliver([Reading(None, "m", level, utc(2025, 1, day), None, None, "level") for day, level in levels.items()])
-        alarms = [("m", utc(2025, 1, raised), ended and utc(2025, 1, ended), *rest) for raised, ended, *rest in expected]
+        log.deliver([Reading(None, "m", level, on(day), nome_parametro="level") for day, level in levels.items()])
+        alarms = [("m", on(raised), cleared and on(cleared), *rest) for raised, cleared, *rest in expected]
         assert_same_rows(monitoring.stream_turbidity_alarms(spark, data_dir, str(tmp_path / "output")), alarms)
 
     assert_alarms_after({2: 4.0000004, 3: 5, 4: 3.5, 6: 1, 8: 6, 10: 7}, (3, 6, 2, 5.0), (8, None, 2, 7.0))
@@ -114,9 +115,10 @@ def test_both_portable_models_score_the_stream_and_can_be_replaced(spark, fleet,
 
 
 def test_models_of_another_application_are_served_and_unfit_ones_refused(spark, odd_dir, tmp_path):
-    rows = spark.createDataFrame([(a, b, 2.0 * a - 3 * b + 1) for a in range(3) for b in range(3)], [*SETTINGS[:2], "y"])
-    stages = [VectorAssembler(inputCols=rows.columns[:2], outputCol="x"), LinearRegression(featuresCol="x", labelCol="y")]
-    foreign = Pipeline(stages=stages).fit(rows)
+    points = [(a, b, 2.0 * a - 3 * b + 1) for a in range(3) for b in range(3)]
+    rows = spark.createDataFrame(points, [*SETTINGS[:2], "label"])
+    assembler = VectorAssembler(inputCols=rows.columns[:2], outputCol="x")
+    foreign = Pipeline(stages=[assembler, LinearRegression(featuresCol="x")]).fit(rows)
     foreign.save(f"{tmp_path}/bundle")
     foreign.stages[-1].save(f"{tmp_path}/bare")
     models = {"a": PortableModel.load(spark, f"{tmp_path}/bundle")}

@@ -51,7 +51,8 @@ def test_merging_the_same_export_again_changes_nothing(spark, fleet, odd_dir, tm
 
 def test_a_small_export_writes_only_its_inserted_and_updated_rows(spark, tmp_path):
     archive = [Reading(str(number), valore=1.0, updatedat=utc(2024, 1, 2)) for number in range(500)]
-    exported = [Reading(key, valore=2.0, updatedat=utc(2024, 1, day)) for key, day in zip(["1", "2", "3", "new"], [1, 2, 3, 1])]
+    changed_on = {"1": 1, "2": 2, "3": 3, "new": 1}
+    exported = [Reading(key, valore=2.0, updatedat=utc(2024, 1, day)) for key, day in changed_on.items()]
     tables = {"readings": archive, "export_lines": export_of({"a.csv": list(map(csv_line, exported))})}
     assert export.csv_merge_archive(spark, Fleet(tables).write(tmp_path / "data"), str(tmp_path)).count() == 501
     assert_same_rows(spark.read.parquet(f"{tmp_path}/merged/v00000001/*").select("id"), [("3",), ("new",)])
@@ -140,7 +141,7 @@ def test_a_model_with_other_features_can_be_served(spark, odd_dir):
     assert row.prediction == pytest.approx(model.intercept + sum(terms))
 
 
-def test_a_replay_of_the_live_job_prints_the_prediction_from_its_subscription_on(spark, fleet, odd_dir, tmp_path, capsys):
+def test_a_replayed_live_job_prints_the_prediction_since_its_subscription(spark, fleet, odd_dir, tmp_path, capsys):
     since = [message for message in fleet.tables["broker_messages"] if message[4] >= serving.REPLAYED_SUBSCRIPTION]
     (expected,) = run_sql(fleet.having(broker_messages=since).write(tmp_path), serving_sql.FIRST_SETTINGS_PREDICTION)[1]
     assert_same_rows(serving.stream_live_console(spark, odd_dir).select(*SETTINGS, "prediction"), [expected])

@@ -65,19 +65,20 @@ def test_ranges_follow_the_size_of_the_input_and_not_the_shuffle_width(spark):
     assert sum("/ranges-" in file for file in numbered.inputFiles()) >= 100
 
 
-def test_incremental_alignment_finds_the_added_readings_at_the_scan_and_sorts_only_tails(spark, tmp_path, monkeypatch):
+def test_added_readings_are_found_at_the_scan_and_only_tails_are_sorted(spark, tmp_path, monkeypatch, plan_of):
     readings = [row._replace(createdat=utc(2024, 1, 1)) for row in reports([(float(k),) * 6 for k in range(100)])]
     readings[-18] = readings[-18]._replace(createdat=utc(2024, 11, 1))
     data_dir, staged = Fleet({"readings": readings}).write(tmp_path), []
 
     def recording(rows, label):
-        staged.append((label, rows.count(), rows._jdf.queryExecution().executedPlan().toString()))
+        staged.append((label, rows.count(), plan_of(rows)))
         return materialize(rows, label)
 
     monkeypatch.setattr(small_data, "materialize", recording)
     monkeypatch.setattr("centrate.operators.alignment.materialize", recording)
     assert alignment.align_incremental(spark, data_dir).where("outcome = 'updated'").count() == 3
-    assert re.search(r"FileScan.*DataFilters: \[[^\]]*createdat", staged[0][2])
+    search_for_tails = next(plan for *_, plan in staged if "tail_start" in plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(createdat", search_for_tails)
     assert [n_rows for label, n_rows, _ in staged if label == "tails"] == [3]
 
 

@@ -102,7 +102,8 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
 def test_training_files_may_count_time_in_a_stated_unit_but_need_a_sound_header(spark, tmp_path):
     lines = ["1.5,x,a,1970-01-01 00:00:01Z", "n/d,x,b,2000", "4,x,c,never", "5,x,d"]
     (tmp_path / "other.csv").write_text("\n".join(["VALORE,site.name,nome_parametro,data_registrazione", *lines]))
-    for unit, time in {None: None, "seconds": utc(1970, 1, 1, 0, 33, 20), "milliseconds": utc(1970, 1, 1, 0, 0, 2)}.items():
+    times = {None: None, "seconds": utc(1970, 1, 1, 0, 33, 20), "milliseconds": utc(1970, 1, 1, 0, 0, 2)}
+    for unit, time in times.items():
         assert_same_rows(
             read_by_header(spark, str(tmp_path), epoch_unit=unit).select(PARAMETER, VALUE, RECORDED_AT, READING_ID),
             [("a", 1.5, utc(1970, 1, 1, 0, 0, 1), None), ("b", None, time, None), ("c", 4.0, None, None)],

@@ -76,7 +76,7 @@ def test_network_on_the_settings(spark, odd_dir, tmp_path):
     assert len(history) == 50 and history[-1].train_mse < history[0].train_mse
 
 
-def test_the_mllib_pipeline_replaces_an_older_one_and_predicts_like_the_tuned_model(spark, small_dir, odd_dir, tmp_path):
+def test_the_mllib_pipeline_replaces_an_older_one_and_equals_the_tuned_model(spark, small_dir, odd_dir, tmp_path):
     training.train_mllib_pipeline(spark, small_dir, str(tmp_path))
     result = training.train_mllib_pipeline(spark, odd_dir, str(tmp_path)).toPandas()
     assert sorted(result.first_row) == sorted(brute_force.states(brute_force.exported_readings(odd_dir)))
@@ -137,7 +137,8 @@ def test_stray_names_stop_only_the_requests_that_want_a_column_for_each(spark, f
     data_dir = fleet.having(export_lines=fleet.tables["export_lines"] + strays).write(tmp_path)
     result = {row["config_name"]: row for row in records(training.train_from_configs(spark, data_dir))}
     assert len(result) == len(fleet.tables["train_configs"]) and result["plain"]["test_rmse"] > 0
-    assert {name for name, row in result.items() if row["status"] == "too_many_parameters"} == {"pressure", "tiny sample"}
+    refused = {name for name, row in result.items() if row["status"] == "too_many_parameters"}
+    assert refused == {"pressure", "tiny sample"}
 
 
 def test_a_request_that_breaks_down_does_not_stop_the_others(spark, odd_dir, tmp_path):
