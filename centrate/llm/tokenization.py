@@ -5,7 +5,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +19,9 @@ from centrate.llm.corpus import TEXT
 
 TOKEN = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 8 << 20
 _WORDS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 
 # The first bytes of all characters that may be white space, in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -94,6 +94,11 @@ class _WordRule:
         leads = [*_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]
         return cls(~np.isin(np.arange(256), leads), np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)]))
 
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """The positions of the spaces in UTF-8 text at which a new token is sure to start."""
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[self.may_start_word[data[spaces + 1]]]
+
 
 class _Encoder:
     """Encodes each distinct word of a task once, where the vocabulary allows that, and whole texts otherwise."""
@@ -105,38 +110,37 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._rule = rule
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts)
+        if self._rule is None:
+            return self._ids_of(data, text_bounds)
         is_bound = np.zeros(len(data) + 1, bool)
-        if self._rule:
-            is_bound[:-2] = (data[:-1] == ord(" ")) & self._rule.may_start_word[data[1:]]
-        is_bound[text_bounds] = True
+        is_bound[self._rule.word_starts(data)] = is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
-        words = binary_slices(data, word_bounds).dictionary_encode()
-        ids, id_bounds = joined_bytes(self._encoded(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_bounds = joined_bytes(self._looked_up(binary_slices(data, word_bounds)))
         return ids.view(TOKEN), id_bounds[word_bounds.searchsorted(text_bounds)] // TOKEN.itemsize
 
-    def _encoded(self, words: list[bytes]) -> pa.Array:
-        if not self._rule or len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        joinable, single = [], []
-        for word in set(words).difference(self._known):
-            starts_word = self._rule and len(word) > 1 and word[0] == ord(" ") and self._rule.may_start_word[word[1]]
-            (joinable if starts_word else single).append(word)
-        self._known.update(zip(single, (np.array(ids, TOKEN).tobytes() for ids in self._ids_of(single))))
-        self._known.update(zip(joinable, self._encoded_together(joinable)))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
-
-    def _encoded_together(self, words: list[bytes]) -> list[bytes]:
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Numbering the remembered words first leaves the new ones at the dictionary's end."""
+        n_known = min(len(self._words), _MAX_REMEMBERED_WORDS)
+        numbered = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids[:n_known], self._encoded(self._words[n_known:])])
+        return self._ids.take(numbered.indices[n_known:])
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
         """A call costs as much as a word does, so words are joined, and their ids parted by their sizes in bytes."""
-        joined = [b"".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        if not joined:
-            return []
-        ids = np.fromiter(chain.from_iterable(self._ids_of(joined)), TOKEN)
-        token_ends = np.append(0, np.cumsum(self._rule.token_bytes[ids]))
-        return binary_slices(ids, token_ends.searchsorted(np.cumsum([0, *map(len, words)]))).to_pylist()
-
-    def _ids_of(self, texts: list[bytes]) -> Iterator[list[int]]:
-        return (self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids for text in texts)
+        data, bounds = joined_bytes(words)
+        may_follow = np.isin(bounds[:-1], self._rule.word_starts(data)) & (np.diff(bounds) > 1)
+        may_follow[::_WORDS_PER_CALL] = False
+        ids, _ = self._ids_of(data, np.append(bounds[:-1][~may_follow], len(data)))
+        return binary_slices(ids, np.append(0, np.cumsum(self._rule.token_bytes[ids])).searchsorted(bounds))
+
+    def _ids_of(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [np.empty(0, TOKEN)]
+        for start, end in pairwise(bounds):
+            (encoding,) = self._tokenizer.encode_batch_fast([str(data[start:end], "utf-8")], add_special_tokens=False)
+            parts.append(np.array(encoding.ids, TOKEN))
+        return np.concatenate(parts), np.cumsum([len(part) for part in parts])
