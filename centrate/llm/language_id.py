@@ -116,7 +116,8 @@ def _bound_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 def _weighted_sums(weights: np.ndarray, trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     """For each row of weights, the weighted sum of the trigrams' vectors. Whole weights make it exact."""
-    return weights.sum(axis=1, keepdims=True) - 2 * (weights @ _bound_vectors(trigrams, dimensions).astype(weights.dtype))
+    negatives = weights @ _bound_vectors(trigrams, dimensions).astype(weights.dtype)
+    return weights.sum(axis=1, keepdims=True) - 2 * negatives
 
 
 def _bundle(owners: np.ndarray, trigrams: np.ndarray, n_texts: int, dimensions: int) -> np.ndarray:

@@ -56,12 +56,12 @@ def map_tokens(
 
     A null text has no ids, and no special tokens are added.
     """
-    recipe = rows.sparkSession.sparkContext.broadcast((vocabulary.definition, _WordRule.of(vocabulary)))
+    definition, rule = rows.sparkSession.sparkContext.broadcast(vocabulary.definition), _WordRule.of(vocabulary)
 
     def encode_and_work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in small_batches(batches, _BYTES_AT_ONCE):
-            encoder = encoder or _Encoder(*recipe.value)
+            encoder = encoder or _Encoder(definition.value, rule)
             yield work(batch, *encoder.encode(batch[TEXT]))
 
     return rows.mapInArrow(encode_and_work, schema)
@@ -92,7 +92,8 @@ class _WordRule:
         sizes = {token_id: len(token) for token, token_id in model["vocab"].items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in added}
         leads = [*_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]
-        return cls(~np.isin(np.arange(256), leads), np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)]))
+        token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)], np.int16)
+        return cls(~np.isin(np.arange(256), leads), token_bytes)
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
         """The positions of the spaces in UTF-8 text at which a new token is sure to start."""

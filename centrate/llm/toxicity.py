@@ -144,7 +144,7 @@ def _total_risks(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"sums": [total.tobytes()]})
 
     sums = patterns.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    return sums.treeReduce(np.add).reshape(shape)
+    return sums.treeReduce(np.add, depth=3).reshape(shape)
 
 
 def _patterns(rows: DataFrame, terms: np.ndarray, toxic_per_confirmed: float) -> DataFrame:

@@ -60,7 +60,8 @@ def test_hits_in_odd_and_long_texts(spark, max_broadcast_bytes):
     docs = with_clashing_columns(corpus(spark, texts.items()), "N_Hit", "n_words", "item_id")
     marked = find_contamination(docs, benchmark(spark), max_broadcast_bytes=max_broadcast_bytes)
     result = by_id(marked)
-    assert {key: (row["n_words"], row["n_hit"], row["item_ids"]) for key, row in result.items()} == searched(texts, ITEMS)
+    found = {doc_id: (row["n_words"], row["n_hit"], row["item_ids"]) for doc_id, row in result.items()}
+    assert found == searched(texts, ITEMS)
     assert all(row[name] == "mine" for row in result.values() for name in CLASHING_NAMES)
 
 

@@ -58,5 +58,5 @@ def test_the_queue_pops_by_key_and_then_by_arrival_in_bounded_batches():
     assert np.hstack(batches)[1].tolist() == np.argsort(keys, kind="stable").tolist()
 
 
-def test_keys_too_wide_to_pack_are_sorted_too():
+def test_keys_of_many_digits_are_sorted_too():
     assert sort_by_key(np.array([[2**62, 5, 2**62, -1], [0, 1, 2, 3]]))[1].tolist() == [3, 1, 0, 2]

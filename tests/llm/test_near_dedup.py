@@ -29,7 +29,8 @@ def all_pairs_compared(texts: dict, shingle_words: int, min_percent: int) -> lis
     sets = {}
     for doc_id, text in texts.items():
         words = tuple((text or "").encode().lower().split())
-        sets[doc_id] = {words[at : at + shingle_words] for at in range(max(len(words) - shingle_words + 1, bool(words)))}
+        n_shingles = max(len(words) - shingle_words + 1, bool(words))
+        sets[doc_id] = {words[start : start + shingle_words] for start in range(n_shingles)}
     group = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
         smaller, larger = sorted([len(sets[a]), len(sets[b])])
