@@ -33,13 +33,17 @@ def spill_file():
 
 
 def sort_by_key(tuples: np.ndarray) -> np.ndarray:
-    """The columns of a matrix in the order of its first row; ties stay in their order."""
-    keys = tuples[0].astype(np.int64)
-    index_bits = len(keys).bit_length()
-    if int(np.abs(keys).max(initial=0)).bit_length() + index_bits > 62:
-        return tuples.take(np.argsort(keys, kind="stable"), axis=1)
-    # Sorting plain numbers is several times faster than a stable argsort.
-    return tuples.take(np.sort(keys << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1), axis=1)
+    """The columns of a matrix in the order of its first row; ties stay in their order.
+
+    NumPy sorts 16-bit numbers in linear time, and the keys of one batch seldom span more than that.
+    """
+    if not tuples.size:
+        return tuples
+    least = tuples[0].min()
+    for shift in range(0, int(tuples[0].max() - least).bit_length(), 16):
+        digits = (tuples[0] - least >> shift).astype(np.uint16)
+        tuples = tuples.take(digits.argsort(kind="stable"), axis=1)
+    return tuples
 
 
 class ExternalQueue:

@@ -73,7 +73,7 @@ class _Level:
         """
         end_of_text = np.array([[-1], [len(self.text)], [len(self.valleys) - 1]])
         upwards = self._scan(ascending_seeds, end_of_text, max_prefix, descending=False)
-        induced = (tuple(batch[1:, ~self._is_seed(batch[0])]) for batch in upwards)
+        induced = (batch[1:].compress(~self._is_seed(batch[0]), axis=1) for batch in upwards)
         seeds = self.reverse(induced, with_prefixes=max_prefix is not None)
         return self._scan(seeds, end_of_text[:, :0], max_prefix, descending=True)
 
@@ -100,9 +100,9 @@ class _Level:
             last_key = popped[0, -1]
             batch = self._with_own_offspring(popped, max_prefix, descending)
             induced = self._predecessors(batch, descending)
-            induced = induced[:, induced[0] >= last_key]
+            induced = induced.compress(induced[0] >= last_key, axis=1)
             if max_prefix is None:
-                induced[2] = batch[2, induced[2]]
+                induced[2] = batch[2].take(induced[2])
             else:
                 self._complete_prefixes(batch, previous, max_prefix)
                 induced = self._with_prefixes(sort_by_key(induced), batch[2], max_prefix)
@@ -114,24 +114,27 @@ class _Level:
         """Add the tuples that would have been pushed and popped again in the course of the batch."""
         last_key = popped[0, -1]
         keys_before = self._symbol_keys(popped[1] - 1, descending)
-        parents = popped[:, (keys_before > popped[0]) & (keys_before < last_key)]
+        parents = popped.compress((keys_before > popped[0]) & (keys_before < last_key), axis=1)
         offspring = parents[:, :0]
         while True:
             family = sort_by_key(np.hstack([parents, offspring]))
             induced = self._predecessors(family, descending)
-            induced = induced[:, induced[0] < last_key]
+            induced = induced.compress(induced[0] < last_key, axis=1)
             if induced.shape == offspring.shape:
                 return sort_by_key(np.hstack([popped, offspring])) if offspring.size else popped
-            induced[2] = family[2, induced[2]] if max_prefix is None else _UNKNOWN
+            induced[2] = family[2].take(induced[2]) if max_prefix is None else _UNKNOWN
             offspring = induced
 
     def _predecessors(self, batch: np.ndarray, descending: bool) -> np.ndarray:
-        """The tuples that a batch induces, in its order, each with the number of its source as value."""
+        """The tuples that a batch induces, with their sources' numbers as values. Equal keys keep their order."""
         keys = self._symbol_keys(batch[1] - 1, descending)
         sources = np.flatnonzero((keys > batch[0]) & (batch[1] > 0))
-        run_lengths = self.run_lengths[batch[1, sources] - 1]
-        sources, repeats = np.repeat(sources, run_lengths), ranks_within(run_lengths)
-        return np.stack([keys[sources] + repeats, batch[1, sources] - 1 - repeats, sources]).astype(self.dtype)
+        nearest = np.stack([keys.take(sources), batch[1].take(sources) - 1, sources], dtype=self.dtype)
+        n_repeats = self.run_lengths.take(nearest[1]) - 1
+        in_runs = np.flatnonzero(n_repeats)
+        repeats = np.repeat(nearest[:, in_runs], n_repeats[in_runs], axis=1)
+        repeats[:2] += np.outer([1, -1], 1 + ranks_within(n_repeats[in_runs]))
+        return np.hstack([nearest, repeats])
 
     def _with_prefixes(self, induced: np.ndarray, source_prefixes: np.ndarray, max_prefix: int) -> np.ndarray:
         """Neighbours with one key share their first run, and then what all suffixes between their sources share."""
@@ -170,7 +173,8 @@ class _Level:
         by_number = ExternalQueue(2, n_valleys, self.dtype, self.budget)
         n_names, last_start, last_length = 0, 0, 0
         for keys, positions, next_valleys in self.induce(seeds, None):
-            is_valley = ~self._is_seed(keys) & (positions > 0) & (self.text[positions - 1] > self.text[positions])
+            falls = self.text.take(positions - 1, mode="clip") > self.text.take(positions)
+            is_valley = falls & ~self._is_seed(keys)
             if not is_valley.any():
                 continue
             starts, numbers = positions[is_valley], next_valleys[is_valley] - 1
@@ -193,7 +197,7 @@ class _Level:
         return ((numbers, np.zeros_like(numbers)) for _, numbers in queue.drain(self.budget.batch_items))
 
     def _symbol_keys(self, positions: np.ndarray, descending: bool) -> np.ndarray:
-        symbols = self.text[positions].astype(self.dtype)
+        symbols = self.text.take(positions).astype(self.dtype, copy=False)
         return (self.alphabet - 1 - symbols if descending else symbols) << self.shift
 
     def _is_seed(self, keys: np.ndarray) -> np.ndarray:
