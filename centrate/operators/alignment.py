@@ -1,4 +1,7 @@
-"""Alignment by position: wide row k holds the k-th reading of every parameter."""
+"""Alignment by position: wide row k holds the k-th reading of every parameter.
+
+The readings should be a scan. If they come out of a shuffle, write them to a table first or say ``shuffled=True``.
+"""
 
 from collections.abc import Sequence
 
@@ -23,9 +26,11 @@ MAX_DENSE_WIDTH = 100
 _SLOT = "_slot"
 
 
-def number_readings(readings: DataFrame, keep: Sequence[str], per_machine: bool = False) -> DataFrame:
+def number_readings(
+    readings: DataFrame, keep: Sequence[str], per_machine: bool = False, shuffled: bool = False
+) -> DataFrame:
     """Give each reading its position, ``row_id``, in its parameter's series over the fleet or its machine."""
-    return _number(readings.dropna(subset=PARAMETER), PARAMETER, keep, per_machine)
+    return _number(readings.dropna(subset=PARAMETER), PARAMETER, keep, per_machine, shuffled)
 
 
 def spread_values(parameters: Sequence[str]) -> list[Column]:
@@ -36,7 +41,9 @@ def spread_values(parameters: Sequence[str]) -> list[Column]:
     return [_cell(F.col(PARAMETER) == name, name) for name in dict.fromkeys(parameters)]
 
 
-def align_by_position(readings: DataFrame, parameters: Sequence[str], per_machine: bool = False) -> DataFrame:
+def align_by_position(
+    readings: DataFrame, parameters: Sequence[str], per_machine: bool = False, shuffled: bool = False
+) -> DataFrame:
     """One wide row for each position, with ``n_present``, the number of series that reach it.
 
     A cell is null where the reading's value is null or the parameter's series is shorter.
@@ -44,7 +51,7 @@ def align_by_position(readings: DataFrame, parameters: Sequence[str], per_machin
     names = list(dict.fromkeys(parameters))
     slots = list(enumerate(names, start=1))
     keys = [MACHINE, ROW_ID] if per_machine else [ROW_ID]
-    rows = _number_slots(readings, names, [VALUE], per_machine).groupBy(*keys)
+    rows = _number_slots(readings, names, [VALUE], per_machine, shuffled).groupBy(*keys)
     n_present = F.count("*").cast("int").alias("n_present")
     if len(names) <= MAX_DENSE_WIDTH:
         return rows.agg(*[_cell(F.col(_SLOT) == slot, name) for slot, name in slots], n_present)
@@ -101,19 +108,22 @@ def _cell(is_wanted: Column, parameter: str) -> Column:
 
 
 def _number(
-    readings: DataFrame, name: str, keep: Sequence[str], per_machine: bool, n_names: int | None = None
+    readings: DataFrame, name: str, keep: Sequence[str], per_machine: bool, shuffled: bool, n_names: int | None = None
 ) -> DataFrame:
     if not per_machine:
-        return number_rows(readings, [name], SERIES_ORDER, keep, max_series=n_names)
+        return number_rows(readings, [name], SERIES_ORDER, keep, max_series=n_names, shuffled=shuffled)
     order = [column for column in SERIES_ORDER if column != MACHINE]
-    return number_rows(readings.dropna(subset=MACHINE), [MACHINE, name], order, keep, cluster_by=[MACHINE])
+    with_machine = readings.dropna(subset=MACHINE)
+    return number_rows(with_machine, [MACHINE, name], order, keep, cluster_by=[MACHINE], shuffled=shuffled)
 
 
-def _number_slots(readings: DataFrame, parameters: Sequence[str], keep: Sequence[str], per_machine: bool) -> DataFrame:
+def _number_slots(
+    readings: DataFrame, parameters: Sequence[str], keep: Sequence[str], per_machine: bool, shuffled: bool = False
+) -> DataFrame:
     """Number the readings of known parameters. Their places in the list sort and join faster than their names."""
     slot = F.array_position(F.lit(list(parameters)).cast("array<string>"), F.col(PARAMETER)).cast("int")
     slotted = keep_parameters(readings, parameters).withColumn(_SLOT, slot)
-    return _number(slotted, _SLOT, keep, per_machine, len(parameters))
+    return _number(slotted, _SLOT, keep, per_machine, shuffled, len(parameters))
 
 
 def _split_at_first_added(readings: DataFrame, is_added: Column) -> tuple[DataFrame, DataFrame]:

@@ -28,9 +28,15 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _scratch_prefix(spark, label))
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new shared folder that goes with the enclosing ``scratch_scope``.
+
+    If there is none, or it is to be ``lasting``, it goes with the application.
+    """
+    scope = _scope.get()
+    if lasting or scope is None:
+        return files.create_temporary_folder(spark, _scratch_prefix(spark, label))
+    return scope.enter_context(passing_folder(spark, label))
 
 
 def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
@@ -57,14 +63,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
-    """Compute the rows once into a scratch table and read them from there.
+    """Compute the rows once into a table in a ``scratch_folder``, and read them from there.
 
-    Unlike a cache, the table survives lost executors, and later scans read only the columns they need. It goes
-    with the enclosing ``scratch_scope``; if there is none or it is ``lasting``, with the application.
+    Unlike a cache, the table survives lost executors, and later scans read only the columns they need.
     """
-    spark, scope = rows.sparkSession, None if lasting else _scope.get()
-    folder = scratch_folder(spark, label) if scope is None else scope.enter_context(passing_folder(spark, label))
-    path = f"{folder}/rows"
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label, lasting)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -76,20 +76,16 @@ def test_a_long_running_writer_does_not_list_its_ever_growing_folder(spark, rows
     assert_same_rows(StoredTable(spark, str(tmp_path), latest_by("key")).read(), [("a", 2)])
 
 
-def test_a_long_running_writer_keeps_few_folders_and_removes_only_its_own(spark, settings, tmp_path):
-    def open_table() -> StoredTable:
-        return StoredTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
-
+def test_a_writer_removes_only_the_superseded_folders_that_it_made_itself(spark, settings, rows, tmp_path):
     settings({RETAINED_VERSIONS.key: "3"})
-    one = local_frame(spark, [("a", 1)], "key string, n bigint")
-    open_table().upsert(one, 0)
-    table = open_table()
-    for version in [*range(1, 100), 99, 50]:
-        table.upsert(one, version)
-        assert len(list(tmp_path.iterdir())) <= 20
-    open_table().upsert(one, 99)
-    assert_same_rows(open_table().read(), [("a", 100)])
-    assert (tmp_path / "v00000000").exists() and not (tmp_path / "v00000001").exists()
+    StoredTable(spark, str(tmp_path)).upsert(rows(("a", 0)), 0)
+    table = StoredTable(spark, str(tmp_path))
+    # The first eight versions are folded into version 7, and then stay for three more.
+    for version in range(1, 12):
+        table.upsert(rows(("a", version)), version)
+        assert (tmp_path / "v00000001").exists() == (version <= 10)
+    assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [0, 7, 8, 9, 10, 11]
+    assert_same_rows(load_table(spark, str(tmp_path)), [("a", version) for version in range(12)])
 
 
 def test_scratch_tables_go_with_their_scope_unless_they_are_to_last(spark):
