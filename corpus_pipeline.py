@@ -15,10 +15,11 @@ from centrate.llm.jobs import TOKENIZER_FILE, packing_index, read_documents
 from centrate.llm.language_id import identify_languages, keep_identified, learn_profiles
 from centrate.llm.line_dedup import remove_repeated_lines
 from centrate.llm.near_dedup import find_near_duplicates
+from centrate.llm.staging import keep
 from centrate.llm.tokenization import Vocabulary
 from centrate.sources.tables import read_table
 from centrate.storage.table import save_table
-from centrate.storage.workspace import output_folder, passing_folder
+from centrate.storage.workspace import output_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,14 +73,14 @@ STAGES = [
 ]
 
 
+@scratch_scope()
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take ``documents`` through all stages, writing each result as Parquet for the next. Only the last is kept."""
     *filters, (_, pack) = STAGES
     docs = read_documents(spark, sf_dir)
-    with passing_folder(spark, "corpus") as folder:
-        for name, stage in filters:
-            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return save_table(pack(spark, docs, sf_dir), output_folder(spark, output_dir, "packed-corpus"))
+    for name, stage in filters:
+        docs = keep(stage(spark, docs, sf_dir), name)
+    return save_table(pack(spark, docs, sf_dir), output_folder(spark, output_dir, "packed-corpus"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
