@@ -22,7 +22,7 @@ def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
 
 
 def keep(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a table that lasts as long as the application, and read them back."""
+    """Write rows that a result depends on, and read them back. They go with the caller's ``scratch_scope``."""
     return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 

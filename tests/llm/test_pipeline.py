@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from centrate.operators.small_data import local_frame
+from centrate.storage import files
+from centrate.storage.workspace import shared_root
 from tests.llm.corpora import by_id, corpus, edited, prose, with_clashing_columns
 from tests.support.compare import tuples
 
@@ -63,4 +65,7 @@ def test_without_any_language_only_letterless_texts_go(spark, data_dir):
 @pytest.mark.parametrize(("texts", "packed"), [(TEXTS, {1, 2, 4, 8}), ({}, set())], ids=["planted", "empty"])
 def test_a_run_packs_what_is_left(spark, data_dir, texts, packed):
     documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+    scratch = f"{shared_root(spark)}/centrate-scratch"
+    before = set(files.children(spark, scratch))
     assert set(by_id(corpus_pipeline.run(spark, data_dir))) == packed
+    assert set(files.children(spark, scratch)) == before
