@@ -100,3 +100,5 @@ def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int, max_rows: int
         starts = run_starts((np.cumsum(sizes) - sizes) // n_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            # Workers are reused, and Arrow would keep the memory of their largest task for good.
+            pa.default_memory_pool().release_unused()

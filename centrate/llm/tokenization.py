@@ -19,9 +19,9 @@ from centrate.llm.corpus import TEXT
 
 TOKEN = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 500_000
 
 # The first bytes of all characters that may be white space, in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
