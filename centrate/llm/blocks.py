@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from centrate.llm.arrays import binary_slices, joined_bytes, run_starts
+from centrate.llm.arrays import run_starts
 from centrate.llm.corpus import ID, TEXT, identified, text_or_empty
-
-BLOCK = "block"
-MESSAGES = f"shard long, {BLOCK} long, payload binary"
+from centrate.llm.exchange import BLOCK, Route
 
 # What a document adds to a block besides its text, so that empty ones do not pile up.
 _ROW_BYTES = 64
@@ -30,16 +28,13 @@ class Block(NamedTuple):
     """Whole documents in the order of their ids, with their texts in UTF-8."""
 
     number: int
-    n_shards: int
+    route: Route
     ids: np.ndarray
     texts: list[bytes]
 
     def ask(self, keys: np.ndarray, records: np.ndarray) -> dict:
         """The messages that take a record for each of the ascending 64-bit keys to the shard that owns the key."""
-        shards = ((keys >> 32) * np.uint64(self.n_shards) >> 32).astype(np.int64)
-        starts = run_starts(shards)
-        payloads = binary_slices(records, np.append(starts, len(records)))
-        return {"shard": shards[starts], BLOCK: np.full(len(starts), self.number), "payload": payloads}
+        return self.route.ask(self.number, keys, records)
 
 
 class BlockedCorpus:
@@ -48,11 +43,12 @@ class BlockedCorpus:
     Rows without an id are left out, a null text is empty, and of rows that repeat an id the greatest text counts.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int):
+    def __init__(self, docs: DataFrame, block_bytes: int, max_fan_out: int):
         rows = identified(docs).select(ID, text_or_empty().cast("binary").alias(TEXT))
         n_bytes = rows.agg(F.sum(F.octet_length(TEXT) + _ROW_BYTES)).first()[0] or 1
         self._n_blocks = ceil(n_bytes / block_bytes)
         self._rows = rows.withColumn(BLOCK, self.block_of_document())
+        self.route = Route.to(ceil(self._n_blocks / 2), max_fan_out)
 
     def block_of_document(self) -> Column:
         """The block that holds the document of a row."""
@@ -60,35 +56,19 @@ class BlockedCorpus:
 
     def map(self, work: Callable[[Block], dict], schema: str) -> DataFrame:
         """The columns that ``work`` makes of each block."""
-        n_blocks, columns = self._n_blocks, to_arrow_schema(StructType.fromDDL(schema))
+        route, columns = self.route, to_arrow_schema(StructType.fromDDL(schema))
         return self._rows.groupBy(BLOCK).applyInArrow(
-            lambda rows: pa.table(work(_block_of(rows, n_blocks)), columns), schema
+            lambda rows: pa.table(work(_block_of(rows, route)), columns), schema
         )
 
     def map_with(self, inbox: DataFrame, work: Callable[[Block, pa.Table], dict], schema: str) -> DataFrame:
         """The columns that ``work`` makes of each block and the rows of ``inbox`` that are addressed to it."""
-        n_blocks, columns = self._n_blocks, to_arrow_schema(StructType.fromDDL(schema))
+        route, columns = self.route, to_arrow_schema(StructType.fromDDL(schema))
         pairs = self._rows.groupBy(BLOCK).cogroup(inbox.groupBy(BLOCK))
-        return pairs.applyInArrow(lambda rows, mail: pa.table(work(_block_of(rows, n_blocks), mail), columns), schema)
-
-
-def answer(questions: DataFrame, record: np.dtype, respond: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Give all records of a shard to ``respond``, and send its value for each back to the block that asked."""
-
-    def reply(messages: pa.Table) -> pa.Table:
-        data, bounds = joined_bytes(messages["payload"].cast(pa.large_binary()).combine_chunks())
-        payloads = binary_slices(respond(data.view(record)), bounds // record.itemsize)
-        return messages.drop_columns("payload").append_column("payload", payloads.cast(pa.binary()))
-
-    return questions.groupBy("shard").applyInArrow(reply, MESSAGES)
-
-
-def answers_in(mail: pa.Table, dtype: type) -> np.ndarray:
-    """The values that a block has got back, in the order of the keys that it asked about."""
-    return np.frombuffer(b"".join(mail.sort_by("shard")["payload"].to_pylist()), dtype)
+        return pairs.applyInArrow(lambda rows, mail: pa.table(work(_block_of(rows, route), mail), columns), schema)
 
 
-def _block_of(rows: pa.Table, n_blocks: int) -> Block:
+def _block_of(rows: pa.Table, route: Route) -> Block:
     rows = rows.sort_by([(ID, "ascending"), (TEXT, "descending")])
     rows = rows.take(run_starts(rows[ID].to_numpy()))
-    return Block(rows[BLOCK][0].as_py(), ceil(n_blocks / 2), rows[ID].to_numpy(), rows[TEXT].to_pylist())
+    return Block(rows[BLOCK][0].as_py(), route, rows[ID].to_numpy(), rows[TEXT].to_pylist())

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrate.llm.arrays import covered_mask, odd_multipliers, ranks_within, true_runs, window_hashes, word_hashes
-from centrate.llm.blocks import MESSAGES, Block, BlockedCorpus, answer, answers_in
+from centrate.llm.blocks import Block, BlockedCorpus
 from centrate.llm.corpus import ID, TEXT
+from centrate.llm.exchange import MAX_FAN_OUT, QUESTIONS, Question, answer, answers_in
 from centrate.llm.expressions import SPANS
-from centrate.llm.staging import keep
+from centrate.llm.staging import keep, staging
 
 # A block's sketch in sparse form: a code that fixes one counter in every row, and what to add to those counters.
 SKETCH_ENTRY = np.dtype([("code", "<u4"), ("count", "u1")])
@@ -24,14 +25,19 @@ _RESULT = f"{ID} long, {TEXT} string, n_words long, n_removed long, removed_span
 
 
 def remove_repeated_windows(
-    docs: DataFrame, width: int = 13, depth: int = 3, counters_per_entry: float = 4.0, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    width: int = 13,
+    depth: int = 3,
+    counters_per_entry: float = 4.0,
+    block_bytes: int = 4 << 20,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove each word that lies in a window of ``width`` words which a document with a smaller id also has.
 
     The first pass sketches the windows of each block of documents, and merges the sketches. The merged sketch has
     ``depth`` rows and is cut into slabs that stay on the executors, so it grows with the corpus and never fills up.
     As it can only overestimate, no repeated window has an estimate below two. The second pass groups just the other
-    windows, by a 128-bit digest of their words. The sketch's size thus changes the work, but not the result.
+    windows, by a 128-bit digest of their words. The sizes thus change the work, but not the result.
 
     Returns ``doc_id``, ``text`` (without those words and the white space after them), ``n_words`` (before),
     ``n_removed`` and ``removed_spans`` (maximal runs of word numbers). Windows are judged on the input.
@@ -42,12 +48,20 @@ def remove_repeated_windows(
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
-    corpus = BlockedCorpus(docs, block_bytes)
-    sketches = corpus.map(lambda block: _Windows(block, width).sketch(), MESSAGES)
-    estimates = answer(sketches, SKETCH_ENTRY, lambda slab: estimate_counts(slab, depth, counters_per_entry) > 1)
-    estimates = keep(estimates, "window-estimates").withColumn("exact", F.lit(False))
-    suspects = corpus.map_with(estimates, lambda block, mail: _Windows(block, width).suspects(mail), MESSAGES)
-    firsts = keep(answer(suspects, _FIRST_SEEN, _first_documents), "first-windows").withColumn("exact", F.lit(True))
+    corpus = BlockedCorpus(docs, block_bytes, max_fan_out)
+    may_repeat = Question(
+        SKETCH_ENTRY, {"count": np.add}, lambda slab: estimate_counts(slab, depth, counters_per_entry) > 1
+    )
+    first_seen = Question(_FIRST_SEEN, {ID: np.minimum}, _first_documents)
+
+    def answered(messages: DataFrame, question: Question, label: str) -> DataFrame:
+        with staging(docs.sparkSession, "relayed") as stage:
+            return keep(answer(messages, question, corpus.route, stage), label)
+
+    sketches = corpus.map(lambda block: _Windows(block, width).sketch(), QUESTIONS)
+    estimates = answered(sketches, may_repeat, "window-estimates").withColumn("exact", F.lit(False))
+    suspects = corpus.map_with(estimates, lambda block, mail: _Windows(block, width).suspects(mail), QUESTIONS)
+    firsts = answered(suspects, first_seen, "first-windows").withColumn("exact", F.lit(True))
     return corpus.map_with(estimates.union(firsts), lambda block, mail: _Windows(block, width).cut(mail), _RESULT)
 
 

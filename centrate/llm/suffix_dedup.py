@@ -27,8 +27,9 @@ from centrate.llm.arrays import (
     true_runs,
     window_hashes,
 )
-from centrate.llm.blocks import BLOCK, MESSAGES, Block, BlockedCorpus, answer, answers_in
+from centrate.llm.blocks import Block, BlockedCorpus
 from centrate.llm.corpus import ID, place_in_corpus
+from centrate.llm.exchange import BLOCK, MAX_FAN_OUT, QUESTIONS, Question, answer, answers_in
 from centrate.llm.expressions import SPANS
 from centrate.llm.external_queue import MemoryBudget, spill_file
 from centrate.llm.groups import with_group_facts
@@ -56,6 +57,7 @@ def remove_repeated_bytes(
     shard_bytes: int = 4 << 20,
     block_bytes: int = 2 << 20,
     budget: MemoryBudget = MemoryBudget(),
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` UTF-8 bytes which also starts earlier.
 
@@ -74,7 +76,7 @@ def remove_repeated_bytes(
     """
     if min_length < 2 or not 0 < crowd < _MAX_COUNT:
         raise ValueError(f"min_length must be at least 2, and crowd between 1 and {_MAX_COUNT - 1}")
-    corpus = BlockedCorpus(docs, block_bytes)
+    corpus = BlockedCorpus(docs, block_bytes, max_fan_out)
     with staging(docs.sparkSession, "excerpts") as stage:
         excerpts = _routed_excerpts(corpus, min_length, crowd, stage)
         repeats = keep(_repeats_among(excerpts, min_length, shard_bytes, budget), "repeated-bytes")
@@ -83,10 +85,15 @@ def remove_repeated_bytes(
 
 def _routed_excerpts(corpus: BlockedCorpus, length: int, crowd: int, stage: Stage) -> DataFrame:
     """The runs of windows that may repeat, each with its owner."""
-    anchors = corpus.map(lambda block: _Router(block, length).ask_about_anchors(), MESSAGES)
-    by_anchor = stage(answer(anchors, _TALLY, lambda tally: _owners(tally, crowd))).withColumn("whole", F.lit(False))
-    crowded = corpus.map_with(by_anchor, lambda block, mail: _Router(block, length).ask_about_crowded(mail), MESSAGES)
-    by_window = answer(crowded, _TALLY, lambda tally: _owners(tally, np.inf)).withColumn("whole", F.lit(True))
+
+    def answered(messages: DataFrame, limit: float) -> DataFrame:
+        question = Question(_TALLY, {"owner": np.minimum, "count": np.add}, lambda tally: _owners(tally, limit))
+        return answer(messages, question, corpus.route, stage)
+
+    anchors = corpus.map(lambda block: _Router(block, length).ask_about_anchors(), QUESTIONS)
+    by_anchor = stage(answered(anchors, crowd)).withColumn("whole", F.lit(False))
+    crowded = corpus.map_with(by_anchor, lambda block, mail: _Router(block, length).ask_about_crowded(mail), QUESTIONS)
+    by_window = answered(crowded, np.inf).withColumn("whole", F.lit(True))
     owners = by_anchor.union(by_window)
     return stage(corpus.map_with(owners, lambda block, mail: _Router(block, length).excerpts(mail), _EXCERPTS))
 

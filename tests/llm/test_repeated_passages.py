@@ -82,8 +82,9 @@ def line_masks(texts: dict) -> tuple[dict, dict]:
         {},
         {"crowd": 3, "shard_bytes": 30_000, "block_bytes": 20_000, "budget": MemoryBudget(1000, 2000)},
         {"min_length": 7, "crowd": 20},
+        {"crowd": 9, "block_bytes": 20_000, "max_fan_out": 3},
     ],
-    ids=["defaults", "crowded, sharded and on disk", "short strings"],
+    ids=["defaults", "crowded, sharded and on disk", "short strings", "relayed"],
 )
 def test_repeated_bytes_are_removed(spark, options):
     result = by_id(remove_repeated_bytes(with_clashing_columns(corpus(spark, TEXTS.items()), "kept"), **options))
@@ -102,8 +103,8 @@ def test_repeated_bytes_are_removed(spark, options):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 20_000}, {"depth": 1, "counters_per_entry": 0.001}],
-    ids=["defaults", "many blocks", "overfull sketch"],
+    [{}, {"block_bytes": 20_000}, {"depth": 1, "counters_per_entry": 0.001}, {"block_bytes": 20_000, "max_fan_out": 3}],
+    ids=["defaults", "many blocks", "overfull sketch", "relayed"],
 )
 def test_repeated_word_windows_are_removed(spark, options):
     result = by_id(remove_repeated_windows(with_clashing_columns(corpus(spark, TEXTS.items()), "n_words"), **options))
