@@ -4,6 +4,10 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return documents with the columns that they were given.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +19,12 @@ from centrate.llm.jobs import TOKENIZER_FILE, packing_index, read_documents
 from centrate.llm.language_id import identify_languages, keep_identified, learn_profiles
 from centrate.llm.line_dedup import remove_repeated_lines
 from centrate.llm.near_dedup import find_near_duplicates
-from centrate.llm.staging import keep
+from centrate.llm.packing import assemble_sequences, cut_into_pieces
+from centrate.llm.staging import staging
 from centrate.llm.tokenization import Vocabulary
+from centrate.session import get_session
 from centrate.sources.tables import read_table
-from centrate.storage.table import save_table
+from centrate.storage.table import StoredTable, load_table, save_table
 from centrate.storage.workspace import output_folder, scratch_scope
 
 
@@ -73,16 +79,50 @@ STAGES = [
 ]
 
 
-@scratch_scope()
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages, writing each result as Parquet for the next. Only the last is kept."""
-    *filters, (_, pack) = STAGES
-    docs = read_documents(spark, sf_dir)
-    for name, stage in filters:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return save_table(pack(spark, docs, sf_dir), output_folder(spark, output_dir, "packed-corpus"))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resumable: bool = False) -> DataFrame:
+    """Take ``documents`` through all stages, writing each result as Parquet for the next, and return the last.
+
+    The output folder gets the cleaned documents and their packing, as tables named after their stages. Any other
+    result goes as soon as the next one is written. A ``resumable`` run stores them all, and skips the stages that
+    an earlier one has finished in that folder, which it takes to have had the same input.
+    """
+    folder, docs = output_folder(spark, output_dir, "packed-corpus"), read_documents(spark, sf_dir)
+    stored, is_finished = dict(STAGES if resumable else STAGES[-2:]), resumable
+    with ExitStack() as previous:
+        for name, stage in STAGES:
+            table = StoredTable(spark, f"{folder}/{name}")
+            is_finished = is_finished and table.next_version() > 0
+            with scratch_scope(), ExitStack() as current:
+                write = table.replace if name in stored else current.enter_context(staging(spark, name))
+                docs = table.read() if is_finished else write(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+    return docs
+
+
+def training_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The token ids of every sequence that a run has packed into a folder; see ``assemble_sequences``."""
+    docs, places = (load_table(spark, f"{output_dir}/{name}") for name, _ in STAGES[-2:])
+    key = [ID, "piece", "length", "ids_crc32"]
+    pieces = cut_into_pieces(docs, Vocabulary.load(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids"))
+    return assemble_sequences(places.join(pieces.select(*key, "ids").dropDuplicates(key), key))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages from the command line, and store the token ids as the table ``sequences``."""
+    parser = ArgumentParser(description="Clean a text corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the results")
+    parser.add_argument("--resumable", action="store_true", help="store every stage, and skip those that are stored")
+    options, spark = parser.parse_args(argv), get_session()
+    run(spark, options.data, options.output, options.resumable)
+    save_table(training_sequences(spark, options.output), f"{options.output}/sequences")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text, with the whole row beside them, where no result column of an operator can replace it."""
     return docs.select(ID, TEXT, F.struct(*map(exact_column, docs.columns)).alias("row"))
+
+
+if __name__ == "__main__":
+    main()
