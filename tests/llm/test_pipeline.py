@@ -1,11 +1,16 @@
 """The corpus pipeline, on documents planted for each of its stages."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from centrate.llm.jobs import TOKENIZER_FILE
+from centrate.llm.tokenization import TOKEN, Vocabulary
 from centrate.operators.small_data import local_frame
 from centrate.storage import files
+from centrate.storage.table import load_table
 from centrate.storage.workspace import shared_root
 from tests.llm.corpora import by_id, corpus, edited, prose, with_clashing_columns
 from tests.support.compare import tuples
@@ -69,3 +74,50 @@ def test_a_run_packs_what_is_left(spark, data_dir, texts, packed):
     before = set(files.children(spark, scratch))
     assert set(by_id(corpus_pipeline.run(spark, data_dir))) == packed
     assert set(files.children(spark, scratch)) == before
+
+
+@pytest.fixture
+def use_marking_stages(spark, data_dir, monkeypatch):
+    """Replaces each filter by one that reports its start and appends its name to every text."""
+    corpus(spark, [(1, "first"), (1, "first"), (2, "second")]).write.parquet(f"{data_dir}/documents.parquet")
+
+    def use(on_start) -> None:
+        def marking(name: str):
+            def stage(spark, docs, data_dir):
+                on_start(name)
+                return docs.withColumn("text", F.concat("text", F.lit(f" {name}")))
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(marking, "abcd"), corpus_pipeline.STAGES[-1]])
+
+    return use
+
+
+def test_the_command_stores_the_ids_of_the_cleaned_texts_and_frees_each_stage_early(
+    spark, data_dir, use_marking_stages, monkeypatch
+):
+    scratch, n_tables = f"{shared_root(spark)}/centrate-scratch", []
+    use_marking_stages(lambda _: n_tables.append(len(files.children(spark, scratch))))
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    corpus_pipeline.main(["--data", data_dir, "--output", f"{data_dir}/out"])
+    assert max(n_tables) == len(files.children(spark, scratch)) + 2
+    ((ids,),) = tuples(load_table(spark, f"{data_dir}/out/sequences").select("ids"))
+    ids, tokenizer = np.frombuffer(ids, TOKEN), Tokenizer.from_str(Vocabulary.load(TOKENIZER_FILE).definition)
+    texts = [tokenizer.decode(piece[:-1].tolist()) for piece in np.split(ids, np.flatnonzero(ids == 0)[:-1] + 1)]
+    assert sorted(texts) == ["first a b c d", "first a b c d", "second a b c d"]
+
+
+def test_a_resumed_run_starts_at_the_stage_that_broke_off(spark, data_dir, use_marking_stages):
+    def fail_once(name: str) -> None:
+        started.append(name)
+        if started == ["a", "b", "c"]:
+            raise OSError("made-up failure")
+
+    started, output_dir = [], f"{data_dir}/out"
+    use_marking_stages(fail_once)
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, data_dir, output_dir, resumable=True)
+    assert corpus_pipeline.run(spark, data_dir, output_dir, resumable=True).count() == 3
+    assert started == ["a", "b", "c", "c", "d"]
+    assert by_id(load_table(spark, f"{output_dir}/d"))[2]["text"] == "second a b c d"
