@@ -80,10 +80,12 @@ class TokenTotals:
         return _summed_by(*by)(entries)
 
     def _less_what_is_replaced(self, new: DataFrame, deleted: DataFrame) -> DataFrame:
+        """The range of the batch's ids reaches the scan, so a batch of new documents skips the files of older ones."""
         named = new.select(ID, "tokenizer").union(deleted.select(ID, F.lit(None))).toDF("named_id", "named_tokenizer")
         same_tokenizer = F.coalesce(F.col("tokenizer") == F.col("named_tokenizer"), F.lit(True))
         is_named = (F.col(ID) == F.col("named_id")) & same_tokenizer
-        old = self._documents.read(lambda entries: entries.join(named, is_named, "left_semi"))
+        in_range = F.col(ID).between(*named.agg(F.min("named_id"), F.max("named_id")).first())
+        old = self._documents.read(lambda entries: entries.where(in_range).join(named, is_named, "left_semi"))
         return _summed_by(ID, *GROUPS)(new.unionByName(old.withColumns({name: -F.col(name) for name in MEASURES})))
 
 

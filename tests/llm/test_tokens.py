@@ -158,3 +158,15 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path, vocabula
         totals.commit(2, first)
     assert [totals.commit(1, revised), totals.commit(1, revised), totals.commit(0, first)] == [True, False, False]
     assert tuples(totals.read().select("n_documents", "n_tokens")) == [(1, 10)]
+
+
+def test_a_batch_scans_only_the_range_of_its_ids(spark, tmp_path, vocabulary, monkeypatch, capsys):
+    def explained(table: StoredTable, *selection):
+        (rows := read(table, *selection)).explain("formatted")
+        return rows
+
+    totals, read = TokenTotals(spark, str(tmp_path)), StoredTable.read
+    totals.commit(0, count_tokens(corpus(spark, [(1, "old")]), vocabulary))
+    monkeypatch.setattr(StoredTable, "read", explained)
+    totals.commit(1, count_tokens(corpus(spark, [(70, "new")]), vocabulary), deleted=corpus(spark, [(90, None)]))
+    assert "GreaterThanOrEqual(doc_id,70), LessThanOrEqual(doc_id,90)" in capsys.readouterr().out
