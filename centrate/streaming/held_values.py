@@ -22,15 +22,12 @@ from centrate.sources.payloads import decode_parameters, decode_payloads, may_me
 def first_values_by_topic(messages: DataFrame, parameters: Sequence[str], lenient_numbers: bool = False) -> DataFrame:
     """For each topic and each of the parameters, the first value from any machine, as long rows.
 
-    All other messages of a topic share one row without a name. The order of arrival is a single number, so that the
-    aggregate is hashed and no message is sorted.
+    All other messages of a topic share one row without a name.
     """
     relevant = messages.withColumn(PAYLOAD, F.when(may_mention(parameters), F.col(PAYLOAD)))
     is_wanted = F.col(PARAMETER).isin(list(parameters))
-    arrival = F.unix_micros(RECEIVED_AT).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(MESSAGE_ID)
-    first = F.min_by(VALUE, F.when(is_wanted & F.isnotnull(VALUE), arrival))
     name = F.when(is_wanted, F.col(PARAMETER)).alias(PARAMETER)
-    return decode_payloads(relevant, lenient_numbers).groupBy(TOPIC, name).agg(first.alias(VALUE))
+    return decode_payloads(relevant, lenient_numbers).groupBy(TOPIC, name).agg(_first_value(is_wanted).alias(VALUE))
 
 
 def first_values_by_machine(
@@ -43,8 +40,8 @@ def first_values_by_machine(
     readings = decode_parameters(messages, parameters).dropna(subset=MACHINE)
     if finite_only:
         readings = readings.where(is_finite(VALUE))
-    held = readings.groupBy(MACHINE).agg(*_first_arrivals(parameters), F.count("*").alias("n_messages"))
-    return _unwrap(held, parameters)
+    firsts = [_first_value(F.col(PARAMETER) == name).alias(wide_column(name)) for name in dict.fromkeys(parameters)]
+    return readings.groupBy(MACHINE).agg(*firsts, F.count("*").alias("n_messages"))
 
 
 def first_value_steps(readings: DataFrame, parameters: Sequence[str]) -> DataFrame:
@@ -86,6 +83,12 @@ def count_seen(parameters: Sequence[str]) -> Column:
     return F.size(F.array_compact(value_array(wide_columns(parameters))))
 
 
+def _first_value(is_wanted: Column) -> Column:
+    """The order of arrival is a single number, so that the aggregate is hashed and no message is sorted."""
+    arrival = F.unix_micros(RECEIVED_AT).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(MESSAGE_ID)
+    return F.min_by(VALUE, F.when(is_wanted & F.isnotnull(VALUE), arrival))
+
+
 def _first_arrivals(parameters: Sequence[str]) -> list[Column]:
     ranked = F.when(F.isnotnull(VALUE), F.struct(RECEIVED_AT, MESSAGE_ID, VALUE))
     return [

@@ -20,7 +20,7 @@ from centrate.sources.payloads import decode_payloads, repair_readings
 from centrate.sources.tables import read_archive, read_table
 from centrate.storage.workspace import materialize
 from centrate.streaming import ledger
-from centrate.streaming.held_values import first_values_by_topic
+from centrate.streaming.held_values import first_values_by_machine, first_values_by_topic
 from centrate.streaming.sinks import PARTITIONS_FOR_FEW_KEYS
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.fleet import Fleet, reports, utc
@@ -82,8 +82,9 @@ def test_added_readings_are_found_at_the_scan_and_only_tails_are_sorted(spark, t
     assert [n_rows for label, n_rows, _ in staged if label == "tails"] == [3]
 
 
-def test_held_values_are_aggregated_without_a_sort(spark, odd_dir, plan_of):
-    assert "Sort" not in plan_of(first_values_by_topic(read_table(spark, odd_dir, "broker_messages"), ["a", "b"]))
+@pytest.mark.parametrize("first_values", [first_values_by_topic, first_values_by_machine])
+def test_held_values_are_aggregated_without_a_sort(spark, odd_dir, plan_of, first_values):
+    assert "Sort" not in plan_of(first_values(read_table(spark, odd_dir, "broker_messages"), ["a", "b"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
