@@ -9,6 +9,7 @@ The classifier is linear in which *terms* a text has: its words, and their first
 text is thus not diluted, and an inflected one is still seen.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log
@@ -18,10 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centrate.llm.arrays import odd_multipliers, ranks_within, run_starts, small_batches, true_runs
+from centrate.llm.arrays import (
+    binary_slices,
+    joined_bytes,
+    odd_multipliers,
+    ranks_within,
+    run_starts,
+    small_batches,
+    true_runs,
+)
+from centrate.llm.copies import with_shares
 from centrate.llm.corpus import TEXT
 from centrate.llm.letters import SPACE, letter_codes
-from centrate.llm.staging import staging
+from centrate.llm.staging import Stage, staging
 
 _STEM_LENGTHS = (4, 5, 7)
 _TERM_BITS = 48
@@ -30,7 +40,8 @@ _END_OF_WORD = odd_multipliers(1, family=7)
 
 _BYTES_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 2048
-_MAX_PASSES = 30
+_REMEMBERED_STEPS = 10
+_CALM_STEPS = 5
 _TOLERANCE = 2e-3
 
 
@@ -42,22 +53,36 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class _SparseOnes:
+    """A matrix of zeros and ones, held as the places of its ones. It multiplies with a vector on either side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, vector[self.rows], self.shape[1])
+
+
 def train_toxicity_model(
-    confirmed: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    max_terms: int = 768,
-    min_evidence: float = 6.0,
-    decay: float = 1.0,
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float, *, min_evidence: float = 6.0, decay: float = 1.0
 ) -> ToxicityModel:
     """Learn from the ``text`` of confirmed toxic documents and of a corpus of which the share ``prior`` is toxic.
 
-    The features are the ``max_terms`` terms that are most overrepresented in the confirmed documents, by a
-    log-likelihood ratio of at least ``min_evidence``. Nothing is sampled: the counts and every step of the fit cover
-    all rows, and only sums of bounded size leave the executors.
+    Every term gets a weight that is overrepresented in the confirmed documents by a log-likelihood ratio of at least
+    ``min_evidence``. Nothing is sampled: the counts and every step of the fit cover all rows, and only a few numbers
+    for each such term leave the executors.
 
-    A null text is empty, repeated rows count each time, and other columns are ignored. If either table is empty,
-    the model gives every text the prior.
+    A group of exact or lightly edited copies counts once as evidence for a term. In the fit copies count each time,
+    as they do in the prior. A null text is empty, and other columns are ignored. If either table is empty, the model
+    gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
@@ -67,7 +92,7 @@ def train_toxicity_model(
         if not (n_confirmed and n_unlabelled):
             return ToxicityModel(np.empty(0, np.int64), np.array([log(prior / (1 - prior))]))
         rows = unlabelled.select(TEXT, F.lit(0).alias("confirmed")).union(confirmed)
-        terms = _telling_terms(rows, n_confirmed / n_unlabelled, max_terms, min_evidence)
+        terms = _telling_terms(rows, min_evidence, stage)
         patterns = stage(_patterns(rows, terms, prior * n_unlabelled / n_confirmed))
         # A telling term counts against a text unless the data say otherwise, even if others explain all its examples.
         start = np.append(np.ones(len(terms)), -1)
@@ -80,66 +105,97 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is looked at, whole at any length, so repeated rows agree and nulls elsewhere do not matter. A null
     or empty text scores like any other without a telling term. An empty table gives an empty result.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((model.terms, model.weights))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margins = np.concatenate([has @ model.weights for has in _presence(texts, model.terms)])
+        terms, weights = shared.value
+        margins = np.concatenate([has @ weights for has in _presence(texts, terms)])
         return pa.array(_sigmoid(margins).round(9))
 
     return docs.withColumn("score", score(TEXT))
 
 
-def risks(features: np.ndarray, unlabelled: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def risks(
+    features: np.ndarray | _SparseOnes, unlabelled: np.ndarray, toxic: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """What some rows add to the loss on toxic text and to the estimated loss on harmless text.
 
     A row stands for so many ``unlabelled`` documents, of which ``toxic`` are estimated to be toxic. The result has a
-    line for each loss, with its value and its gradient, and below them a bound on the curvature of both.
+    line for each loss, with its value and its gradient. Below the gradients stand that of a convex function whose
+    curvature bounds that of both losses, and the diagonal of its curvature.
 
     The loss is the score's distance from the label. With an unbounded one, a few confirmed documents more than
     expected would pay for calling many harmless ones toxic.
     """
     scores = _sigmoid(features @ weights)
-    slopes, harmless = scores * (1 - scores), unlabelled - toxic
-    result = np.zeros((2 + len(weights), 1 + len(weights)))
+    slopes, harmless, sizes = scores * (1 - scores), unlabelled - toxic, np.maximum(toxic, unlabelled)
+    result = np.zeros((4, 1 + len(weights)))
     result[:2, 0] = toxic @ (1 - scores), harmless @ scores
-    result[:2, 1:] = np.stack([-toxic * slopes, harmless * slopes]) @ features
-    scaled = features * np.sqrt(np.maximum(toxic, unlabelled) * slopes)[:, None]
-    result[2:, 1:] = scaled.T @ scaled
+    result[:, 1:] = [line @ features for line in (-toxic * slopes, harmless * slopes, sizes * scores, sizes * slopes)]
     return result
 
 
 def minimize_clipped_risk(risks_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, decay: float) -> np.ndarray:
-    """Minimise ``toxic + max(0, harmless) + decay * |weights - start|² / 2`` by damped Newton steps, a pass each."""
-    best, least, weights, step = start, np.inf, start, 0.0
-    for _ in range(_MAX_PASSES):
+    """Minimise ``toxic + max(0, harmless) + decay * |weights - start|² / 2`` by L-BFGS steps, a pass each.
+
+    Memory is linear in the number of weights. The search ends when several steps together gain next to nothing.
+    """
+
+    def measure(weights: np.ndarray) -> tuple[np.ndarray, float]:
         found = risks_at(weights)
-        (toxic, harmless), (toxic_slope, harmless_slope), curvature = found[:2, 0], found[:2, 1:], found[2:, 1:]
-        objective = toxic + max(0, harmless) + decay * np.sum((weights - start) ** 2) / 2
-        if abs(objective - least) <= _TOLERANCE * objective:
-            break
-        if objective < least:
-            slopes = np.column_stack([toxic_slope + decay * (weights - start), harmless_slope])
-            for_toxic, for_harmless = -np.linalg.solve(curvature + decay * np.eye(len(start)), slopes).T
-            # The harmless loss counts in full, unless the step would make it negative: then just enough to end at zero.
-            share = (harmless + harmless_slope @ for_toxic) / max(-harmless_slope @ for_harmless, 1e-12)
-            best, least, step = weights, objective, for_toxic + np.clip(share, 0, 1) * for_harmless
-        else:
+        return found, found[0, 0] + max(0, found[1, 0]) + decay * np.sum((weights - start) ** 2) / 2
+
+    # At ``start`` a text with many terms would score so high that its loss has no slope to correct it by.
+    weights = np.zeros(len(start))
+    found, objective = measure(weights)
+    history, reached = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf, objective], maxlen=1 + _CALM_STEPS)
+    while reached[0] - objective > _TOLERANCE * max(objective, 1):
+        harmless, (toxic_slope, harmless_slope, bound_slope, diagonal) = found[1, 0], found[:, 1:]
+        for_toxic = -_over_curvature(toxic_slope + decay * (weights - start), diagonal + decay, history)
+        for_harmless = -_over_curvature(harmless_slope, diagonal + decay, history)
+        # The harmless loss counts in full, unless the step would make it negative: then just enough to end at zero.
+        share = (harmless + harmless_slope @ for_toxic) / max(-harmless_slope @ for_harmless, 1e-12)
+        step = for_toxic + np.clip(share, 0, 1) * for_harmless
+        while not objective < reached[-1]:
+            if not np.abs(step).max() > 1e-6:
+                return weights
+            found, objective = measure(tried := weights + step)
             step = step / 4
-        weights = best + step
-    return best
+        history.append((tried - weights, found[2, 1:] - bound_slope + decay * (tried - weights)))
+        reached.append(objective)
+        weights = tried
+    return weights
+
+
+def _over_curvature(slope: np.ndarray, diagonal: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """Divide a slope by the curvature, as known from its diagonal and from how earlier steps changed the slope."""
+    parts = []
+    for step, change in reversed(history):
+        parts.append(step @ slope / (step @ change))
+        slope = slope - parts[-1] * change
+    result = slope / diagonal
+    if history:
+        step, change = history[-1]
+        result *= step @ change / (change @ (change / diagonal))
+    for (step, change), part in zip(history, reversed(parts)):
+        result += (part - change @ result / (step @ change)) * step
+    return result
 
 
 def _total_risks(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
     """The ``risks`` of all patterns, added up in each task and then in a tree."""
-    shape = 2 + len(weights), 1 + len(weights)
+    shape = 4, 1 + len(weights)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch.slice(first, _ROWS_AT_ONCE)
-                bits = np.frombuffer(b"".join(some["pattern"].to_pylist()), np.uint8).reshape(len(some), -1)
-                features = np.unpackbits(bits, axis=1, count=len(weights)).astype(float)
+                data, bounds = joined_bytes(some["pattern"])
+                columns = data.view("<i4")
+                owners = np.repeat(np.arange(len(some)), np.diff(bounds) // columns.itemsize)
+                features = _SparseOnes(owners, columns, (len(some), len(weights)))
                 total += risks(features, some["unlabelled"].to_numpy(), some["toxic"].to_numpy(), weights)
         yield pa.record_batch({"sums": [total.tobytes()]})
 
@@ -148,29 +204,36 @@ def _total_risks(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def _patterns(rows: DataFrame, terms: np.ndarray, toxic_per_confirmed: float) -> DataFrame:
-    """Documents with the same telling terms are alike to the model, so they become one row, as bits."""
+    """Documents with the same telling terms are alike to the model, so they become one row with the terms' numbers."""
+    shared = rows.sparkSession.sparkContext.broadcast(terms)
 
     @F.arrow_udf("binary")
     def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array([bits.tobytes() for has in _presence(texts, terms) for bits in np.packbits(has, axis=1)])
+        parts = [
+            binary_slices(has.columns.astype("<i4"), np.append(run_starts(has.rows), len(has.rows)))
+            for has in _presence(texts, shared.value)
+        ]
+        return pa.concat_arrays(parts).cast(pa.binary())
 
     unlabelled, toxic = F.count_if(F.col("confirmed") == 0), F.sum("confirmed") * toxic_per_confirmed
     return rows.groupBy(pattern(TEXT).alias("pattern")).agg(unlabelled.alias("unlabelled"), toxic.alias("toxic"))
 
 
-def _telling_terms(rows: DataFrame, confirmed_share: float, max_terms: int, min_evidence: float) -> np.ndarray:
-    """Terms are ranked by how unlikely their number of confirmed documents is at their rate in the corpus."""
-    counted = rows.mapInArrow(_count_terms, "term long, n long, hits long")
-    counts = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+def _telling_terms(rows: DataFrame, min_evidence: float, stage: Stage) -> np.ndarray:
+    """All terms whose number of confirmed texts is unlikely at their rate in the corpus. Copies count once."""
+    shares, groups = with_shares(rows, "confirmed", stage)
+    n_groups = dict(groups.collect())
+    counted = shares.mapInArrow(_count_terms, "term long, n double, hits double")
+    # Rounding hides the order in which the shares were added up.
+    counts = counted.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("n", "hits")))
     hits = F.col("hits")
-    expected = F.greatest(F.col("n") - hits, F.lit(1)) * confirmed_share
+    expected = F.greatest(F.col("n") - hits, F.lit(1)) * (n_groups[1] / n_groups[0])
     evidence = F.when(hits > expected, hits * F.log(hits / expected) - hits + expected)
-    best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.array(sorted(row.term for row in best.collect()), np.int64)
+    return np.sort(counts.where(evidence >= min_evidence).select("term").toArrow()["term"].to_numpy())
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and how many confirmed ones, each term occurs."""
+    """In how many texts, and how many confirmed ones, each term occurs. A row counts as its ``share`` of a text."""
     for batch in small_batches(batches, 16 * _BYTES_AT_ONCE):
         pairs, first = [], 0
         for part in small_batches([batch], _BYTES_AT_ONCE):
@@ -179,9 +242,10 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(part)
         pairs = np.sort(np.concatenate(pairs))
         terms, owners = np.divmod(pairs[run_starts(pairs)], len(batch))
-        starts = run_starts(terms)
-        hits = np.add.reduceat(batch["confirmed"].to_numpy()[owners], starts, dtype=np.int64)
-        yield pa.record_batch({"term": terms[starts], "n": np.diff(starts, append=len(terms)), "hits": hits})
+        starts, shares = run_starts(terms), batch["share"].to_numpy()
+        n = np.add.reduceat(shares[owners], starts)
+        hits = np.add.reduceat((shares * batch["confirmed"].to_numpy())[owners], starts)
+        yield pa.record_batch({"term": terms[starts], "n": n, "hits": hits})
 
 
 def _terms(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -200,17 +264,19 @@ def _terms(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return owners, (hashes >> 64 - _TERM_BITS).view(np.int64)
 
 
-def _presence(texts: pa.Array, known: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few texts at a time, which of the known terms each has; and a last column of ones."""
-    may_be_known = np.zeros(1 << 16, bool)
-    may_be_known[known.astype(np.uint16)] = True
+def _presence(texts: pa.Array, known: np.ndarray) -> Iterator[_SparseOnes]:
+    """For a few texts at a time, which of the known terms each has, in order; and a last column of ones."""
+    width = len(known) + 1
+    low_bits = (16 << width.bit_length()) - 1
+    may_be_known = np.zeros(low_bits + 1, bool)
+    may_be_known[known & low_bits] = True
     for batch in small_batches([pa.record_batch({TEXT: texts})], _BYTES_AT_ONCE):
         owners, terms = _terms(batch[TEXT].to_pylist())
-        likely = np.flatnonzero(may_be_known[terms.astype(np.uint16)])
-        hits = likely[np.isin(terms[likely], known)]
-        has = np.zeros((len(batch), len(known) + 1), bool)
-        has[owners[hits], known.searchsorted(terms[hits])] = has[:, -1] = True
-        yield has
+        likely = np.flatnonzero(may_be_known[terms & low_bits])
+        columns = known.searchsorted(terms[likely])
+        cells = (owners[likely] * np.int64(width) + columns)[known.take(columns, mode="clip") == terms[likely]]
+        cells = np.sort(np.append(cells, np.arange(len(batch)) * width + len(known)))
+        yield _SparseOnes(*np.divmod(cells[run_starts(cells)], width), (len(batch), width))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from centrate.llm import jobs
 from centrate.llm.language_id import LanguageProfiles, identify_languages, keep_identified, learn_profiles
 from centrate.llm.toxicity import minimize_clipped_risk, risks, score_toxicity, train_toxicity_model
-from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, by_id, corpus, prose, stored, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, by_id, corpus, edited, prose, stored, with_clashing_columns
 from tests.support.compare import records, tuples
 
 # Made-up languages, each with its own letters.
@@ -83,6 +83,39 @@ def test_toxic_texts_are_found_although_most_of_them_are_unlabelled(spark):
     assert all(0.8 < row["score"] <= 1 if row["text"] in toxic else 0 <= row["score"] < 0.1 for row in scored)
 
 
+def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
+    # Each of 1,000 made-up insults stands in eight toxic texts.
+    draw = np.random.default_rng(0)
+    insults = ["".join(draw.choice(list("αβγδεζηθικλμνξ"), 9)) for _ in range(1000)]
+    toxic = [" ".join(some) for _ in range(8) for some in draw.permutation(insults).reshape(-1, 10)]
+    unlabelled = corpus(spark, enumerate([*toxic, *(prose(k, 10) for k in range(7200))]))
+    model = train_toxicity_model(unlabelled.where("doc_id < 800"), unlabelled, prior=0.1)
+    assert len(model.terms) > 3 * len(insults)
+    pairs = corpus(spark, enumerate(map(" ".join, zip(insults[::2], insults[1::2]))))
+    assert all(row["score"] > 0.5 for row in records(score_toxicity(pairs, model)))
+
+
+@pytest.mark.parametrize("n_edits", [0, 10], ids=["exact", "edited"])
+def test_a_much_copied_toxic_text_neither_hides_insults_nor_taints_its_other_words(spark, n_edits):
+    # The insults are made up.
+    insults, page = ["grumbleworth", "snarkfoddle", "blatherskib"], prose(2000, 1000)
+    rows = [(k, prose(k, 40) + f" {insults[k % 3]}" * (k % 10 == 0)) for k in range(1800)]
+    rows += [(2000 + 10 * k, f"{edited(page, k, n_edits)} {insults[0]}") for k in range(200)]
+    unlabelled = corpus(spark, rows)
+    model = train_toxicity_model(unlabelled.where("doc_id % 20 = 0"), unlabelled, prior=0.19)
+    texts = [page[:2000], *(f"{prose(3000, 40)} {insult}" for insult in insults)]
+    scored = by_id(score_toxicity(corpus(spark, enumerate(texts)), model))
+    assert [scored[k]["score"] > 0.5 for k in range(4)] == [False, True, True, True]
+    assert len(model.terms) == 4 * len(insults)
+
+
+def test_without_a_telling_term_all_texts_score_alike(spark):
+    docs = corpus(spark, [(1, "one"), (2, "two"), (3, None)])
+    model = train_toxicity_model(docs.where("doc_id = 1"), docs, prior=0.3)
+    ((score,),) = tuples(score_toxicity(docs, model).select("score").distinct())
+    assert len(model.terms) == 0 and 0 < score < 0.5
+
+
 def test_the_estimated_loss_on_harmless_text_stops_at_zero():
     """Each confirmed row has a feature of its own, by which an unclipped risk would fall far below zero."""
     features = np.column_stack([np.eye(21, 20), np.ones(21)])
