@@ -11,16 +11,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrate.llm.arrays import odd_multipliers, scramble, small_batches
-from centrate.llm.corpus import TEXT, Annotated
+from centrate.llm.arrays import odd_multipliers, run_starts, scramble, small_batches
+from centrate.llm.corpus import TEXT, Annotated, text_or_empty, unused_name
 from centrate.llm.letters import SPACE, letter_codes
-from centrate.operators.small_data import collect_at_most
+from centrate.llm.staging import staging
+from centrate.operators.small_data import collect_at_most, join_lookup
 
 UNDETERMINED = "und"
 
+_CHANCE_SCORE = 0.05
+
 _CODE_POINT_BITS = 21
 _TRIGRAMS_AT_ONCE = 2048
 _DOCUMENTS_AT_ONCE = 128
@@ -87,15 +90,82 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return found.with_columns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
-def keep_identified(predicted: DataFrame, min_score: float = 0.05, languages: Sequence[str] | None = None) -> DataFrame:
-    """The rows of ``identify_languages`` that are in a learned language, or in one of the given ones.
+def keep_identified(
+    predicted: DataFrame, min_score: float = _CHANCE_SCORE, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``identify_languages`` that reach a fixed score in a learned language, or in one of the given ones.
 
     The default score is a little above what unrelated vectors reach by chance, so that short texts are not lost.
+    Other languages in the same alphabet reach it too; ``keep_learned_languages`` tells those apart.
     """
     is_wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(list(languages))
     return predicted.where(is_wanted & (F.col("score") >= min_score))
 
 
+def keep_learned_languages(docs: DataFrame, profiles: LanguageProfiles, label: str = "lang") -> DataFrame:
+    """The unchanged rows whose text is in one of the languages that ``profiles`` has learned from these same rows.
+
+    A text has to reach about half the score that is typical of labelled texts of its language and size. The size is
+    the number of distinct trigrams, so little is asked of a short or repetitive text. Each row is judged by its text
+    alone, whatever its label. Null and letterless texts go, and an empty table gives an empty result.
+    """
+
+    @F.arrow_udf("long")
+    def size(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({TEXT: texts})], _BYTES_AT_ONCE)
+        return pa.array(np.concatenate([_n_distinct_trigrams(batch[TEXT].to_pylist()) for batch in batches]))
+
+    digest = unused_name(docs, "digest")
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(text_or_empty(), 256)))
+    texts = keyed.select(digest, keyed[label].cast("string").alias("lang"), TEXT, size(TEXT).alias("size"))
+    with staging(docs.sparkSession, "language-scores") as stage:
+        scored = stage(identify_languages(texts, profiles).drop(TEXT))
+        rejected = scored.where(F.col("score") < _required_score(scored, profiles)).select(digest).distinct()
+        return join_lookup(keyed, rejected, [digest], "left_anti").drop(digest)
+
+
+def _required_score(scored: DataFrame, profiles: LanguageProfiles) -> Column:
+    """Half the typical score for a row's language and size, less the noise of the vectors; never below chance."""
+    curves, noise = _typical_scores(scored, len(profiles.languages)), 3 / np.sqrt(profiles.prototypes.shape[1])
+
+    @F.arrow_udf("double")
+    def required(languages: pa.Array, sizes: pa.Array) -> pa.Array:
+        typical = np.zeros(len(sizes))
+        for lang in curves.keys() & languages.unique().to_pylist():
+            chosen = pc.equal(languages, lang).to_numpy(zero_copy_only=False)
+            roots = np.sqrt(sizes.to_numpy()[chosen])
+            typical[chosen] = np.interp(roots, *curves[lang])
+        return pa.array((typical / 2 - noise).clip(min=_CHANCE_SCORE))
+
+    return required("lang_pred", "size")
+
+
+def _typical_scores(scored: DataFrame, n_languages: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each language, roots of sizes from zero up, and the median score of its labelled texts at each.
+
+    Scores start out in proportion to that root, which bridges the sizes that no labelled text has.
+    """
+    octaves = scored.where("lang IS NOT NULL AND size > 0").groupBy("lang", F.floor(F.log2("size")).alias("octave"))
+    # Rounding bounds the number of distinct scores that an exact median has to hold.
+    medians = octaves.agg(F.avg("size"), F.sum("size"), F.median(F.round("score", 3))).drop("octave")
+    points, curves = {}, {}
+    for lang, *point in sorted(collect_at_most(medians, 32 * n_languages, "sizes of labelled texts")):
+        points.setdefault(lang, [(0, 0, 0)]).append(point)
+    for lang, own in points.items():
+        sizes, totals, scores = np.array(own).T
+        # A text's own part in the prototype flatters it, the more so the fewer examples a language has.
+        unseen = np.sqrt((scores**2 - sizes / totals.sum()).clip(min=0))
+        # Gibberish has more distinct trigrams than any real text, and must not set the standard for its own size.
+        curves[lang] = np.sqrt(sizes), np.maximum.accumulate(unseen)
+    return curves
+
+
+def _n_distinct_trigrams(texts: Sequence[str | None]) -> np.ndarray:
+    owners, trigrams = _trigrams(texts)
+    pairs = np.sort(pa.array(trigrams).dictionary_encode().indices.to_numpy() * np.int64(len(texts)) + owners)
+    return np.bincount(pairs[run_starts(pairs)] % len(texts), minlength=len(texts))
+
+
 def _trigrams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """For every letter, the number of its text, and the letter between its neighbours as one number."""
     codes, owners = letter_codes(texts)

@@ -16,7 +16,7 @@ from centrate.llm.corpus import ID, TEXT
 from centrate.llm.decontamination import find_contamination, remove_contaminated_documents
 from centrate.llm.expressions import WORD
 from centrate.llm.jobs import TOKENIZER_FILE, packing_index, read_documents
-from centrate.llm.language_id import identify_languages, keep_identified, learn_profiles
+from centrate.llm.language_id import keep_learned_languages, learn_profiles
 from centrate.llm.line_dedup import remove_repeated_lines
 from centrate.llm.near_dedup import find_near_duplicates
 from centrate.llm.packing import assemble_sequences, cut_into_pieces
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col(TEXT).rlike(r"\p{L}"))
-    return keep_identified(identify_languages(_wrapped(docs), profiles)).select("row.*")
+    return keep_learned_languages(docs, profiles)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from centrate.operators.small_data import local_frame
 from centrate.storage import files
 from centrate.storage.table import load_table
 from centrate.storage.workspace import shared_root
-from tests.llm.corpora import by_id, corpus, edited, prose, with_clashing_columns
+from tests.llm.corpora import by_id, corpus, edited, prose, stored, with_clashing_columns
 from tests.support.compare import tuples
 
 ITEM, PAGE = prose(1, 30), prose(2, 200)
@@ -67,6 +67,24 @@ def test_without_any_language_only_letterless_texts_go(spark, data_dir):
     assert set(by_id(corpus_pipeline.keep_known_languages(spark, docs, data_dir))) == {3}
 
 
+def test_an_unlearned_language_in_the_same_alphabet_goes_and_short_clean_texts_stay(spark, medium_dir):
+    docs = stored(medium_dir)
+    known = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in docs if doc["lang"] != "es"]
+    foreign = [(doc["doc_id"], doc["text"]) for doc in docs if doc["lang"] == "es"]
+    # These texts are made up: random letters, with and without a label, and a few common words.
+    gibberish = [(-1, prose(1, 1000)), (-2, prose(2, 5000), "en")]
+    clean = [(-3, "It was in the"), (-4, "the and of " * 1000)]
+    rows = corpus(spark, [*known, *foreign, *gibberish, *clean])
+    kept = set(by_id(corpus_pipeline.keep_known_languages(spark, rows, medium_dir)))
+    assert np.mean([doc_id in kept for doc_id, _ in foreign]) < 0.1
+    assert kept - {doc_id for doc_id, _ in foreign} == {row[0] for row in [*known, *clean]}
+
+
+def test_a_language_with_one_short_example_keeps_its_other_texts(spark, data_dir):
+    docs = corpus(spark, [(1, prose(1, 8, "abcdef"), "made-up"), (2, prose(2, 20, "abcdef"))])
+    assert set(by_id(corpus_pipeline.keep_known_languages(spark, docs, data_dir))) == {1, 2}
+
+
 @pytest.mark.parametrize(("texts", "packed"), [(TEXTS, {1, 2, 4, 8}), ({}, set())], ids=["planted", "empty"])
 def test_a_run_packs_what_is_left(spark, data_dir, texts, packed):
     documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
