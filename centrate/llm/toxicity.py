@@ -12,7 +12,7 @@ text is thus not diluted, and an inflected one is still seen.
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ _END_OF_WORD = odd_multipliers(1, family=7)
 
 _BYTES_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 2048
+_PATTERN_BYTES_PER_TASK = 4 << 20
 _REMEMBERED_STEPS = 10
 _CALM_STEPS = 5
 _TOLERANCE = 2e-3
@@ -93,7 +94,7 @@ def train_toxicity_model(
             return ToxicityModel(np.empty(0, np.int64), np.array([log(prior / (1 - prior))]))
         rows = unlabelled.select(TEXT, F.lit(0).alias("confirmed")).union(confirmed)
         terms = _telling_terms(rows, min_evidence, stage)
-        patterns = stage(_patterns(rows, terms, prior * n_unlabelled / n_confirmed))
+        patterns = _in_full_tasks(stage(_patterns(rows, terms, prior * n_unlabelled / n_confirmed)))
         # A telling term counts against a text unless the data say otherwise, even if others explain all its examples.
         start = np.append(np.ones(len(terms)), -1)
         return ToxicityModel(terms, minimize_clipped_risk(lambda at: _total_risks(patterns, at), start, decay))
@@ -219,6 +220,12 @@ def _patterns(rows: DataFrame, terms: np.ndarray, toxic_per_confirmed: float) ->
     return rows.groupBy(pattern(TEXT).alias("pattern")).agg(unlabelled.alias("unlabelled"), toxic.alias("toxic"))
 
 
+def _in_full_tasks(patterns: DataFrame) -> DataFrame:
+    """Every step of the fit reads the patterns again, and would otherwise mostly start nearly empty tasks."""
+    n_bytes = patterns.agg(F.sum(F.octet_length("pattern") + 16)).first()[0]
+    return patterns.coalesce(ceil(n_bytes / _PATTERN_BYTES_PER_TASK))
+
+
 def _telling_terms(rows: DataFrame, min_evidence: float, stage: Stage) -> np.ndarray:
     """All terms whose number of confirmed texts is unlikely at their rate in the corpus. Copies count once."""
     shares, groups = with_shares(rows, "confirmed", stage)
