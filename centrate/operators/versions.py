@@ -6,6 +6,7 @@ Each rule is an aggregate, not a ranking window, so a key with countless copies
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centrate.operators.repeats import Repeats
 from centrate.schema import (
     CREATED_AT,
     MACHINE,
@@ -21,18 +22,27 @@ from centrate.schema import (
 )
 
 
-def newest_readings(readings: DataFrame) -> DataFrame:
-    """The version of each reading id that was changed last. The other columns only make the choice repeatable."""
+def newest_readings(readings: DataFrame, repeats: Repeats | None = None) -> DataFrame:
+    """The version of each reading id that was changed last. The other columns only make the choice repeatable.
+
+    Given the ``repeats`` among the ids, only the readings that have rivals are shuffled.
+    """
+    if repeats is not None:
+        return repeats.merge(newest_readings, readings)
     ranked = F.struct(UPDATED_AT, VALUE, RECORDED_AT, MACHINE, PARAMETER, CREATED_AT, TYPE_TAG)
     winners = readings.groupBy(READING_ID).agg(F.max(ranked).alias("winner"))
     return winners.select(READING_ID, "winner.*").select(*READING_COLUMNS)
 
 
-def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_than_stored(incoming: DataFrame, stored: DataFrame, repeats: Repeats | None = None) -> DataFrame:
     """The incoming readings that are unknown (``is_new``) or were changed later; both have one row for each id.
 
-    The stored version wins a tie, so merging the same rows again changes nothing.
+    The stored version wins a tie, so merging the same rows again changes nothing. Given the ``repeats`` among the
+    ids of both sides together, a reading with a single id is known to be new without a shuffle.
     """
+    if repeats is not None:
+        unknown = repeats.single(incoming).withColumn("is_new", F.lit(True))
+        return newer_than_stored(repeats.possible(incoming), stored).unionByName(unknown)
     known = stored.select(READING_ID, F.struct(UPDATED_AT).alias("known"))
     compared = incoming.join(known, READING_ID, "left").withColumn("is_new", F.isnull("known"))
     return compared.where(F.col("is_new") | (F.struct(UPDATED_AT) > F.col("known"))).drop("known")

@@ -1,8 +1,11 @@
 """Jobs that load, inspect and merge the CSV export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrate.operators.repeats import find_repeats
 from centrate.operators.routing import ACCEPTED, DESTINATION, destination
 from centrate.operators.small_data import join_lookup
 from centrate.operators.versions import newer_than_stored, newest_readings
@@ -13,6 +16,9 @@ from centrate.sources.tables import open_export, open_export_lines, open_site_fi
 from centrate.storage.table import StoredTable, latest_by, save_table
 from centrate.storage.workspace import output_folder, scratch_scope
 
+# Ids make up most of a stored reading, and take about half the space that they do with the default codec.
+ARCHIVE_CODEC = "zstd"
+
 
 def csv_load_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the export as typed readings, and quarantine damaged lines with their file, text and status.
@@ -48,23 +54,32 @@ def csv_merge_archive(spark: SparkSession, data_dir: str, output_dir: str | None
     The export is compared only with the stored readings of its own ids, and only its winners are written. Rows
     without an id cannot be matched; they are set aside in ``archive`` and ``export``. A rerun with the same
     ``output_dir`` merges into the table that the last run left. Returns that table with what this run did to each row.
+
+    The ids that occur more than once are found first, so that no later step has to shuffle the other readings.
     """
     folder = output_folder(spark, output_dir, "csv_merge_archive")
-    table, has_id = StoredTable(spark, f"{folder}/merged", latest_by(READING_ID)), F.isnotnull(READING_ID)
+    unmerged, has_id = StoredTable(spark, f"{folder}/merged"), F.isnotnull(READING_ID)
 
     def store_routed(readings: DataFrame, name: str) -> DataFrame:
-        return save_table(readings.withColumn(DESTINATION, destination(has_id)), f"{folder}/{name}", [DESTINATION])
+        routed = readings.withColumn(DESTINATION, destination(has_id))
+        return save_table(routed, f"{folder}/{name}", [DESTINATION], ARCHIVE_CODEC)
 
-    if table.next_version() == 0:
-        archive = read_archive(spark, data_dir)
-        store_routed(archive.where(~has_id), "archive")
-        table.replace(newest_readings(archive.where(has_id)).withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
     with open_export(spark, data_dir) as exported:
         incoming = store_routed(exported, "export").where(F.col(DESTINATION) == ACCEPTED)
+    is_first_run = unmerged.next_version() == 0
+    archive = read_archive(spark, data_dir) if is_first_run else unmerged.read()
+    repeats = find_repeats([archive.where(has_id), incoming], READING_ID)
+    latest = partial(repeats.merge, latest_by(READING_ID))
+    table = StoredTable(spark, unmerged.folder, latest, compression=ARCHIVE_CODEC)
+    if is_first_run:
+        store_routed(archive.where(~has_id), "archive")
+        current = newest_readings(archive.where(has_id), repeats)
+        table.replace(current.withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
 
     revision = table.next_version()
-    matching = table.read(lambda rows: join_lookup(rows, incoming.select(READING_ID).distinct(), [READING_ID]))
-    winners = newer_than_stored(newest_readings(incoming), matching)
+    ids = repeats.possible(incoming).select(READING_ID).distinct()
+    matching = table.read(lambda rows: join_lookup(repeats.possible(rows), ids, [READING_ID], one_to_one=True))
+    winners = newer_than_stored(newest_readings(incoming, repeats), matching, repeats)
     table.upsert(winners.withColumn("revision", F.lit(revision)), revision)
     outcome = F.when(F.col("revision") < revision, "kept").when(F.col("is_new"), "inserted").otherwise("updated")
     return table.read().select(READING_ID, MACHINE, PARAMETER, RECORDED_AT, VALUE, UPDATED_AT, outcome.alias("outcome"))

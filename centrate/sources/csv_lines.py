@@ -44,9 +44,9 @@ def stored_headers(stored_lines: DataFrame) -> DataFrame:
     return stored_lines.where(F.col("line_no") == 1).select(F.url_encode("file_name").alias(FILE), "line_text")
 
 
-def write_lines(lines: DataFrame, line: Column, header: str, folder: str) -> None:
+def write_lines(lines: DataFrame, line: Column, header: str, folder: str, **options) -> None:
     """Write one line for each row to a new folder of CSV files. Every task writes its own, so nothing is shuffled."""
-    lines.select(line.alias(header)).write.options(**_WHOLE_LINES, header=True).csv(folder)
+    lines.select(line.alias(header)).write.options(**_WHOLE_LINES, **options, header=True).csv(folder)
 
 
 def restore_lines(stored_lines: DataFrame, folder: str) -> DataFrame:

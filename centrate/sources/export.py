@@ -30,6 +30,9 @@ _PARSERS = {field.name: parse for field in READING_SCHEMA if (parse := _PARSER_O
 
 _REQUIRED_COLUMNS = (PARAMETER, RECORDED_AT, VALUE)
 
+# Plain text is many times the size of its table. A compressed file cannot be split among tasks, so each is short.
+_RESTORED_FILES = {"compression": "lz4", "maxRecordsPerFile": 50_000}
+
 
 def read_export(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """The readings on all lines that have eight fields; empty and unreadable fields are null."""
@@ -56,7 +59,7 @@ def read_by_header(
 
 def restore_readings(stored_lines: DataFrame, folder: str) -> DataFrame:
     """Write an export that is kept as a table of lines to a new folder of CSV files, and read its readings."""
-    write_lines(stored_body(stored_lines), F.col("line_text"), HEADER, folder)
+    write_lines(stored_body(stored_lines), F.col("line_text"), HEADER, folder, **_RESTORED_FILES)
     return read_export(stored_lines.sparkSession, folder)
 
 
