@@ -12,6 +12,9 @@ from centrate.storage.workspace import materialize
 # A stretch is three numbers, so this many are broadcast in a few tens of megabytes.
 MAX_UNMEASURED_STRETCHES = 1_000_000
 
+# A task sorts this many readings in about 200 MB.
+ROWS_PER_RANGE = 1_000_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -32,7 +35,7 @@ def number_rows(
     - Series columns enter the range key only if they are listed in ``cluster_by``. A range thus holds the same
       stretch of all series, and a later grouping by ``row_id`` finishes most rows before its shuffle.
     - The sorted ranges are written out, because Spark samples new range bounds for every use of a plan.
-    - Finding the bounds reads the rows a second time, so they should be a scan and not a costly plan.
+    - Counting the rows and finding the bounds each read them again, so they should be a scan and not a costly plan.
     - ``max_series``, if the caller knows it, bounds the table of counts, which then need not be measured.
     - ``shuffled`` must be set if the rows come out of a shuffle, which may deliver them in any order.
     """
@@ -70,9 +73,11 @@ def _place_in_input(shuffled: bool) -> Column:
 
 
 def _range_count(rows: DataFrame) -> int:
-    """One range for each input partition, which Spark cuts to ``maxPartitionBytes``, and at least one for each core.
+    """One range for every ``ROWS_PER_RANGE`` rows, and at least one for each input partition and each core.
 
+    Input partitions alone are too few: they are cut by stored bytes, and a row takes many times those to sort.
     Left to itself, adaptive execution would merge ranges by their compressed size, and so hand a flood of
     identical rows, which shrinks to almost nothing, to a single task again.
     """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    by_rows = rows.count() // ROWS_PER_RANGE + 1
+    return max(by_rows, rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())

@@ -7,9 +7,9 @@ from uuid import uuid4
 
 import pytest
 
-from centrate.operators import repeats, small_data
+from centrate.operators import numbering, repeats, small_data
 from centrate.operators.small_data import join_lookup
-from centrate.plans import export, export_sql
+from centrate.plans import alignment, alignment_sql, export, export_sql
 from centrate.sources.export import restore_readings
 from centrate.sources.tables import read_table
 from centrate.storage import table
@@ -81,3 +81,14 @@ def test_a_restored_export_is_smaller_than_its_text(spark, tmp_path):
     assert restore_readings(stored, str(tmp_path / "files")).count() == len(exported)
     on_disk = sum(path.stat().st_size for path in tmp_path.glob("files/part-*"))
     assert 0 < on_disk < sum(len(csv_line(row)) for row in exported) / 2
+
+
+def test_the_readings_of_one_small_file_are_sorted_in_ranges_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 100)
+    n_readings = 500 * spark.sparkContext.defaultParallelism
+    readings = [Reading(str(k), "m", float(k), nome_parametro="ab"[k % 2]) for k in range(n_readings)]
+    data_dir = Fleet({"readings": readings}).write(tmp_path)
+    numbered = alignment.reading_ordinals(spark, data_dir)
+    assert_matches_sql(numbered, data_dir, alignment_sql.READING_POSITIONS)
+    ranges = spark.read.parquet(*[file for file in numbered.inputFiles() if "/ranges-" in file])
+    assert max(row["count"] for row in ranges.groupBy("_range").count().collect()) <= 200
