@@ -8,10 +8,11 @@ from uuid import uuid4
 import pytest
 
 from centrate.operators import numbering, repeats, small_data
+from centrate.operators.cleaning import with_rejection_reason
 from centrate.operators.small_data import join_lookup
-from centrate.plans import alignment, alignment_sql, export, export_sql
+from centrate.plans import alignment, alignment_sql, archive, archive_sql, export, export_sql
 from centrate.sources.export import restore_readings
-from centrate.sources.tables import read_table
+from centrate.sources.tables import read_archive, read_table
 from centrate.storage import table
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.fleet import Fleet, Reading, csv_line, export_of, utc
@@ -92,3 +93,19 @@ def test_the_readings_of_one_small_file_are_sorted_in_ranges_of_bounded_length(s
     assert_matches_sql(numbered, data_dir, alignment_sql.READING_POSITIONS)
     ranges = spark.read.parquet(*[file for file in numbered.inputFiles() if "/ranges-" in file])
     assert max(row["count"] for row in ranges.groupBy("_range").count().collect()) <= 200
+
+
+def test_readings_are_routed_without_a_sort_in_a_session_with_default_settings(
+    spark, settings, fleet, odd_dir, tmp_path
+):
+    settings({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    with recorded_stages(spark) as stages:
+        rejected = archive.validate_readings(spark, odd_dir, str(tmp_path))
+    (routing,) = [stage for stage in stages if stage.outputRecords() == len(fleet.tables["readings"])]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_matches_sql(rejected, odd_dir, archive_sql.REJECTED_READINGS)
+
+    checked = with_rejection_reason(read_archive(spark, odd_dir), read_table(spark, odd_dir, "sensor_catalog"))
+    with recorded_stages(spark) as unrouted:
+        checked.write.parquet(str(tmp_path / "unrouted"))
+    assert routing.peakExecutionMemory() <= sum(stage.peakExecutionMemory() for stage in unrouted)
