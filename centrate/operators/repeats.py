@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from centrate.settings import overridden
 from centrate.storage.workspace import materialize
 
+MAY_REPEAT = "_may_repeat"
+
 KEYS_PER_TASK = 1_000_000
 KEYS_PER_WORD = 4
 MAX_WORDS = 2**21
@@ -25,6 +27,9 @@ class Repeats(NamedTuple):
 
     It never misses a repeated key, and a single one that it takes for repeated is merely shuffled in vain. So its
     size, which is bounded because it is broadcast, has no effect on any result.
+
+    Rows that already have the mark ``MAY_REPEAT`` are not looked up again. Spark can then skip the branches of a
+    union and the Parquet files that hold only the other kind. Another filter's marks have to be renewed by ``mark``.
     """
 
     key: str
@@ -33,41 +38,49 @@ class Repeats(NamedTuple):
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be repeated."""
-        return self._marked(rows).where(F.col("_may_repeat")).drop("_may_repeat")
+        return self._marked(rows).where(F.col(MAY_REPEAT)).select(*rows.columns)
 
     def single(self, rows: DataFrame) -> DataFrame:
         """All other rows. Each is the only one with its key."""
-        return self._marked(rows).where(~F.col("_may_repeat")).drop("_may_repeat")
+        return self._marked(rows).where(~F.col(MAY_REPEAT)).select(*rows.columns)
 
     def merge(self, rule: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        """The result of ``rule(rows)``, for a rule that picks one row for each key."""
-        merged = rule(self.possible(rows))
-        return merged.unionByName(self.single(rows).select(*merged.columns))
+        """The result of ``rule(rows)`` with its marks, for a rule that picks one row for each key."""
+        merged = rule(self.possible(rows)).withColumn(MAY_REPEAT, F.lit(True))
+        return merged.unionByName(self.single(rows).withColumn(MAY_REPEAT, F.lit(False)).select(*merged.columns))
 
-    def _marked(self, rows: DataFrame) -> DataFrame:
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``MAY_REPEAT``, which replaces any earlier mark."""
         placed = rows.withColumn("_digest", F.xxhash64(self.key)).withColumns(_place_in_filter(self.n_words))
         may_repeat = F.col("_bits").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
         looked_up = placed.join(F.broadcast(self.words), "_word", "left")
-        return looked_up.select(*rows.columns, may_repeat.alias("_may_repeat"))
+        return looked_up.select(*rows.drop(MAY_REPEAT).columns, may_repeat.alias(MAY_REPEAT))
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows if MAY_REPEAT in rows.columns else self.mark(rows)
 
 
-def find_repeats(tables: Sequence[DataFrame], key: str) -> Repeats:
+def find_repeats(tables: Sequence[DataFrame], key: str, n_rows: int | None = None) -> Repeats:
     """Find the keys that occur more than once, within a table or across them. Only their hashes are shuffled.
 
-    The tables are read twice, so they should be scans. The filter lasts as long as the application.
+    Given ``n_rows``, their total length, the tables are read once, and else twice. The filter lasts as long as the
+    application.
     """
     spark = tables[0].sparkSession
     digests = reduce(DataFrame.union, [rows.select(F.xxhash64(key).alias("_digest")) for rows in tables])
+    if n_rows is None:
+        n_rows = digests.count()
     # Spark sizes tasks by compressed bytes, which say little about the memory that counting takes.
-    n_tasks = max(spark.sparkContext.defaultParallelism, digests.count() // KEYS_PER_TASK + 1)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // KEYS_PER_TASK + 1)
     sized_by_rows = {
         "spark.sql.files.minPartitionNum": n_tasks,
         "spark.sql.shuffle.partitions": n_tasks,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
+    repeated, found = digests.groupBy("_digest").count().where("count > 1").drop("count"), Observation()
     with overridden(spark, sized_by_rows):
-        repeated = materialize(digests.groupBy("_digest").count().where("count > 1").drop("count"), "repeated")
-    n_words = min(repeated.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+        repeated = materialize(repeated.observe(found, F.count("*").alias("n_keys")), "repeated")
+    n_words = min(found.get["n_keys"] // KEYS_PER_WORD + 1, MAX_WORDS)
     words = repeated.withColumns(_place_in_filter(n_words)).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
     return Repeats(key, n_words, materialize(words, "repeats", lasting=True))
 

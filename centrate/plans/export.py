@@ -1,8 +1,6 @@
 """Jobs that load, inspect and merge the CSV export."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from centrate.operators.repeats import find_repeats
@@ -55,32 +53,43 @@ def csv_merge_archive(spark: SparkSession, data_dir: str, output_dir: str | None
     without an id cannot be matched; they are set aside in ``archive`` and ``export``. A rerun with the same
     ``output_dir`` merges into the table that the last run left. Returns that table with what this run did to each row.
 
-    The ids that occur more than once are found first, so that no later step has to shuffle the other readings.
+    The ids that occur more than once are found first, so that no later step has to shuffle the other readings. The two
+    kinds are stored with a mark and in separate files, so the run that made the table scans only the kind it needs.
     """
     folder = output_folder(spark, output_dir, "csv_merge_archive")
     unmerged, has_id = StoredTable(spark, f"{folder}/merged"), F.isnotnull(READING_ID)
+    in_export, in_archive, n_ids = Observation(), Observation(), F.count(READING_ID).alias("n_ids")
 
     def store_routed(readings: DataFrame, name: str) -> DataFrame:
         routed = readings.withColumn(DESTINATION, destination(has_id))
         return save_table(routed, f"{folder}/{name}", [DESTINATION], ARCHIVE_CODEC)
 
     with open_export(spark, data_dir) as exported:
-        incoming = store_routed(exported, "export").where(F.col(DESTINATION) == ACCEPTED)
+        incoming = store_routed(exported.observe(in_export, n_ids), "export").where(F.col(DESTINATION) == ACCEPTED)
     is_first_run = unmerged.next_version() == 0
     archive = read_archive(spark, data_dir) if is_first_run else unmerged.read()
-    repeats = find_repeats([archive.where(has_id), incoming], READING_ID)
-    latest = partial(repeats.merge, latest_by(READING_ID))
+    if is_first_run:
+        store_routed(archive.observe(in_archive, n_ids).where(~has_id), "archive")
+    n_archived = in_archive.get["n_ids"] if is_first_run else archive.count()
+    repeats = find_repeats([archive.where(has_id), incoming], READING_ID, n_archived + in_export.get["n_ids"])
+
+    def marked(stored: DataFrame) -> DataFrame:
+        """The marks that an earlier run stored know nothing of this export's ids."""
+        return stored if is_first_run else repeats.mark(stored)
+
+    def latest(stored: DataFrame) -> DataFrame:
+        return repeats.merge(latest_by(READING_ID), marked(stored))
+
     table = StoredTable(spark, unmerged.folder, latest, compression=ARCHIVE_CODEC)
     if is_first_run:
-        store_routed(archive.where(~has_id), "archive")
         current = newest_readings(archive.where(has_id), repeats)
         table.replace(current.withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
 
     revision = table.next_version()
     ids = repeats.possible(incoming).select(READING_ID).distinct()
-    matching = table.read(lambda rows: join_lookup(repeats.possible(rows), ids, [READING_ID], one_to_one=True))
+    matching = table.read(lambda rows: join_lookup(repeats.possible(marked(rows)), ids, [READING_ID], one_to_one=True))
     winners = newer_than_stored(newest_readings(incoming, repeats), matching, repeats)
-    table.upsert(winners.withColumn("revision", F.lit(revision)), revision)
+    table.upsert(winners.withColumn("revision", F.lit(revision)).select(*matching.columns), revision)
     outcome = F.when(F.col("revision") < revision, "kept").when(F.col("is_new"), "inserted").otherwise("updated")
     return table.read().select(READING_ID, MACHINE, PARAMETER, RECORDED_AT, VALUE, UPDATED_AT, outcome.alias("outcome"))
 

@@ -1,4 +1,4 @@
-"""How many rows jobs shuffle and sort, and how much disk their passing files take."""
+"""How many rows jobs read, shuffle and sort, and how much disk their passing files take."""
 
 import random
 from collections.abc import Iterator
@@ -48,6 +48,32 @@ def test_a_merge_does_not_shuffle_the_readings_that_have_one_version(spark, tmp_
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < len(readings) * width / 4
 
 
+@pytest.mark.parametrize("n_archived, n_exported", [(3000, 30), (30, 3000)])
+def test_a_merge_scans_neither_just_to_count_nor_to_split_rows_again(spark, tmp_path, n_archived, n_exported):
+    archived = [Reading(str(k), updatedat=utc(2024, 1, 1)) for k in range(n_archived)]
+    exported = [Reading(str(9 - k), updatedat=utc(2024, 1, 2)) for k in range(n_exported)]
+    odd = [Reading(None, valore=1.0), Reading("1"), Reading("tied", valore=float("nan")), Reading("tied")] * 2
+    data_dir = archive_and_export(archived + odd, exported + odd).write(tmp_path)
+    with recorded_stages(spark) as merging:
+        merged = export.csv_merge_archive(spark, data_dir)
+    with recorded_stages(spark) as reading:
+        assert_matches_sql(merged, data_dir, export_sql.MERGED_ARCHIVE)
+    # Two of the export's passes restore and parse its files.
+    assert 0 < sum(stage.inputRecords() for stage in merging) < 4.2 * n_archived + 6.2 * n_exported
+    assert 0 < sum(stage.inputRecords() for stage in reading) < 1.1 * (n_archived + n_exported)
+
+
+def test_a_merge_goes_on_with_a_table_that_was_stored_without_marks(spark, tmp_path):
+    archived = [Reading(key, valore=1.0, updatedat=utc(2024, 1, 1)) for key in "ab"]
+    exported = [Reading(key, valore=2.0, updatedat=utc(2024, 1, 2)) for key in "bc"]
+    data_dir = archive_and_export(archived, exported).write(tmp_path / "data")
+    unmarked = read_archive(spark, data_dir).selectExpr("*", "true AS is_new", "0 AS revision")
+    table.save_table(unmarked, f"{tmp_path}/merged")
+    for of_b, of_c in [("updated", "inserted"), ("kept", "kept")]:
+        merged = export.csv_merge_archive(spark, data_dir, str(tmp_path)).select("id", "valore", "outcome")
+        assert_same_rows(merged, [("a", 1.0, "kept"), ("b", 2.0, of_b), ("c", 2.0, of_c)])
+
+
 def test_a_merge_gives_the_same_with_an_overfull_filter_and_no_broadcast_of_ids(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(repeats, "MAX_WORDS", 1)
     monkeypatch.setattr(small_data, "MAX_ONE_TO_ONE_BROADCAST_BYTES", -1)
