op9 toxicity: shuffle counts only for terms that can get a weight

Symptom: Training on 0.51 GB of text wrote and read 500 MB of shuffle.
Evidence: Term counts took 187 MB in 15.2 million rows, because every task sent its whole vocabulary, even terms too rare in the confirmed texts to pass.
Fix: Count the confirmed texts first, and count the corpus only for terms that pass there; tasks get a fixed 8 MB of flags instead of a growing list of terms.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 516 -> 482 s, shuffle 0.48 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.17 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 136 -> 105 MB; at 6 GB of input CPU 2729 -> 2786 s, shuffle 4.30 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 32.04 -> 31.64 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 0.6 GB of input CPU 391 -> 407 s, shuffle 0.37 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -35,6 +35,8 @@ from centrate.llm.staging import Stage, staging
 
 _STEM_LENGTHS = (4, 5, 7)
 _TERM_BITS = 48
+_TERM_SLOTS = 1 << 23
+_TERM_COUNTS = "term long, n double, hits double"
 _LETTER_MULTIPLIERS = odd_multipliers(64, family=6)
 _END_OF_WORD = odd_multipliers(1, family=7)
 
@@ -227,24 +229,49 @@ def _in_full_tasks(patterns: DataFrame) -> DataFrame:
 
 
 def _telling_terms(rows: DataFrame, min_evidence: float, stage: Stage) -> np.ndarray:
-    """All terms whose number of confirmed texts is unlikely at their rate in the corpus. Copies count once."""
+    """All terms whose number of confirmed texts is unlikely at their rate in the corpus. Copies count once.
+
+    Unlabelled texts can only lower a term's evidence. So the candidates are the terms that pass on the confirmed texts
+    alone, and the counts of the corpus's other terms need not be shuffled.
+    """
     shares, groups = with_shares(rows, "confirmed", stage)
     n_groups = dict(groups.collect())
-    counted = shares.mapInArrow(_count_terms, "term long, n double, hits double")
+    totals = [F.sum(name).alias(name) for name in ("n", "hits")]
     # Rounding hides the order in which the shares were added up.
-    counts = counted.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("n", "hits")))
-    hits = F.col("hits")
-    expected = F.greatest(F.col("n") - hits, F.lit(1)) * (n_groups[1] / n_groups[0])
+    rounded = [F.round(F.sum(name), 6).alias(f"rounded_{name}") for name in ("n", "hits")]
+    hits = F.col("rounded_hits")
+    expected = F.greatest(F.col("rounded_n") - hits, F.lit(1)) * (n_groups[1] / n_groups[0])
     evidence = F.when(hits > expected, hits * F.log(hits / expected) - hits + expected)
-    return np.sort(counts.where(evidence >= min_evidence).select("term").toArrow()["term"].to_numpy())
+
+    def passing(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("term").agg(*totals, *rounded).where(evidence >= min_evidence).select(*counted.columns)
+
+    candidates = stage(passing(shares.where("confirmed = 1").mapInArrow(_count_terms, _TERM_COUNTS)))
+    telling = passing(candidates.union(_count_candidates(shares.where("confirmed = 0"), candidates)))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
+
+
+def _count_candidates(shares: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The counts of the candidates, and of any term whose hash falls into the same slot as one of them.
+
+    Tasks get a flag for each slot. Unlike a list of the candidates, that has the same size for any corpus.
+    """
+    slots = candidates.select((F.col("term") % _TERM_SLOTS).cast("int").alias("slot")).distinct()
+    wanted_slots = np.zeros(_TERM_SLOTS, bool)
+    wanted_slots[slots.toArrow()["slot"].to_numpy()] = True
+    shared = shares.sparkSession.sparkContext.broadcast(wanted_slots)
+    return shares.mapInArrow(lambda batches: _count_terms(batches, shared.value), _TERM_COUNTS)
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterable[pa.RecordBatch], wanted_slots: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """In how many texts, and how many confirmed ones, each term occurs. A row counts as its ``share`` of a text."""
     for batch in small_batches(batches, 16 * _BYTES_AT_ONCE):
         pairs, first = [], 0
         for part in small_batches([batch], _BYTES_AT_ONCE):
             owners, terms = _terms(part[TEXT].to_pylist())
+            if wanted_slots is not None:
+                wanted = wanted_slots[terms % len(wanted_slots)]
+                owners, terms = owners[wanted], terms[wanted]
             pairs.append(terms * len(batch) + owners + first)
             first += len(part)
         pairs = np.sort(np.concatenate(pairs))
