op9 toxicity: drop buckets without copies after one shuffle

Symptom: Training on 0.51 GB of text still wrote and read 412 MB of shuffle.
Evidence: Finding copies shuffled all 16 buckets of every text three times (62, 87 and 67 MB), although only about 4 percent of those rows share a bucket with another text.
Fix: Drop one-text buckets in a single shuffle that spreads crowded buckets by id, so the salted join sees only the rest; the term counts, which would now set the disk peak, free their shuffle files at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 516 -> 482 s, shuffle 0.48 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.17 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 136 -> 105 MB; at 6 GB of input CPU 2729 -> 2786 s, shuffle 4.30 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 32.04 -> 31.64 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 0.6 GB of input CPU 391 -> 407 s, shuffle 0.37 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -1,8 +1,10 @@
 """Weights by which a group of copied texts counts as one text in a statistic."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrate.llm.components import COMPONENT, connected_components
@@ -32,7 +34,7 @@ def with_shares(rows: DataFrame, within: str, stage: Stage) -> tuple[DataFrame,
     words = F.regexp_replace(F.lower(text_or_empty()), r"[^\p{L} ]+", " ").cast("binary")
     rows = rows.select(F.xxhash64(text_or_empty()).alias(ID), TEXT, within)
     sketches = stage(rows.select(ID, within, bands(words).alias("bands")))
-    members = sketches.select(ID, F.explode("bands").alias("bucket")).distinct()
+    members = stage(_in_shared_buckets(sketches))
     ends = [F.min(ID).alias("parent"), F.max(ID).alias("last")]
     links = with_group_facts(members, ["bucket"], ends, ID, F.col("parent") < F.col("last"))
     components = connected_components(links.select(ID, "parent").distinct(), stage)
@@ -42,3 +44,25 @@ def with_shares(rows: DataFrame, within: str, stage: Stage) -> tuple[DataFrame,
     rows = join_lookup(rows, copied.select(ID, within, "copies"), [ID, within], "left")
     shares = rows.select(TEXT, within, (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     return shares, texts.select(COMPONENT, within).distinct().groupBy(within).count()
+
+
+def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The members of the buckets that hold different texts. Most hold only one, and go after a single shuffle.
+
+    Two members from each batch are enough to tell. Any others are dealt by their id, so no bucket fills a task.
+    """
+    members = sketches.select(ID, "bands").mapInArrow(_members, f"{ID} long, bucket long, surplus boolean")
+    members = members.select(ID, "bucket", F.when(F.col("surplus"), F.col(ID)).alias("surplus_id"))
+    peers = Window.partitionBy("bucket", "surplus_id")
+    is_shared = F.isnotnull("surplus_id") | (F.min(ID).over(peers) < F.max(ID).over(peers))
+    return members.withColumn("is_shared", is_shared).where("is_shared").select(ID, "bucket")
+
+
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct text of a batch with each of its buckets. All but two members of a bucket are ``surplus``."""
+    for batch in batches:
+        texts = batch.take(np.unique(batch[ID].to_numpy(), return_index=True)[1])
+        ids, buckets = texts[ID].take(texts["bands"].value_parent_indices()), texts["bands"].flatten().to_numpy()
+        order, surplus = np.argsort(buckets), np.zeros(len(buckets), bool)
+        surplus[order[2:]] = buckets[order[2:]] == buckets[order[:-2]]
+        yield pa.record_batch({ID: ids, "bucket": buckets, "surplus": surplus})

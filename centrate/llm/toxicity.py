@@ -247,7 +247,8 @@ def _telling_terms(rows: DataFrame, min_evidence: float, stage: Stage) -> np.nda
         return counted.groupBy("term").agg(*totals, *rounded).where(evidence >= min_evidence).select(*counted.columns)
 
     candidates = stage(passing(shares.where("confirmed = 1").mapInArrow(_count_terms, _TERM_COUNTS)))
-    telling = passing(candidates.union(_count_candidates(shares.where("confirmed = 0"), candidates)))
+    # Staging frees the shuffle files of the counts before the patterns add theirs.
+    telling = stage(passing(candidates.union(_count_candidates(shares.where("confirmed = 0"), candidates))))
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
