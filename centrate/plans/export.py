@@ -12,7 +12,7 @@ from centrate.sources.csv_lines import FILE
 from centrate.sources.export import infer_column_types, parse_by_header, parse_lines
 from centrate.sources.tables import open_export, open_export_lines, open_site_files, read_archive, read_table
 from centrate.storage.table import StoredTable, latest_by, save_table
-from centrate.storage.workspace import output_folder, scratch_scope
+from centrate.storage.workspace import materialize, output_folder, scratch_scope
 
 # Ids make up most of a stored reading, and take about half the space that they do with the default codec.
 ARCHIVE_CODEC = "zstd"
@@ -86,9 +86,11 @@ def csv_merge_archive(spark: SparkSession, data_dir: str, output_dir: str | None
         table.replace(current.withColumns({"is_new": F.lit(True), "revision": F.lit(0)}))
 
     revision = table.next_version()
-    ids = repeats.possible(incoming).select(READING_ID).distinct()
+    # The lookup and the comparison both need the export's repeated ids, so these are reduced once and kept.
+    newest = repeats.merge(lambda rows: materialize(rows, "newest"), newest_readings(incoming, repeats))
+    ids = repeats.possible(newest).select(READING_ID)
     matching = table.read(lambda rows: join_lookup(repeats.possible(marked(rows)), ids, [READING_ID], one_to_one=True))
-    winners = newer_than_stored(newest_readings(incoming, repeats), matching, repeats)
+    winners = newer_than_stored(newest, matching, repeats)
     table.upsert(winners.withColumn("revision", F.lit(revision)).select(*matching.columns), revision)
     outcome = F.when(F.col("revision") < revision, "kept").when(F.col("is_new"), "inserted").otherwise("updated")
     return table.read().select(READING_ID, MACHINE, PARAMETER, RECORDED_AT, VALUE, UPDATED_AT, outcome.alias("outcome"))

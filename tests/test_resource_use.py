@@ -59,7 +59,7 @@ def test_a_merge_scans_neither_just_to_count_nor_to_split_rows_again(spark, tmp_
     with recorded_stages(spark) as reading:
         assert_matches_sql(merged, data_dir, export_sql.MERGED_ARCHIVE)
     # Two of the export's passes restore and parse its files.
-    assert 0 < sum(stage.inputRecords() for stage in merging) < 4.2 * n_archived + 6.2 * n_exported
+    assert 0 < sum(stage.inputRecords() for stage in merging) < 4.2 * n_archived + 5.2 * n_exported
     assert 0 < sum(stage.inputRecords() for stage in reading) < 1.1 * (n_archived + n_exported)
 
 
